@@ -7,17 +7,26 @@ counts from a fixed origin, which lies early enough for all counts to be positiv
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from batchlens.functions.columns import ColumnOrName, as_column, whole_quotient
 
 MICROSECOND = 1e-6
+HALF_MINUTE = 30
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_ORIGIN = datetime(1, 1, 1)
+_UNIX_EPOCH = datetime(1970, 1, 1)
+
+
+def wall_time(time: datetime = _ORIGIN) -> Column:
+    """A constant zoneless time; ``lit`` would give a zoned one."""
+    return F.expr(f"TIMESTAMP_NTZ '{time}'")
 
 
 def duration(seconds: float) -> Column:
@@ -29,19 +38,14 @@ def shift(time: ColumnOrName, seconds: float) -> Column:
     return as_column(time) + duration(seconds)
 
 
-def clock_seconds(time: ColumnOrName) -> Column:
-    """Whole seconds since the origin."""
-    return (as_column(time) - F.expr(_ORIGIN)).cast("long")
-
-
 def period_index(time: ColumnOrName, seconds: int) -> Column:
     """The number of the ``seconds``-long period that holds ``time``."""
-    return whole_quotient(clock_seconds(time), seconds)
+    return whole_quotient(as_column(time) - wall_time(), duration(seconds))
 
 
 def period_start(index: ColumnOrName, seconds: int) -> Column:
     """The inverse of :func:`period_index`."""
-    return F.expr(_ORIGIN) + duration(seconds) * as_column(index)
+    return wall_time() + duration(seconds) * as_column(index)
 
 
 def truncate(time: ColumnOrName, seconds: int) -> Column:
@@ -49,19 +53,35 @@ def truncate(time: ColumnOrName, seconds: int) -> Column:
     return period_start(period_index(time, seconds), seconds)
 
 
-def nearest_minute_index(time: ColumnOrName) -> Column:
-    """The number of the nearest minute: a cheaper join and grouping key than the minute itself."""
-    return whole_quotient(clock_seconds(time) + MINUTE // 2, MINUTE)
-
-
 def nearest_minute(time: ColumnOrName) -> Column:
     """The nearest whole minute; exactly 30 seconds go up."""
-    return period_start(nearest_minute_index(time), MINUTE)
+    return truncate(shift(time, HALF_MINUTE), MINUTE)
+
+
+def period_window(time: ColumnOrName, seconds: int, before: int = 0, after: int = 0) -> Column:
+    """The period that holds ``time``, as Spark's ``window`` struct of ``start`` and ``end``.
+
+    This is plain integer arithmetic and several times faster than :func:`truncate`, so it keys the
+    joins and groups of readings. But a projection can hold only one, and loses its rows without a
+    time. Periods widened by ``before`` and ``after`` overlap, and a row is repeated for each.
+    """
+    offset = (int((_ORIGIN - _UNIX_EPOCH).total_seconds()) - before) % seconds
+    length, step, start = (f"{n} seconds" for n in (before + seconds + after, seconds, offset))
+    return F.window(time, length, step, start)
+
+
+def minute_key(time: ColumnOrName) -> Column:
+    """A :func:`period_window` key that times share exactly if they share their nearest minute."""
+    return period_window(time, MINUTE, before=HALF_MINUTE, after=-HALF_MINUTE).start
+
+
+def minute_of_key(key: ColumnOrName) -> Column:
+    return shift(key, HALF_MINUTE)
 
 
 def exact_seconds(interval: Column) -> Column:
     """An interval in seconds, fractions kept."""
-    return interval.cast("decimal(20, 6)").cast("double")
+    return whole_quotient(interval, duration(MICROSECOND)) / 1_000_000
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -76,8 +96,7 @@ def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def utc_wall_clock(instant: ColumnOrName) -> Column:
     """What a clock in UTC shows at a zoned timestamp."""
-    unix_epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return unix_epoch + duration(MICROSECOND) * F.unix_micros(instant)
+    return wall_time(_UNIX_EPOCH) + duration(MICROSECOND) * F.unix_micros(instant)
 
 
 def duration_text(whole_seconds: ColumnOrName) -> Column:

@@ -19,8 +19,7 @@ def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
 
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
-    value = as_column(value)
-    return (value > float("-inf")) & (value < float("inf"))
+    return F.abs(value) < float("inf")
 
 
 def finite_or_null(value: ColumnOrName) -> Column:

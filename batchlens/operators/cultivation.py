@@ -14,7 +14,7 @@ from batchlens.functions.naming import is_production
 from batchlens.operators.intervals import (
     join_interval_union,
     join_intervals,
-    with_innermost_interval,
+    with_innermost_intervals,
 )
 from batchlens.plant import CULTIVATION
 from batchlens.schemas import BATCH_INFO, BATCH_PHASE, READINGS
@@ -51,7 +51,7 @@ def assign_phases(batches: DataFrame, phases: DataFrame, how: str = "inner") ->
     )
     batches = batches.withColumnRenamed("id", "batch_row_id")
     return (
-        join_intervals(phases, batches, time="phase_start", how=how)
+        join_intervals(phases, batches, time="phase_start", how=how, many_points=False)
         .withColumnsRenamed({"start_date": "batch_start", "end_date": "batch_end"})
         .withColumnsRenamed({"phase_start": "start_date", "phase_end": "end_date"})
     )
@@ -87,13 +87,14 @@ def for_each_phase(per_span: DataFrame, phases: DataFrame) -> DataFrame:
 
 def owned_readings(readings: DataFrame, batches: DataFrame, phases: DataFrame) -> DataFrame:
     """The finite readings inside the phases of each ``batch_id``, once per batch."""
-    return join_interval_union(finite_readings(readings), batch_spans(batches, phases), ["batch_id"])
+    spans = batch_spans(batches, phases)
+    return join_interval_union(finite_readings(readings), spans, owner=["batch_id"])
 
 
 def with_cultivation_flag(minutes: DataFrame, batch_phase: DataFrame, name: str) -> DataFrame:
     """Add a column that tells whether ``date`` lies inside any cultivation phase of the unit."""
     phases = phases_named(batch_phase).select("id", *SPAN_KEY)
-    around = with_innermost_interval(minutes, phases, name, time="date")
+    around = with_innermost_intervals(minutes, {name: phases}, time="date")
     return around.withColumn(name, F.col(name).isNotNull())
 
 

@@ -11,16 +11,26 @@ lacks a bound contains nothing. Apart from ``unit_id`` the two sides must not sh
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlens.functions.clock import HOUR, MICROSECOND, period_index, period_start, shift
-from batchlens.functions.columns import whole_quotient
+from batchlens.functions.clock import (
+    HOUR,
+    MICROSECOND,
+    period_index,
+    period_start,
+    period_window,
+    shift,
+    wall_time,
+)
 from batchlens.runtime import broadcast_if_small
 
-_BINS_PER_BLOCK = 512
+BIN_SECONDS = HOUR
+_BLOCK_SECONDS = 512 * BIN_SECONDS
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 
 def join_intervals(
@@ -28,113 +38,119 @@ def join_intervals(
     intervals: DataFrame,
     time: str = "ts",
     how: str = "inner",
-    bin_seconds: int = HOUR,
+    many_points: bool = True,
 ) -> DataFrame:
-    """Pair each point with every interval that contains it; ``how`` is a Spark join type."""
-    bins = _spread_over_bins(intervals, points, time, bin_seconds)
-    return _join_bins(points, bins, time, bin_seconds, how, _contains(time))
+    """Pair each point with every interval that contains it; ``how`` is a Spark join type.
+
+    With ``many_points`` the bins are measured first, in the hope of not shuffling the points.
+    That isn't worth its time when the two sides are of like size.
+    """
+    bins = _spread_over_bins(intervals, points, time)
+    bins = broadcast_if_small(bins) if many_points else bins
+    return _join_bins(points, bins, time, how, _contains(time))
 
 
 def join_interval_union(
-    points: DataFrame,
-    intervals: DataFrame,
-    owner: Sequence[str],
-    time: str = "ts",
-    bin_seconds: int = HOUR,
+    points: DataFrame, intervals: DataFrame, owner: Sequence[str], time: str = "ts"
 ) -> DataFrame:
     """Pair each point once with every owner that has an interval around it.
 
     An owner's intervals may repeat or overlap. They are trimmed against each other bin by bin,
     so the far more numerous points need no de-duplication.
     """
-    intervals = intervals.select("unit_id", *owner, "start_date", "end_date").distinct()
-    earlier = (
-        Window.partitionBy("unit_id", *owner, "_bin")
-        .orderBy("start_date", "end_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    owner_bin = ["unit_id", *owner, "_bin"]
+    earlier = Window.partitionBy(*owner_bin).orderBy("start_date").rowsBetween(*_ALL_BEFORE)
     first_uncovered = shift(F.max("end_date").over(earlier), MICROSECOND)
     pieces = (
-        _spread_over_bins(intervals, points, time, bin_seconds)
+        _spread_over_bins(intervals, points, time)
+        .groupBy(*owner_bin, F.greatest("start_date", "_bin").alias("start_date"))
+        .agg(F.max("end_date").alias("end_date"))
         .withColumn("start_date", F.greatest("start_date", first_uncovered))
         .where(F.col("start_date") <= F.col("end_date"))
     )
-    joined = _join_bins(points, pieces, time, bin_seconds, "inner", _contains(time))
+    joined = _join_bins(points, broadcast_if_small(pieces), time, "inner", _contains(time))
     return joined.drop("start_date", "end_date")
 
 
-def with_innermost_interval(
-    points: DataFrame, intervals: DataFrame, name: str, time: str = "ts", bin_seconds: int = HOUR
+def with_innermost_intervals(
+    points: DataFrame, kinds: Mapping[str, DataFrame], time: str = "ts"
 ) -> DataFrame:
-    """Add, as the struct ``name``, the interval around each point that started last.
+    """Add a struct column per kind of interval: of those around a point, the one begun last.
 
-    The largest ``id`` decides between equal starts. Each point is joined to one short list: its
-    bin's intervals, without those that a preferred one hides throughout the bin. Copies and piles
-    of open-ended intervals therefore don't lengthen it.
+    The largest ``id`` decides between equal starts. Each point is joined once, to short lists of
+    its bin's intervals. These leave out any that a preferred one hides throughout the bin, so
+    copies and piles of open-ended intervals don't lengthen them.
     """
-    others = [column for column in intervals.columns if column not in ("start_date", "id")]
-    candidate = F.struct("start_date", "id", *others)
-    distinct_spans = intervals.groupBy("unit_id", "start_date", "end_date").agg(
-        F.max(candidate).alias("_candidate")
+    intervals = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (rows.withColumn("_kind", F.lit(name)) for name, rows in kinds.items()),
     )
-    entry = F.greatest("start_date", period_start("_bin", bin_seconds))
-    reach = F.least("end_date", period_start(F.col("_bin") + 1, bin_seconds))
+    others = [name for name in intervals.columns if name not in ("_kind", "start_date", "id")]
+    entry = F.greatest("start_date", "_bin").alias("_entry")
+    reach = F.least("end_date", shift("_bin", BIN_SECONDS)).alias("_reach")
     preferred = (
-        Window.partitionBy("unit_id", "_bin", entry)
-        .orderBy(F.desc("_candidate"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("unit_id", "_bin", "_kind", "_entry")
+        .orderBy(F.desc("_interval"))
+        .rowsBetween(*_ALL_BEFORE)
     )
+
+    def shortlist(kind: str) -> Column:
+        members = F.collect_list(F.when(F.col("_kind") == kind, F.col("_interval")))
+        return F.sort_array(members, asc=False).alias(kind)
+
+    def first_around(kind: str) -> Column:
+        return F.get(F.filter(kind, lambda it: F.col(time).between(it.start_date, it.end_date)), 0)
+
     shortlists = (
-        _spread_over_bins(distinct_spans, points, time, bin_seconds)
-        .withColumn("_visible", F.coalesce(reach > F.max(reach).over(preferred), F.lit(True)))
-        .where("_visible")
+        _spread_over_bins(intervals, points, time)
+        .groupBy("unit_id", "_bin", "_kind", entry, reach)
+        .agg(F.max(F.struct("start_date", "id", *others)).alias("_interval"))
+        .withColumn("_hidden", F.col("_reach") <= F.max("_reach").over(preferred))
+        .where(~F.coalesce("_hidden", F.lit(False)))
         .groupBy("unit_id", "_bin")
-        .agg(F.sort_array(F.collect_list("_candidate"), asc=False).alias("_shortlist"))
+        .agg(*map(shortlist, kinds))
     )
-    around = F.filter("_shortlist", lambda it: F.col(time).between(it.start_date, it.end_date))
-    joined = _join_bins(points, shortlists, time, bin_seconds, "left", F.lit(True))
-    return joined.withColumn(name, F.get(around, 0)).drop("_shortlist")
+    joined = _join_bins(points, broadcast_if_small(shortlists), time, "left", F.lit(True))
+    return joined.withColumns({kind: first_around(kind) for kind in kinds})
 
 
 def _contains(time: str) -> Column:
     return F.col(time).between(F.col("start_date"), F.col("end_date"))
 
 
-def _spread_over_bins(
-    intervals: DataFrame, points: DataFrame, time: str, bin_seconds: int
-) -> DataFrame:
+def _spread_over_bins(intervals: DataFrame, points: DataFrame, time: str) -> DataFrame:
     """One row per interval and bin, leaving out the time in which its unit has no points.
 
     A running batch ends decades from now. Going through coarse blocks first keeps it from
     turning into hundreds of thousands of empty bins.
     """
-    point_bin = period_index(time, bin_seconds)
-    occupied = points.groupBy("unit_id", _block(point_bin).alias("_block")).agg(
-        F.min(time).alias("_first_point"), F.max(time).alias("_last_point")
-    )
-    blocks = F.sequence(
-        _block(period_index("start_date", bin_seconds)),
-        _block(period_index("end_date", bin_seconds)),
+
+    def periods(start: Column | str, end: Column | str, seconds: int) -> Column:
+        return F.explode(F.sequence(period_index(start, seconds), period_index(end, seconds)))
+
+    occupied = (
+        points.groupBy("unit_id", period_window(time, _BLOCK_SECONDS).start.alias("_block"))
+        .agg(F.min(time).alias("_first_point"), F.max(time).alias("_last_point"))
+        .withColumn("_block", period_index("_block", _BLOCK_SECONDS))
     )
     first, last = F.greatest("start_date", "_first_point"), F.least("end_date", "_last_point")
-    bins = F.sequence(period_index(first, bin_seconds), period_index(last, bin_seconds))
     return (
-        intervals.where(F.col("start_date") <= F.col("end_date"))
-        .withColumn("_block", F.explode(blocks))
+        intervals.where("start_date <= end_date")
+        .withColumn("_block", periods("start_date", "end_date", _BLOCK_SECONDS))
         .join(occupied, ["unit_id", "_block"])
         .where(first <= last)
-        .select(*intervals.columns, F.explode(bins).alias("_bin"))
+        .withColumn("_bin", periods(first, last, BIN_SECONDS))
+        .select(*intervals.columns, period_start("_bin", BIN_SECONDS).alias("_bin"))
     )
 
 
-def _block(bin_index: Column) -> Column:
-    return whole_quotient(bin_index, _BINS_PER_BLOCK)
-
-
 def _join_bins(
-    points: DataFrame, bins: DataFrame, time: str, bin_seconds: int, how: str, residual: Column
+    points: DataFrame, bins: DataFrame, time: str, how: str, residual: Column
 ) -> DataFrame:
-    bins = broadcast_if_small(bins.withColumnRenamed("unit_id", "_unit_id"))
-    same_unit = F.col("unit_id") == F.col("_unit_id")
-    same_bin = period_index(time, bin_seconds) == F.col("_bin")
-    return points.join(bins, same_unit & same_bin & residual, how).drop("_unit_id", "_bin")
+    point_bin = period_window(F.coalesce(time, wall_time()), BIN_SECONDS).start
+    matches = F.expr("unit_id = _unit_id AND _point_bin = _bin") & residual
+    return (
+        points.withColumn("_point_bin", point_bin)
+        .join(bins.withColumnRenamed("unit_id", "_unit_id"), matches, how)
+        .drop("_unit_id", "_point_bin", "_bin")
+    )

@@ -18,8 +18,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from batchlens.functions.clock import HOUR, clock_seconds, period_index
-from batchlens.functions.columns import ColumnOrName, as_column, whole_quotient
+from batchlens.functions.clock import HOUR, period_window
+from batchlens.functions.columns import ColumnOrName, as_column
 from batchlens.runtime import materialize
 
 SLICE = "_slice"
@@ -27,6 +27,10 @@ AT_HOME = "_at_home"
 SLICE_SECONDS = 6 * HOUR
 
 
+def time_slice(time: ColumnOrName) -> Column:
+    return period_window(time, SLICE_SECONDS).start
+
+
 def slice_window(keys: Sequence[str], *order: ColumnOrName) -> WindowSpec:
     """A window over one slice of one series."""
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
@@ -39,16 +43,14 @@ def slice_with_margin(
 
     ``AT_HOME`` is false for the borrowed rows; filter on it once the windows are computed.
     """
-    second = F.col("_second")
-    slices = F.sequence(
-        whole_quotient(second - after, slice_seconds),
-        whole_quotient(second + before, slice_seconds),
-    )
+    slice_seconds = max(slice_seconds, 2 * (before + after))
+    home, visited = F.col("_home"), F.col("_visited")
+    at_home = (visited.start <= home.start) & (home.end <= visited.end)
     return (
-        rows.withColumn("_second", clock_seconds(time))
-        .withColumn(SLICE, F.explode(slices))
-        .withColumn(AT_HOME, F.col(SLICE) == whole_quotient(second, slice_seconds))
-        .drop("_second")
+        rows.withColumn("_home", period_window(time, slice_seconds))
+        .withColumn("_visited", period_window(time, slice_seconds, before, after))
+        .withColumns({SLICE: visited.start, AT_HOME: at_home})
+        .drop("_home", "_visited")
     )
 
 
@@ -98,7 +100,7 @@ class SlicedSeries:
     @classmethod
     def by_time(cls, rows: DataFrame, keys: Sequence[str], time: str) -> SlicedSeries:
         """Slice by the clock, which is free and suits rows that come at a bounded rate."""
-        return cls(rows.withColumn(SLICE, period_index(time, SLICE_SECONDS)), keys, [time])
+        return cls(rows.withColumn(SLICE, time_slice(time)), keys, [time])
 
     @classmethod
     def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedSeries:

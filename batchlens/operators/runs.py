@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlens.functions.clock import period_index, shift
+from batchlens.functions.clock import shift
 from batchlens.functions.columns import ColumnOrName, as_column
-from batchlens.operators.ordered import SLICE, SLICE_SECONDS, SlicedSeries, max_before
+from batchlens.operators.ordered import SLICE, SlicedSeries, max_before, time_slice
+from batchlens.runtime import materialize
 
 
 def find_runs(
@@ -33,7 +34,7 @@ def find_runs(
     keep = F.lit(True) if keep is None else keep
     single_rows = rows.select(
         *keys,
-        period_index(time, SLICE_SECONDS).alias(SLICE),
+        time_slice(time).alias(SLICE),
         as_column(state).alias("state"),
         F.col(time).alias("run_start"),
         F.col(time).alias("run_end"),

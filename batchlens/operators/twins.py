@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.functions.clock import MINUTE, nearest_minute, nearest_minute_index, period_start
+from batchlens.functions.clock import minute_key, minute_of_key
 from batchlens.functions.columns import is_finite
 from batchlens.functions.naming import sensor_type_of
 from batchlens.plant import SENSOR_TYPES, SENSORS, twins_of
@@ -48,22 +48,23 @@ def twin_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
 
     def keyed(side: DataFrame, number: int) -> DataFrame:
         return (
-            side.withColumns({"sensor_type": sensor_type_of(), "date": nearest_minute("ts")})
+            side.withColumns({"sensor_type": sensor_type_of(), "date": minute_key("ts")})
             .drop("sensor")
             .withColumnsRenamed({name: f"{name}{number}" for name in shared})
         )
 
     pairs = keyed(second, 2).join(keyed(first, 1).hint("merge"), key)
-    return pairs.withColumn("difference", F.col("value2") - F.col("value1"))
+    difference = F.col("value2") - F.col("value1")
+    return pairs.withColumns({"date": minute_of_key("date"), "difference": difference})
 
 
 def minute_means(readings: DataFrame, by: Sequence[str] = ("unit_id",)) -> DataFrame:
     """One row per ``by`` and nearest minute, with each sensor's finite mean in its own column."""
     return (
         readings.where(is_finite("value"))
-        .groupBy(*by, nearest_minute_index("ts").alias("date"))
+        .groupBy(*by, minute_key("ts").alias("date"))
         .agg(*per_sensor(F.avg), F.count("*").alias("reading_count"))
-        .withColumn("date", period_start("date", MINUTE))
+        .withColumn("date", minute_of_key("date"))
     )
 
 

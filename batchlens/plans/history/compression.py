@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.functions.clock import DAY, MINUTE, period_index, period_start, seconds_between
+from batchlens.functions.clock import DAY, MINUTE, period_window, seconds_between
 from batchlens.functions.naming import by_sensor_type, sensor_type_of
 from batchlens.operators.cultivation import finite_readings
 from batchlens.operators.twins import select_sensors
@@ -33,12 +33,12 @@ def thin_readings(readings: DataFrame, max_error: Mapping[str, float] = MAX_ERRO
     def choose(seconds: pd.Series, values: pd.Series, errors: pd.Series) -> pd.Series:
         return pd.Series(map(_choose_points, seconds, values, errors))
 
-    second = seconds_between(period_start("day", DAY), "ts").alias("second")
+    second = seconds_between("day", "ts").alias("second")
     error = by_sensor_type(max_error, sensor_type_of())
     points = F.col("points")
     return (
         finite_readings(select_sensors(readings, *SENSORS))
-        .withColumn("day", period_index("ts", DAY))
+        .withColumn("day", period_window("ts", DAY).start)
         .repartition(*SERIES_KEY, "day")
         .groupBy(*SERIES_KEY, "day")
         .agg(F.sort_array(F.collect_list(F.struct("ts", "value", second))).alias("points"))

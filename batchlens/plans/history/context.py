@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.clock import whole_seconds_between
 from batchlens.functions.columns import nan_to_null
-from batchlens.operators.intervals import with_innermost_interval
+from batchlens.operators.intervals import with_innermost_intervals
 from batchlens.plant import CULTIVATION
 from batchlens.schemas import BATCH_INFO, BATCH_PHASE, READING_KEY, READINGS, Table
 from batchlens.sources.store import TableStore
@@ -21,9 +21,9 @@ TAGGED_READINGS = Table(
 
 def tag_readings(readings: DataFrame, batches: DataFrame, phases: DataFrame) -> DataFrame:
     """Exactly one row per reading; of several intervals around it, the one begun last applies."""
-    phases = phases.withColumn("cultivates", F.col("batch_phase") == CULTIVATION).drop("batch_phase")
-    tagged = with_innermost_interval(readings, batches, "batch")
-    tagged = with_innermost_interval(tagged, phases, "phase")
+    cultivates = (F.col("batch_phase") == CULTIVATION).alias("cultivates")
+    phases = phases.select("*", cultivates).drop("batch_phase")
+    tagged = with_innermost_intervals(readings, {"batch": batches, "phase": phases})
     return tagged.select(
         *READING_KEY,
         nan_to_null("value").alias("value"),

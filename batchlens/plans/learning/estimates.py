@@ -10,14 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.functions.clock import (
-    HOUR,
-    MINUTE,
-    nearest_minute_index,
-    period_index,
-    period_start,
-    shift,
-)
+from batchlens.functions.clock import HOUR, MINUTE, minute_key, minute_of_key, period_index, shift
 from batchlens.functions.columns import finite_or_null, whole_quotient
 from batchlens.functions.naming import sensor_type_of
 from batchlens.operators.cultivation import finite_readings
@@ -117,9 +110,10 @@ def forecast_readings(readings: DataFrame) -> DataFrame:
 def _with_held_out_end(readings: DataFrame) -> DataFrame:
     means = materialize(
         finite_readings(readings)
-        .groupBy(*SERIES_KEY, nearest_minute_index("ts").alias("minute"))
+        .groupBy(*SERIES_KEY, minute_key("ts").alias("date"))
         .agg(F.avg("value").alias("value"))
-    ).withColumn("date", period_start("minute", MINUTE))
+        .withColumn("date", minute_of_key("date"))
+    )
     size = F.count("*")
     cutoffs = means.groupBy(*SERIES_KEY).agg(
         (size - whole_quotient(size, FORECAST_PARTS)).alias("training_size")
@@ -149,6 +143,7 @@ def _forecast_examples(means: DataFrame) -> DataFrame:
     ]
     return (
         slice_with_margin(means, "date", MEMORY_MINUTES * MINUTE, HORIZON_MINUTES * MINUTE)
+        .withColumn("minute", period_index("date", MINUTE))
         .withColumns(
             {
                 "course": F.array(*map(earlier, range(_MEMORY_STEPS + 1))),

@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.functions.clock import MINUTE, clock_seconds, shift
+from batchlens.functions.clock import MINUTE, period_index, shift
 from batchlens.functions.columns import correlation, finite_or_null
 from batchlens.functions.naming import by_sensor_type, product_of, sensor_type_of
 from batchlens.operators.cultivation import owned_readings, phases_named, production_readings
@@ -58,7 +58,7 @@ def fault_features(owned: DataFrame) -> DataFrame:
         .agg(
             F.abs(quantiles[1]).alias("offset"),
             (quantiles[2] - quantiles[0]).alias("wander"),
-            F.abs(correlation(difference, clock_seconds("date"))).alias("trend"),
+            F.abs(correlation(difference, period_index("date", MINUTE))).alias("trend"),
             F.percentile_approx(F.abs(step2 - step1) / tolerance, 0.8).alias("jitter"),
             F.abs(F.avg((step1 == 0).cast("int") - (step2 == 0).cast("int"))).alias("frozen"),
             F.abs(correlation(F.signum(difference), F.signum(step1 + step2))).alias("lag"),

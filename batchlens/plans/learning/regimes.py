@@ -7,6 +7,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,11 +68,11 @@ def find_similar(batches: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
 
 def cluster_batches(batches: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """K-means on the standardised sensor means; of several starts, the tightest result is kept."""
-    points = with_standard_point(batches, MEANS)
+    points = with_standard_point(batches, MEANS).withColumn("features", array_to_vector("point"))
     if points.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        k_means = KMeans(k=clusters, featuresCol="point", predictionCol="cluster_id", maxIter=50)
+        k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=50)
         fits = [partial(k_means.fit, points, {k_means.seed: seed}) for seed in CLUSTERING_SEEDS]
         models = run_together(batches.sparkSession, fits)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)

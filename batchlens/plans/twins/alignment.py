@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from batchlens.functions.clock import (
     MINUTE,
     duration,
-    nearest_minute_index,
+    minute_key,
     period_index,
+    period_window,
     seconds_between,
 )
 from batchlens.functions.columns import correlation
@@ -59,11 +60,11 @@ def pair_with_nearest(readings: DataFrame, max_seconds: int = MAX_PARTNER_SECOND
 
 def compare_alignments(readings: DataFrame) -> DataFrame:
     """How well the twins pair up when seconds are cut off, and when they are rounded."""
-    minutes = F.create_map(
-        F.lit("cut"), period_index("ts", MINUTE), F.lit("nearest"), nearest_minute_index("ts")
-    )
+    minutes = F.create_map(F.lit("cut"), F.col("cut"), F.lit("nearest"), F.col("nearest"))
     first, second = (
-        side.select(
+        side.withColumn("cut", period_window("ts", MINUTE).start)
+        .withColumn("nearest", minute_key("ts"))
+        .select(
             "unit_id",
             sensor_type_of().alias("sensor_type"),
             F.explode(minutes).alias("alignment", "minute"),

@@ -36,7 +36,7 @@ from batchlens.runtime import materialize
 from batchlens.schemas import BATCH_PHASE, READINGS, TWIN_KEY
 from batchlens.sources.store import read_tables
 
-# A probe's behaviour is judged over this many minutes on either side.
+# A probe's behaviour is assessed over this many minutes on either side.
 CONTEXT_MINUTES = 3
 # "Much" more than the twin means this many times as much.
 CLEAR_RATIO = 3.0
@@ -61,7 +61,7 @@ def fuse_twins(
         "value1",
         "value2",
     )
-    return peaceful.unionByName(_judge(disputes, limit), allowMissingColumns=True).select(
+    return peaceful.unionByName(_settle(disputes, limit), allowMissingColumns=True).select(
         *TWIN_KEY,
         "date",
         "value1",
@@ -110,7 +110,7 @@ def _with_onset(disputes: DataFrame) -> DataFrame:
     return carried.result().withColumn("onset", F.coalesce(onset, "onset"))
 
 
-def _judge(disputes: DataFrame, limit: Column) -> DataFrame:
+def _settle(disputes: DataFrame, limit: Column) -> DataFrame:
     first, second = (_signs(own, twin, limit) for own, twin in _TWINS)
     rulings = []
     for name in first:

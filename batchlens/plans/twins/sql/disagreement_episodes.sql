@@ -1,10 +1,10 @@
 -- uses: phase_differences
-WITH judged AS (
+WITH flagged AS (
   SELECT *, abs(difference) > if(sensor_type = 'temp', 0.6, 0.1) AS is_over FROM phase_differences),
 linked AS (
   SELECT *, is_over AND lag(is_over) OVER series
             AND date <= lag(date) OVER series + INTERVAL 3 MINUTE AS continues
-  FROM judged
+  FROM flagged
   WINDOW series AS (PARTITION BY phase_id, sensor_type ORDER BY date)),
 numbered AS (
   SELECT *, count(*) FILTER (continues IS NOT TRUE)

@@ -138,6 +138,7 @@ def _solve_slices(differences: DataFrame, slack: Mapping[str, float]) -> DataFra
         )
         .withColumns({"decay": F.pow(1 - SMOOTHING, F.row_number().over(in_stretch)), **rises})
         .withColumns({"continues": F.col("restarts") == 0, **own})
+        .withColumn(SLICE, period_index(SLICE, HOUR))
         .select(*TWIN_KEY, SLICE, "date", "ends_slice", "continues", "decay", *rises, *own)
     )
 

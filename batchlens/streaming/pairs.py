@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchlens.functions.clock import MINUTE, nearest_minute_index, shift
+from batchlens.functions.clock import MINUTE, minute_key, shift
 from batchlens.functions.messages import MESSAGE_ORDER, why_not_live
 from batchlens.operators.twins import twin_pairs, twin_sides
 from batchlens.operators.versions import absent_from, superseding
@@ -38,7 +38,7 @@ def start_sensor_difference(
 
 def _absorb(messages: DataFrame, commit: Commit) -> None:
     live = set_aside(messages, why_not_live(), commit)
-    minute = nearest_minute_index("ts").alias("minute")
+    minute = minute_key("ts").alias("minute")
     stored = (
         commit.read(FIRST_MESSAGES, days_of(live, shift("ts", -MINUTE), shift("ts", MINUTE)))
         .select("*", minute)
