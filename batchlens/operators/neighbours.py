@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.columns import whole_quotient
 from batchlens.operators.ordered import SlicedSeries, count_before
+from batchlens.runtime import spread
 
 BLOCK_SIZE = 1024
 CURVES = 8
@@ -43,7 +44,8 @@ def nearest_neighbours(
     id_type = points.schema["id"].dataType.simpleString()
     closest_first = Window.partitionBy("id").orderBy("distance", "neighbour")
     return (
-        blocks.select("curve", "block", F.col("id").cast(id_type), "point")
+        spread(blocks, "curve", "block")
+        .select("curve", "block", F.col("id").cast(id_type), "point")
         .groupBy("curve", "block")
         .applyInArrow(search, f"id {id_type}, neighbour {id_type}, distance double")
         .repartition("id")
@@ -94,14 +96,16 @@ def _z_order(points: np.ndarray, seed: int) -> list[bytes]:
 def _search_block(block: pa.Table, k: int) -> pa.Table:
     points = np.stack(block["point"].to_numpy())
     k = min(k, len(points) - 1)
-    squared = sum(np.subtract.outer(axis, axis) ** 2 for axis in points.T)
-    np.fill_diagonal(squared, np.inf)
-    found = np.argpartition(squared, max(k - 1, 0), axis=1)[:, :k].ravel()
+    # A matrix product ranks the candidates quickly; the distances returned are computed directly.
+    centred = points - points.mean(axis=0)
+    ranking = (centred**2).sum(axis=1) - 2 * centred @ centred.T
+    np.fill_diagonal(ranking, np.inf)
+    found = np.argpartition(ranking, max(k - 1, 0), axis=1)[:, :k].ravel()
     seekers = np.repeat(np.arange(len(points)), k)
     return pa.table(
         {
             "id": block["id"].take(seekers),
             "neighbour": block["id"].take(found),
-            "distance": np.sqrt(squared[seekers, found]),
+            "distance": np.linalg.norm(points[seekers] - points[found], axis=1),
         }
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.clock import HOUR, period_window
 from batchlens.functions.columns import ColumnOrName, as_column
-from batchlens.runtime import materialize
+from batchlens.runtime import broadcast_if_small, materialize
 
 SLICE = "_slice"
 AT_HOME = "_at_home"
@@ -136,6 +136,27 @@ class SlicedSeries:
         )
         return replace(self, rows=rows)
 
+    def row_at(self, position: Callable[[Column], Column]) -> DataFrame:
+        """The row of each series at ``position(size of the series)``, counted from 0.
+
+        Slices are counted first, so only the one that holds this row gets sorted.
+        """
+        series = Window.partitionBy(*self.keys)
+        rows_before = F.sum("count").over(series.orderBy(SLICE)) - F.col("count")
+        holders = (
+            self.rows.groupBy(*self.keys, SLICE)
+            .count()
+            .withColumn("_wanted", position(F.sum("count").over(series)) - rows_before + 1)
+            .where(F.col("_wanted").between(1, F.col("count")))
+            .drop("count")
+        )
+        return (
+            self.rows.join(broadcast_if_small(holders), [*self.keys, SLICE])
+            .withColumn("_number", F.row_number().over(slice_window(self.keys, *self.order)))
+            .where("_number = _wanted")
+            .select(self.result().columns)
+        )
+
     def neighbourhoods(self, value: str, reach: int, name: str) -> DataFrame:
         """The rows that have ``reach`` rows on both sides, with all their values as an array.
 

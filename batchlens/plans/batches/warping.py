@@ -20,7 +20,7 @@ from batchlens.functions.naming import product_of
 from batchlens.operators.cultivation import production_readings
 from batchlens.operators.ordered import SlicedSeries, count_before, row_before
 from batchlens.operators.twins import select_sensors
-from batchlens.runtime import materialize
+from batchlens.runtime import materialize, spread
 from batchlens.schemas import BATCH_KEY, READINGS
 from batchlens.sources.store import TableStore
 
@@ -52,9 +52,9 @@ def distances_to_previous(owned: DataFrame, tile_points: int = TILE_POINTS) -> D
     distance = F.element_at("bottom", -1).alias("distance")
     finished = []
     while True:
+        tiles = tiles.join(down, [*BATCH_KEY, "row"]).join(across, [*_PREVIOUS_KEY, "column"])
         filled = materialize(
-            tiles.join(down, [*BATCH_KEY, "row"])
-            .join(across, [*_PREVIOUS_KEY, "column"])
+            spread(tiles, *BATCH_KEY, "row")
             .withColumn("borders", _fill_tiles("down", "across", "top", "left"))
             .select(*_PAIR, "row", "column", "borders.*")
         )
@@ -118,13 +118,17 @@ def _fill_tile(
     """From the least costs above and left of a tile to those along its bottom and right.
 
     ``top`` and the bottom begin with the cell before the tile's first column. Steps within a row
-    only add that row's costs, so a row is a running minimum and needs no inner loop.
+    only add that row's costs, so a row is a running minimum and needs no inner loop. A tall
+    tile is transposed to have few, long rows.
     """
     if top is None:
         top = np.full(len(across) + 1, np.inf)
         top[0] = 0.0 if left is None else np.inf
     if left is None:
         left = np.full(len(down), np.inf)
+    if len(down) > len(across):
+        right, bottom = _fill_tile(across, down, np.concatenate((top[:1], left)), top[1:])
+        return np.concatenate((left[-1:], bottom)), right[1:]
     least, right = top, np.empty(len(down))
     for index, value in enumerate(down):
         walked = np.concatenate(([0.0], np.cumsum(np.abs(across - value))))

@@ -14,13 +14,7 @@ from batchlens.functions.clock import HOUR, MINUTE, minute_key, minute_of_key, p
 from batchlens.functions.columns import finite_or_null, whole_quotient
 from batchlens.functions.naming import sensor_type_of
 from batchlens.operators.cultivation import finite_readings
-from batchlens.operators.ordered import (
-    AT_HOME,
-    SlicedSeries,
-    count_before,
-    slice_window,
-    slice_with_margin,
-)
+from batchlens.operators.ordered import AT_HOME, SlicedSeries, slice_window, slice_with_margin
 from batchlens.operators.twins import twin_means
 from batchlens.runtime import broadcast_if_small, materialize
 from batchlens.schemas import READINGS, SERIES_KEY, TWIN_KEY
@@ -114,27 +108,25 @@ def _with_held_out_end(readings: DataFrame) -> DataFrame:
         .agg(F.avg("value").alias("value"))
         .withColumn("date", minute_of_key("date"))
     )
-    size = F.count("*")
-    cutoffs = means.groupBy(*SERIES_KEY).agg(
-        (size - whole_quotient(size, FORECAST_PARTS)).alias("training_size")
-    )
-    return (
+    cutoffs = (
         SlicedSeries.by_time(means, SERIES_KEY, "date")
-        .with_running(position=count_before())
-        .result()
-        .join(broadcast_if_small(cutoffs), SERIES_KEY)
-        .withColumn("held_out", F.col("position") >= F.col("training_size"))
+        .row_at(lambda size: size - whole_quotient(size, FORECAST_PARTS) - 1)
+        .select(*SERIES_KEY, F.col("date").alias("last_training_date"))
     )
+    held_out = F.col("date") > F.col("last_training_date")
+    return means.join(broadcast_if_small(cutoffs), SERIES_KEY).withColumn("held_out", held_out)
 
 
 def _forecast_examples(means: DataFrame) -> DataFrame:
     in_order = slice_window(SERIES_KEY, "minute")
     ahead = in_order.rangeBetween(HORIZON_MINUTES, HORIZON_MINUTES)
+    oldest = F.lag("minute", _MEMORY_STEPS).over(in_order)
+    remembers = F.col("minute") - oldest <= MEMORY_MINUTES
 
     def earlier(steps: int) -> Column:
-        """How far an earlier mean lay from the current one; 0 if it is too long ago."""
-        is_recent = F.col("minute") - F.lag("minute", steps).over(in_order) <= MEMORY_MINUTES
-        return F.when(is_recent, F.lag("value", steps).over(in_order) - F.col("value")).otherwise(0.0)
+        """How far an earlier mean lay from the current one; 0 just after an outage."""
+        change = F.lag("value", steps).over(in_order) - F.col("value")
+        return F.when(remembers, change).otherwise(0.0)
 
     course = F.col("course")
     inputs = [

@@ -5,9 +5,9 @@ The input is always one difference of the twins' means per unit, sensor type and
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +30,7 @@ SLACK = {"temp": 0.3, "ph": 0.05}
 RESTART_SECONDS = HOUR
 
 _SIGNS = {"high": 1, "low": -1}
+_STARTS = ("smoothed_start", "high_start", "low_start")
 
 
 def rolling_statistics(differences: DataFrame, minutes: int = ROLLING_MINUTES) -> DataFrame:
@@ -86,15 +87,12 @@ def monitor_drift(differences: DataFrame, slack: Mapping[str, float] = SLACK) ->
     starts are chained through one row per slice, and then put in.
     """
     steps = materialize(_solve_slices(differences, slack))
+    ends = steps.where("ends_slice").withColumns(dict.fromkeys(_STARTS, F.lit(0.0)))
     starts = (
-        steps.where("ends_slice")
-        .drop("date")
-        .groupBy(*TWIN_KEY)
-        .applyInPandas(
-            _chain_slices,
-            f"unit_id bigint, sensor_type string, {SLICE} bigint, "
-            "smoothed_start double, high_start double, low_start double",
-        )
+        ends.repartition(*TWIN_KEY)
+        .sortWithinPartitions(*TWIN_KEY, SLICE)
+        .mapInArrow(_chain_slices, ends.schema)
+        .select(*TWIN_KEY, SLICE, *_STARTS)
     )
 
     def start(name: str) -> Column:
@@ -138,23 +136,27 @@ def _solve_slices(differences: DataFrame, slack: Mapping[str, float]) -> DataFra
         )
         .withColumns({"decay": F.pow(1 - SMOOTHING, F.row_number().over(in_stretch)), **rises})
         .withColumns({"continues": F.col("restarts") == 0, **own})
-        .withColumn(SLICE, period_index(SLICE, HOUR))
         .select(*TWIN_KEY, SLICE, "date", "ends_slice", "continues", "decay", *rises, *own)
     )
 
 
-def _chain_slices(ends: pd.DataFrame) -> pd.DataFrame:
-    """From the last row of each slice of a series, four to a day, to the state at its start."""
-    starts, state = [], (0.0, 0.0, 0.0)
-    for end in ends.sort_values(SLICE).to_dict("records"):
-        starts.append((end["unit_id"], end["sensor_type"], end[SLICE], *state))
-        smoothed, high, low = state if end["continues"] else (0.0, 0.0, 0.0)
-        state = (
-            end["decay"] * smoothed + end["smoothed_own"],
-            max(high + end["high_rise"], end["high_own"]),
-            max(low + end["low_rise"], end["low_own"]),
-        )
-    return pd.DataFrame(starts)
+def _chain_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream through the slices' last rows in order, filling in the state each slice starts with.
+
+    A series begins with a restart, so it ignores what the series before it leaves behind.
+    """
+    state = afresh = (0.0, 0.0, 0.0)
+    for batch in batches:
+        ends = batch.to_pylist()
+        for end in ends:
+            end.update(zip(_STARTS, state))
+            smoothed, high, low = state if end["continues"] else afresh
+            state = (
+                end["decay"] * smoothed + end["smoothed_own"],
+                max(high + end["high_rise"], end["high_own"]),
+                max(low + end["low_rise"], end["low_own"]),
+            )
+        yield pa.RecordBatch.from_pylist(ends, batch.schema)
 
 
 def _history(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -19,7 +19,9 @@ from batchlens.runtime import is_single_process
 URL_SETTING = "spark.batchlens.database.url"
 
 _LOAD_ATTEMPTS = 3
-# The SQL state with which Derby confirms that it dropped a database.
+# The SQL states with which Derby and PostgreSQL say that an object exists, and with which Derby
+# confirms that it dropped a database.
+_ALREADY_EXISTS = ("X0Y32", "42P07")
 _DERBY_DROPPED = "08006"
 
 
@@ -51,6 +53,17 @@ class Database:
         """Create a table with the columns and types of ``like``, unless it exists."""
         self._write(name, like.limit(0), "append")
 
+    def create_index(self, name: str, *columns: str) -> None:
+        """Index a table on the columns, unless that has been done."""
+        jvm = self.spark.sparkContext._jvm
+        properties = jvm.java.util.Properties()
+        properties.update(self.options)
+        quoted = ", ".join(f'"{column}"' for column in columns)
+        statement = f"CREATE INDEX {name}_by_{'_'.join(columns)} ON {name} ({quoted})"
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            with _expecting(*_ALREADY_EXISTS):
+                connection.createStatement().execute(statement)
+
     def count(self, name: str) -> int:
         return self.query(f"SELECT COUNT(*) AS n FROM {name}").first()[0]
 
@@ -109,8 +122,14 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
 def _drop_embedded(spark: SparkSession, url: str) -> None:
     connections = spark.sparkContext._jvm.java.sql.DriverManager
     connections.getConnection(f"{url};create=true").close()
-    try:
+    with _expecting(_DERBY_DROPPED):
         connections.getConnection(f"{url};drop=true")
+
+
+@contextmanager
+def _expecting(*sql_states: str) -> Iterator[None]:
+    try:
+        yield
     except Py4JJavaError as outcome:
-        if outcome.java_exception.getSQLState() != _DERBY_DROPPED:
+        if outcome.java_exception.getSQLState() not in sql_states:
             raise
