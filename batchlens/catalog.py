@@ -30,6 +30,7 @@ from batchlens.plans.twins import (
     differences,
     disagreement,
     fusion,
+    images,
     trends,
 )
 from batchlens.streaming import alerts, files, live_summary, pairs, status, windows
@@ -83,6 +84,7 @@ QUERIES_BY_SUBJECT: dict[str, tuple[Query, ...]] = {
         disagreement.disagreement_episodes,
         disagreement.difference_drift_per_phase,
         fusion.fuse_twin_sensors,
+        images.difference_chart_images,
         trends.rolling_difference,
         trends.difference_chart_downsample,
         trends.difference_drift_monitor,

@@ -69,7 +69,7 @@ def find_similar(batches: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
 def cluster_batches(batches: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """K-means on the standardised sensor means; of several starts, the tightest result is kept."""
     points = with_standard_point(batches, MEANS).withColumn("features", array_to_vector("point"))
-    if points.isEmpty():
+    if points.where(F.exists("point", lambda x: x != 0)).isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
         k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=50)

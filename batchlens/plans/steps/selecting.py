@@ -67,7 +67,7 @@ def _reading_times(spark: SparkSession, table_dir: str, derived: Column) -> Data
     return read_table(spark, table_dir, READINGS).select(*READING_KEY, derived)
 
 
-def shift_timestamp(spark: SparkSession, table_dir: str, seconds: float = 30) -> DataFrame:
+def shift_timestamp(spark: SparkSession, table_dir: str, seconds: float = 30.0) -> DataFrame:
     """Each reading's time moved by some seconds; half a minute turns cutting into rounding."""
     return _reading_times(spark, table_dir, clock.shift("ts", seconds).alias("shifted_ts"))
 

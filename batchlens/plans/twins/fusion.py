@@ -4,9 +4,9 @@ Twins that agree are averaged, and a lone one is believed. When they disagree, t
 signs that points at exactly one of them makes it the suspect, and the other is believed:
 
 ``frozen``        it hasn't changed for minutes
+``noisy``         it keeps leaping up and down
 ``spike``         it lies far from the median of its own neighbours
-``jumped``        it moved much more than its twin in the minute that the disagreement began
-``noisy``         it is much rougher than its twin
+``jumped``        its level moved much more than its twin's when the disagreement began
 ``out_of_range``  it is outside the operating range during a cultivation
 
 Two probes can't tell which of them drifts slowly, so such minutes stay ``undecided`` and averaged.
@@ -47,7 +47,7 @@ _TWINS = ((1, 2), (2, 1))
 def fuse_twins(
     readings: DataFrame, batch_phase: DataFrame, tolerance: Mapping[str, float] = TWIN_TOLERANCE
 ) -> DataFrame:
-    """Per unit, sensor type and minute: both means, a ``verdict``, a ``suspect`` and the estimate."""
+    """Per unit, sensor type and minute: both means, a verdict, a suspect and the estimate."""
     limit = by_sensor_type(tolerance)
     minutes = materialize(_with_behaviour(twin_means(readings), limit))
     disputes = with_cultivation_flag(_with_onset(minutes.where("disagree")), batch_phase, "growing")
@@ -101,11 +101,12 @@ def _with_behaviour(minutes: DataFrame, limit: Column) -> DataFrame:
 
 def _with_onset(disputes: DataFrame) -> DataFrame:
     """Add ``onset``: how far each twin moved when the disagreement began, however long ago."""
-    steps = [
-        F.abs(F.col(f"value{own}") - F.try_element_at(f"before{own}", F.lit(-1))).alias(f"step{own}")
-        for own, _ in _TWINS
-    ]
-    onset = F.when(F.col("begins"), F.struct("date", *steps))
+
+    def level_shift(own: int) -> Column:
+        from_now = F.concat(F.array(f"value{own}"), f"after{own}")
+        return F.abs(_middle(from_now) - _middle(F.col(f"before{own}"))).alias(f"shift{own}")
+
+    onset = F.when(F.col("begins"), F.struct("date", level_shift(1), level_shift(2)))
     carried = SlicedSeries.by_time(disputes, TWIN_KEY, "date").with_running(onset=max_before(onset))
     return carried.result().withColumn("onset", F.coalesce(onset, "onset"))
 
@@ -124,30 +125,24 @@ def _settle(disputes: DataFrame, limit: Column) -> DataFrame:
 
 
 def _signs(own: int, twin: int, limit: Column) -> dict[str, Column]:
-    value, step = F.col(f"value{own}"), F.col(f"onset.step{own}")
+    value, shift = F.col(f"value{own}"), F.col(f"onset.shift{own}")
     unchanged = F.array_repeat(value, CONTEXT_MINUTES)
-    course = _course(own)
-    local_median = F.sort_array(course)[whole_quotient(F.size(course), 2).cast("int")]
+    course = F.concat(f"before{own}", F.array(value), f"after{own}")
+    steps = F.zip_with(course, F.slice(course, 2, 2 * CONTEXT_MINUTES), lambda a, b: b - a)
+    leaps_up = F.size(F.filter(steps, lambda step: step > limit / 2))
+    leaps_down = F.size(F.filter(steps, lambda step: step < -limit / 2))
     in_range = value.between(by_sensor_type(LOWER_LIMITS), by_sensor_type(UPPER_LIMITS))
     return {
         "frozen": (F.col(f"before{own}") == unchanged) | (F.col(f"after{own}") == unchanged),
-        "spike": F.abs(value - local_median) > limit,
-        "jumped": (step > limit / 2) & (step > CLEAR_RATIO * F.col(f"onset.step{twin}")),
-        "noisy": _roughness(own) > F.greatest(limit, CLEAR_RATIO * _roughness(twin)),
+        "noisy": F.least(leaps_up, leaps_down) > 1,
+        "spike": F.abs(value - _middle(course)) > limit,
+        "jumped": (shift > limit / 2) & (shift > CLEAR_RATIO * F.col(f"onset.shift{twin}")),
         "out_of_range": F.col("growing") & ~in_range,
     }
 
 
-def _course(own: int) -> Column:
-    return F.concat(f"before{own}", F.array(f"value{own}"), f"after{own}")
-
-
-def _roughness(own: int) -> Column:
-    """How much farther a probe travelled than it got: 0 on any steady ramp."""
-    course = _course(own)
-    steps = F.zip_with(course, F.slice(course, 2, 2 * CONTEXT_MINUTES), lambda a, b: F.abs(b - a))
-    travelled = F.aggregate(steps, F.lit(0.0), lambda total, step: total + F.zeroifnull(step))
-    return travelled - F.abs(F.element_at(course, -1) - course[0])
+def _middle(values: Column) -> Column:
+    return F.get(F.sort_array(values), whole_quotient(F.size(values), 2).cast("int"))
 
 
 def fuse_twin_sensors(spark: SparkSession, table_dir: str) -> DataFrame:

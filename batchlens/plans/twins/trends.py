@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.clock import HOUR, MINUTE, period_index, shift
-from batchlens.functions.columns import whole_quotient
 from batchlens.functions.naming import by_sensor_type
+from batchlens.operators.downsampling import per_pixel
 from batchlens.operators.ordered import AT_HOME, SLICE, slice_window, slice_with_margin
 from batchlens.operators.twins import minute_differences
 from batchlens.runtime import broadcast_if_small, materialize
@@ -50,35 +50,6 @@ def rolling_statistics(differences: DataFrame, minutes: int = ROLLING_MINUTES) -
     )
 
 
-def downsample(differences: DataFrame, pixels: int = CHART_PIXELS) -> DataFrame:
-    """The first, last, least and greatest difference in each pixel column of a series' chart.
-
-    A line through these four draws the same pixels as a line through all points.
-    """
-    points = materialize(
-        differences.select(
-            *TWIN_KEY, "date", "difference", period_index("date", MINUTE).alias("minute")
-        )
-    )
-    extents = points.groupBy(*TWIN_KEY).agg(
-        F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute")
-    )
-    width = F.col("last_minute") - F.col("first_minute") + 1
-    pixel = whole_quotient((F.col("minute") - F.col("first_minute")) * pixels, width)
-    return (
-        points.join(broadcast_if_small(extents), TWIN_KEY)
-        .groupBy(*TWIN_KEY, pixel.cast("int").alias("pixel"))
-        .agg(
-            F.count("*").alias("point_count"),
-            F.min("date").alias("first_date"),
-            F.min_by("difference", "date").alias("first_difference"),
-            F.max_by("difference", "date").alias("last_difference"),
-            F.min("difference").alias("min_difference"),
-            F.max("difference").alias("max_difference"),
-        )
-    )
-
-
 def monitor_drift(differences: DataFrame, slack: Mapping[str, float] = SLACK) -> DataFrame:
     """An exponentially weighted mean and an upper and a lower cumulative sum per series.
 
@@ -170,7 +141,8 @@ def rolling_difference(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def difference_chart_downsample(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each unit's whole difference history at the width of a chart, with no peak lost."""
-    return downsample(_history(spark, table_dir))
+    columns = per_pixel(_history(spark, table_dir), TWIN_KEY, "difference", CHART_PIXELS)
+    return columns.drop("last_date")
 
 
 def difference_drift_monitor(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import closing
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -22,26 +29,50 @@ class Folder:
         matches = self._files.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches]
 
+    def count(self, pattern: str) -> int:
+        return len(self._files.globStatus(self._path(pattern)) or [])
+
     def read_text(self, path: str) -> str:
-        stream = self._files.open(self._path(path))
-        try:
+        with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a new file; an existing one is never replaced."""
-        stream = self._files.create(self._path(path), False)
-        try:
+        """Write a new file, which appears whole or not at all."""
+        draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
+        with closing(self._files.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+        self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
-        """Move a folder to a path that must not exist yet."""
+        """Move a file or folder to a path that must not exist yet."""
         self._files.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"cannot move {source} to {target} in {self.location}")
 
     def _path(self, path: str):
         return self._make_path(f"{self.location}/{path}")
+
+
+def writing_files(rows: DataFrame, location: str, text: str) -> DataFrame:
+    """``rows``, with each row's ``text`` column written to its ``path`` as it passes through.
+
+    Spark's own writers can't name their files. A task that is retried writes the same ones again.
+    """
+    location = Folder(rows.sparkSession, location).location
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = _open_file_system(location)
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch[text]):
+                file_system.create_dir(posixpath.dirname(f"{root}/{path}"))
+                with file_system.open_output_stream(f"{root}/{path}", compression=None) as stream:
+                    stream.write(content.as_buffer())
+            yield batch
+
+    return rows.mapInArrow(write, rows.schema)
+
+
+def _open_file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    if location.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(location)

@@ -4,7 +4,7 @@ A table location looks like this; every part is optional::
 
     readings.parquet                          a snapshot: plain Parquet, from anywhere
     base                                      names another location whose rows show through
-    schemas/readings                          a table created here, with its types
+    schemas/readings                          the types and key of a table that is written here
     commits/commit=3/table=readings/change=append/_month=2024-03-01/part-....parquet
     commits/commit=4/table=readings/change=upsert/...
     staging/...                               unfinished commits, which nobody reads
@@ -17,14 +17,17 @@ as the rows it touches, however large the table is. One job at a time may write
 
 from __future__ import annotations
 
+import json
+import posixpath
+import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.versions import absent_from, one_per_key
@@ -32,6 +35,10 @@ from batchlens.runtime import output_folder
 from batchlens.schemas import Table
 from batchlens.sources.folders import Folder
 
+_PUBLISHED = "commits"
+_APPEND, _UPSERT = "change=append", "change=upsert"
+_COMPACTED = "_compacted"
+
 
 @dataclass(frozen=True)
 class Days:
@@ -89,47 +96,62 @@ class TableStore:
         )
 
     def create(self, *tables: Table) -> None:
-        """Create those of the tables that are absent, empty and typed."""
+        """Declare tables here. Those that were absent now exist, empty and typed."""
         for table in tables:
-            if not self.exists(table):
-                self._folder.write_text(f"schemas/{table.name}", table.ddl)
+            if not self._folder.exists(f"schemas/{table.name}"):
+                self._folder.write_text(f"schemas/{table.name}", json.dumps(asdict(table)))
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The table as it is now, or only its rows on the given days."""
-        return self._read(table, days, ["commits"])
+        return self._read(table, days, [_PUBLISHED])
 
     def has_commit(self, label: str) -> bool:
-        return bool(self._folder.glob(f"commits/*/_label-{label}"))
+        return self._folder.count(f"{_PUBLISHED}/*/_label-{label}") > 0
 
     @contextmanager
     def commit(self, label: str | None = None) -> Iterator[Commit]:
         """Changes that become visible together when the block ends, or never if it raises."""
-        name = f"commit={len(self._folder.glob('commits/commit=*')) + 1}"
-        staging = f"staging/{uuid.uuid4().hex}"
-        yield Commit(self, staging, name)
+        name = f"commit={self._last_commit() + 1}"
+        commit = Commit(self, f"staging/{uuid.uuid4().hex}/{name}")
+        yield commit
         if label is not None:
-            self._folder.write_text(f"{staging}/{name}/_label-{label}", "")
-        if self._folder.exists(f"{staging}/{name}"):
-            self._folder.rename(f"{staging}/{name}", f"commits/{name}")
+            self._folder.write_text(f"{commit.path}/_label-{label}", "")
+        if self._folder.exists(commit.path):
+            self._folder.rename(commit.path, f"{_PUBLISHED}/{name}")
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write a table that is always rebuilt whole as a snapshot, and return it as written."""
-        if self._folder.glob(f"commits/*/table={table.name}"):
+        if self._folder.count(f"{_PUBLISHED}/*/table={table.name}"):
             raise ValueError(f"{table.name} has commits in {self.location}; save it elsewhere")
         path = f"{self.location}/{table.name}.parquet"
         table.conform(rows).write.mode("overwrite").parquet(path)
         return self.spark.read.schema(table.ddl).parquet(path)
 
+    def compact(self) -> None:
+        """Fold each table's commits into a new one, so that reads skip the many small ones."""
+        with self.commit() as commit:
+            for path in self._folder.glob("schemas/[a-z]*"):
+                definition = self._folder.read_text(f"schemas/{posixpath.basename(path)}")
+                table = Table(**json.loads(definition))
+                for change in (_APPEND, _UPSERT):
+                    if any(not part.isEmpty() for part in self._changes(table, change)):
+                        # Jobs add columns of their own to a table, and all of these must survive.
+                        reader = self._reader(_PUBLISHED).option("mergeSchema", True)
+                        rows = reader.parquet(*self._paths(table, change, _PUBLISHED))
+                        commit._fold(table, change, rows)
+
+    def _last_commit(self) -> int:
+        return self._folder.count(f"{_PUBLISHED}/commit=*")
+
     def _read(self, table: Table, days: Days | None, roots: list[str]) -> DataFrame:
         if not self.exists(table):
             raise FileNotFoundError(f"there is no table {table.name} in {self.location}")
         columns = table.schema.names
-        appended = [part.select(columns) for part in self._changes(table, "append", days, roots)]
+        appended = [part.select(columns) for part in self._changes(table, _APPEND, days, roots)]
         rows = reduce(DataFrame.union, appended, self._first_rows(table, days))
-        upserted = self._changes(table, "upsert", days, roots)
-        if not upserted:
+        if not (upserted := self._changes(table, _UPSERT, days, roots)):
             return rows
-        versions = reduce(DataFrame.union, upserted).select(*columns, "commit", "_deleted")
+        versions = reduce(DataFrame.union, upserted)
         untouched = rows.join(versions, list(table.key), "left_anti")
         latest = one_per_key(versions, table.key, ["commit"]).where(~F.col("_deleted"))
         return untouched.select(columns).union(latest.select(columns))
@@ -147,35 +169,49 @@ class TableStore:
         return table.conform(self.spark.range(0).limit(0))
 
     def _changes(
-        self, table: Table, change: str, days: Days | None, roots: list[str]
+        self,
+        table: Table,
+        change: str,
+        days: Days | None = None,
+        roots: Sequence[str] = (_PUBLISHED,),
     ) -> list[DataFrame]:
         ddl = f"{table.ddl}, _deleted boolean, _day date, _month date, commit bigint"
         parts = []
         for root in roots:
-            if paths := self._folder.glob(f"{root}/*/table={table.name}/change={change}"):
-                reader = self.spark.read.schema(ddl).option("basePath", f"{self.location}/{root}")
-                part = reader.parquet(*paths)
+            if paths := self._paths(table, change, root):
+                part = self._reader(root).schema(ddl).parquet(*paths)
                 if days is not None:
                     part = part.where(days.month_starts().include("_month") & days.include("_day"))
                 parts.append(part.select(*table.schema.names, "commit", "_deleted"))
         return parts
 
+    def _reader(self, root: str) -> DataFrameReader:
+        return self.spark.read.option("basePath", f"{self.location}/{root}")
+
+    def _paths(self, table: Table, change: str, root: str) -> list[str]:
+        """The folders that hold one kind of a table's changes, from the last compaction on."""
+        folder, commits = f"table={table.name}/{change}", "*"
+        if marks := self._folder.glob(f"{root}/*/{folder}/{_COMPACTED}"):
+            first = max(int(re.findall(r"commit=(\d+)", mark)[-1]) for mark in marks)
+            numbers = ",".join(map(str, range(first, self._last_commit() + 1)))
+            commits = f"commit={{{numbers}}}"
+        return self._folder.glob(f"{root}/{commits}/{folder}")
+
 
 class Commit:
     """An open commit. Each table takes at most one append and one upsert."""
 
-    def __init__(self, store: TableStore, staging: str, name: str):
+    def __init__(self, store: TableStore, path: str):
         self._store = store
-        self._staging = staging
-        self._name = name
+        self.path = path
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The table as it will be with the changes made so far."""
-        return self._store._read(table, days, ["commits", self._staging])
+        return self._store._read(table, days, [_PUBLISHED, posixpath.dirname(self.path)])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys the table has never held."""
-        self._write(table, "append", table.conform(rows))
+        self._write(table, _APPEND, table.conform(rows))
 
     def append_absent(self, table: Table, rows: DataFrame) -> None:
         """Add those rows whose keys the table lacks, so that doing it again adds nothing."""
@@ -187,11 +223,17 @@ class Commit:
         if replacing is not None:
             deletions = table.conform(replacing).withColumn("_deleted", F.lit(True))
             versions = one_per_key(versions.union(deletions), table.key, ["_deleted"], "first")
-        self._write(table, "upsert", versions)
+        self._write(table, _UPSERT, versions)
+
+    def _fold(self, table: Table, change: str, rows: DataFrame) -> None:
+        if change == _UPSERT:
+            rows = one_per_key(rows, table.key, ["commit"])
+        self._write(table, change, rows.drop("commit", "table", "change"))
+        self._store._folder.write_text(f"{self.path}/table={table.name}/{change}/{_COMPACTED}", "")
 
     def _write(self, table: Table, change: str, rows: DataFrame) -> None:
-        commit = f"{self._store.location}/{self._staging}/{self._name}"
-        path = f"{commit}/table={table.name}/change={change}"
+        self._store.create(table)
+        path = f"{self._store.location}/{self.path}/table={table.name}/{change}"
         if table.time_column is None:
             rows.write.parquet(path)
             return
