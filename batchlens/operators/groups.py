@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions.columns import whole_quotient
-from batchlens.operators.ordered import SlicedSeries, sum_before
+from batchlens.operators.ordered import SlicedSeries, sum_of
 from batchlens.runtime import broadcast_if_small, materialize
 
 GROUP_LIMIT_SETTING = "spark.batchlens.maxGroupRows"
@@ -57,7 +57,7 @@ def _middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
     totals = ranked.rows.groupBy(*keys).agg(F.sum("count").alias("total"))
     lower, upper = whole_quotient(F.col("total") - 1, 2), whole_quotient("total", 2)
     return (
-        ranked.with_running(below=sum_before("count"))
+        ranked.with_preceding(below=sum_of("count"))
         .result()
         .join(totals, list(keys))
         .where((F.col("below") <= upper) & (F.col("below") + F.col("count") > lower))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.columns import whole_quotient
-from batchlens.operators.ordered import SlicedSeries, count_before
+from batchlens.operators.ordered import SlicedSeries, row_count
 from batchlens.runtime import spread
 
 BLOCK_SIZE = 1024
@@ -65,7 +65,7 @@ def _cut_into_blocks(
     last_block = size // block_size - 1
     return (
         SlicedSeries.by_range(placed, ["curve"], ["place", "id"])
-        .with_running(position=count_before())
+        .with_preceding(position=row_count())
         .result()
         .withColumn("block", F.least(whole_quotient("position", block_size), F.lit(last_block)))
     )

@@ -55,37 +55,34 @@ def slice_with_margin(
 
 
 @dataclass(frozen=True)
-class Running:
-    """An aggregate over the rows before the current one, and how two parts of it combine."""
+class Total:
+    """An aggregate of a value, and how two partial results of it combine."""
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def sum_before(value: ColumnOrName) -> Running:
-    """The sum over all earlier rows, 0 for the first."""
-    return Running(as_column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+def sum_of(value: ColumnOrName) -> Total:
+    """A sum that is 0 over no rows."""
+    return Total(as_column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
-def count_before() -> Running:
-    """The number of earlier rows: a row's position, counted from 0."""
-    return sum_before(F.lit(1))
+def row_count(condition: Column | bool = True) -> Total:
+    return sum_of(F.lit(condition).cast("int"))
 
 
-def max_before(value: ColumnOrName) -> Running:
-    """The maximum over all earlier rows, null for the first."""
-    return Running(as_column(value), F.max, F.greatest)
+def max_of(value: ColumnOrName) -> Total:
+    return Total(as_column(value), F.max, F.greatest)
 
 
-def min_before(value: ColumnOrName) -> Running:
-    """The minimum over all earlier rows, null for the first."""
-    return Running(as_column(value), F.min, F.least)
+def min_of(value: ColumnOrName) -> Total:
+    return Total(as_column(value), F.min, F.least)
 
 
-def row_before(*columns: str) -> Running:
-    """The previous row as a struct. ``columns`` must begin with the series' order."""
-    return max_before(F.struct(*columns))
+def last_row(*columns: str) -> Total:
+    """The last row as a struct. ``columns`` must begin with the series' order."""
+    return max_of(F.struct(*columns))
 
 
 @dataclass(frozen=True)
@@ -112,21 +109,21 @@ class SlicedSeries:
         return cls(materialize(ranges), keys, order)
 
     def backwards(self) -> SlicedSeries:
-        """The same series read from its other end, so that "before" means later."""
+        """The same series read from its other end, so that later rows precede."""
         return replace(self, descending=not self.descending)
 
-    def with_running(self, **columns: Running) -> SlicedSeries:
-        """Add a column per argument, computed over the earlier rows of the whole series."""
+    def with_preceding(self, **columns: Total) -> SlicedSeries:
+        """Add a column per argument: its total over all earlier rows of the series."""
         before = (Window.unboundedPreceding, -1)
         sort = F.desc if self.descending else F.asc
         earlier_slices = Window.partitionBy(*self.keys).orderBy(sort(SLICE)).rowsBetween(*before)
         earlier_rows = slice_window(self.keys, *map(sort, self.order)).rowsBetween(*before)
         totals, carried, local, combined = [], {}, {}, {}
-        for name, running in columns.items():
-            totals.append(running.aggregate(running.value).alias(name))
-            carried[f"_carried_{name}"] = running.aggregate(F.col(name)).over(earlier_slices)
-            local[name] = running.aggregate(running.value).over(earlier_rows)
-            combined[name] = running.combine(F.col(f"_carried_{name}"), F.col(name))
+        for name, total in columns.items():
+            totals.append(total.aggregate(total.value).alias(name))
+            carried[f"_carried_{name}"] = total.aggregate(F.col(name)).over(earlier_slices)
+            local[name] = total.aggregate(total.value).over(earlier_rows)
+            combined[name] = total.combine(F.col(f"_carried_{name}"), F.col(name))
         slices = self.rows.groupBy(*self.keys, SLICE).agg(*totals).withColumns(carried)
         rows = (
             self.rows.withColumns(local)
@@ -136,6 +133,34 @@ class SlicedSeries:
         )
         return replace(self, rows=rows)
 
+    def aggregate_steps(self, **totals: Total) -> DataFrame:
+        """One row per series, with totals of values that may use the ``previous`` row, a struct.
+
+        This takes a single pass. Each slice is totalled without its first row, which meets the
+        last row of the slice before it once the slices have shrunk to one row each.
+        """
+        row = F.struct(*(name for name in self.rows.columns if name not in (*self.keys, SLICE)))
+        in_slice, is_first = slice_window(self.keys, *self.order), F.col("previous").isNull()
+        is_last = F.lead(F.lit(False), default=True).over(in_slice)
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        partial, final = [], []
+        for name, total in totals.items():
+            partial.append(total.aggregate(F.when(~is_first, total.value)).alias(f"_{name}"))
+            final.append(total.aggregate(total.combine(F.col(f"_{name}"), total.value)).alias(name))
+        return (
+            self.rows.withColumns({"previous": F.lag(row).over(in_slice), "_is_last": is_last})
+            .groupBy(*self.keys, SLICE)
+            .agg(
+                *partial,
+                F.first(F.when(is_first, row), ignorenulls=True).alias("_first"),
+                F.first(F.when(F.col("_is_last"), row), ignorenulls=True).alias("_last"),
+            )
+            .withColumn("previous", F.lag("_last").over(slices))
+            .select("*", "_first.*")
+            .groupBy(*self.keys)
+            .agg(*final)
+        )
+
     def row_at(self, position: Callable[[Column], Column]) -> DataFrame:
         """The row of each series at ``position(size of the series)``, counted from 0.
 

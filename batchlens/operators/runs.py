@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.clock import shift
 from batchlens.functions.columns import ColumnOrName, as_column
-from batchlens.operators.ordered import SLICE, SlicedSeries, max_before, time_slice
+from batchlens.operators.ordered import SLICE, SlicedSeries, max_of, time_slice
 from batchlens.runtime import materialize
 
 
@@ -90,8 +90,8 @@ def merge_runs(runs: DataFrame, keys: Sequence[str], max_step_seconds: int) -> D
     own_start = F.when(opens, F.col("run_start"))
     return (
         SlicedSeries.by_time(starts, keys, "run_start")
-        .with_running(_reach=max_before("run_end"))
-        .with_running(_opened_at=max_before(own_start))
+        .with_preceding(_reach=max_of("run_end"))
+        .with_preceding(_opened_at=max_of(own_start))
         .result()
         .groupBy(*keys, F.coalesce(own_start, "_opened_at").alias("run_start"))
         .agg(*totals)

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.functions.clock import MINUTE, duration, exact_seconds
+from batchlens.functions.clock import MINUTE, seconds_between
 from batchlens.functions.columns import clamp
 from batchlens.functions.naming import product_of
 from batchlens.operators.cultivation import production_readings
-from batchlens.operators.ordered import SlicedSeries, count_before, row_before
+from batchlens.operators.ordered import SlicedSeries, last_row, row_count, sum_of
 from batchlens.runtime import materialize
 from batchlens.schemas import BATCH_SENSOR_KEY
 from batchlens.sources.store import TableStore
@@ -35,21 +35,19 @@ def batch_means(owned: DataFrame) -> DataFrame:
 
 def time_weighted_means(owned: DataFrame, max_hold_seconds: int = MAX_HOLD_SECONDS) -> DataFrame:
     """Means in which a reading weighs the time until the next, up to ``max_hold_seconds``."""
-    step = F.col("ts") - F.col("previous.ts")
-    held = F.when(step.isNotNull(), F.least(step, duration(max_hold_seconds)))
-    covered = F.zeroifnull(exact_seconds(F.sum("held")))
-    weighted_sum = F.sum(exact_seconds(F.col("held")) * F.col("previous.value"))
-    return (
-        SlicedSeries.by_time(owned, BATCH_SENSOR_KEY, "ts")
-        .with_running(previous=row_before("ts", "value"))
-        .result()
-        .withColumn("held", held)
-        .groupBy(*BATCH_SENSOR_KEY)
-        .agg(
-            covered.alias("covered_seconds"),
-            F.try_divide(weighted_sum, covered).alias("weighted_mean"),
-            F.avg("value").alias("plain_mean"),
-        )
+    step = seconds_between("previous.ts", "ts")
+    held = F.when(step > max_hold_seconds, max_hold_seconds).otherwise(step)
+    totals = SlicedSeries.by_time(owned, BATCH_SENSOR_KEY, "ts").aggregate_steps(
+        covered_seconds=sum_of(held),
+        weighted_sum=sum_of(held * F.col("previous.value")),
+        plain_sum=sum_of("value"),
+        reading_count=row_count(),
+    )
+    return totals.select(
+        *BATCH_SENSOR_KEY,
+        "covered_seconds",
+        F.try_divide("weighted_sum", "covered_seconds").alias("weighted_mean"),
+        (F.col("plain_sum") / F.col("reading_count")).alias("plain_mean"),
     )
 
 
@@ -81,7 +79,7 @@ def control_chart(means: DataFrame) -> DataFrame:
     mean = F.col("mean_value")
     points = materialize(
         SlicedSeries.by_range(means, chart, order)
-        .with_running(earlier=count_before(), previous=row_before(*order, "mean_value"))
+        .with_preceding(earlier=row_count(), previous=last_row(*order, "mean_value"))
         .result()
         .select(
             *BATCH_SENSOR_KEY,

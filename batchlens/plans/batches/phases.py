@@ -18,7 +18,7 @@ from batchlens.operators.cultivation import (
     readings_by_span,
 )
 from batchlens.operators.groups import aggregate_with_median
-from batchlens.operators.ordered import SlicedSeries, max_before
+from batchlens.operators.ordered import SlicedSeries, max_of, row_count
 from batchlens.operators.runs import find_runs
 from batchlens.operators.twins import select_sensors
 from batchlens.plant import LOWER_LIMITS, SENSORS, UPPER_LIMITS
@@ -50,28 +50,24 @@ def profile_phases(readings: DataFrame, phases: DataFrame) -> DataFrame:
 def measure_coverage(readings: DataFrame, phases: DataFrame) -> DataFrame:
     """For each phase of positive length and each sensor, how much of the phase it logged."""
     phases = phases.where(F.col("start_date") < F.col("end_date"))
+    previous_ts = F.col("previous.ts")
+    same_minute = period_index("ts", MINUTE).eqNullSafe(period_index(previous_ts, MINUTE))
     inside = readings_by_span(readings, phases)
-    finite_ts, previous_ts = F.when(is_finite("value"), F.col("ts")), F.col("previous_ts")
-    same_minute = period_index(finite_ts, MINUTE).eqNullSafe(period_index(previous_ts, MINUTE))
-    per_span = (
-        SlicedSeries.by_time(inside, _SPAN_SENSOR_KEY, "ts")
-        .with_running(previous_ts=max_before(finite_ts))
-        .result()
-        .groupBy(*_SPAN_SENSOR_KEY)
-        .agg(
-            F.count(finite_ts).alias("finite_count"),
-            F.count_if(finite_ts.isNull()).alias("missing_count"),
-            F.count_if(finite_ts.isNotNull() & ~same_minute).alias("covered_minutes"),
-            F.max(finite_ts - F.coalesce(previous_ts, "start_date")).alias("longest_step"),
-            F.max(finite_ts).alias("last_ts"),
-        )
+    finite = SlicedSeries.by_time(finite_readings(inside).drop("value"), _SPAN_SENSOR_KEY, "ts")
+    logged = finite.aggregate_steps(
+        finite_count=row_count(),
+        covered_minutes=row_count(~same_minute),
+        longest_step=max_of(F.col("ts") - F.coalesce(previous_ts, "start_date")),
+        last_ts=max_of("ts"),
     )
+    blank = inside.where(~is_finite("value")).groupBy(*_SPAN_SENSOR_KEY).count()
     counts = ["finite_count", "missing_count", "covered_minutes"]
     minutes = period_index("end_date", MINUTE) - period_index("start_date", MINUTE) + 1
     last_step = F.col("end_date") - F.coalesce("last_ts", "start_date")
     return (
         phases.withColumn("sensor", F.explode(F.lit(list(SENSORS))))
-        .join(per_span, _SPAN_SENSOR_KEY, "left")
+        .join(logged, _SPAN_SENSOR_KEY, "left")
+        .join(blank.withColumnRenamed("count", "missing_count"), _SPAN_SENSOR_KEY, "left")
         .fillna(0, counts)
         .select(
             F.col("id").alias("phase_id"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from batchlens.functions.clock import DAY, HOUR, shift
 from batchlens.operators.cultivation import SPAN_KEY
 from batchlens.operators.intervals import join_intervals
-from batchlens.operators.ordered import SlicedSeries, max_before, min_before
+from batchlens.operators.ordered import SlicedSeries, max_of, min_of
 from batchlens.operators.runs import find_runs
 from batchlens.operators.twins import minute_means
 from batchlens.plant import CULTIVATION, IDLE_BATCH_ID, LOWER_LIMITS
@@ -130,9 +130,9 @@ def _close_bounds(records: DataFrame, stretches: DataFrame) -> DataFrame:
     landmark = F.struct("time", "source")
     adjacent = (
         SlicedSeries.by_time(materialize(_landmarks(records, stretches)), _TIMELINE, "time")
-        .with_running(earlier=max_before(landmark))
+        .with_preceding(earlier=max_of(landmark))
         .backwards()
-        .with_running(later=min_before(landmark))
+        .with_preceding(later=min_of(landmark))
         .result()
     )
     start, end = F.col("proposed_start"), F.col("proposed_end")
@@ -163,7 +163,7 @@ def _trim_overlaps(records: DataFrame) -> DataFrame:
     return (
         SlicedSeries.by_range(records, _TIMELINE, ["proposed_start", "proposed_end", "id"])
         .backwards()
-        .with_running(next=min_before(F.struct(start, end)))
+        .with_preceding(next=min_of(F.struct(start, end)))
         .result()
         .withColumns(trimmed)
         .select(_COLUMNS)

@@ -15,7 +15,7 @@ from batchlens.functions.clock import (
 )
 from batchlens.functions.naming import is_idle, is_test
 from batchlens.operators.cultivation import SPAN_KEY, assign_phases
-from batchlens.operators.ordered import SlicedSeries, max_before
+from batchlens.operators.ordered import SlicedSeries, max_of
 from batchlens.schemas import BATCH_INFO, BATCH_PHASE, READINGS
 from batchlens.sources.store import read_table, read_tables
 
@@ -62,7 +62,7 @@ def audit_timeline(batches: DataFrame) -> DataFrame:
     )
     misplaced = (
         SlicedSeries.by_range(sound, ["unit_id"], ["start_date", "end_date", "id"])
-        .with_running(reach=max_before(end))
+        .with_preceding(reach=max_of(end))
         .result()
         .join(originals, "record")
         .select("id", "unit_id", finding.alias("finding"), length.alias("length_seconds"))

@@ -18,7 +18,7 @@ from batchlens.functions.clock import MINUTE, period_index
 from batchlens.functions.columns import whole_quotient
 from batchlens.functions.naming import product_of
 from batchlens.operators.cultivation import production_readings
-from batchlens.operators.ordered import SlicedSeries, count_before, row_before
+from batchlens.operators.ordered import SlicedSeries, last_row, row_count
 from batchlens.operators.twins import select_sensors
 from batchlens.runtime import materialize, spread
 from batchlens.schemas import BATCH_KEY, READINGS
@@ -67,7 +67,7 @@ def distances_to_previous(owned: DataFrame, tile_points: int = TILE_POINTS) -> D
 def _curve_pieces(points: DataFrame, tile_points: int) -> DataFrame:
     return (
         SlicedSeries.by_time(points, BATCH_KEY, "ts")
-        .with_running(position=count_before())
+        .with_preceding(position=row_count())
         .result()
         .groupBy(*BATCH_KEY, whole_quotient("position", tile_points).alias("piece"))
         .agg(F.sort_array(F.collect_list(F.struct("position", "value"))).value.alias("values"))
@@ -82,7 +82,7 @@ def _successive_batches(points: DataFrame, tile_points: int) -> DataFrame:
     )
     return (
         SlicedSeries.by_range(batches, ["product"], order)
-        .with_running(previous=row_before(*order, "last_piece"))
+        .with_preceding(previous=last_row(*order, "last_piece"))
         .result()
         .where(F.col("previous").isNotNull())
         .select(

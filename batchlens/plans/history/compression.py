@@ -3,64 +3,75 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from batchlens.functions.clock import DAY, MINUTE, period_window, seconds_between
+from batchlens.functions.clock import DAY, MINUTE, period_window
 from batchlens.functions.naming import by_sensor_type, sensor_type_of
 from batchlens.operators.cultivation import finite_readings
 from batchlens.operators.twins import select_sensors
 from batchlens.plant import SENSORS
-from batchlens.schemas import READINGS, SERIES_KEY, Table
+from batchlens.runtime import spread
+from batchlens.schemas import READING_KEY, READINGS, SERIES_KEY, Table
 from batchlens.sources.store import TableStore
 
 MAX_ERROR = {"temp": 0.25, "ph": 0.05}
 # No line is drawn across an outage longer than this.
 MAX_STEP_SECONDS = 10 * MINUTE
 # Where the quick search keeps more than this share, the exhaustive one is worth its time.
-GOOD_ENOUGH_SHARE = 0.1
+GOOD_ENOUGH_SHARE = 0.2
 
-ARCHIVED_READINGS = Table("archived_readings", READINGS.ddl)
+ARCHIVED_READINGS = Table("archived_readings", READINGS.ddl, time_column="ts")
+
+_SECOND = np.timedelta64(1, "s")
 
 
 def thin_readings(readings: DataFrame, max_error: Mapping[str, float] = MAX_ERROR) -> DataFrame:
-    """The finite readings to keep. Each day of a series is thinned on its own, between its ends."""
+    """The finite readings to keep.
+
+    The days of a series are spread over the tasks, which stream through them in bounded Arrow
+    batches. Wherever a series is cut like this, the readings on both sides are kept.
+    """
 
-    @F.pandas_udf("array<int>")
-    def choose(seconds: pd.Series, values: pd.Series, errors: pd.Series) -> pd.Series:
-        return pd.Series(map(_choose_points, seconds, values, errors))
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(_choose_rows(batch))
 
-    second = seconds_between("day", "ts").alias("second")
-    error = by_sensor_type(max_error, sensor_type_of())
-    points = F.col("points")
-    return (
+    points = (
         finite_readings(select_sensors(readings, *SENSORS))
         .withColumn("day", period_window("ts", DAY).start)
-        .repartition(*SERIES_KEY, "day")
-        .groupBy(*SERIES_KEY, "day")
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "value", second))).alias("points"))
-        .withColumn("kept", choose(points.second, points.value, error))
-        .select(*SERIES_KEY, F.inline(F.transform("kept", lambda index: points[index])))
-        .drop("second")
+        .transform(spread, *SERIES_KEY, "day")
+        .sortWithinPartitions(*READING_KEY)
+        .withColumn("error", by_sensor_type(max_error, sensor_type_of()))
     )
+    return READINGS.conform(points.mapInArrow(thin, points.schema))
 
 
-def _choose_points(seconds: np.ndarray, values: np.ndarray, error: float) -> list[int]:
-    outages = np.flatnonzero(np.diff(seconds).round(6) > MAX_STEP_SECONDS) + 1
+def _choose_rows(batch: pa.RecordBatch) -> list[int]:
+    """Thin each stretch of one series and day that has no outage."""
+    columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+    times = columns["ts"]
+    breaks = np.diff(times) > MAX_STEP_SECONDS * _SECOND
+    for name in (*SERIES_KEY, "day"):
+        breaks |= columns[name][1:] != columns[name][:-1]
     kept = []
-    for start, end in zip([0, *outages], [*outages, len(seconds)]):
-        stretch = (seconds[start:end].tolist(), values[start:end].tolist(), error)
-        path = _farthest_steps(*stretch)
+    for start, end in pairwise([0, *(np.flatnonzero(breaks) + 1).tolist(), len(times)]):
+        seconds = (times[start:end] - times[start]) / _SECOND
+        stretch = (seconds.tolist(), columns["value"][start:end].tolist())
+        error = float(columns["error"][start])
+        path = _farthest_steps(*stretch, error)
         if len(path) - 2 > GOOD_ENOUGH_SHARE * (end - start):
-            path = _fewest_steps(*stretch)
-        kept += [int(start) + index for index in path]
+            path = _fewest_steps(*stretch, error)
+        kept += [start + index for index in path]
     return kept
 
 
-def _reachable(start: int, seconds: list[float], values: list[float], error: float) -> Iterator[int]:
+def _reachable(
+    start: int, seconds: list[float], values: list[float], error: float
+) -> Iterator[int]:
     """The later points to which a line from ``start`` passes close to all points in between.
 
     Every point passed narrows the range of slopes that will do, until none is left.

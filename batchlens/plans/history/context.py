@@ -16,6 +16,7 @@ TAGGED_READINGS = Table(
     "tagged_readings",
     f"{READINGS.ddl}, batch_row_id bigint, batch_id string, phase_id bigint, "
     "seconds_in_phase bigint, in_cultivation boolean",
+    time_column="ts",
 )
 
 

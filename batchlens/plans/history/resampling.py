@@ -11,6 +11,7 @@ from batchlens.functions.clock import (
     MINUTE,
     period_index,
     period_start,
+    period_window,
     seconds_between,
     shift,
 )
@@ -28,13 +29,14 @@ MINUTE_READINGS = Table(
     "minute_readings",
     "unit_id bigint, date timestamp_ntz, temp1 double, temp2 double, ph1 double, ph2 double, "
     "temp_difference double, ph_difference double, reading_count bigint",
+    time_column="date",
 )
 _ROLLUP_DDL = (
     "unit_id bigint, sensor string, period_start timestamp_ntz, reading_count bigint, "
     "missing_count bigint, min_value double, max_value double, mean_value double, "
     "closing_value double, value_sum double"
 )
-HOURLY_READINGS = Table("hourly_readings", _ROLLUP_DDL)
+HOURLY_READINGS = Table("hourly_readings", _ROLLUP_DDL, time_column="period_start")
 DAILY_READINGS = Table("daily_readings", _ROLLUP_DDL)
 
 
@@ -65,7 +67,7 @@ def roll_up(finer: DataFrame, seconds: int) -> DataFrame:
     finite_count = F.sum("reading_count") - F.sum("missing_count")
     closes_at = F.when(F.col("closing_value").isNotNull(), F.col("period_start"))
     return (
-        finer.groupBy(*SERIES_KEY, period_index("period_start", seconds).alias("period"))
+        finer.groupBy(*SERIES_KEY, period_window("period_start", seconds).start.alias("period"))
         .agg(
             F.sum("reading_count").alias("reading_count"),
             F.sum("missing_count").alias("missing_count"),
@@ -75,12 +77,13 @@ def roll_up(finer: DataFrame, seconds: int) -> DataFrame:
             F.max_by("closing_value", closes_at).alias("closing_value"),
             F.sum("value_sum").alias("value_sum"),
         )
-        .withColumn("period", period_start("period", seconds))
         .withColumnRenamed("period", "period_start")
     )
 
 
-def interpolate_minutes(readings: DataFrame, max_gap_seconds: int = MAX_BRIDGE_SECONDS) -> DataFrame:
+def interpolate_minutes(
+    readings: DataFrame, max_gap_seconds: int = MAX_BRIDGE_SECONDS
+) -> DataFrame:
     """Each series at the whole minutes that a reading hits or that two close readings enclose."""
     in_order = slice_window(SERIES_KEY, "ts")
     ts, value, grid_ts = F.col("ts"), F.col("value"), F.col("grid_ts")
@@ -117,7 +120,9 @@ def minute_wide_table(
     return store.save(MINUTE_READINGS, widen(store.read(READINGS)))
 
 
-def reading_rollups(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+def reading_rollups(
+    spark: SparkSession, table_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store hourly and daily summaries of every sensor. The days are built from the hours."""
     store = TableStore(spark, table_dir).branch(output_dir)
     hourly = store.save(HOURLY_READINGS, roll_up(as_rollup(store.read(READINGS)), HOUR))

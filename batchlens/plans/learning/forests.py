@@ -7,17 +7,19 @@ it copes with training rows that are all of one class.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions.columns import finite_or_null
 from batchlens.runtime import materialize
+from batchlens.sources.folders import Folder
 
 _TRAINING_ROWS_PER_TASK = 25_000
 _MAX_TRAINING_TASKS = 20_000
@@ -31,18 +33,18 @@ class Forest:
     numbers: Sequence[str]
     categories: Sequence[str] = ()
     prior: float = 0.0
-    trees: int = 60
-    depth: int = 7
+    trees: int = 50
+    depth: int = 6
     min_leaf_rows: int = 3
 
     def train_and_predict(
         self, training: DataFrame, rows: DataFrame, key: Sequence[str], model_dir: str
     ) -> DataFrame:
-        """Fit on ``training``, save the model in ``model_dir``, and add ``prediction`` to ``rows``."""
+        """Fit, save the next version in ``model_dir``, and add ``prediction`` to ``rows``."""
         model = self.train(training, key)
         if model is None:
             return rows.withColumn("prediction", F.lit(self.prior))
-        model.write().overwrite().save(model_dir)
+        save_model(rows.sparkSession, model, model_dir)
         return self.predict(model, rows)
 
     def train(self, training: DataFrame, key: Sequence[str]) -> PipelineModel | None:
@@ -88,3 +90,17 @@ class Forest:
         return Pipeline(
             stages=[*stages, VectorAssembler(inputCols=inputs, outputCol="features"), forest]
         )
+
+
+def save_model(spark: SparkSession, model: PipelineModel, model_dir: str) -> None:
+    """Keep a model as the folder's next version, which appears whole or not at all."""
+    folder, draft = Folder(spark, model_dir), f"staging/{uuid.uuid4().hex}"
+    model.save(f"{folder.location}/{draft}")
+    folder.rename(draft, f"version={folder.count('version=*') + 1}")
+
+
+def load_latest_model(spark: SparkSession, model_dir: str) -> PipelineModel:
+    folder = Folder(spark, model_dir)
+    if not (latest := folder.count("version=*")):
+        raise FileNotFoundError(f"no model has been saved in {model_dir}")
+    return PipelineModel.load(f"{folder.location}/version={latest}")

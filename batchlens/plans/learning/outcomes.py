@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from batchlens.functions.naming import by_sensor_type, product_of, sensor_type_o
 from batchlens.operators.cultivation import owned_readings, phases_named, production_readings
 from batchlens.operators.ordered import AT_HOME, slice_window, slice_with_margin
 from batchlens.operators.twins import minute_differences
-from batchlens.plans.learning.forests import Forest
+from batchlens.plans.learning.forests import Forest, load_latest_model
 from batchlens.plant import SENSOR_TYPES, TWIN_TOLERANCE
 from batchlens.runtime import materialize, output_folder
 from batchlens.schemas import (
@@ -44,8 +43,8 @@ def fault_features(owned: DataFrame) -> DataFrame:
     in_order = slice_window(_BATCH_TYPE_KEY, "date")
     follows_on = F.lag("date").over(in_order) == shift("date", -MINUTE)
     steps = {
-        f"step{twin}": F.when(follows_on, F.col(f"value{twin}") - F.lag(f"value{twin}").over(in_order))
-        for twin in (1, 2)
+        step: F.when(follows_on, F.col(value) - F.lag(value).over(in_order))
+        for step, value in (("step1", "value1"), ("step2", "value2"))
     }
     step1, step2, tolerance = F.col("step1"), F.col("step2"), by_sensor_type(TWIN_TOLERANCE)
     difference = F.col("difference") / tolerance
@@ -113,12 +112,13 @@ class BatchModel:
             .withColumn("weight", F.lit(1.0))
             .dropna(subset="label")
         )
-        return self.forest.train_and_predict(training, examples, ["label_id"], self._path(output_dir))
+        model_dir = self._path(output_dir)
+        return self.forest.train_and_predict(training, examples, ["label_id"], model_dir)
 
     def score(self, store: TableStore, output_dir: str) -> DataFrame:
         """Apply the saved model to all production batches with readings, labelled or not."""
         batches = self.describe(production_readings(store)).withColumn("product", product_of())
-        model = PipelineModel.load(self._path(output_dir))
+        model = load_latest_model(store.spark, self._path(output_dir))
         return self.forest.predict(model, batches).select(*BATCH_KEY, "prediction")
 
     def _path(self, output_dir: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.clock import exact_seconds
 from batchlens.functions.messages import MESSAGE_ORDER, is_early, is_late, is_usable
-from batchlens.operators.ordered import SlicedSeries, row_before
+from batchlens.operators.ordered import SlicedSeries, last_row
 from batchlens.runtime import materialize
 from batchlens.schemas import READING_FEED, READING_KEY
 from batchlens.sources.store import read_table
@@ -18,7 +18,7 @@ def delivery_report(feed: DataFrame) -> DataFrame:
     messages = materialize(feed.groupBy(*feed.columns).agg(F.count("*").alias("copies")))
     usable = (
         SlicedSeries.by_range(messages.where(is_usable()), READING_KEY, MESSAGE_ORDER)
-        .with_running(previous=row_before(*MESSAGE_ORDER, "value"))
+        .with_preceding(previous=last_row(*MESSAGE_ORDER, "value"))
         .result()
         .withColumns(
             {

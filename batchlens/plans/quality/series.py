@@ -11,7 +11,7 @@ from batchlens.functions.clock import MICROSECOND, MINUTE, seconds_between, shif
 from batchlens.functions.naming import by_sensor_type, sensor_type_of
 from batchlens.operators.cultivation import finite_readings
 from batchlens.operators.intervals import join_intervals
-from batchlens.operators.ordered import SlicedSeries, max_before
+from batchlens.operators.ordered import SlicedSeries, max_of
 from batchlens.operators.runs import find_runs
 from batchlens.operators.twins import select_sensors
 from batchlens.plant import MAX_SILENCE_SECONDS, SENSORS
@@ -36,7 +36,7 @@ def find_gaps(readings: DataFrame, max_step_seconds: int = MAX_SILENCE_SECONDS)
     finite = finite_readings(readings).select(READING_KEY)
     gaps = materialize(
         SlicedSeries.by_time(finite, SERIES_KEY, "ts")
-        .with_running(gap_start=max_before("ts"))
+        .with_preceding(gap_start=max_of("ts"))
         .result()
         .where(F.col("ts") > shift("gap_start", max_step_seconds))
         .select(*SERIES_KEY, "gap_start", F.col("ts").alias("gap_end"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from batchlens.functions.naming import by_sensor_type
 from batchlens.operators.cultivation import for_each_phase, phases_named
 from batchlens.operators.groups import split_large_groups
-from batchlens.operators.ordered import SlicedSeries, count_before, sum_before
+from batchlens.operators.ordered import SlicedSeries, row_count, sum_of
 from batchlens.plans.twins.disagreement import SPAN_TYPE_KEY, differences_by_span
 from batchlens.runtime import broadcast_if_small, materialize
 from batchlens.schemas import BATCH_PHASE, READINGS
@@ -105,7 +105,7 @@ def _best_cuts(minutes: DataFrame, group: list[str], penalty: Mapping[str, float
     left_size, size = F.col("left_size"), F.col("group_size")
     candidates = materialize(
         SlicedSeries.by_time(minutes.join(broadcast_if_small(means), group), group, "date")
-        .with_running(left_size=count_before(), excess=sum_before(F.col("difference") - F.col("mean")))
+        .with_preceding(left_size=row_count(), excess=sum_of(F.col("difference") - F.col("mean")))
         .result()
         .where(left_size.between(MIN_SEGMENT_MINUTES, size - MIN_SEGMENT_MINUTES))
         .select(*group, "date", left_size, _saving(F.col("excess"), left_size, size).alias("saving"))

@@ -26,7 +26,7 @@ from batchlens.operators.cultivation import with_cultivation_flag
 from batchlens.operators.ordered import (
     AT_HOME,
     SlicedSeries,
-    max_before,
+    max_of,
     slice_window,
     slice_with_margin,
 )
@@ -107,7 +107,7 @@ def _with_onset(disputes: DataFrame) -> DataFrame:
         return F.abs(_middle(from_now) - _middle(F.col(f"before{own}"))).alias(f"shift{own}")
 
     onset = F.when(F.col("begins"), F.struct("date", level_shift(1), level_shift(2)))
-    carried = SlicedSeries.by_time(disputes, TWIN_KEY, "date").with_running(onset=max_before(onset))
+    carried = SlicedSeries.by_time(disputes, TWIN_KEY, "date").with_preceding(onset=max_of(onset))
     return carried.result().withColumn("onset", F.coalesce(onset, "onset"))
 
 

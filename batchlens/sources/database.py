@@ -112,6 +112,9 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
         return
     if not is_single_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+    # Derby would leave a log file in the working directory; its errors are raised anyway.
+    properties = spark.sparkContext._jvm.java.lang.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     embedded = f"jdbc:derby:memory:batchlens_{uuid.uuid4().hex}"
     try:
         yield Database(spark, f"{embedded};create=true")

@@ -24,6 +24,10 @@ class Folder:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_file(self) -> bool:
+        """Whether a plain file stands where the folder should be."""
+        return self.exists("") and self._files.getFileStatus(self._path("")).isFile()
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a pattern."""
         matches = self._files.globStatus(self._path(pattern)) or []

@@ -37,7 +37,8 @@ from batchlens.sources.folders import Folder
 
 _PUBLISHED = "commits"
 _APPEND, _UPSERT = "change=append", "change=upsert"
-_COMPACTED = "_compacted"
+# Marks on a folder of changes: it supersedes the commits before it; and also snapshot and base.
+_COMPACTED, _COMPLETE = "_compacted", "_complete"
 
 
 @dataclass(frozen=True)
@@ -120,12 +121,10 @@ class TableStore:
             self._folder.rename(commit.path, f"{_PUBLISHED}/{name}")
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write a table that is always rebuilt whole as a snapshot, and return it as written."""
-        if self._folder.count(f"{_PUBLISHED}/*/table={table.name}"):
-            raise ValueError(f"{table.name} has commits in {self.location}; save it elsewhere")
-        path = f"{self.location}/{table.name}.parquet"
-        table.conform(rows).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(table.ddl).parquet(path)
+        """Replace a derived table in a commit of its own, and return it as written."""
+        with self.commit() as commit:
+            commit.replace(table, rows)
+        return self.read(table)
 
     def compact(self) -> None:
         """Fold each table's commits into a new one, so that reads skip the many small ones."""
@@ -158,7 +157,9 @@ class TableStore:
 
     def _first_rows(self, table: Table, days: Days | None) -> DataFrame:
         """The table before its first commit."""
-        snapshot = f"{table.name}.parquet"
+        snapshot, nothing = f"{table.name}.parquet", self.spark.range(0).limit(0)
+        if self._folder.count(f"{_PUBLISHED}/*/table={table.name}/{_APPEND}/{_COMPLETE}"):
+            return table.conform(nothing)
         if self._folder.exists(snapshot):
             rows = self.spark.read.schema(table.ddl).parquet(f"{self.location}/{snapshot}")
             if days is not None:
@@ -166,7 +167,7 @@ class TableStore:
             return rows.select(table.schema.names)
         if self._base is not None and self._base.exists(table):
             return self._base.read(table, days)
-        return table.conform(self.spark.range(0).limit(0))
+        return table.conform(nothing)
 
     def _changes(
         self,
@@ -225,11 +226,22 @@ class Commit:
             versions = one_per_key(versions.union(deletions), table.key, ["_deleted"], "first")
         self._write(table, _UPSERT, versions)
 
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of a table that has no key and so no upserts."""
+        if table.key:
+            raise ValueError(f"{table.name} has a key; upsert into it instead")
+        self.append(table, rows)
+        self._mark(table, _APPEND, _COMPACTED)
+        self._mark(table, _APPEND, _COMPLETE)
+
+    def _mark(self, table: Table, change: str, mark: str) -> None:
+        self._store._folder.write_text(f"{self.path}/table={table.name}/{change}/{mark}", "")
+
     def _fold(self, table: Table, change: str, rows: DataFrame) -> None:
         if change == _UPSERT:
             rows = one_per_key(rows, table.key, ["commit"])
         self._write(table, change, rows.drop("commit", "table", "change"))
-        self._store._folder.write_text(f"{self.path}/table={table.name}/{change}/{_COMPACTED}", "")
+        self._mark(table, change, _COMPACTED)
 
     def _write(self, table: Table, change: str, rows: DataFrame) -> None:
         self._store.create(table)

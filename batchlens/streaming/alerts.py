@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from batchlens.functions.clock import MINUTE, nearest_minute, shift
 from batchlens.functions.messages import why_not_live
 from batchlens.functions.naming import by_sensor_type, sensor_type_of
-from batchlens.operators.ordered import SlicedSeries, max_before
+from batchlens.operators.ordered import SlicedSeries, max_of
 from batchlens.operators.runs import find_runs
 from batchlens.operators.twins import minute_differences
 from batchlens.plant import TWIN_TOLERANCE
@@ -91,7 +91,7 @@ def _alerts(minutes: DataFrame) -> DataFrame:
     raised_at = F.when(is_alert, F.col("run_start")).otherwise(F.col("previous_start"))
     return (
         SlicedSeries.by_time(runs, TWIN_KEY, "run_start")
-        .with_running(previous_start=max_before("run_start"))
+        .with_preceding(previous_start=max_of("run_start"))
         .result()
         .groupBy(*TWIN_KEY, raised_at.alias("raised_at"))
         .agg(

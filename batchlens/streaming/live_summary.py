@@ -7,18 +7,28 @@ those hours from their hourly sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchlens.functions.clock import HOUR, truncate
+from batchlens.functions.clock import HOUR, period_window
 from batchlens.functions.messages import MESSAGE_ORDER, defect
-from batchlens.operators.cultivation import production_readings
+from batchlens.operators.cultivation import owned_readings, phases_named, production_batches
 from batchlens.operators.twins import per_sensor
 from batchlens.operators.versions import superseding
 from batchlens.runtime import materialize
-from batchlens.schemas import BATCH_KEY, BATCH_SENSOR_KEY, READING_FEED, READING_KEY, Table
-from batchlens.sources.store import Commit, TableStore, days_of
+from batchlens.schemas import (
+    BATCH_INFO,
+    BATCH_KEY,
+    BATCH_PHASE,
+    BATCH_SENSOR_KEY,
+    READING_FEED,
+    READING_KEY,
+    Table,
+)
+from batchlens.sources.store import Commit, Days, TableStore, days_of
 from batchlens.streaming.runner import SET_ASIDE_MESSAGES, catch_up, set_aside, start_stream
 
 LAST_MESSAGES = Table("last_messages", READING_FEED.ddl, tuple(READING_KEY), time_column="ts")
@@ -27,11 +37,12 @@ BATCH_HOURS = Table(
     "unit_id bigint, batch_id string, sensor string, hour timestamp_ntz, "
     "reading_count bigint, value_sum double",
     key=(*BATCH_SENSOR_KEY, "hour"),
+    time_column="hour",
 )
 LIVE_SUMMARY = Table(
     "live_batch_summary",
     "unit_id bigint, batch_id string, reading_count bigint, "
-    "avg_temp1 double, avg_temp2 double, avg_ph1 double, avg_ph2 double",
+    "avg_temp1 double, avg_temp2 double, avg_ph1 double, avg_ph2 double, first_hour timestamp_ntz",
     key=tuple(BATCH_KEY),
 )
 
@@ -41,38 +52,55 @@ def start_batch_summary(
 ) -> StreamingQuery:
     """Keep the summary table current, against the store's batch and phase tables."""
     store.create(SET_ASIDE_MESSAGES, LAST_MESSAGES, BATCH_HOURS, LIVE_SUMMARY)
+    return start_stream("batch_summary", feed, store, _absorb, every)
 
-    def absorb(messages: DataFrame, commit: Commit) -> None:
-        readings = _readings_of_changed_hours(set_aside(messages, defect(), commit), commit)
-        hours = materialize(
-            production_readings(store, readings)
-            .groupBy(*BATCH_HOURS.key)
-            .agg(F.count("*").alias("reading_count"), F.sum("value").alias("value_sum"))
-        )
-        commit.upsert(BATCH_HOURS, hours)
-        touched = commit.read(BATCH_HOURS).join(hours, BATCH_KEY, "left_semi")
-        commit.upsert(LIVE_SUMMARY, _summarise(touched))
-
-    return start_stream("batch_summary", feed, store, absorb, every)
 
-
-def _readings_of_changed_hours(usable: DataFrame, commit: Commit) -> DataFrame:
+def _absorb(messages: DataFrame, commit: Commit) -> None:
+    usable = set_aside(messages, defect(), commit)
     days = days_of(usable, "ts")
+    if not days.listed:
+        return
     stored = commit.read(LAST_MESSAGES, days)
     commit.upsert(LAST_MESSAGES, superseding(usable, stored, READING_KEY, MESSAGE_ORDER))
-    hour = truncate("ts", HOUR).alias("hour")
-    changed = usable.select("unit_id", hour).distinct()
-    readings = commit.read(LAST_MESSAGES, days).select(*READING_KEY, "value", hour)
-    return materialize(readings.join(changed, ["unit_id", "hour"], "left_semi"))
+    hours = materialize(_sum_changed_hours(usable, days, commit))
+    commit.upsert(BATCH_HOURS, hours)
+
+    known = commit.read(LIVE_SUMMARY).join(hours, BATCH_KEY, "left_semi")
+    first_day = min([*days.listed, *days_of(known, "first_hour").listed])
+    touched = commit.read(BATCH_HOURS, Days(since=first_day)).join(hours, BATCH_KEY, "left_semi")
+    commit.upsert(LIVE_SUMMARY, _summarise(touched))
+
+
+def _sum_changed_hours(usable: DataFrame, days: Days, commit: Commit) -> DataFrame:
+    hour = period_window("ts", HOUR).start.alias("hour")
+    readings = materialize(
+        commit.read(LAST_MESSAGES, days)
+        .select(*READING_KEY, "value", hour)
+        .join(usable.select("unit_id", hour).distinct(), ["unit_id", "hour"], "left_semi")
+    )
+    # Intervals that ended before these days are the bulk of the history, and own none of them.
+    phases = phases_named(commit.read(BATCH_PHASE)).where(_lasts_until(min(days.listed)))
+    first_start = phases.agg(F.min("start_date").cast("date")).first()[0]
+    batches = production_batches(commit.read(BATCH_INFO)).where(_lasts_until(first_start))
+    return (
+        owned_readings(readings, batches, phases)
+        .groupBy(*BATCH_HOURS.key)
+        .agg(F.count("*").alias("reading_count"), F.sum("value").alias("value_sum"))
+    )
+
+
+def _lasts_until(day: date | None) -> Column:
+    return Days(since=day).include("CAST(end_date AS DATE)")
 
 
 def _summarise(hours: DataFrame) -> DataFrame:
-    count = F.sum("reading_count")
+    count = F.sum("reading_count").alias("reading_count")
+    mean = (F.sum("value_sum") / F.sum("reading_count")).alias("value")
     return (
         hours.groupBy(*BATCH_SENSOR_KEY)
-        .agg(count.alias("reading_count"), (F.sum("value_sum") / count).alias("value"))
+        .agg(count, mean, F.min("hour").alias("hour"))
         .groupBy(*BATCH_KEY)
-        .agg(count.alias("reading_count"), *per_sensor(F.max, "avg_{}"))
+        .agg(count, *per_sensor(F.max, "avg_{}"), F.min("hour").alias("first_hour"))
     )
 
 
@@ -80,4 +108,5 @@ def stream_batch_summary(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The live summary table after the whole feed has streamed through."""
-    return catch_up(spark, table_dir, output_dir, start_batch_summary).read(LIVE_SUMMARY)
+    store = catch_up(spark, table_dir, output_dir, start_batch_summary)
+    return store.read(LIVE_SUMMARY).drop("first_hour")

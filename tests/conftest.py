@@ -20,7 +20,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "-XX:TieredStopAtLevel=1",
         "-XX:ReservedCodeCacheSize=512m",
         "-Duser.timezone=UTC",
-        f"-Dderby.stream.error.file={scratch / 'derby.log'}",
     ]
     session = create_session(
         {

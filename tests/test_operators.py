@@ -20,7 +20,7 @@ from batchlens.operators.intervals import (
     with_innermost_intervals,
 )
 from batchlens.operators.neighbours import nearest_neighbours
-from batchlens.operators.ordered import SlicedSeries, count_before, max_before, min_before
+from batchlens.operators.ordered import SlicedSeries, max_of, min_of, row_count
 from batchlens.operators.runs import find_runs, merge_runs
 from tests.support import assert_same_rows, frame, minute, rows_of
 
@@ -83,13 +83,13 @@ def test_running_values_cross_slices(strained_spark, slicing, values):
         sliced = SlicedSeries.by_time(rows, ["unit_id"], "ts")
     else:
         sliced = SlicedSeries.by_range(rows, ["unit_id"], ["ts"])
-    forward = sliced.with_running(position=count_before(), previous=max_before("ts"))
+    forward = sliced.with_preceding(position=row_count(), previous=max_of("ts"))
 
     expected = []
     for members in by_unit(values):
         times = [None, *(ts for _, ts, _ in members), None]
         expected += [(*row, i, times[i], times[i + 2]) for i, row in enumerate(members)]
-    assert_same_rows(forward.backwards().with_running(next=min_before("ts")).result(), expected)
+    assert_same_rows(forward.backwards().with_preceding(next=min_of("ts")).result(), expected)
 
 
 @few_examples
