@@ -47,7 +47,8 @@ def aggregate_with_median(
     if large is None:
         return result
     medians = _middle_values(large, keys, value).groupBy(*keys).agg(F.avg(value).alias(name))
-    return result.unionByName(large.groupBy(*keys).agg(*aggregates).join(medians, list(keys), "left"))
+    others = large.groupBy(*keys).agg(*aggregates)
+    return result.unionByName(others.join(medians, list(keys), "left"))
 
 
 def _middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

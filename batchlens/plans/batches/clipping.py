@@ -63,7 +63,7 @@ def _clip_in_tasks(rows: DataFrame, keys: Sequence[str], limit: float) -> DataFr
 def _clip_by_passes(rows: DataFrame, keys: Sequence[str], limit: float) -> DataFrame:
     """The kept values always form a range, so only its bounds are carried from pass to pass."""
     mean, reach = F.avg("value"), limit * F.stddev_pop("value")
-    drops_some = varies("value") & ((F.min("value") < mean - reach) | (F.max("value") > mean + reach))
+    has_outliers = (F.min("value") < mean - reach) | (F.max("value") > mean + reach)
     kept = rows.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
     finished = []
     for iteration in count():
@@ -75,7 +75,7 @@ def _clip_by_passes(rows: DataFrame, keys: Sequence[str], limit: float) -> DataF
                 F.lit(iteration).alias("rounds"),
                 F.greatest(F.max("low"), mean - reach).alias("low"),
                 F.least(F.min("high"), mean + reach).alias("high"),
-                drops_some.alias("drops_some"),
+                (varies("value") & has_outliers).alias("drops_some"),
             )
         )
         finished.append(state.where(~F.col("drops_some")).select(*keys, *_RESULT))

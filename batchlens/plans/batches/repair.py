@@ -55,8 +55,8 @@ _COLUMNS = [
 
 def propose_repairs(readings: DataFrame, batches: DataFrame, phases: DataFrame) -> DataFrame:
     """One proposal per faulty row, with its first finding, and one with a null id per lost row."""
-    is_warm = F.greatest("temp1", "temp2") >= LOWER_LIMITS["temp"]
-    minutes = materialize(minute_means(readings).select("unit_id", "date", is_warm.alias("is_warm")))
+    is_warm = (F.greatest("temp1", "temp2") >= LOWER_LIMITS["temp"]).alias("is_warm")
+    minutes = materialize(minute_means(readings).select("unit_id", "date", is_warm))
     stretches = materialize(
         find_runs(minutes, ["unit_id"], "date", F.lit(True), "is_warm", LONG_SILENCE_SECONDS)
     )
@@ -110,8 +110,10 @@ def _diagnose(records: DataFrame, stretches: DataFrame) -> DataFrame:
 
 def _landmarks(records: DataFrame, stretches: DataFrame) -> DataFrame:
     def bounds(rows: DataFrame, first: str, last: str, tables: Column, evidence: str) -> DataFrame:
-        return rows.withColumn("time", F.explode(F.array(first, last))).select(
-            F.explode(tables).alias("table_name"), "unit_id", "time", F.lit(evidence).alias("source")
+        return (
+            rows.withColumn("time", F.explode(F.array(first, last)))
+            .withColumn("table_name", F.explode(tables))
+            .select(*_TIMELINE, "time", F.lit(evidence).alias("source"))
         )
 
     both = F.lit([BATCH_INFO.name, BATCH_PHASE.name])
@@ -181,7 +183,9 @@ def _uncovered_runs(
         uncovered.select("unit_id", "date", state.alias("counts")), ["unit_id", "date"], "left"
     )
     is_long = F.col("state") & (F.col("run_length") >= MIN_LOST_MINUTES[table_name])
-    runs = find_runs(flagged, ["unit_id"], "date", "counts", "is_warm", MAX_LOST_STEP_SECONDS, is_long)
+    runs = find_runs(
+        flagged, ["unit_id"], "date", "counts", "is_warm", MAX_LOST_STEP_SECONDS, keep=is_long
+    )
     return runs.select(
         F.lit(table_name).alias("table_name"),
         "unit_id",

@@ -107,8 +107,8 @@ def daily_utilization(batches: DataFrame, readings: DataFrame) -> DataFrame:
 
 def _daily_pieces(batches: DataFrame, readings: DataFrame) -> DataFrame:
     def clipped(intervals: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
-        bounds = {"start_date": F.greatest("start_date", start), "end_date": F.least("end_date", end)}
-        return intervals.withColumns(bounds).where(F.col("start_date") < F.col("end_date"))
+        start, end = F.greatest("start_date", start), F.least("end_date", end)
+        return intervals.where(start < end).withColumns({"start_date": start, "end_date": end})
 
     logged = readings.groupBy("unit_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
     activity = F.when(is_idle(), "idle").when(is_test(), "test").otherwise("production")

@@ -69,9 +69,9 @@ def detect_cultivation(readings: DataFrame, batch_phase: DataFrame, model_dir: s
     share = training.agg(F.avg(recorded.cast("double"))).first()[0]
     weight = F.when(recorded, 1 - share).otherwise(share) if 0 < (share or 0) < 1 else F.lit(1.0)
     training = training.withColumns({"label": recorded.cast("double"), "weight": weight})
-    return DETECTOR.train_and_predict(training, minutes, ["unit_id", "date"], model_dir).select(
-        "unit_id", "date", recorded, "held_out", F.col("prediction").alias("cultivation_probability")
-    )
+    scored = DETECTOR.train_and_predict(training, minutes, ["unit_id", "date"], model_dir)
+    probability = F.col("prediction").alias("cultivation_probability")
+    return scored.select("unit_id", "date", recorded, "held_out", probability)
 
 
 def _mean_of_known(first: str, second: str) -> Column:

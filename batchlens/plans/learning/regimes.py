@@ -81,6 +81,7 @@ def cluster_batches(batches: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         F.array(*(F.avg(F.col("point")[axis]) for axis in axes)).alias("centre")
     )
     offsets = [F.col("point")[axis] - F.col("centre")[axis] for axis in axes]
+    # One row per cluster, so always small enough to broadcast.
     return assigned.join(F.broadcast(centres), "cluster_id").select(
         *BATCH_KEY, *MEANS, "cluster_id", F.sqrt(_sum_of_squares(offsets)).alias("distance")
     )
@@ -111,7 +112,7 @@ def score_anomalies(batches: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
 
 
 def _whitening(covariance: np.ndarray) -> list[list[float]] | None:
-    """A matrix that makes vectors of this covariance uncorrelated and of variance 1, if any does."""
+    """The matrix, if there is one, that turns this covariance into the identity."""
     spreads = np.sqrt(np.diag(covariance))
     if not (np.isfinite(covariance).all() and spreads.all()):
         return None

@@ -35,7 +35,9 @@ _NEGLIGIBLE_LOSS = 1e-24
 _FIT = [*TWIN_KEY, "pair_count", "mean_x", "threshold"]
 
 
-def fit_huber_lines(pairs: DataFrame, threshold: Mapping[str, float] = HUBER_THRESHOLD) -> DataFrame:
+def fit_huber_lines(
+    pairs: DataFrame, threshold: Mapping[str, float] = HUBER_THRESHOLD
+) -> DataFrame:
     """Per unit and sensor type, the line ``value2 = fitted_y + gain * (value1 - mean_x)``."""
     pairs = materialize(pairs.select(*TWIN_KEY, "date", "value1", F.col("value2").alias("y")))
     series = (

@@ -108,12 +108,14 @@ def _best_cuts(minutes: DataFrame, group: list[str], penalty: Mapping[str, float
         .with_preceding(left_size=row_count(), excess=sum_of(F.col("difference") - F.col("mean")))
         .result()
         .where(left_size.between(MIN_SEGMENT_MINUTES, size - MIN_SEGMENT_MINUTES))
-        .select(*group, "date", left_size, _saving(F.col("excess"), left_size, size).alias("saving"))
+        .withColumn("saving", _saving(F.col("excess"), left_size, size))
+        .select(*group, "date", left_size, "saving")
     )
     best = candidates.groupBy(*group).agg(F.max("saving").alias("best"))
     return (
         candidates.join(broadcast_if_small(best), group)
-        .where((F.col("best") > by_sensor_type(penalty)) & (F.col("saving") >= _TIE * F.col("best")))
+        .where(F.col("best") > by_sensor_type(penalty))
+        .where(F.col("saving") >= _TIE * F.col("best"))
         .groupBy(*group)
         .agg(F.min(F.struct("date", "left_size")).alias("cut"))
     )

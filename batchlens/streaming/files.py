@@ -25,7 +25,7 @@ EXPORTED_READINGS = SENSOR_FILE.table.extended("arrived_at timestamp_ntz")
 def start_file_ingest(
     files: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the readings of accepted sensor files; of two files, the one that arrived last wins."""
+    """Upsert the readings of accepted sensor files; the file that arrived last wins."""
     store.create(EXPORTED_READINGS, QUARANTINED_FILES)
     return start_stream("sensor_files", files, store, _absorb, every)
 

@@ -19,8 +19,12 @@ UNIT_STARTS = {
 }
 UNIT_WITHOUT_READINGS = 4
 MINUTES = 540
+PROBE_STATES = ["normal"] * 3 + ["silent", "stuck", "high", "low", "off"]
 
-ODD_BATCH_IDS = [None, "NaN", "TEST", "nan", "", " ", "007", "KV00000001", "a/b=c", 'K,"V\\', "Ø\n%41"]
+ODD_BATCH_IDS = [
+    *(None, "NaN", "TEST", "nan", "", " ", "007", "KV00000001"),
+    *("a/b=c", 'K,"V\\', "Ø\n%41"),
+]
 ODD_PHASE_NAMES = [None, "hold", "Cultivation", "cultivation ", "remark " * 50]
 ODD_TIMES = [
     "",
@@ -35,7 +39,11 @@ ODD_TIMES = [
     "0000-01-01 00:00:00",
     "2024-02-29T02:30:00.5",
 ]
-ODD_NUMBERS = ["", "#N/A N/A", "-nan", "None", "1,5", "inf", "1d", " 1", "٣", ".", "+.5", "5.", "1E-2"]
+ODD_NUMBERS = [
+    *("", "#N/A N/A", "-nan"),
+    *("None", "1,5", "inf", "1d", " 1", "٣", "."),
+    *("+.5", "5.", "1E-2"),
+]
 ODD_FILE_NAMES = [
     "400E_ph1.csv",
     "400E",
@@ -76,7 +84,7 @@ def _readings(random: Random) -> list[tuple]:
             state, value = "normal", level
             for step in range(MINUTES if sensor in SENSORS else 40):
                 if random.random() < 0.04:
-                    state = random.choice(["normal"] * 3 + ["silent", "stuck", "high", "low", "off"])
+                    state = random.choice(PROBE_STATES)
                 if state == "silent" or random.random() < 0.05:
                     continue
                 offset = {"high": 9, "low": -6, "off": 0.5}.get(state, 0)

@@ -55,7 +55,8 @@ def test_every_logged_minute_gets_one_estimate_between_its_twins(strained_spark,
 def test_a_spoiled_timeline_is_restored(spark):
     # Every 200 minutes a batch of 180 starts, warms up for 20 and then cultivates.
     readings = [
-        (1, "temp1", minute(step), 37.0 if 20 <= step % 200 <= 180 else 22.0) for step in range(1381)
+        (1, "temp1", minute(step), 37.0 if 20 <= step % 200 <= 180 else 22.0)
+        for step in range(1381)
     ]
     batches, phases = {}, {}
     for number, start in enumerate(range(0, 1400, 200)):

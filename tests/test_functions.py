@@ -50,7 +50,12 @@ def test_lengths_ignore_daylight_saving_and_are_cut_toward_zero(spark):
 
 
 def test_duration_text(spark):
-    cases = {90_061: "1 days 01:01:01", 7500: "0 days 02:05:00", -61: "-0 days 00:01:01", None: None}
+    cases = {
+        90_061: "1 days 01:01:01",
+        7500: "0 days 02:05:00",
+        -61: "-0 days 00:01:01",
+        None: None,
+    }
     assert evaluate(spark, clock.duration_text("x"), cases, "bigint") == cases
 
 

@@ -50,7 +50,7 @@ def batches(medium_dir):
     return pd.DataFrame(columns).dropna()
 
 
-def test_faults_are_recognised_and_the_saved_model_scores_alike(spark, medium_dir, labels, tmp_path):
+def test_faults_are_found_and_the_saved_model_scores_alike(spark, medium_dir, labels, tmp_path):
     scored = as_pandas(outcomes.probe_fault_classifier(spark, medium_dir, str(tmp_path)))
     scored = scored.merge(labels, validate="one_to_one")
     held_out = scored[scored.held_out].groupby("probe_fault").fault_probability
@@ -60,8 +60,8 @@ def test_faults_are_recognised_and_the_saved_model_scores_alike(spark, medium_di
     assert (scored.predicted_fault == (scored.fault_probability >= 0.5)).all()
     assert np.mean(margins > 0) >= 0.8
 
-    again = as_pandas(outcomes.PROBE_FAULT_MODEL.score(TableStore(spark, medium_dir), str(tmp_path)))
-    both = again.merge(scored)
+    again = outcomes.PROBE_FAULT_MODEL.score(TableStore(spark, medium_dir), str(tmp_path))
+    both = as_pandas(again).merge(scored)
     assert len(both) > 100 and (both.prediction == both.fault_probability).all()
 
 
@@ -128,7 +128,8 @@ def test_backfill_covers_every_wanted_minute_without_peeking(spark, awkward_dir)
     readings = read_table(spark, awkward_dir, READINGS)
     original = estimates.backfill_from_twin(readings)
     sql = """-- uses: twin_means
-        FROM (SELECT unit_id, sensor_type || '1', date, value2 AS twin, value1 AS own FROM twin_means
+        FROM (SELECT unit_id, sensor_type || '1', date, value2 AS twin, value1 AS own
+              FROM twin_means
               UNION ALL SELECT unit_id, sensor_type || '2', date, value1, value2 FROM twin_means)
         WHERE twin IS NOT NULL AND (own IS NULL OR minute(date) >= 50)"""
     finite = original.where("abs(estimated_value) < 1e9")
@@ -148,7 +149,8 @@ def test_forecast_beats_repeating_the_current_value(spark, medium_dir):
 
 def test_forecast_covers_the_last_quarter_of_every_series(strained_spark, awkward_dir):
     sql = """-- uses: finite_readings
-        WITH means AS (SELECT unit_id, sensor, date, avg(value) AS v FROM finite_readings GROUP BY ALL)
+        WITH means AS (
+          SELECT unit_id, sensor, date, avg(value) AS v FROM finite_readings GROUP BY ALL)
         SELECT a.*, b.v
         FROM means a LEFT JOIN means b
           ON (b.unit_id, b.sensor, b.date) = (a.unit_id, a.sensor, a.date + INTERVAL 5 MINUTE)
@@ -174,7 +176,8 @@ def test_similar_batches_are_the_nearest(spark, medium_dir, batches):
     expected = []
     for key, point in points.iterrows():
         distances = np.sqrt(((points.drop(key) - point) ** 2).sum(axis=1)).nsmallest(3)
-        expected += [(*key, rank, *other, d) for rank, (other, d) in enumerate(distances.items(), 1)]
+        for rank, (other, distance) in enumerate(distances.items(), start=1):
+            expected.append((*key, rank, *other, distance))
     assert_same_rows(regimes.similar_batches(spark, medium_dir), expected)
 
 
@@ -210,5 +213,5 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, medium_dir, batches):
 )
 def test_degenerate_batches_get_no_anomaly_score_but_a_cluster(spark, means):
     rows = frame(spark, [(1, f"KV{i}", *row) for i, row in enumerate(means)], MEANS_DDL)
-    assert [row[2:] for row in rows_of(regimes.score_anomalies(rows))] == [(None, False)] * len(means)
+    assert rows_of(regimes.score_anomalies(rows).drop(*BATCH_KEY)) == [(None, False)] * len(means)
     assert regimes.cluster_batches(rows).where("distance < 9").count() == len(means)

@@ -145,7 +145,7 @@ def test_medians_are_exact_for_small_and_large_groups(spark):
     rows += [(key, None) for key in (3, 6) for _ in range(30)]
 
     values = frame(session, rows, "key bigint, value double")
-    result = aggregate_with_median(values, ["key"], [F.count("value").alias("n")], "value", "median")
+    result = aggregate_with_median(values, ["key"], [F.count("value")], "value", "median")
     expected = [
         (key, len(values), float(statistics.median(values)) if values else None)
         for key, values in enumerate(groups)

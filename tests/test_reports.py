@@ -151,8 +151,8 @@ def test_each_batch_gets_one_ordered_series_and_a_rerun_replaces_them(
 
 
 def test_images_are_well_formed_and_scale_the_series(spark, plant, tmp_path):
-    paths = {row[1]: row[2] for row in rows_of(difference_chart_images(spark, plant, str(tmp_path)))}
-    images = {name: ElementTree.parse(tmp_path / "images" / path) for name, path in paths.items()}
+    written = rows_of(difference_chart_images(spark, plant, str(tmp_path)))
+    images = {name: ElementTree.parse(tmp_path / "images" / path) for _, name, path in written}
 
     assert len(images) == 6
     assert images["<blank>"].find("{*}text").text.endswith("batch <blank>")

@@ -17,7 +17,7 @@ from batchlens.plans.history.compression import compress_readings, thin_readings
 from batchlens.plans.twins.calibration import robust_pair_calibration
 from batchlens.plans.twins.change_points import difference_change_points, level_segments
 from batchlens.plans.twins.trends import difference_drift_monitor
-from batchlens.schemas import READINGS
+from batchlens.schemas import READINGS, TWIN_KEY
 from batchlens.sources.store import TableStore
 from tests.support import as_pandas, assert_same_rows, defined, frame, minute, rows_of, run_sql
 
@@ -28,13 +28,13 @@ def with_group_limit(spark, rows: int):
     return session
 
 
-def series_of(table_dir: str, name: str, keys: list[str], order: str):
+def series_of(table_dir: str, name: str, keys: list[str], order: str = "date"):
     return defined(table_dir, name).to_pandas().sort_values(order).groupby(keys)
 
 
 def test_drift_monitor_equals_the_recurrence(either_spark, awkward_dir):
     expected = []
-    for key, rows in series_of(awkward_dir, "minute_differences", ["unit_id", "sensor_type"], "date"):
+    for key, rows in series_of(awkward_dir, "minute_differences", TWIN_KEY):
         slack, previous = {"temp": 0.3, "ph": 0.05}[key[1]], None
         for date, d in zip(rows.date, rows.difference):
             if previous is None or date - previous > pd.Timedelta(hours=1):
@@ -49,7 +49,8 @@ def test_drift_monitor_equals_the_recurrence(either_spark, awkward_dir):
 def test_clipping_repeats_and_keeps_a_value_exactly_on_the_limit(spark, limit):
     groups = [[0.1] * 7, [37.1] * 9 + [37.3], [0.0] * 20 + [1.0, 100.0, 1e4, 1e4], [5.0]]
     rows = [(key, value) for key, values in enumerate(groups) for value in values]
-    result = clipped_means(frame(with_group_limit(spark, limit), rows, "k bigint, value double"), ["k"])
+    session = with_group_limit(spark, limit)
+    result = clipped_means(frame(session, rows, "k bigint, value double"), ["k"])
     assert_same_rows(
         result, [(0, 7, 0, 0.1, 0), (1, 10, 0, 37.12, 0), (2, 20, 4, 0.0, 3), (3, 1, 0, 5.0, 0)]
     )
@@ -69,7 +70,7 @@ def segment(values: np.ndarray, penalty: float, offset: int = 0) -> list[tuple[i
 
 def test_change_points_equal_recursive_splitting(spark, awkward_dir):
     expected = []
-    for key, rows in series_of(awkward_dir, "phase_differences", ["phase_id", "sensor_type"], "date"):
+    for key, rows in series_of(awkward_dir, "phase_differences", ["phase_id", "sensor_type"]):
         dates, values = [date.to_pydatetime() for date in rows.date], rows.difference.to_numpy()
         expected += [
             (int(key[0]), key[1], dates[a], dates[b - 1], b - a, float(values[a:b].mean()))
@@ -143,9 +144,9 @@ def test_warping_tiles_pass_costs_down_across_and_diagonally(spark):
 
 def test_no_nearby_line_has_a_lower_huber_loss(either_spark, small_dir):
     fits = as_pandas(robust_pair_calibration(either_spark, small_dir))
-    fits = fits.set_index(["unit_id", "sensor_type"])
+    fits = fits.set_index(TWIN_KEY)
     checked = 0
-    for key, rows in series_of(small_dir, "minute_differences", ["unit_id", "sensor_type"], "date"):
+    for key, rows in series_of(small_dir, "minute_differences", TWIN_KEY):
         if len(rows) < 30:
             continue
         fit, c, checked = fits.loc[key], {"temp": 0.1, "ph": 0.02}[key[1]], checked + 1

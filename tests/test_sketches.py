@@ -69,5 +69,6 @@ def test_logged_minutes(spark, table_dir):
     found = by_key(sketches.approx_logged_minutes(spark, table_dir), 3)
 
     assert found == {
-        key: (rows, pytest.approx(minutes, rel=0.05, abs=2)) for key, (rows, minutes) in exact.items()
+        key: (rows, pytest.approx(minutes, rel=0.05, abs=2))
+        for key, (rows, minutes) in exact.items()
     }

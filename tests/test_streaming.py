@@ -57,11 +57,12 @@ def test_order_cuts_restarts_and_replays_change_no_result(spark, awkward_dir, tm
     # The awkward tables are shuffled, so every third is scattered over the whole history.
     for third in range(3):
         for table in (READING_FEED, INBOX_FILES):
-            arrive(source, table.name, pq.read_table(f"{awkward_dir}/{table.name}.parquet")[third::3])
+            rows = pq.read_table(f"{awkward_dir}/{table.name}.parquet")
+            arrive(source, table.name, rows[third::3])
         results = run_together(spark, runs)
         if third == 1:
             # As if each stream had died after writing its tables, before Spark took note.
-            for note in [*tmp_path.glob("*/streams/*/commits/1"), *tmp_path.glob("**/commits/.1.crc")]:
+            for note in list(tmp_path.glob("*/streams/*/commits/*1*")):
                 note.unlink()
 
     for query, result in zip(queries, results):
@@ -81,7 +82,8 @@ def test_a_micro_batch_that_dies_midway_is_done_again_whole(spark, tmp_path, mon
 
     expected = [(1, "ph1", minute(start), 2, 7.5, 7.0, 8.0) for start in (110, 115, 120)]
     assert_same_rows(feed.run(), expected)
-    assert rows_of(read_table(spark, feed.output, SET_ASIDE_MESSAGES).select("reason")) == [("late",)]
+    set_aside = read_table(spark, feed.output, SET_ASIDE_MESSAGES)
+    assert rows_of(set_aside.select("reason")) == [("late",)]
 
 
 def test_a_straggler_fuses_two_sessions_in_a_running_stream(spark, tmp_path):
