@@ -9,11 +9,14 @@ from batchlens.functions.columns import nan_to_null
 from batchlens.operators.cultivation import SPAN_KEY, assign_phases
 from batchlens.operators.intervals import join_intervals
 from batchlens.operators.twins import select_sensors, twin_pairs, twin_sides
-from batchlens.plans.batches.summary import aggregate_sensors, combine_averages, production_totals
-from batchlens.plans.twins.differences import merge_sensor_types, production_differences
-from batchlens.runtime import materialize
+from batchlens.plans.batches.summary import combine_averages, production_aggregates
+from batchlens.plans.twins.differences import (
+    differences_in_windows,
+    merged_differences,
+    production_windows,
+)
 from batchlens.schemas import BATCH_INFO, BATCH_KEY, BATCH_PHASE, READING_KEY, READINGS, TWIN_KEY
-from batchlens.sources.store import read_table, read_tables
+from batchlens.sources.store import TableStore, read_table, read_tables
 
 
 def join_batch_phase(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -31,13 +34,13 @@ def join_phase_readings(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def avg_per_batch(spark: SparkSession, table_dir: str, sensor: str = "temp1") -> DataFrame:
     """One sensor's mean per production batch and cultivation length."""
-    averages = aggregate_sensors(select_sensors(production_totals(spark, table_dir), sensor))
+    averages = select_sensors(production_aggregates(TableStore(spark, table_dir)), sensor)
     return averages.select(*BATCH_KEY, "batch_duration", F.col("avg_value").alias(f"avg_{sensor}"))
 
 
 def join_sensor_averages(spark: SparkSession, table_dir: str) -> DataFrame:
     """The four sensors' means joined on the batch alone: the report before it is formatted."""
-    averages = aggregate_sensors(production_totals(spark, table_dir), exact_length=True)
+    averages = production_aggregates(TableStore(spark, table_dir), exact_length=True)
     whole_seconds = F.col("batch_duration").cast("long")
     return combine_averages(averages).withColumn("batch_duration", whole_seconds)
 
@@ -59,14 +62,16 @@ def value_difference(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def semi_join_production(spark: SparkSession, table_dir: str) -> DataFrame:
     """The differences of just those batch rows that belong to production."""
-    return production_differences(spark, table_dir)
+    store = TableStore(spark, table_dir)
+    return differences_in_windows(store.read(READINGS), production_windows(store))
 
 
 def join_difference_series(spark: SparkSession, table_dir: str) -> DataFrame:
     """The production batches' temperature and pH differences, joined on their minute."""
-    return merge_sensor_types(production_differences(spark, table_dir))
+    store = TableStore(spark, table_dir)
+    return merged_differences(store.read(READINGS), production_windows(store))
 
 
 def sort_by_date(spark: SparkSession, table_dir: str) -> DataFrame:
     """The production differences in drawing order: batch by batch, and by date within each."""
-    return materialize(production_differences(spark, table_dir)).orderBy(*BATCH_KEY, "date")
+    return semi_join_production(spark, table_dir).orderBy(*BATCH_KEY, "date")

@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.columns import is_finite
 from batchlens.operators.downsampling import per_pixel
-from batchlens.plans.twins.differences import (
-    as_chart_series,
-    merge_sensor_types,
-    production_differences,
-)
+from batchlens.plans.twins.differences import production_chart_series
 from batchlens.runtime import materialize, output_folder
 from batchlens.schemas import BATCH_KEY
 from batchlens.sources.folders import writing_files
 from batchlens.sources.results import CHART_SUFFIX
+from batchlens.sources.store import TableStore
 
 IMAGES_PATH = "images"
 
@@ -106,6 +103,6 @@ def difference_chart_images(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Draw every production batch's chart under ``images/``, and list the files written."""
-    series = as_chart_series(merge_sensor_types(production_differences(spark, table_dir)))
+    series = production_chart_series(TableStore(spark, table_dir))
     folder = f"{output_folder(spark, output_dir)}/{IMAGES_PATH}"
     return materialize(writing_files(draw_charts(series), folder, "svg").drop("svg"))

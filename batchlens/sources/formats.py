@@ -126,9 +126,10 @@ def parse_lines(files: DataFrame, file_format: FileFormat) -> DataFrame:
             "arrived_at",
             sensor_of_file().alias("sensor"),
             F.array(*(_header_position(field) for field in fields)).alias("positions"),
-            F.split("file_text", r"\r?\n").alias("lines"),
+            F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"),
         )
-        .select("*", F.posexplode("lines").alias("line_index", "line"))
+        # Before an inner explode, Spark would split each text twice more to see if it is empty.
+        .select("*", F.posexplode_outer("lines").alias("line_index", "line"))
         .withColumns({"line_no": F.col("line_index").cast("long") + 1, "cells": _cells("line")})
         .where(~is_data_line() | ((F.col("line") != "") & (F.array_min("positions") > 0)))
     )
@@ -161,6 +162,6 @@ def _cells(line: Column | str) -> Column:
 
 
 def _header_position(field: Field) -> Column:
-    """Where a field stands in the header, counted from 1; 0 if it is absent."""
-    header = F.regexp_extract("file_text", r"\A﻿?([^\n]*?)(\r?\n|\z)", 1)
+    """A field's place in the header, after any byte order mark, from 1; 0 if it is absent."""
+    header = F.regexp_extract("file_text", r"\A\x{FEFF}?([^\n]*?)(\r?\n|\z)", 1)
     return F.array_position(_cells(header), field.header)

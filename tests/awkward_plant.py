@@ -19,6 +19,7 @@ UNIT_STARTS = {
 }
 UNIT_WITHOUT_READINGS = 4
 MINUTES = 540
+BOM = "\N{BYTE ORDER MARK}"
 PROBE_STATES = ["normal"] * 3 + ["silent", "stuck", "high", "low", "off"]
 
 ODD_BATCH_IDS = [
@@ -193,7 +194,7 @@ def _files(random: Random, readings: list, batches: list, phases: list) -> list[
     header, time = "timestamp\tvalue\n", "2020-01-01 00:00:00"
     texts = [f"{header}{cell}\t1\n" for cell in ODD_TIMES]
     texts += [f"{header}{time}\t{cell}\n" for cell in ODD_NUMBERS]
-    texts += ["", "\n", "﻿", header, "timestamp,value\n", f"\n{header}", "timestamp\tvalue\r"]
+    texts += ["", "\n", BOM, header, "timestamp,value\n", f"\n{header}", "timestamp\tvalue\r"]
     texts += [f"{header}{time}", f"{header}\t\n", f"{header}{time}\t1\r", f'{header}{time}\t"1"']
     files += [(100 + i, "400E_PH1.csv", text) for i, text in enumerate(texts)]
     files += [(99, name, f"{header}{time}\t1\n") for name in ODD_FILE_NAMES]
@@ -221,4 +222,4 @@ def _file_text(random: Random, header: list[str], lines: list[list[str]]) -> str
         rows.insert(2, [])
     line_end = random.choice(["\n", "\r\n"])
     text = line_end.join("\t".join(row) for row in rows)
-    return random.choice(["", "﻿"]) + text + random.choice(["", line_end])
+    return random.choice(["", BOM]) + text + random.choice(["", line_end])

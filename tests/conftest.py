@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
     java_options = [
         "-XX:TieredStopAtLevel=1",
         "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
         "-Duser.timezone=UTC",
     ]
     session = create_session(
