@@ -103,8 +103,11 @@ def _with_onset(disputes: DataFrame) -> DataFrame:
     """Add ``onset``: how far each twin moved when the disagreement began, however long ago."""
 
     def level_shift(own: int) -> Column:
-        from_now = F.concat(F.array(f"value{own}"), f"after{own}")
-        return F.abs(_middle(from_now) - _middle(F.col(f"before{own}"))).alias(f"shift{own}")
+        """A jump is both sudden, unlike a ramp, and lasting, unlike noise."""
+        value, before = F.col(f"value{own}"), F.col(f"before{own}")
+        sudden = F.abs(value - F.try_element_at(before, F.lit(-1)))
+        lasting = F.abs(_middle(F.concat(F.array(value), f"after{own}")) - _middle(before))
+        return F.least(sudden, lasting).alias(f"shift{own}")
 
     onset = F.when(F.col("begins"), F.struct("date", level_shift(1), level_shift(2)))
     carried = SlicedSeries.by_time(disputes, TWIN_KEY, "date").with_preceding(onset=max_of(onset))
