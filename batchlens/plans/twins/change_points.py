@@ -15,9 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.functions.columns import whole_quotient
 from batchlens.functions.naming import by_sensor_type
 from batchlens.operators.cultivation import for_each_phase, phases_named
-from batchlens.operators.groups import split_large_groups
+from batchlens.operators.groups import group_limit, split_large_groups
 from batchlens.operators.ordered import SlicedSeries, row_count, sum_of
 from batchlens.plans.twins.disagreement import SPAN_TYPE_KEY, differences_by_span
 from batchlens.runtime import broadcast_if_small, materialize
@@ -27,38 +28,29 @@ from batchlens.sources.store import read_tables
 CUT_PENALTY = {"temp": 3.0, "ph": 0.1}
 MIN_SEGMENT_MINUTES = 10
 
-# Savings within this share of the best are ties that only rounding tells apart.
-_TIE = 1 - 1e-12
+# Savings that agree to this many digits are ties, which only rounding would tell apart.
+_SAVING_DIGITS = 11
 
 
 def level_segments(
     differences: DataFrame, keys: Sequence[str], penalty: Mapping[str, float] = CUT_PENALTY
 ) -> DataFrame:
     """The final segments of each series; ``keys`` must include ``sensor_type``."""
-    group = [*keys, "offset"]
-    pending = differences.select(*keys, F.lit(0).cast("long").alias("offset"), "date", "difference")
-    labelled = []
-    while True:
-        small, large = split_large_groups(materialize(pending), group)
-        labelled.append(_describe(_segment_in_tasks(small, group, penalty), group, "part"))
-        if large is None:
-            return reduce(DataFrame.union, labelled).drop("offset")
-        large = large.join(broadcast_if_small(_best_cuts(large, group, penalty)), group, "left")
-        labelled.append(_describe(large.where(F.col("cut").isNull()), group))
-        moved_by = F.when(F.col("date") >= F.col("cut.date"), F.col("cut.left_size")).otherwise(0)
-        pending = large.where(F.col("cut").isNotNull()).select(
-            *keys, (F.col("offset") + moved_by).alias("offset"), "date", "difference"
-        )
-
-
-def _describe(minutes: DataFrame, group: Sequence[str], *part: str) -> DataFrame:
-    segments = minutes.groupBy(*group, *part).agg(
+    keys = list(keys)
+    minutes = materialize(differences.select(*keys, "date", "difference"))
+    short, long = split_large_groups(minutes, keys)
+    labelled = _label_in_tasks(short.withColumn("start", F.lit(0)), keys, penalty)
+    if long is not None:
+        pieces = _cut_by_passes(long, keys, penalty)
+        labelled = labelled.union(_label_in_tasks(pieces.where("fits_in_task"), keys, penalty))
+        labelled = labelled.union(pieces.where("NOT fits_in_task").select(labelled.columns))
+    segments = labelled.groupBy(*keys, "start").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count("*").alias("minute_count"),
         F.avg("difference").alias("mean_difference"),
     )
-    return segments.drop(*part)
+    return segments.drop("start")
 
 
 def _saving(left_excess, left_size, size):
@@ -76,48 +68,86 @@ def _label_parts(values: np.ndarray, penalty: float) -> np.ndarray:
         excess = np.cumsum(values[start:end] - values[start:end].mean())
         savings = _saving(excess[left_sizes - 1], left_sizes, end - start)
         if savings.max(initial=0.0) > penalty:
-            cut = start + left_sizes[np.argmax(savings >= _TIE * savings.max())]
+            cut = start + left_sizes[np.argmax(savings / savings.max() > 1 - 10**-_SAVING_DIGITS)]
             pending += [(start, cut), (cut, end)]
         else:
             parts[start:end] = start
     return parts
 
 
-def _segment_in_tasks(
-    minutes: DataFrame, group: Sequence[str], penalty: Mapping[str, float]
-) -> DataFrame:
+def _label_in_tasks(minutes: DataFrame, keys: list[str], penalty: Mapping[str, float]) -> DataFrame:
+    """Move each minute's ``start`` from that of its piece to that of its final segment."""
+
     @F.pandas_udf("array<int>")
     def label(series: pd.Series, penalties: pd.Series) -> pd.Series:
         return pd.Series(map(_label_parts, series, penalties))
 
     return (
-        minutes.groupBy(*group)
+        minutes.groupBy(*keys, "start")
         .agg(F.sort_array(F.collect_list(F.struct("date", "difference"))).alias("minute"))
         .withColumn("part", label("minute.difference", by_sensor_type(penalty)))
-        .select(*group, F.inline(F.arrays_zip("minute", "part")))
-        .select(*group, "part", "minute.*")
+        .select(*keys, "start", F.inline(F.arrays_zip("minute", "part")))
+        .select(*keys, (F.col("start") + F.col("part")).alias("start"), "minute.*")
     )
 
 
-def _best_cuts(minutes: DataFrame, group: list[str], penalty: Mapping[str, float]) -> DataFrame:
-    """For each segment worth cutting, the ``cut``: its right side's first date and left's size."""
-    means = minutes.groupBy(*group).agg(F.avg("difference").alias("mean"))
-    left_size, size = F.col("left_size"), F.col("group_size")
-    candidates = materialize(
-        SlicedSeries.by_time(minutes.join(broadcast_if_small(means), group), group, "date")
-        .with_preceding(left_size=row_count(), excess=sum_of(F.col("difference") - F.col("mean")))
+def _cut_by_passes(minutes: DataFrame, keys: list[str], penalty: Mapping[str, float]) -> DataFrame:
+    """Give each minute the ``start`` of a piece that either ``fits_in_task`` or is final.
+
+    Positions and running sums are computed once. A piece is then just its two ends, and a pass,
+    which cuts every long piece once, shuffles no minutes.
+    """
+    limit = group_limit(minutes.sparkSession)
+    fits_in_task = F.col("end") - F.col("start") <= limit
+    summed = materialize(
+        SlicedSeries.by_time(minutes, keys, "date")
+        .with_preceding(place=row_count(), sum=sum_of("difference"))
         .result()
-        .where(left_size.between(MIN_SEGMENT_MINUTES, size - MIN_SEGMENT_MINUTES))
-        .withColumn("saving", _saving(F.col("excess"), left_size, size))
-        .select(*group, "date", left_size, "saving")
     )
-    best = candidates.groupBy(*group).agg(F.max("saving").alias("best"))
+    pending = minutes.groupBy(*keys).agg(
+        F.lit(0).cast("long").alias("start"),
+        F.lit(0.0).alias("start_sum"),
+        F.count("*").alias("end"),
+        F.sum("difference").alias("end_sum"),
+    )
+    halves = F.array(
+        F.struct("start", "start_sum", F.col("place").alias("end"), F.col("sum").alias("end_sum")),
+        F.struct(F.col("place").alias("start"), F.col("sum").alias("start_sum"), "end", "end_sum"),
+    )
+    pays_off, settled = F.col("saving") > by_sensor_type(penalty), []
+    while not pending.isEmpty():
+        cuts = materialize(_best_cuts(_in_pieces(summed, pending, keys, limit), pending.columns))
+        parts = cuts.where(pays_off).select(*keys, F.inline(halves))
+        settled += [cuts.where(~pays_off).select(parts.columns), parts.where(fits_in_task)]
+        pending = parts.where(~fits_in_task)
+    pieces = reduce(DataFrame.union, settled).withColumn("fits_in_task", fits_in_task)
+    return _in_pieces(summed, pieces, keys, limit)
+
+
+def _in_pieces(minutes: DataFrame, pieces: DataFrame, keys: list[str], stride: int) -> DataFrame:
+    strides = F.sequence(whole_quotient("start", stride), whole_quotient(F.col("end") - 1, stride))
+    pieces = broadcast_if_small(pieces.withColumn("stride", F.explode(strides)))
+    return (
+        minutes.withColumn("stride", whole_quotient("place", stride))
+        .join(pieces, [*keys, "stride"])
+        .where(F.col("place").between(F.col("start"), F.col("end") - 1))
+    )
+
+
+def _best_cuts(minutes: DataFrame, piece: list[str]) -> DataFrame:
+    """Each piece's greatest ``saving``, and the ``place`` and ``sum`` at which to cut for it."""
+    left_size, size = F.col("place") - F.col("start"), F.col("end") - F.col("start")
+    mean = (F.col("end_sum") - F.col("start_sum")) / size
+    saving = F.when(
+        left_size.between(MIN_SEGMENT_MINUTES, size - MIN_SEGMENT_MINUTES),
+        _saving(F.col("sum") - F.col("start_sum") - left_size * mean, left_size, size),
+    ).otherwise(0.0)
+    merit = F.rint(F.log1p("saving") * 10**_SAVING_DIGITS)
     return (
-        candidates.join(broadcast_if_small(best), group)
-        .where(F.col("best") > by_sensor_type(penalty))
-        .where(F.col("saving") >= _TIE * F.col("best"))
-        .groupBy(*group)
-        .agg(F.min(F.struct("date", "left_size")).alias("cut"))
+        minutes.withColumn("saving", saving)
+        .groupBy(*piece)
+        .agg(F.min(F.struct(-merit, "place", "sum", "saving")).alias("cut"))
+        .select(*piece, "cut.place", "cut.sum", "cut.saving")
     )
 
 
