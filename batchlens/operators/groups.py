@@ -60,6 +60,6 @@ def _middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
     return (
         ranked.with_preceding(below=sum_of("count"))
         .result()
-        .join(totals, list(keys))
+        .join(broadcast_if_small(totals), list(keys))
         .where((F.col("below") <= upper) & (F.col("below") + F.col("count") > lower))
     )

@@ -49,3 +49,14 @@ def superseding(
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key isn't stored. Both sides may be large, so neither is broadcast."""
     return rows.join(stored.select(*key).hint("merge"), list(key), "left_anti")
+
+
+def with_copy_flag(rows: DataFrame, content: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Add ``is_copy``: whether a row with a smaller ``identity`` has the same ``content``.
+
+    Nulls are equal. The answer is joined back on the unique identity and not on the content, so
+    that a million copies of one row don't meet in one task.
+    """
+    originals = rows.groupBy(*content).agg(F.min(F.struct(*identity)).alias("_original"))
+    originals = originals.select("_original.*", F.lit(False).alias("is_copy"))
+    return rows.join(originals.hint("merge"), list(identity), "left").fillna({"is_copy": True})

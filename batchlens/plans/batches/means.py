@@ -14,7 +14,7 @@ from batchlens.functions.columns import clamp
 from batchlens.functions.naming import product_of
 from batchlens.operators.cultivation import production_readings
 from batchlens.operators.ordered import SlicedSeries, last_row, row_count, sum_of
-from batchlens.runtime import materialize
+from batchlens.runtime import broadcast_if_small, materialize
 from batchlens.schemas import BATCH_SENSOR_KEY
 from batchlens.sources.store import TableStore
 
@@ -98,7 +98,7 @@ def control_chart(means: DataFrame) -> DataFrame:
         (centre + reach).alias("upper_limit"),
     )
     outside = F.coalesce(~mean.between(F.col("lower_limit"), F.col("upper_limit")), F.lit(False))
-    return points.join(limits, chart).select(
+    return points.join(broadcast_if_small(limits), chart).select(
         *points.columns, "centre", "lower_limit", "upper_limit", outside.alias("out_of_control")
     )
 

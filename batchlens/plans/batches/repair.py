@@ -27,8 +27,9 @@ from batchlens.operators.intervals import join_intervals
 from batchlens.operators.ordered import SlicedSeries, max_of, min_of
 from batchlens.operators.runs import find_runs
 from batchlens.operators.twins import minute_means
+from batchlens.operators.versions import with_copy_flag
 from batchlens.plant import CULTIVATION, IDLE_BATCH_ID, LOWER_LIMITS
-from batchlens.runtime import materialize
+from batchlens.runtime import broadcast_if_small, materialize
 from batchlens.schemas import BATCH_INFO, BATCH_PHASE, READINGS
 from batchlens.sources.store import read_tables
 
@@ -85,14 +86,13 @@ def _as_records(batches: DataFrame, phases: DataFrame) -> DataFrame:
 def _diagnose(records: DataFrame, stretches: DataFrame) -> DataFrame:
     """What can be told of a row without its neighbours. A bound that is unknown becomes null."""
     start, end = F.col("start_date"), F.col("end_date")
-    records = records.withColumn("content", F.struct("table_name", *SPAN_KEY, "label"))
-    originals = records.groupBy("content").agg(F.min("id").alias("original_id"))
+    records = with_copy_flag(records, ["table_name", *SPAN_KEY, "label"], ["table_name", "id"])
     horizons = stretches.groupBy("unit_id").agg(
         shift(F.max("run_end"), OPEN_END_SECONDS).alias("horizon")
     )
     is_open = end.isNull() | F.col("horizon").between(start, end)
     finding = (
-        F.when(F.col("id") != F.col("original_id"), "duplicate")
+        F.when(F.col("is_copy"), "duplicate")
         .when(start.isNull() & end.isNull(), "undated")
         .when(start > end, "reversed")
         .when(start.isNull(), "missing_start")
@@ -104,7 +104,7 @@ def _diagnose(records: DataFrame, stretches: DataFrame) -> DataFrame:
         "proposed_end": F.when(start > end, start).when(is_open, None).otherwise(end),
         "evidence": F.lit("own_record"),
     }
-    joined = records.join(originals, "content").join(horizons, "unit_id", "left")
+    joined = records.join(broadcast_if_small(horizons), "unit_id", "left")
     return joined.withColumns(diagnosis).select(_COLUMNS)
 
 

@@ -16,6 +16,8 @@ from batchlens.functions.clock import (
 from batchlens.functions.naming import is_idle, is_test
 from batchlens.operators.cultivation import SPAN_KEY, assign_phases
 from batchlens.operators.ordered import SlicedSeries, max_of
+from batchlens.operators.versions import with_copy_flag
+from batchlens.runtime import broadcast_if_small, materialize
 from batchlens.schemas import BATCH_INFO, BATCH_PHASE, READINGS
 from batchlens.sources.store import read_table, read_tables
 
@@ -25,9 +27,9 @@ ACTIVITIES = ("production", "test", "idle")
 
 def describe_assignments(batches: DataFrame, phases: DataFrame) -> DataFrame:
     """Every phase with each batch row that contains its start, or with nulls if none does."""
-    assigned = assign_phases(batches, phases, how="left")
+    assigned = materialize(assign_phases(batches, phases, how="left"))
     matches = assigned.groupBy("phase_id").agg(F.count("batch_row_id").alias("batch_matches"))
-    return assigned.join(matches, "phase_id").select(
+    return assigned.join(broadcast_if_small(matches), "phase_id").select(
         "phase_id",
         "batch_row_id",
         "unit_id",
@@ -49,11 +51,9 @@ def audit_timeline(batches: DataFrame) -> DataFrame:
     breakage = F.when(start.isNull() | end.isNull(), "null_bound").when(start > end, "reversed")
     broken = batches.select("id", "unit_id", breakage.alias("finding"))
 
-    # Inside a struct, a null id equals a null id.
-    sound = batches.where(start <= end).withColumn("record", F.struct(*SPAN_KEY, "batch_id"))
-    originals = sound.groupBy("record").agg(F.min("id").alias("original_id"))
+    sound = with_copy_flag(batches.where(start <= end), [*SPAN_KEY, "batch_id"], ["id"])
     finding = (
-        F.when(F.col("id") != F.col("original_id"), "duplicate")
+        F.when(F.col("is_copy"), "duplicate")
         .when(start < reach, "overlap")
         .when(start > reach, "gap")
     )
@@ -64,7 +64,6 @@ def audit_timeline(batches: DataFrame) -> DataFrame:
         SlicedSeries.by_range(sound, ["unit_id"], ["start_date", "end_date", "id"])
         .with_preceding(reach=max_of(end))
         .result()
-        .join(originals, "record")
         .select("id", "unit_id", finding.alias("finding"), length.alias("length_seconds"))
     )
     return misplaced.unionByName(broken, allowMissingColumns=True).dropna(subset="finding")
@@ -112,7 +111,7 @@ def _daily_pieces(batches: DataFrame, readings: DataFrame) -> DataFrame:
 
     logged = readings.groupBy("unit_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
     activity = F.when(is_idle(), "idle").when(is_test(), "test").otherwise("production")
-    bounded = batches.dropna(subset=["start_date", "end_date"]).join(logged, "unit_id")
+    bounded = batches.dropna(subset=SPAN_KEY).join(broadcast_if_small(logged), "unit_id")
     days = F.sequence(period_index("start_date", DAY), period_index("end_date", DAY))
     per_day = (
         clipped(bounded, "first", "last")

@@ -17,7 +17,7 @@ from batchlens.operators.cultivation import production_readings
 from batchlens.operators.neighbours import nearest_neighbours
 from batchlens.operators.twins import per_sensor
 from batchlens.plant import SENSORS
-from batchlens.runtime import materialize, run_together
+from batchlens.runtime import broadcast_if_small, materialize, run_together
 from batchlens.schemas import BATCH_KEY
 from batchlens.sources.store import TableStore
 
@@ -96,7 +96,7 @@ def score_anomalies(batches: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
     usual = batches.groupBy("product").agg(
         *(clamp(F.avg(name), F.min(name), F.max(name)).alias(f"usual_{name}") for name in MEANS)
     )
-    residuals = batches.join(usual, "product").select(
+    residuals = batches.join(broadcast_if_small(usual), "product").select(
         *BATCH_KEY, *((F.col(name) - F.col(f"usual_{name}")).alias(name) for name in MEANS)
     )
     products = residuals.agg(*(F.avg(F.col(a) * F.col(b)) for a in MEANS for b in MEANS)).first()

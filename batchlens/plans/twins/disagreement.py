@@ -20,7 +20,7 @@ from batchlens.operators.cultivation import (
 from batchlens.operators.runs import find_runs
 from batchlens.operators.twins import minute_differences
 from batchlens.plant import TWIN_TOLERANCE
-from batchlens.runtime import materialize
+from batchlens.runtime import broadcast_if_small, materialize
 from batchlens.schemas import BATCH_KEY, BATCH_PHASE, READINGS
 from batchlens.sources.store import TableStore, read_tables
 
@@ -56,7 +56,7 @@ def rank_batches(owned: DataFrame, tolerance: Mapping[str, float] = TWIN_TOLERAN
     as_bad = F.sum("count").over(Window.partitionBy("sensor_type").orderBy(F.desc("minutes_over")))
     rank = (as_bad - F.col("count") + 1).alias("worst_rank")
     ranks = batches.groupBy(*score).count().select(*score, rank)
-    return batches.join(ranks, score).select(*batches.columns, "worst_rank")
+    return batches.join(broadcast_if_small(ranks), score).select(*batches.columns, "worst_rank")
 
 
 def find_episodes(

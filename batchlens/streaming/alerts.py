@@ -18,7 +18,7 @@ from batchlens.operators.ordered import SlicedSeries, max_of
 from batchlens.operators.runs import find_runs
 from batchlens.operators.twins import minute_differences
 from batchlens.plant import TWIN_TOLERANCE
-from batchlens.runtime import materialize
+from batchlens.runtime import broadcast_if_small, materialize
 from batchlens.schemas import READING_FEED, TWIN_KEY, Table
 from batchlens.sources.store import Commit, Days, TableStore
 from batchlens.streaming.runner import (
@@ -76,7 +76,7 @@ def _replayed_minutes(replays: DataFrame, commit: Commit) -> DataFrame:
     messages = (
         commit.read(SEEN_MESSAGES, Days(since=first_day))
         .withColumn("sensor_type", sensor_type_of())
-        .join(replays, TWIN_KEY)
+        .join(broadcast_if_small(replays), TWIN_KEY)
         .where(nearest_minute("ts") >= F.col("replay_from"))
     )
     peak = F.struct(F.abs("difference").alias("size"), "date")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,9 +49,11 @@ def start_stream(
     recognised and skipped. With ``every``, such as ``"1 minute"``, the stream keeps running;
     without, it ends when it has caught up.
     """
+    checkpoint = Folder(store.spark, f"{store.location}/streams/{name}")
 
     def commit_once(rows: DataFrame, number: int) -> None:
-        label = f"{name}-{number}"
+        # A stream started over without its checkpoint counts from 0 again, but under a new id.
+        label = f"{json.loads(checkpoint.read_text('metadata'))['id']}-{number}"
         if not store.has_commit(label):
             with store.commit(label) as commit:
                 absorb(rows, commit)
@@ -61,7 +64,7 @@ def start_stream(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         source.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.location}/streams/{name}")
+        .option("checkpointLocation", checkpoint.location)
         .trigger(**trigger)
         .foreachBatch(commit_once)
         .start()
