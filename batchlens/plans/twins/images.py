@@ -15,7 +15,7 @@ from batchlens.plans.twins.differences import production_chart_series
 from batchlens.runtime import materialize, output_folder
 from batchlens.schemas import BATCH_KEY
 from batchlens.sources.folders import writing_files
-from batchlens.sources.results import CHART_SUFFIX
+from batchlens.sources.results import chart_name
 from batchlens.sources.store import TableStore
 
 IMAGES_PATH = "images"
@@ -72,7 +72,7 @@ def draw_charts(series: DataFrame) -> DataFrame:
     image = F.format_string(
         _IMAGE, "unit_id", _escaped("batch_id"), _joined_in_order("panel", F.col("svg"), "")
     )
-    path = F.format_string(f"unit_id=%d/%s{CHART_SUFFIX}.svg", "unit_id", F.url_encode("batch_id"))
+    path = F.format_string("unit_id=%d/%s.svg", "unit_id", chart_name())
     return (
         per_pixel(series.where(is_finite("value")), panel_key, "value", _PLOT_WIDTH)
         .repartition(*BATCH_KEY)

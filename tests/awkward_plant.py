@@ -39,11 +39,14 @@ ODD_TIMES = [
     "2024-01-01 00:00:00.1234567",
     "0000-01-01 00:00:00",
     "2024-02-29T02:30:00.5",
+    "0001-01-01 00:00:00",
+    "1582-10-10 12:00:00",
+    "9999-12-31 23:59:59.999999",
 ]
 ODD_NUMBERS = [
     *("", "#N/A N/A", "-nan"),
     *("None", "1,5", "inf", "1d", " 1", "٣", "."),
-    *("+.5", "5.", "1E-2"),
+    *("+.5", "5.", "1E-2", "1e999", "-0"),
 ]
 ODD_FILE_NAMES = [
     "400E_ph1.csv",

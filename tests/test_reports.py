@@ -12,7 +12,8 @@ from batchlens.plans.batches import summary
 from batchlens.plans.twins import differences
 from batchlens.plans.twins.images import difference_chart_images
 from batchlens.plant import SENSORS
-from tests.support import assert_same_rows, at, rows_of, write_tables
+from batchlens.sources.results import read_chart_series, write_chart_series
+from tests.support import assert_same_rows, at, frame, rows_of, write_tables
 
 BATCHES = [
     ("00:00", "01:00", "A"),
@@ -150,6 +151,25 @@ def test_each_batch_gets_one_ordered_series_and_a_rerun_replaces_them(
     assert not list(tmp_path.glob("plots/unit_id=*"))
 
 
+def test_any_batch_id_reads_back_unchanged_from_its_own_chart(spark, tmp_path):
+    # Ids made up to trouble file systems and CSV readers.
+    ids = ["007", "", " ", "..", "a/b", "a-b", "Ø", "Å", "é" * 300, 'a,"b\\', "#1", "a\r\nb", "x\r"]
+    points = [(1, batch_id, 1, "PH2 - PH1", at("02:30"), 0.1 + 0.2) for batch_id in ids]
+    ddl = "unit_id bigint, batch_id string, panel bigint, series string, date timestamp_ntz"
+    write_chart_series(frame(spark, points, f"{ddl}, value double"), str(tmp_path))
+
+    assert len(list(tmp_path.glob("plots/unit_id=1/chart=*"))) == len(ids)
+    assert_same_rows(read_chart_series(spark, str(tmp_path)), points, tolerance=0)
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, empty_dir, tmp_path):
+    (tmp_path / "plots").mkdir()
+    (tmp_path / "plots" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="didn't write"):
+        differences.write_difference_charts(spark, empty_dir, str(tmp_path))
+    assert (tmp_path / "plots" / "notes.txt").read_text() == "keep"
+
+
 def test_images_are_well_formed_and_scale_the_series(spark, plant, tmp_path):
     written = rows_of(difference_chart_images(spark, plant, str(tmp_path)))
     images = {name: ElementTree.parse(tmp_path / "images" / path) for _, name, path in written}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from batchlens.schemas import READINGS
+from batchlens.schemas import READINGS, Table
 from batchlens.sources.store import Days, TableStore
 from tests.support import assert_same_rows, at, frame, write_tables
 
@@ -86,6 +86,18 @@ def test_upserts_and_deletions_survive_compaction(store):
     assert_same_rows(store.read(traced), [*expected, (*MARCH, None)])
 
 
+def test_saving_replaces_a_derived_table_but_spares_its_readers(store, tmp_path):
+    derived = Table("derived", READINGS.ddl, time_column="ts")
+    first = store.save(derived, readings(store, MARCH, APRIL))
+    assert_same_rows(store.save(derived, readings(store, LATER)), [LATER])
+    assert_same_rows(first, [MARCH, APRIL])
+
+    on_top = store.branch(str(tmp_path / "on_top"))
+    assert on_top.save(derived, readings(store)).isEmpty()
+    with pytest.raises(ValueError, match="has a key"):
+        store.save(READINGS, readings(store))
+
+
 def test_reading_some_days_prunes_partitions_and_row_groups(store, capsys):
     with store.commit() as commit:
         commit.append(READINGS, readings(store, APRIL, LATER))
