@@ -88,5 +88,9 @@ def _clip_by_passes(rows: DataFrame, keys: Sequence[str], limit: float) -> DataF
 
 
 def sigma_clipped_means(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Cultivation means that spikes and dropouts can't distort."""
+    """Cultivation means that spikes and dropouts can't distort.
+
+    Per batch and sensor, values over three standard deviations from the mean are dropped until none
+    is left. ``rounds`` tells how often that dropped something.
+    """
     return clipped_means(production_readings(TableStore(spark, table_dir)), BATCH_SENSOR_KEY)

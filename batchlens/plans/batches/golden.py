@@ -74,11 +74,19 @@ def deviations_from_peers(curves: DataFrame, min_batches: int = MIN_BATCHES) ->
 def golden_batch_profile(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build and store every product's typical cultivation curve and its band."""
+    """Build and store every product's typical cultivation curve and its band.
+
+    One row per product, sensor and minute since a batch's first reading, wherever three or more
+    batches contribute.
+    """
     store = TableStore(spark, table_dir).branch(output_dir)
     return store.save(GOLDEN_PROFILE, golden_profile(batch_curves(production_readings(store))))
 
 
 def golden_batch_deviation(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How far each batch's cultivation curve strays from the other batches of its product."""
+    """How far each batch's cultivation curve strays from the other batches of its product.
+
+    Per batch and sensor, the typical and the largest deviation over the minutes that at least two
+    other batches reached too.
+    """
     return deviations_from_peers(batch_curves(production_readings(TableStore(spark, table_dir))))

@@ -104,15 +104,27 @@ def control_chart(means: DataFrame) -> DataFrame:
 
 
 def time_weighted_batch_means(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Cultivation means by time, which bursts and outages of a logger don't bias."""
+    """Cultivation means by time, which bursts and outages of a logger don't bias.
+
+    A value holds until the next, but for five minutes at most. ``covered_seconds`` is the time so
+    accounted for, and ``plain_mean`` is there for comparison.
+    """
     return time_weighted_means(production_readings(TableStore(spark, table_dir)))
 
 
 def product_unit_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Batch means across products and units, with subtotals and a fleet total."""
+    """Batch means across products and units, with subtotals and a fleet total.
+
+    Every batch weighs the same, however long it ran. ``level`` tells which of ``product`` and
+    ``unit_id`` a row is grouped by.
+    """
     return roll_up_means(batch_means(production_readings(TableStore(spark, table_dir))))
 
 
 def batch_control_chart(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each product's batch means against control limits."""
+    """Each product's batch means against control limits.
+
+    Batches of all units are numbered by their first reading. The limits lie 2.66 mean steps between
+    successive batches from the ``centre``, so a product's only batch has none.
+    """
     return control_chart(batch_means(production_readings(TableStore(spark, table_dir))))

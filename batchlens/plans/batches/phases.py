@@ -105,17 +105,29 @@ def find_excursions(
 
 
 def phase_sensor_statistics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """A profile of every sensor over every phase, preparation and holds included."""
+    """A profile of every sensor over every phase, preparation and holds included.
+
+    One row per phase row and sensor with finite readings. The median is exact, and the standard
+    deviation is that of a sample.
+    """
     return profile_phases(*read_tables(spark, table_dir, READINGS, BATCH_PHASE))
 
 
 def cultivation_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How completely each sensor covered each cultivation, and so which means to trust."""
+    """How completely each sensor covered each cultivation, and so which means to trust.
+
+    Every cultivation gets a row for each of the four sensors. ``coverage`` is the share of its
+    clock minutes with a finite reading, and silences at its start and end count too.
+    """
     readings, phases = read_tables(spark, table_dir, READINGS, BATCH_PHASE)
     return measure_coverage(readings, phases_named(phases))
 
 
 def limit_excursions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every stretch of a cultivation in which a sensor was outside its operating range."""
+    """Every stretch of a cultivation in which a sensor was outside its operating range.
+
+    A stretch ends with the first reading that is back inside or on the other ``side``; an outage
+    doesn't end it. ``peak_value`` is its reading farthest out.
+    """
     readings, phases = read_tables(spark, table_dir, READINGS, BATCH_PHASE)
     return find_excursions(readings, phases_named(phases))

@@ -66,7 +66,11 @@ def _add_up(totals: DataFrame) -> DataFrame:
 def refresh_batch_summary(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each batch's means, bring them up to date with the feed, and return them."""
+    """Store each batch's means, bring them up to date with the feed, and return them.
+
+    Only readings that the store lacks are taken from the feed; ``added_count`` counts them per
+    batch and sensor. For corrections of stored values, see ``upsert_feed_readings``.
+    """
     store = TableStore(spark, table_dir).branch(output_dir)
     build_batch_means(store)
     add_late_readings(store.read(READING_FEED), store)

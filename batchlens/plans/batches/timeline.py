@@ -123,15 +123,27 @@ def _daily_pieces(batches: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def batch_phase_assignment(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Phases with their batches, showing orphans, double assignments and overruns."""
+    """Phases with their batches, showing orphans, double assignments and overruns.
+
+    ``batch_matches`` is 0 for an orphan and above 1 for a phase that several batch rows claim.
+    ``overruns`` tells whether the phase outlasts the batch row beside it.
+    """
     return describe_assignments(*read_tables(spark, table_dir, BATCH_INFO, BATCH_PHASE))
 
 
 def batch_timeline_audit(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Broken, repeated and overlapping batch rows, and the gaps between rows."""
+    """Broken, repeated and overlapping batch rows, and the gaps between rows.
+
+    ``finding`` is ``null_bound``, ``reversed``, ``duplicate``, ``overlap`` or ``gap``. The last two
+    are reported on the later row, with their ``length_seconds``.
+    """
     return audit_timeline(read_table(spark, table_dir, BATCH_INFO))
 
 
 def unit_daily_utilization(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each unit's days split into production, test and idle time."""
+    """Each unit's days split into production, test and idle time.
+
+    Time that several records claim counts once, for production before tests before idleness. A
+    batch that is still running counts up to its unit's last reading.
+    """
     return daily_utilization(*read_tables(spark, table_dir, BATCH_INFO, READINGS))

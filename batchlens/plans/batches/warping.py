@@ -139,7 +139,11 @@ def _fill_tile(
 
 
 def batch_warping_distance(spark: SparkSession, table_dir: str, sensor: str = "ph1") -> DataFrame:
-    """How unlike its predecessor each batch ran, allowing for faster or slower growth."""
+    """How unlike its predecessor each batch ran, allowing for faster or slower growth.
+
+    ``distance`` sums the absolute differences along the best alignment of the two curves, with no
+    band and no scaling. A product's first batch has no row.
+    """
     store = TableStore(spark, table_dir)
     readings = select_sensors(store.read(READINGS), sensor)
     return distances_to_previous(production_readings(store, readings))

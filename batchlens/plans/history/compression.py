@@ -113,6 +113,10 @@ def _fewest_steps(seconds: list[float], values: list[float], error: float) -> li
 def compress_readings(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the thinned history as an archive table, and return it."""
+    """Write the thinned history as an archive table, and return it.
+
+    Interpolating the archive restores temperatures within 0.25 degrees and pH within 0.05. Both
+    ends of every outage are kept, so no line crosses one.
+    """
     store = TableStore(spark, table_dir).branch(output_dir)
     return store.save(ARCHIVED_READINGS, thin_readings(store.read(READINGS)))

@@ -39,7 +39,10 @@ def tag_readings(readings: DataFrame, batches: DataFrame, phases: DataFrame) ->
 def readings_in_context(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every reading with the batch and phase that ran at its time."""
+    """Store every reading with the batch and phase that ran at its time.
+
+    Batch and phase are looked up independently, and are null where no record contains the reading.
+    """
     store = TableStore(spark, table_dir).branch(output_dir)
     tables = map(store.read, (READINGS, BATCH_INFO, BATCH_PHASE))
     return store.save(TAGGED_READINGS, tag_readings(*tables))

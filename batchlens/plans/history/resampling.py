@@ -115,7 +115,11 @@ def interpolate_minutes(
 def minute_wide_table(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the four sensors side by side, as a base for analysis without multiplied rows."""
+    """Store the four sensors side by side, as a base for analysis without multiplied rows.
+
+    One row per unit and nearest minute with a finite reading. Several readings of a sensor are
+    averaged.
+    """
     store = TableStore(spark, table_dir).branch(output_dir)
     return store.save(MINUTE_READINGS, widen(store.read(READINGS)))
 
@@ -123,7 +127,11 @@ def minute_wide_table(
 def reading_rollups(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store hourly and daily summaries of every sensor. The days are built from the hours."""
+    """Store hourly and daily summaries of every sensor. The days are built from the hours.
+
+    Both are returned, told apart by ``grain``. ``missing_count`` counts the readings that aren't
+    finite, which the value columns ignore.
+    """
     store = TableStore(spark, table_dir).branch(output_dir)
     hourly = store.save(HOURLY_READINGS, roll_up(as_rollup(store.read(READINGS)), HOUR))
     daily = store.save(DAILY_READINGS, roll_up(hourly, DAY))
@@ -135,5 +143,9 @@ def reading_rollups(
 
 
 def minute_grid_interpolation(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every sensor on whole minutes, with short gaps bridged and long outages left empty."""
+    """Every sensor on whole minutes, with short gaps bridged and long outages left empty.
+
+    Gaps of up to ten minutes are bridged. ``linear_value`` interpolates, while ``held_value``
+    repeats the last reading, which is ``age_seconds`` old.
+    """
     return interpolate_minutes(read_table(spark, table_dir, READINGS))

@@ -91,16 +91,26 @@ def _by_percent(percents: Sequence[int]) -> list[Column]:
 
 
 def approx_sensor_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each sensor's usual range over the whole history, as a basis for alarm limits."""
+    """Each sensor's usual range over the whole history, as a basis for alarm limits.
+
+    Counts and extremes are exact. The rows with a null ``unit_id`` cover the whole fleet.
+    """
     return sensor_quantiles(read_table(spark, table_dir, READINGS))
 
 
 def approx_difference_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The typical and the extreme disagreement of twins across the fleet, month by month."""
+    """The typical and the extreme disagreement of twins across the fleet, month by month.
+
+    Every pair of finite twin readings with the same nearest minute counts, in a batch or not.
+    """
     return difference_quantiles(read_table(spark, table_dir, READINGS))
 
 
 def approx_logged_minutes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How many unit-minutes each sensor covers, in the store and the live feed together."""
+    """How many unit-minutes each sensor covers, in the store and the live feed together.
+
+    ``logged_minutes`` is an estimate that copies don't inflate; ``row_count`` is exact and includes
+    them.
+    """
     readings, feed = read_tables(spark, table_dir, READINGS, READING_FEED)
     return logged_minutes(readings.union(READINGS.conform(feed)))

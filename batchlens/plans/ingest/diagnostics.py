@@ -69,13 +69,21 @@ def clashing_keys(keys: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def offending_file_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every cell in the inbox that would get its file refused. Nothing is loaded."""
+    """Every cell in the inbox that would get its file refused. Nothing is loaded.
+
+    ``problem`` is ``absent_column`` (reported on line 1), ``missing``, ``bad_time``, ``bad_number``
+    or ``too_long``. Line numbers are those that an editor shows.
+    """
     files = read_table(spark, table_dir, INBOX_FILES)
     return reduce(DataFrame.union, (check_files(files, each) for each in FILE_FORMATS))
 
 
 def duplicate_reading_keys(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Delivered readings that repeat a key within a file, across files or against the store."""
+    """Delivered readings that repeat a key within a file, across files or against the store.
+
+    Times are compared as parsed, and lines count even if their file would be refused for something
+    else.
+    """
     store = TableStore(spark, table_dir)
     keys = materialize(delivered_keys(store.read(INBOX_FILES)))
     return clashing_keys(keys, store.read(READINGS, days_of(keys, "ts")))

@@ -128,7 +128,10 @@ def _latest_versions(versions: DataFrame, current: DataFrame) -> DataFrame:
 def salvage_sensor_files(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rescue the good lines of all the inbox's sensor files, and return the inserted readings."""
+    """Rescue the good lines of all the inbox's sensor files, and return the inserted readings.
+
+    Stored readings are never changed. Where files overlap, the one that arrived first counts.
+    """
     store = TableStore(spark, table_dir).branch(output_dir)
     salvage_files(store.read(INBOX_FILES), store)
     inserted = store.read(SENSOR_FILE.table).where(F.col("file_id").isNotNull())
@@ -138,7 +141,11 @@ def salvage_sensor_files(
 def upsert_feed_readings(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the live feed into the readings, and return them all with what happened to each."""
+    """Merge the live feed into the readings, and return them all with what happened to each.
+
+    ``outcome`` is ``inserted``, ``updated`` or ``kept``. The message received last decides a
+    reading's value, however late it came.
+    """
     store = TableStore(spark, table_dir).branch(output_dir)
     merge_feed(store.read(READING_FEED), store)
     return store.read(FEED_READINGS).select(
@@ -151,7 +158,11 @@ def upsert_feed_readings(
 def upsert_batch_info(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """One current record per batch interval, so that files sent again correct and don't double."""
+    """One current record per batch interval, so that files sent again correct and don't double.
+
+    An interval is known by its unit and start. The latest file line wins over earlier ones and over
+    stored rows; ``origin`` tells which won, and ``versions`` among how many.
+    """
     store = TableStore(spark, table_dir).branch(output_dir)
     merge_batch_versions(store.read(INBOX_FILES), store)
     origin = F.when(F.col("file_id").isNull(), "stored").otherwise("file")

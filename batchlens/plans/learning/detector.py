@@ -81,6 +81,10 @@ def _mean_of_known(first: str, second: str) -> Column:
 def cultivation_detector(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the detector, keep it under ``models/``, and apply it to every logged minute."""
+    """Train the detector, keep it under ``models/``, and apply it to every logged minute.
+
+    Long stretches in which ``cultivation_probability`` contradicts ``recorded`` point at a faulty
+    phase record.
+    """
     model_dir = f"{output_folder(spark, output_dir)}/models/cultivation"
     return detect_cultivation(*read_tables(spark, table_dir, READINGS, BATCH_PHASE), model_dir)

@@ -182,10 +182,18 @@ def _fit_changes(training: DataFrame) -> dict[str, list[float]]:
 
 
 def soft_sensor_backfill(spark: SparkSession, table_dir: str) -> DataFrame:
-    """What a silent probe would have read, so that a batch lacking a sensor can be assessed."""
+    """What a silent probe would have read, so that a batch lacking a sensor can be assessed.
+
+    There is a row wherever a sensor lacks a minute that its twin has, and for the last ten minutes
+    of every hour, where ``actual_value`` shows how good the estimates are.
+    """
     return backfill_from_twin(read_table(spark, table_dir, READINGS))
 
 
 def reading_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each sensor five minutes ahead, for early warning."""
+    """Each sensor five minutes ahead, for early warning.
+
+    One row per minute in the last quarter of each series, which the model hasn't seen.
+    ``actual_value`` is what the sensor then read.
+    """
     return forecast_readings(read_table(spark, table_dir, READINGS))

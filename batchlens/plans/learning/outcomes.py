@@ -142,7 +142,10 @@ YIELD_MODEL = BatchModel(
 def probe_fault_classifier(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and keep a model that tells from the twins' behaviour whether a probe was faulty."""
+    """Train and keep a model that tells from the twins' behaviour whether a probe was faulty.
+
+    Returns a probability for every label, so that the held-out ones can be scored.
+    """
     scored = PROBE_FAULT_MODEL.train(TableStore(spark, table_dir), output_folder(spark, output_dir))
     return scored.select(
         "label_id",
@@ -155,7 +158,10 @@ def probe_fault_classifier(
 def batch_yield_regression(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and keep a model that predicts a batch's yield before the laboratory reports it."""
+    """Train and keep a model that predicts a batch's yield before the laboratory reports it.
+
+    Returns a prediction for every label; without readings, it rests on the product alone.
+    """
     scored = YIELD_MODEL.train(TableStore(spark, table_dir), output_folder(spark, output_dir))
     predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted_yield")
     return scored.select("label_id", "held_out", predicted)

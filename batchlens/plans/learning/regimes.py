@@ -131,15 +131,27 @@ def _batches(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def similar_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    """For every production batch, the three batches in the fleet that ran most like it."""
+    """For every production batch, the three batches in the fleet that ran most like it.
+
+    Distances are exact. From about 2,000 batches on, the search may miss a true neighbour and name
+    the next nearest.
+    """
     return find_similar(_batches(spark, table_dir))
 
 
 def batch_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The production batches grouped into five operating regimes."""
+    """The production batches grouped into five operating regimes.
+
+    ``distance`` is how far a batch lies from the centre of its regime, in standard deviations. The
+    regimes' numbers mean nothing.
+    """
     return cluster_batches(_batches(spark, table_dir))
 
 
 def batch_anomaly_scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The batches whose four sensor means break the pattern in which they usually vary."""
+    """The batches whose four sensor means break the pattern in which they usually vary.
+
+    Every batch with all four sensors gets a score. Scores average 4, and one in a hundred normal
+    batches would pass the threshold by chance.
+    """
     return score_anomalies(_batches(spark, table_dir))

@@ -45,5 +45,9 @@ def delivery_report(feed: DataFrame) -> DataFrame:
 
 
 def feed_delivery_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The daily health of each unit's live feed."""
+    """The daily health of each unit's live feed.
+
+    ``row_count`` includes messages delivered again, and the other counts don't. A message is late
+    after an hour, and corrects if it changes the value last sent for its reading.
+    """
     return delivery_report(read_table(spark, table_dir, READING_FEED))

@@ -94,15 +94,27 @@ def find_spikes(readings: DataFrame, floor: Mapping[str, float] = SPIKE_FLOOR) -
 
 
 def logging_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every outage of a sensor; where ``other_readings`` is 0, its whole unit was silent."""
+    """Every outage of a sensor; where ``other_readings`` is 0, its whole unit was silent.
+
+    An outage is more than three minutes between two finite readings, so a stretch of blanks is one
+    too.
+    """
     return find_gaps(read_table(spark, table_dir, READINGS))
 
 
 def stuck_sensor_runs(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Probes that froze and kept reporting the same value."""
+    """Probes that froze and kept reporting the same value.
+
+    A run has ten or more equal readings with no pause over ten minutes. Blanks in it are passed
+    over.
+    """
     return find_stuck_runs(read_table(spark, table_dir, READINGS))
 
 
 def reading_spikes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Isolated spikes and dropouts, each with a replacement value."""
+    """Isolated spikes and dropouts, each with a replacement value.
+
+    A reading is compared with the five on either side of it. ``local_median`` is the replacement,
+    and ``local_mad`` the neighbourhood's median distance from it.
+    """
     return find_spikes(read_table(spark, table_dir, READINGS))

@@ -116,15 +116,26 @@ def correlate_at_lags(readings: DataFrame, max_lag: int = MAX_LAG_MINUTES) -> Da
 
 
 def nearest_reading_difference(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Twin differences by nearest time, which neither loses nor multiplies pairs."""
+    """Twin differences by nearest time, which neither loses nor multiplies pairs.
+
+    Exactly one row per finite sensor 2 reading. Its partner columns are null if sensor 1 has no
+    finite reading within a minute of it.
+    """
     return pair_with_nearest(read_table(spark, table_dir, READINGS))
 
 
 def minute_alignment_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Whether cutting or rounding to the minute pairs each unit's twins better."""
+    """Whether cutting or rounding to the minute pairs each unit's twins better.
+
+    Two rows per unit and sensor type, ``cut`` and ``nearest``. The better one leaves fewer sensor 2
+    readings unpaired; ``median_offset_seconds`` is how much later sensor 2 logs.
+    """
     return compare_alignments(read_table(spark, table_dir, READINGS))
 
 
 def sensor_lag_correlation(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Twin correlation at several shifts; a sensor 2 that responds late peaks at a positive one."""
+    """Twin correlation at several shifts; a sensor 2 that responds late peaks at a positive one.
+
+    One row per unit, sensor type and shift of up to five minutes that has ten or more pairs.
+    """
     return correlate_at_lags(read_table(spark, table_dir, READINGS))

@@ -128,5 +128,9 @@ def _refine(pairs: DataFrame) -> DataFrame:
 
 
 def robust_pair_calibration(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each unit's sensor 2 as a robust linear function of its sensor 1."""
+    """Each unit's sensor 2 as a robust linear function of its sensor 1.
+
+    Healthy twins have a ``gain`` near 1 and a ``fitted_y`` near ``mean_x``. A fit needs 30 common
+    minutes in which sensor 1 moved.
+    """
     return fit_huber_lines(minute_differences(read_table(spark, table_dir, READINGS)))

@@ -152,7 +152,11 @@ def _best_cuts(minutes: DataFrame, piece: list[str]) -> DataFrame:
 
 
 def difference_change_points(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each cultivation's twin difference as level stretches, whose borders are the jumps."""
+    """Each cultivation's twin difference as level stretches, whose borders are the jumps.
+
+    A cut leaves at least ten minutes on either side. A phase without a jump has a single row per
+    sensor type.
+    """
     readings, phases = read_tables(spark, table_dir, READINGS, BATCH_PHASE)
     phases = phases_named(phases)
     segments = level_segments(differences_by_span(readings, phases), SPAN_TYPE_KEY)

@@ -107,17 +107,29 @@ def _is_beyond(tolerance: Mapping[str, float]) -> Column:
 
 
 def batch_disagreement_ranking(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How far the twins disagreed in each production batch, with the worst ranked first."""
+    """How far the twins disagreed in each production batch, with the worst ranked first.
+
+    ``worst_rank`` goes by ``minutes_over``, the minutes beyond tolerance, within a sensor type.
+    Equal batches share a rank.
+    """
     return rank_batches(production_readings(TableStore(spark, table_dir)))
 
 
 def disagreement_episodes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The sustained periods of a cultivation in which the twins disagreed."""
+    """The sustained periods of a cultivation in which the twins disagreed.
+
+    An episode has five or more minutes beyond tolerance in a row. It survives two minutes without a
+    difference, but not one of agreement.
+    """
     readings, phases = read_tables(spark, table_dir, READINGS, BATCH_PHASE)
     return find_episodes(readings, phases_named(phases))
 
 
 def difference_drift_per_phase(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How fast the twins drifted apart in each cultivation, and so which need calibration."""
+    """How fast the twins drifted apart in each cultivation, and so which need calibration.
+
+    Phases with fewer than ten minutes are left out. A low ``r_squared`` means that the difference
+    is not a steady drift; it is null if the difference never changed.
+    """
     readings, phases = read_tables(spark, table_dir, READINGS, BATCH_PHASE)
     return fit_drift(readings, phases_named(phases))

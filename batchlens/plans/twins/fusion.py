@@ -149,5 +149,8 @@ def _middle(values: Column) -> Column:
 
 
 def fuse_twin_sensors(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The best estimate of every unit's temperature and pH, minute by minute."""
+    """The best estimate of every unit's temperature and pH, minute by minute.
+
+    ``verdict`` is ``agree``, ``single``, ``undecided`` or the sign that gave the ``suspect`` away.
+    """
     return fuse_twins(*read_tables(spark, table_dir, READINGS, BATCH_PHASE))

@@ -135,16 +135,26 @@ def _history(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def rolling_difference(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every unit's twin difference with its trailing 15-minute mean and spread."""
+    """Every unit's twin difference with its trailing 15-minute mean and spread.
+
+    ``window_count`` tells how many of those minutes had a difference; with one, there is no spread.
+    """
     return rolling_statistics(_history(spark, table_dir))
 
 
 def difference_chart_downsample(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each unit's whole difference history at the width of a chart, with no peak lost."""
+    """Each unit's whole difference history at the width of a chart, with no peak lost.
+
+    One row per unit, sensor type and occupied ``pixel`` column, of 1,300.
+    """
     columns = per_pixel(_history(spark, table_dir), TWIN_KEY, "difference", CHART_PIXELS)
     return columns.drop("last_date")
 
 
 def difference_drift_monitor(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Running statistics of the twin difference that reveal small but lasting shifts."""
+    """Running statistics of the twin difference that reveal small but lasting shifts.
+
+    ``smoothed`` is an exponentially weighted mean. ``high_sum`` and ``low_sum`` pile up what
+    exceeds the slack in either direction. All three start afresh after more than an hour's silence.
+    """
     return monitor_drift(_history(spark, table_dir))

@@ -106,6 +106,9 @@ def _alerts(minutes: DataFrame) -> DataFrame:
 def stream_disagreement_alerts(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The table of alerts after the whole feed has streamed through."""
+    """The table of alerts after the whole feed has streamed through.
+
+    ``cleared_at`` is null while an alert is open. Silence never clears one.
+    """
     store = catch_up(spark, table_dir, output_dir, start_disagreement_alerts)
     return store.read(ALERTS).drop("peaked_at")

@@ -41,7 +41,11 @@ def _absorb(files: DataFrame, commit: Commit) -> None:
 def stream_ingest_sensor_files(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the inbox into a readings table of its own, and return that table."""
+    """Stream the inbox into a readings table of its own, and return that table.
+
+    Unlike the batch loader, this accepts files that overlap. ``file_id`` names the file that a
+    value came from.
+    """
     store = TableStore(spark, output_folder(spark, output_dir))
     start_file_ingest(read_stream(spark, table_dir, INBOX_FILES), store).awaitTermination()
     return store.read(SENSOR_FILE.table).withColumn("value", nan_to_null("value"))

@@ -107,6 +107,9 @@ def _summarise(hours: DataFrame) -> DataFrame:
 def stream_batch_summary(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The live summary table after the whole feed has streamed through."""
+    """The live summary table after the whole feed has streamed through.
+
+    A batch appears with its first reading, and a sensor's mean is null until it has logged.
+    """
     store = catch_up(spark, table_dir, output_dir, start_batch_summary)
     return store.read(LIVE_SUMMARY).drop("first_hour")

@@ -62,5 +62,9 @@ def _absorb(messages: DataFrame, commit: Commit) -> None:
 def stream_sensor_difference(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The table of live pairs after the whole feed has streamed through."""
+    """The table of live pairs after the whole feed has streamed through.
+
+    Only messages received within an hour after their time count; the others are set aside with a
+    reason.
+    """
     return catch_up(spark, table_dir, output_dir, start_sensor_difference).read(LIVE_PAIRS)

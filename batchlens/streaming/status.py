@@ -45,5 +45,8 @@ def _absorb(changed: DataFrame, commit: Commit) -> None:
 def stream_sensor_status(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The status table after the whole feed has streamed through."""
+    """The status table after the whole feed has streamed through.
+
+    A backlog of old readings moves ``last_heard_at``, but not the newest reading.
+    """
     return catch_up(spark, table_dir, output_dir, start_sensor_status).read(SENSOR_STATUS)

@@ -109,7 +109,11 @@ def _absorb_into_sessions(messages: DataFrame, commit: Commit) -> None:
 def stream_sliding_statistics(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The table of sliding windows after the whole feed has streamed through."""
+    """The table of sliding windows after the whole feed has streamed through.
+
+    Windows last 15 minutes and start every 5. Only messages received within an hour after their
+    time count.
+    """
     store = catch_up(spark, table_dir, output_dir, start_sliding_statistics)
     return store.read(SLIDING_WINDOWS).drop("value_sum")
 
@@ -117,5 +121,8 @@ def stream_sliding_statistics(
 def stream_logging_sessions(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The table of logging sessions after the whole feed has streamed through."""
+    """The table of logging sessions after the whole feed has streamed through.
+
+    A session ends when a sensor has no timely message for more than three minutes.
+    """
     return catch_up(spark, table_dir, output_dir, start_logging_sessions).read(LOGGING_SESSIONS)
