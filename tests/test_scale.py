@@ -6,6 +6,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from batchlens import runtime
 from batchlens.catalog import QUERIES
@@ -18,6 +19,19 @@ def plan_of(result, capsys) -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def all_plans_of(small_dir, capsys, monkeypatch):
+    """The plan of a query's result together with those of everything it checkpoints on the way."""
+    checkpoint = DataFrame.checkpoint
+
+    def explain_and_checkpoint(rows):
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", explain_and_checkpoint)
+    return lambda name, session: plan_of(QUERIES[name](session, small_dir), capsys)
+
+
 def cluster_session(settings: dict[str, str]):
     folders = []
     context = SimpleNamespace(
@@ -38,8 +52,9 @@ def test_the_summary_joins_readings_without_shuffling_them(spark, small_dir, cap
 
 
 @pytest.mark.parametrize("name", ["batch_summary", "sensor_difference", "logging_gaps"])
-def test_nothing_is_broadcast_beyond_the_limit(strained_spark, small_dir, capsys, name):
-    assert "Broadcast" not in plan_of(QUERIES[name](strained_spark, small_dir), capsys)
+def test_beyond_the_limit_joins_neither_broadcast_nor_loop(strained_spark, all_plans_of, name):
+    plans = all_plans_of(name, strained_spark)
+    assert "Broadcast" not in plans and "CartesianProduct" not in plans
 
 
 @pytest.mark.parametrize(
@@ -51,9 +66,10 @@ def test_windows_never_span_a_units_whole_history(spark, small_dir, capsys, name
     assert windows and all("_slice" in window for window in windows)
 
 
-def test_utilization_reads_only_unit_and_time_of_the_readings(spark, small_dir, capsys):
-    plan = plan_of(QUERIES["unit_daily_utilization"](spark, small_dir), capsys)
-    assert "ReadSchema: struct<unit_id:bigint,ts:timestamp_ntz>" in plan
+def test_utilization_reads_only_unit_and_time_of_the_readings(spark, all_plans_of):
+    plans = all_plans_of("unit_daily_utilization", spark)
+    assert plans.count("readings.parquet") == 1
+    assert "ReadSchema: struct<unit_id:bigint,ts:timestamp_ntz>" in plans
 
 
 def test_order_holds_across_partitions(strained_spark, small_dir):
