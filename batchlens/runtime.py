@@ -84,14 +84,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if total_bytes <= int(limit) else rows.hint("merge")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, for work that costs far more than its bytes suggest.
+def task_count(spark: SparkSession) -> int:
+    """A number of partitions that keeps all cores busy, for work that costs more than its bytes.
 
     Adaptive execution would merge small partitions unless their number is given.
     """
-    spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into :func:`task_count` parts."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
