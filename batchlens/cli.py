@@ -18,20 +18,20 @@ from batchlens.plans.learning.outcomes import PROBE_FAULT_MODEL, YIELD_MODEL
 from batchlens.plans.twins.differences import write_difference_charts
 from batchlens.plans.twins.images import difference_chart_images
 from batchlens.runtime import create_session
-from batchlens.schemas import INBOX_FILES, READING_FEED
-from batchlens.sources.deliveries import DEFAULT_UNIT_ID, write_deliveries
+from batchlens.schemas import READING_FEED
+from batchlens.sources.deliveries import DEFAULT_UNIT_ID, watch_deliveries, write_deliveries
+from batchlens.sources.formats import SENSOR_FILE
 from batchlens.sources.store import TableStore, read_table
 from batchlens.streaming import alerts, files, live_summary, pairs, status, windows
 from batchlens.streaming.runner import read_stream
 
-STREAMS = {
-    "sensor_files": (INBOX_FILES, files.start_file_ingest),
-    "sensor_status": (READING_FEED, status.start_sensor_status),
-    "batch_summary": (READING_FEED, live_summary.start_batch_summary),
-    "sensor_difference": (READING_FEED, pairs.start_sensor_difference),
-    "sliding_statistics": (READING_FEED, windows.start_sliding_statistics),
-    "logging_sessions": (READING_FEED, windows.start_logging_sessions),
-    "disagreement_alerts": (READING_FEED, alerts.start_disagreement_alerts),
+FEED_STREAMS = {
+    "sensor_status": status.start_sensor_status,
+    "batch_summary": live_summary.start_batch_summary,
+    "sensor_difference": pairs.start_sensor_difference,
+    "sliding_statistics": windows.start_sliding_statistics,
+    "logging_sessions": windows.start_logging_sessions,
+    "disagreement_alerts": alerts.start_disagreement_alerts,
 }
 MODELS = {model.name: model for model in (PROBE_FAULT_MODEL, YIELD_MODEL)}
 
@@ -39,7 +39,7 @@ _FOLDERS = {
     "input": "the folder of delivered files",
     "tables": "the table location",
     "results": "the folder for reports, charts and models",
-    "source": "the folder in which reading_feed.parquet/ or inbox_files.parquet/ grows",
+    "source": "the folder in which reading_feed.parquet/ grows",
     "output": "the folder to write to",
 }
 
@@ -108,10 +108,17 @@ def _score(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a stream, which keeps its tables in the output folder and resumes from there."""
-    source, start = STREAMS[arguments.name]
+    """Follow the live feed, keeping tables in the output folder and resuming from there."""
+    feed = read_stream(spark, arguments.source, READING_FEED)
     store = TableStore(spark, arguments.tables).branch(arguments.output)
-    start(read_stream(spark, arguments.source, source), store, arguments.every).awaitTermination()
+    FEED_STREAMS[arguments.name](feed, store, arguments.every).awaitTermination()
+
+
+def _watch(spark: SparkSession, arguments: Arguments) -> None:
+    """Load sensor files as they arrive, letting later exports replace earlier ones."""
+    arrivals = watch_deliveries(spark, arguments.input, SENSOR_FILE.pattern, arguments.unit)
+    store = TableStore(spark, arguments.tables)
+    files.start_file_ingest(arrivals, store, arguments.every).awaitTermination()
 
 
 def _export_quarantine(spark: SparkSession, arguments: Arguments) -> None:
@@ -154,7 +161,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "input", "tables", "results")
     load = command("load", _load, "input", "tables")
-    for sub in (run, load):
+    watch = command("watch", _watch, "input", "tables")
+    for sub in (run, load, watch):
         unit_help = "the unit of files whose path names none"
         sub.add_argument("--unit", type=int, default=DEFAULT_UNIT_ID, help=unit_help)
     command("report", _report, "tables", "results")
@@ -169,8 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (query, score):
         sub.add_argument("--save", metavar="DIR", help="write Parquet here instead of showing rows")
     stream = command("stream", _stream, "source", "tables", "output")
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("name", choices=FEED_STREAMS)
+    for sub in (watch, stream):
+        sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command("export-quarantine", _export_quarantine, "tables", "output")
     command("compact", _compact, "tables")
     return parser

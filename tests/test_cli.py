@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from batchlens.catalog import QUERIES
@@ -32,6 +34,17 @@ def test_a_refused_file_is_exported_mended_and_loaded(spark, tmp_path):
     assert rows_of(read_table(spark, str(tables), READINGS)) == [(8, "ph1", at("02:30"), 6.5)]
 
 
+def test_watching_a_folder_lets_a_later_export_replace_a_reading(spark, tmp_path):
+    inbox, tables = tmp_path / "inbox", str(tmp_path / "tables")
+    for arrival, value in enumerate([6.5, 7.0], start=1_700_000_000):
+        export = inbox / "unit_id=3" / str(arrival) / "400E_PH1.csv"
+        export.parent.mkdir(parents=True)
+        export.write_text(f"timestamp\tvalue\n2024-03-31 02:30:00\t{value}\n")
+        os.utime(export, (arrival, arrival))
+        main(["watch", "--input", str(inbox), "--tables", tables])
+        assert rows_of(read_table(spark, tables, READINGS)) == [(3, "ph1", at("02:30"), value)]
+
+
 def test_query_takes_parameters_and_saves_its_result(spark, small_dir, tmp_path):
     saved = str(tmp_path / "saved")
     command = ["query", "filter_phase", "--tables", small_dir, "--save", saved]

@@ -1,4 +1,4 @@
-"""Column expressions, against answers worked out by hand."""
+"""Column expressions, against answers worked out by hand. The faulty cells are made up."""
 
 from __future__ import annotations
 
