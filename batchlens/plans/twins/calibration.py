@@ -55,7 +55,8 @@ def fit_huber_lines(
         joined = pairs.join(broadcast_if_small(lines), TWIN_KEY)
         return joined.withColumn("x", F.col("value1") - F.col("mean_x"))
 
-    lines, finished = _starting_lines(centred(series)), []
+    lines = _starting_lines(centred(series)).withColumn("last_loss", F.lit(float("inf")))
+    finished = []
     while True:
         state = materialize(_refine(centred(lines)))
         finished.append(state.where(~F.col("improves")))
@@ -116,13 +117,15 @@ def _refine(pairs: DataFrame) -> DataFrame:
     weight = threshold / F.greatest(F.abs(residual), threshold)
     means = (F.avg(weight * term) for term in (1.0, x, x * x, residual, x * residual))
     level_change, gain_change, saving = _weighted_step(*means, F.try_divide)
-    improves = saving.between(_PASS_TOLERANCE * loss + _NEGLIGIBLE_LOSS, float("inf"))
-    return pairs.groupBy(*_FIT, "fitted_y", "gain").agg(
+    # A loss that didn't fall in the last pass has reached the limit of the arithmetic.
+    improves = (loss < F.col("last_loss")) & (saving > _PASS_TOLERANCE * loss + _NEGLIGIBLE_LOSS)
+    return pairs.groupBy(*_FIT, "fitted_y", "gain", "last_loss").agg(
         loss.alias("mean_loss"),
         F.coalesce(improves, F.lit(False)).alias("improves"),
         F.struct(
             (F.col("fitted_y") + level_change).alias("fitted_y"),
             (F.col("gain") + gain_change).alias("gain"),
+            loss.alias("last_loss"),
         ).alias("next"),
     )
 

@@ -121,9 +121,13 @@ class TableStore:
             self._folder.rename(commit.path, f"{_PUBLISHED}/{name}")
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace a derived table in a commit of its own, and return it as written."""
+        """Replace a derived table, which has no key and so no upserts; return it as written."""
+        if table.key:
+            raise ValueError(f"{table.name} has a key; upsert into it instead")
         with self.commit() as commit:
-            commit.replace(table, rows)
+            commit.append(table, rows)
+            commit._mark(table, _APPEND, _COMPACTED)
+            commit._mark(table, _APPEND, _COMPLETE)
         return self.read(table)
 
     def compact(self) -> None:
@@ -226,14 +230,6 @@ class Commit:
             versions = one_per_key(versions.union(deletions), table.key, ["_deleted"], "first")
         self._write(table, _UPSERT, versions)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table that has no key and so no upserts."""
-        if table.key:
-            raise ValueError(f"{table.name} has a key; upsert into it instead")
-        self.append(table, rows)
-        self._mark(table, _APPEND, _COMPACTED)
-        self._mark(table, _APPEND, _COMPLETE)
-
     def _mark(self, table: Table, change: str, mark: str) -> None:
         self._store._folder.write_text(f"{self.path}/table={table.name}/{change}/{mark}", "")
 

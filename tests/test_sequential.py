@@ -14,7 +14,7 @@ from batchlens.operators.groups import GROUP_LIMIT_SETTING
 from batchlens.plans.batches import warping
 from batchlens.plans.batches.clipping import clipped_means
 from batchlens.plans.history.compression import compress_readings, thin_readings
-from batchlens.plans.twins.calibration import robust_pair_calibration
+from batchlens.plans.twins.calibration import fit_huber_lines, robust_pair_calibration
 from batchlens.plans.twins.change_points import difference_change_points, level_segments
 from batchlens.plans.twins.trends import difference_drift_monitor
 from batchlens.schemas import READINGS, TWIN_KEY
@@ -142,11 +142,17 @@ def test_warping_tiles_pass_costs_down_across_and_diagonally(spark):
     assert_same_rows(result, [("KV2", warping_distance(first, second[:9])), ("KV3", 0.0)])
 
 
-def test_no_nearby_line_has_a_lower_huber_loss(either_spark, small_dir):
-    fits = as_pandas(robust_pair_calibration(either_spark, small_dir))
+@pytest.mark.parametrize(
+    "inputs",
+    [("spark", "small_dir"), ("strained_spark", "small_dir"), ("spark", "awkward_dir")],
+    ids="-".join,
+)
+def test_no_nearby_line_has_a_lower_huber_loss(inputs, request):
+    session, table_dir = map(request.getfixturevalue, inputs)
+    fits = as_pandas(robust_pair_calibration(session, table_dir))
     fits = fits.set_index(TWIN_KEY)
     checked = 0
-    for key, rows in series_of(small_dir, "minute_differences", TWIN_KEY):
+    for key, rows in series_of(table_dir, "minute_differences", TWIN_KEY):
         if len(rows) < 30:
             continue
         fit, c, checked = fits.loc[key], {"temp": 0.1, "ph": 0.02}[key[1]], checked + 1
@@ -162,6 +168,23 @@ def test_no_nearby_line_has_a_lower_huber_loss(either_spark, small_dir):
     assert checked == len(fits) > 0
 
 
+def test_huber_fits_end_on_exact_huge_and_useless_series(spark):
+    series = {
+        1: [(x, 2.0 * x + 1) for x in range(40)],
+        2: [(1e15 * x / 7, 1e15 * x / 3) for x in range(40)],
+        3: [(5.0, y) for y in range(40)],
+        4: [(x, x) for x in range(29)],
+    }
+    rows = [
+        (unit, "ph", minute(step), float(x), float(y))
+        for unit, points in series.items()
+        for step, (x, y) in enumerate(points)
+    ]
+    ddl = "unit_id bigint, sensor_type string, date timestamp_ntz, value1 double, value2 double"
+    fits = fit_huber_lines(frame(spark, rows, ddl))
+    assert_same_rows(fits.select("unit_id", "gain"), [(1, 2.0), (2, 7 / 3)])
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_kept_readings_restore_the_dropped_ones(spark, tables, request):
     table_dir = request.getfixturevalue(tables)
