@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
 import pyarrow.fs
@@ -16,6 +16,7 @@ class Folder:
     """A folder on any file system that Hadoop knows. Paths are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._make_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         root = self._make_path(str(location))
         self._files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -53,6 +54,16 @@ class Folder:
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"cannot move {source} to {target} in {self.location}")
 
+    @contextmanager
+    def temporary(self) -> Iterator[Folder]:
+        """A subfolder with a fresh name, which is made here and removed when the block ends."""
+        name = f"_scratch-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(name))
+        try:
+            yield Folder(self._spark, f"{self.location}/{name}")
+        finally:
+            self._files.delete(self._path(name), True)
+
     def _path(self, path: str):
         return self._make_path(f"{self.location}/{path}")
 
@@ -65,7 +76,7 @@ def writing_files(rows: DataFrame, location: str, text: str) -> DataFrame:
     location = Folder(rows.sparkSession, location).location
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_file_system(location)
+        file_system, root = open_file_system(location)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch[text]):
                 file_system.create_dir(posixpath.dirname(f"{root}/{path}"))
@@ -76,7 +87,8 @@ def writing_files(rows: DataFrame, location: str, text: str) -> DataFrame:
     return rows.mapInArrow(write, rows.schema)
 
 
-def _open_file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def open_file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a qualified location as a task can use it, and the path within it."""
     if location.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
     return pyarrow.fs.FileSystem.from_uri(location)
