@@ -49,7 +49,8 @@ _KINSHIP_COSTS = (0.5, 1.2, 0.3)
 # Costs become whole capacities in steps of one hundredth.
 _CAPACITY_UNIT = 100
 
-_PRIOR_STRENGTH = 0.05
+# How firmly a fit holds to the prior, so that one site's template can't unlearn what holds for most.
+_PRIOR_STRENGTH = 0.5
 
 
 def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None) -> DataFrame:
@@ -106,12 +107,13 @@ def fit_block_weights(pages: DataFrame, max_pages: int = 2000) -> list[float]:
     prior = np.array([*PRIOR_WEIGHTS.values()])
     table = np.array([[*block, count] for block, count in counted]).reshape(-1, len(prior) + 2)
     features, labels, shares = table[:, :-2], table[:, -2], table[:, -1] / max(table[:, -1].sum(), 1)
+    penalties = _PRIOR_STRENGTH * np.maximum(shares @ features**2, 1)
     # The log loss never curves more than this, so the steps can't overshoot.
-    curvature = (features.T * shares) @ features / 4 + _PRIOR_STRENGTH * np.eye(len(prior))
+    curvature = (features.T * shares) @ features / 4 + np.diag(penalties)
     weights = prior.copy()
     for _ in range(100):
         slope = features.T @ (shares * (sigmoid(features @ weights) - labels))
-        weights -= np.linalg.solve(curvature, slope + _PRIOR_STRENGTH * (weights - prior))
+        weights -= np.linalg.solve(curvature, slope + penalties * (weights - prior))
     return weights.tolist()
 
 
