@@ -3,8 +3,7 @@
 Points are sorted along a space-filling Z-curve and cut into blocks of equal size, and each point
 looks for neighbours in its own block. A curve separates some close points, so the search runs on
 several randomly rotated and shifted curves and keeps the best finds of all. Blocks are cut by rank
-and not by position, so no crowd of similar points can overfill one. Input that fits in one block
-is searched exactly.
+and not by position, so no crowd of similar points can overfill one.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from batchlens.operators.ordered import SlicedSeries, row_count
 from batchlens.runtime import spread
 
 BLOCK_SIZE = 1024
+MIN_BLOCKS = 4
 CURVES = 8
 
 _LEVELS = 32
@@ -33,10 +33,9 @@ def nearest_neighbours(
         raise ValueError("a block must hold a point and its neighbours")
     length = F.sqrt(F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x))
     size, radius = points.agg(F.count("*"), F.max(length)).first()
-    if size < 2 * block_size:
-        blocks = points.withColumns({"curve": F.lit(0), "block": F.lit(0)})
-    else:
-        blocks = _cut_into_blocks(points, size, radius or 1.0, block_size, curves)
+    # Every block must hold a point and its neighbours.
+    count = max(min(max(size // block_size, MIN_BLOCKS), size // (k + 1)), 1)
+    blocks = _cut_into_blocks(points, max(size, 1), radius or 1.0, count, curves)
 
     def search(block: pa.Table) -> pa.Table:
         return _search_block(block, k)
@@ -56,18 +55,16 @@ def nearest_neighbours(
 
 
 def _cut_into_blocks(
-    points: DataFrame, size: int, radius: float, block_size: int, curves: int
+    points: DataFrame, size: int, radius: float, count: int, curves: int
 ) -> DataFrame:
     placed = points.withColumn("curve", F.explode(F.lit(list(range(curves))))).withColumn(
         "place", _place_on_curve(radius)
     )
-    # A short remainder joins the block before it, so that every point has company.
-    last_block = size // block_size - 1
     return (
         SlicedSeries.by_range(placed, ["curve"], ["place", "id"])
         .with_preceding(position=row_count())
         .result()
-        .withColumn("block", F.least(whole_quotient("position", block_size), F.lit(last_block)))
+        .withColumn("block", whole_quotient(F.col("position") * count, size))
     )
 
 
