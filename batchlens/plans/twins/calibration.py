@@ -1,8 +1,9 @@
 """A line from sensor 1 to sensor 2 that spikes and faulty batches barely move.
 
-The line minimises the Huber loss, by iteratively reweighted least squares. A short history is
-solved inside a task. A long one starts from the solution for a sample and is then refined by
-distributed passes over all its minutes.
+The line minimises the Huber loss. Every series, short or long, starts from equal gain and its
+median offset, and is improved by distributed passes over all its minutes. A pass tries three steps
+and keeps the best: that of reweighted least squares, which always helps, and two that come ever
+closer to Newton's, which ends the search once the set of outliers has settled.
 """
 
 from __future__ import annotations
@@ -10,15 +11,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.functions.columns import varies
+from batchlens.functions.columns import clamp, varies
 from batchlens.functions.naming import by_sensor_type
-from batchlens.operators.groups import group_limit
 from batchlens.operators.twins import minute_differences
+from batchlens.operators.versions import one_per_key
 from batchlens.runtime import broadcast_if_small, materialize
 from batchlens.schemas import READINGS, TWIN_KEY
 from batchlens.sources.store import read_table
@@ -29,9 +28,11 @@ MIN_PAIRS = 30
 
 # A fit is final once a step lowers its loss by less than this share.
 _PASS_TOLERANCE = 1e-11
-_TASK_TOLERANCE = 1e-14
 _NEGLIGIBLE_LOSS = 1e-24
 
+# How much of their least-squares weight the outliers keep in the curvature of each step tried.
+_DAMPINGS = (1.0, 0.2, 0.001)
+
 _FIT = [*TWIN_KEY, "pair_count", "mean_x", "threshold"]
 
 
@@ -39,95 +40,70 @@ def fit_huber_lines(
     pairs: DataFrame, threshold: Mapping[str, float] = HUBER_THRESHOLD
 ) -> DataFrame:
     """Per unit and sensor type, the line ``value2 = fitted_y + gain * (value1 - mean_x)``."""
-    pairs = materialize(pairs.select(*TWIN_KEY, "date", "value1", F.col("value2").alias("y")))
-    series = (
+    pairs = materialize(pairs.select(*TWIN_KEY, "value1", "value2"))
+    offset = F.percentile_approx(F.col("value2") - F.col("value1"), 0.5, 100)
+    start = F.struct((F.avg("value1") + offset).alias("fitted_y"), F.lit(1.0).alias("gain"))
+    searches = (
         pairs.groupBy(*TWIN_KEY)
         .agg(
             F.count("*").alias("pair_count"),
             F.avg("value1").alias("mean_x"),
             varies("value1").alias("x_varies"),
+            F.array(start).alias("trials"),
         )
         .where(F.col("x_varies") & (F.col("pair_count") >= MIN_PAIRS))
-        .withColumn("threshold", by_sensor_type(threshold))
+        .withColumns({"threshold": by_sensor_type(threshold), "mean_loss": F.lit(float("inf"))})
     )
-
-    def centred(lines: DataFrame) -> DataFrame:
-        joined = pairs.join(broadcast_if_small(lines), TWIN_KEY)
-        return joined.withColumn("x", F.col("value1") - F.col("mean_x"))
-
-    lines = _starting_lines(centred(series)).withColumn("last_loss", F.lit(float("inf")))
     finished = []
     while True:
-        state = materialize(_refine(centred(lines)))
+        lines = searches.select(*_FIT, F.col("mean_loss").alias("last_loss"), F.inline("trials"))
+        state = materialize(_best_lines(pairs.join(broadcast_if_small(lines), TWIN_KEY)))
         finished.append(state.where(~F.col("improves")))
-        lines = state.where("improves").select(*_FIT, "next.*")
-        if lines.isEmpty():
+        searches = state.where("improves")
+        if searches.isEmpty():
             return reduce(DataFrame.union, finished).select(
                 *TWIN_KEY, "pair_count", "mean_x", "gain", "fitted_y", "mean_loss"
             )
 
 
-def _weighted_step(w, wx, wxx, wr, wxr, divide):
-    """The change of level and gain that weighted means call for, and the loss it saves at least.
-
-    ``w`` stands for the weight and ``r`` for the residual. It serves numbers and columns alike.
-    """
-    gain_change = divide(w * wxr - wx * wr, w * wxx - wx * wx)
-    level_change = divide(wr - gain_change * wx, w)
-    return level_change, gain_change, (level_change * wr + gain_change * wxr) / 2
-
-
-def _solve(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[float, float]:
-    level, gain = float(np.median(y - x)), 1.0
-    previous_loss = np.inf
-    while x.min() < x.max():
-        residual = y - level - gain * x
-        size = np.minimum(np.abs(residual), threshold)
-        loss = np.mean(size * (np.abs(residual) - size / 2))
-        if not previous_loss - loss > _TASK_TOLERANCE * loss + _NEGLIGIBLE_LOSS:
-            break
-        weight = threshold / np.maximum(np.abs(residual), threshold)
-        means = (np.mean(weight * term) for term in (1.0, x, x * x, residual, x * residual))
-        level_change, gain_change, _ = _weighted_step(*means, lambda a, b: a / b if b else 0.0)
-        level, gain, previous_loss = level + level_change, gain + gain_change, loss
-    return level, gain
-
-
-def _starting_lines(pairs: DataFrame) -> DataFrame:
-    @F.pandas_udf("fitted_y double, gain double")
-    def solve(x: pd.Series, y: pd.Series, threshold: pd.Series) -> pd.DataFrame:
-        lines = [_solve(*each) if len(each[0]) else (0.0, 1.0) for each in zip(x, y, threshold)]
-        return pd.DataFrame(lines, columns=["fitted_y", "gain"])
-
-    fits_in_task = F.pmod(F.xxhash64("date"), "pair_count") < group_limit(pairs.sparkSession)
-    return (
-        pairs.groupBy(*_FIT)
-        .agg(F.collect_list(F.when(fits_in_task, F.struct("x", "y"))).alias("points"))
-        .withColumn("line", solve("points.x", "points.y", "threshold"))
-        .select(*_FIT, "line.*")
+def _best_lines(pairs: DataFrame) -> DataFrame:
+    """Each series' best line, the next ``trials``, and whether one of them ``improves`` it."""
+    x, threshold = F.col("value1") - F.col("mean_x"), F.col("threshold")
+    residual = F.col("value2") - F.col("fitted_y") - F.col("gain") * x
+    pull = clamp(residual, -threshold, threshold)
+    is_outlier = F.abs(residual) > threshold
+    weights = {
+        "inner": (~is_outlier).cast("double"),
+        "outer": F.when(is_outlier, threshold / F.abs(residual)).otherwise(0.0),
+    }
+    means = pairs.groupBy(*_FIT, "last_loss", "fitted_y", "gain").agg(
+        F.avg(pull * (residual - pull / 2)).alias("mean_loss"),
+        F.avg(pull).alias("pull"),
+        F.avg(pull * x).alias("turn"),
+        *(
+            F.avg(weight * term).alias(f"{name}{power}")
+            for name, weight in weights.items()
+            for power, term in enumerate((1.0, x, x * x))
+        ),
     )
-
-
-def _refine(pairs: DataFrame) -> DataFrame:
-    """Each line's loss over all its pairs, the ``next`` line, and whether that ``improves`` it."""
-    x, threshold = F.col("x"), F.col("threshold")
-    residual = F.col("y") - F.col("fitted_y") - F.col("gain") * x
-    size = F.least(F.abs(residual), threshold)
-    loss = F.avg(size * (F.abs(residual) - size / 2))
-    weight = threshold / F.greatest(F.abs(residual), threshold)
-    means = (F.avg(weight * term) for term in (1.0, x, x * x, residual, x * residual))
-    level_change, gain_change, saving = _weighted_step(*means, F.try_divide)
+    steps, loss = [_step(damping) for damping in _DAMPINGS], F.col("mean_loss")
+    sure_saving = (steps[0][0] * F.col("pull") + steps[0][1] * F.col("turn")) / 2
     # A loss that didn't fall in the last pass has reached the limit of the arithmetic.
-    improves = (loss < F.col("last_loss")) & (saving > _PASS_TOLERANCE * loss + _NEGLIGIBLE_LOSS)
-    return pairs.groupBy(*_FIT, "fitted_y", "gain", "last_loss").agg(
-        loss.alias("mean_loss"),
-        F.coalesce(improves, F.lit(False)).alias("improves"),
-        F.struct(
-            (F.col("fitted_y") + level_change).alias("fitted_y"),
-            (F.col("gain") + gain_change).alias("gain"),
-            loss.alias("last_loss"),
-        ).alias("next"),
-    )
+    improves = loss < F.col("last_loss")
+    improves &= F.coalesce(sure_saving > _PASS_TOLERANCE * loss + _NEGLIGIBLE_LOSS, F.lit(False))
+    trials = [
+        F.struct((F.col("fitted_y") + lift).alias("fitted_y"), (F.col("gain") + tilt).alias("gain"))
+        for lift, tilt in steps
+    ]
+    best = one_per_key(means.dropna(subset="gain"), _FIT, ["mean_loss"], keep="first")
+    return best.withColumns({"improves": improves, "trials": F.array(*trials)})
+
+
+def _step(damping: float) -> tuple[Column, Column]:
+    """The changes of level and of gain that the means of a pass call for."""
+    w, wx, wxx = (F.col(f"inner{power}") + damping * F.col(f"outer{power}") for power in range(3))
+    gain_change = F.try_divide(w * F.col("turn") - wx * F.col("pull"), w * wxx - wx * wx)
+    return F.try_divide(F.col("pull") - gain_change * wx, w), gain_change
 
 
 def robust_pair_calibration(spark: SparkSession, table_dir: str) -> DataFrame:
