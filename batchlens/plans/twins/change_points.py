@@ -20,6 +20,7 @@ from batchlens.functions.naming import by_sensor_type
 from batchlens.operators.cultivation import for_each_phase, phases_named
 from batchlens.operators.groups import group_limit, split_large_groups
 from batchlens.operators.ordered import SlicedSeries, row_count, sum_of
+from batchlens.operators.versions import one_per_key
 from batchlens.plans.twins.disagreement import SPAN_TYPE_KEY, differences_by_span
 from batchlens.runtime import broadcast_if_small, materialize
 from batchlens.schemas import BATCH_PHASE, READINGS
@@ -28,8 +29,8 @@ from batchlens.sources.store import read_tables
 CUT_PENALTY = {"temp": 3.0, "ph": 0.1}
 MIN_SEGMENT_MINUTES = 10
 
-# Savings that agree to this many digits are ties, which only rounding would tell apart.
-_SAVING_DIGITS = 11
+# Savings within this share of each other are ties, which only rounding would tell apart.
+_TIE_SHARE = 1e-11
 
 
 def level_segments(
@@ -58,6 +59,11 @@ def _saving(left_excess, left_size, size):
     return left_excess * left_excess * size / left_size / (size - left_size)
 
 
+def _ties_with(saving, greatest):
+    """Whether a saving is as good as the greatest. It serves numbers and columns alike."""
+    return saving >= greatest * (1 - _TIE_SHARE)
+
+
 def _label_parts(values: np.ndarray, penalty: float) -> np.ndarray:
     """For each value, the index at which its final segment starts."""
     parts = np.zeros(len(values), dtype=np.int32)
@@ -68,7 +74,7 @@ def _label_parts(values: np.ndarray, penalty: float) -> np.ndarray:
         excess = np.cumsum(values[start:end] - values[start:end].mean())
         savings = _saving(excess[left_sizes - 1], left_sizes, end - start)
         if savings.max(initial=0.0) > penalty:
-            cut = start + left_sizes[np.argmax(savings / savings.max() > 1 - 10**-_SAVING_DIGITS)]
+            cut = start + left_sizes[np.argmax(_ties_with(savings, savings.max()))]
             pending += [(start, cut), (cut, end)]
         else:
             parts[start:end] = start
@@ -116,7 +122,8 @@ def _cut_by_passes(minutes: DataFrame, keys: list[str], penalty: Mapping[str, fl
     )
     pays_off, settled = F.col("saving") > by_sensor_type(penalty), []
     while not pending.isEmpty():
-        cuts = materialize(_best_cuts(_in_pieces(summed, pending, keys, limit), pending.columns))
+        inside = _in_pieces(summed, pending, keys, limit)
+        cuts = materialize(_best_cuts(inside.select(*pending.columns, "place", "sum"), keys))
         parts = cuts.where(pays_off).select(*keys, F.inline(halves))
         settled += [cuts.where(~pays_off).select(parts.columns), parts.where(fits_in_task)]
         pending = parts.where(~fits_in_task)
@@ -134,7 +141,7 @@ def _in_pieces(minutes: DataFrame, pieces: DataFrame, keys: list[str], stride: i
     )
 
 
-def _best_cuts(minutes: DataFrame, piece: list[str]) -> DataFrame:
+def _best_cuts(minutes: DataFrame, keys: list[str]) -> DataFrame:
     """Each piece's greatest ``saving``, and the ``place`` and ``sum`` at which to cut for it."""
     left_size, size = F.col("place") - F.col("start"), F.col("end") - F.col("start")
     mean = (F.col("end_sum") - F.col("start_sum")) / size
@@ -142,13 +149,10 @@ def _best_cuts(minutes: DataFrame, piece: list[str]) -> DataFrame:
         left_size.between(MIN_SEGMENT_MINUTES, size - MIN_SEGMENT_MINUTES),
         _saving(F.col("sum") - F.col("start_sum") - left_size * mean, left_size, size),
     ).otherwise(0.0)
-    merit = F.rint(F.log1p("saving") * 10**_SAVING_DIGITS)
-    return (
-        minutes.withColumn("saving", saving)
-        .groupBy(*piece)
-        .agg(F.min(F.struct(-merit, "place", "sum", "saving")).alias("cut"))
-        .select(*piece, "cut.place", "cut.sum", "cut.saving")
-    )
+    piece, cuts = [*keys, "start"], minutes.withColumn("saving", saving)
+    greatest = broadcast_if_small(cuts.groupBy(*piece).agg(F.max("saving").alias("greatest")))
+    tied = cuts.join(greatest, piece).where(_ties_with(F.col("saving"), F.col("greatest")))
+    return one_per_key(tied.withColumn("saving", F.col("greatest")), piece, ["place"], keep="first")
 
 
 def difference_change_points(spark: SparkSession, table_dir: str) -> DataFrame:
