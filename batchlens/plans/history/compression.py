@@ -2,112 +2,111 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from batchlens.functions.clock import DAY, MINUTE, period_window
+from batchlens.functions.clock import MINUTE, seconds_between, shift
+from batchlens.functions.columns import whole_quotient
 from batchlens.functions.naming import by_sensor_type, sensor_type_of
 from batchlens.operators.cultivation import finite_readings
+from batchlens.operators.ordered import SlicedSeries, max_of, row_count
 from batchlens.operators.twins import select_sensors
 from batchlens.plant import SENSORS
-from batchlens.runtime import spread
-from batchlens.schemas import READING_KEY, READINGS, SERIES_KEY, Table
+from batchlens.runtime import materialize, spread
+from batchlens.schemas import READINGS, SERIES_KEY, Table
 from batchlens.sources.store import TableStore
 
 MAX_ERROR = {"temp": 0.25, "ph": 0.05}
 # No line is drawn across an outage longer than this.
 MAX_STEP_SECONDS = 10 * MINUTE
-# Where the quick search keeps more than this share, the exhaustive one is worth its time.
-GOOD_ENOUGH_SHARE = 0.2
+# A longer stretch without an outage is cut after every so many readings.
+PIECE_READINGS = 2048
 
 ARCHIVED_READINGS = Table("archived_readings", READINGS.ddl, time_column="ts")
 
-_SECOND = np.timedelta64(1, "s")
+_STEPS_AT_ONCE = 32
 
 
 def thin_readings(readings: DataFrame, max_error: Mapping[str, float] = MAX_ERROR) -> DataFrame:
-    """The finite readings to keep.
+    """The finite readings to keep: in each piece of a stretch, the fewest that will do.
 
-    The days of a series are spread over the tasks, which stream through them in bounded Arrow
-    batches. Wherever a series is cut like this, the readings on both sides are kept.
+    Pieces go by position within their stretch, so no setting and no midnight changes the result.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(_choose_rows(batch))
+    @F.pandas_udf("array<int>")
+    def fewest(seconds: pd.Series, values: pd.Series, errors: pd.Series) -> pd.Series:
+        return pd.Series(map(_fewest_points, seconds, values, errors))
+
+    error, piece = by_sensor_type(max_error, sensor_type_of()), [*SERIES_KEY, "opened", "piece"]
+    return (
+        spread(_in_pieces(finite_readings(select_sensors(readings, *SENSORS))), *piece)
+        .groupBy(*piece)
+        .agg(F.sort_array(F.collect_list(F.struct("ts", "seconds", "value"))).alias("points"))
+        .withColumn("kept", F.explode(fewest("points.seconds", "points.value", error)))
+        .select(*SERIES_KEY, F.get("points", "kept").alias("point"))
+        .select(*SERIES_KEY, "point.ts", "point.value")
+    )
+
 
-    points = (
-        finite_readings(select_sensors(readings, *SENSORS))
-        .withColumn("day", period_window("ts", DAY).start)
-        .transform(spread, *SERIES_KEY, "day")
-        .sortWithinPartitions(*READING_KEY)
-        .withColumn("error", by_sensor_type(max_error, sensor_type_of()))
+def _in_pieces(readings: DataFrame) -> DataFrame:
+    """Add when each reading's stretch ``opened``, the ``seconds`` since then, and its ``piece``."""
+    numbered = SlicedSeries.by_time(readings, SERIES_KEY, "ts").with_preceding(
+        place=row_count(), previous=max_of("ts")
     )
-    return READINGS.conform(points.mapInArrow(thin, points.schema))
-
-
-def _choose_rows(batch: pa.RecordBatch) -> list[int]:
-    """Thin each stretch of one series and day that has no outage."""
-    columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
-    times = columns["ts"]
-    breaks = np.diff(times) > MAX_STEP_SECONDS * _SECOND
-    for name in (*SERIES_KEY, "day"):
-        breaks |= columns[name][1:] != columns[name][:-1]
-    kept = []
-    for start, end in pairwise([0, *(np.flatnonzero(breaks) + 1).tolist(), len(times)]):
-        seconds = (times[start:end] - times[start]) / _SECOND
-        stretch = (seconds.tolist(), columns["value"][start:end].tolist())
-        error = float(columns["error"][start])
-        path = _farthest_steps(*stretch, error)
-        if len(path) - 2 > GOOD_ENOUGH_SHARE * (end - start):
-            path = _fewest_steps(*stretch, error)
-        kept += [start + index for index in path]
-    return kept
-
-
-def _reachable(
-    start: int, seconds: list[float], values: list[float], error: float
-) -> Iterator[int]:
-    """The later points to which a line from ``start`` passes close to all points in between.
-
-    Every point passed narrows the range of slopes that will do, until none is left.
+    opens = F.coalesce(F.col("ts") > shift("previous", MAX_STEP_SECONDS), F.lit(True))
+    opening = F.when(opens, F.struct("place", "ts"))
+    first = F.coalesce(opening, "first")
+    return (
+        SlicedSeries.by_time(materialize(numbered.result()), SERIES_KEY, "ts")
+        .with_preceding(first=max_of(opening))
+        .result()
+        .select(
+            *READINGS.schema.names,
+            first["ts"].alias("opened"),
+            seconds_between(first["ts"], "ts").alias("seconds"),
+            whole_quotient(F.col("place") - first["place"], PIECE_READINGS).alias("piece"),
+        )
+    )
+
+
+def _fewest_points(seconds: np.ndarray, values: np.ndarray, error: float) -> np.ndarray:
+    """A shortest path from the first point to the last, by breadth-first search."""
+    reaches = _reachable(seconds, values, error)
+    seen, levels = np.arange(len(values)) == 0, [np.array([0])]
+    while not seen[-1]:
+        found = reaches[levels[-1]].any(axis=0) & ~seen
+        seen |= found
+        levels.append(np.flatnonzero(found))
+    path = [len(values) - 1]
+    for level in reversed(levels[:-1]):
+        path.append(level[reaches[level, path[-1]].argmax()])
+    return np.array(path[::-1], np.int32)
+
+
+def _reachable(seconds: np.ndarray, values: np.ndarray, error: float) -> np.ndarray:
+    """For any two points, whether the line between them passes close to all points in between.
+
+    Every point passed narrows the corridor of slopes that will do. All starts advance together,
+    and a start drops out once its corridor has closed.
     """
+    size = len(values)
+    reaches = np.eye(size, size + _STEPS_AT_ONCE, k=1, dtype=bool)
+    starts, ahead = np.arange(size - 1)[:, None], np.arange(1, _STEPS_AT_ONCE + 1)
     low, high = -np.inf, np.inf
-    for index in range(start + 1, len(seconds)):
-        run, rise = seconds[index] - seconds[start], values[index] - values[start]
-        if low <= rise / run <= high:
-            yield index
-        low, high = max(low, (rise - error) / run), min(high, (rise + error) / run)
-        if low > high:
-            return
-
-
-def _farthest_steps(seconds: list[float], values: list[float], error: float) -> list[int]:
-    path = [0]
-    while path[-1] < len(seconds) - 1:
-        path.append(max(_reachable(path[-1], seconds, values, error)))
-    return path
-
-
-def _fewest_steps(seconds: list[float], values: list[float], error: float) -> list[int]:
-    """A breadth-first search, since the farthest step isn't always on the shortest path."""
-    last = len(seconds) - 1
-    came_from, queue = {0: 0}, [0]
-    for point in queue:
-        if last in came_from:
-            break
-        for target in _reachable(point, seconds, values, error):
-            if target not in came_from:
-                came_from[target] = point
-                queue.append(target)
-    path = [last]
-    while path[-1] != 0:
-        path.append(came_from[path[-1]])
-    return path[::-1]
+    while len(starts):
+        ends = np.minimum(starts + ahead, size - 1)
+        run, rise = seconds[ends] - seconds[starts], values[ends] - values[starts]
+        low = np.maximum(low, np.maximum.accumulate((rise - error) / run, axis=1))
+        high = np.minimum(high, np.minimum.accumulate((rise + error) / run, axis=1))
+        reaches[starts, starts + ahead] |= (low <= rise / run) & (rise / run <= high)
+        goes_on = (low[:, -1] <= high[:, -1]) & (ends[:, -1] < size - 1)
+        starts, low, high = starts[goes_on], low[goes_on, -1:], high[goes_on, -1:]
+        ahead = ahead + _STEPS_AT_ONCE
+    return reaches[:, :size]
 
 
 def compress_readings(
@@ -118,5 +117,5 @@ def compress_readings(
     Interpolating the archive restores temperatures within 0.25 degrees and pH within 0.05. Both
     ends of every outage are kept, so no line crosses one.
     """
-    store = TableStore(spark, table_dir).branch(output_dir)
+    store = TableStore(spark, table_dir).writing_to(output_dir)
     return store.save(ARCHIVED_READINGS, thin_readings(store.read(READINGS)))

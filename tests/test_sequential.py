@@ -208,3 +208,27 @@ def test_kept_readings_restore_the_dropped_ones(spark, tables, request):
 def test_a_straight_line_shrinks_to_its_ends(spark):
     ramp = [(1, "temp1", minute(step), 20 + step / 8) for step in range(100)]
     assert_same_rows(thin_readings(frame(spark, ramp, READINGS.ddl)), [ramp[0], ramp[-1]])
+
+
+WAVY = "29.96 30.19 30.13 30.02 30.06 30.21 30.23 30.15 29.95 29.73 29.81 29.96 29.93 29.77 29.9"
+
+
+@pytest.mark.parametrize(("values", "kept"), [([30.0] * 10, 2), ([*map(float, WAVY.split())], 3)])
+def test_stretches_across_midnight_keep_the_fewest_readings(spark, values, kept):
+    rows = [
+        (1, "temp1", minute(1440 * day + 1435 + step), value)
+        for day in range(20)
+        for step, value in enumerate(values)
+    ]
+    assert thin_readings(frame(spark, rows, READINGS.ddl)).count() == 20 * kept
+
+
+def test_thinning_depends_on_no_setting(spark):
+    walk = 30 + np.cumsum(np.random.default_rng(2).normal(0, 0.05, 5000))
+    rows = [(1, "temp1", minute(step), value) for step, value in enumerate(walk)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "13")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    results = [rows_of(thin_readings(frame(each, rows, READINGS.ddl))) for each in (spark, session)]
+    assert_same_rows(*results, tolerance=0)
+    assert len(results[0]) < len(rows) / 20
