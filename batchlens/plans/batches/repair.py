@@ -12,8 +12,9 @@
                    temperature that no phase covers.
 =================  ================================================================================
 
-Landmarks are the known bounds of batch rows, the ends of long silences of the unit and, for phases,
-also the known bounds of other phases. ``evidence`` says which kind a proposal rests on.
+Landmarks are the known bounds of batch rows and, for phases, also those of other phases. Where a
+unit's logging resumes after a long silence is a landmark for a start only, and where it stops for
+an end only. ``evidence`` says which kind a proposal rests on.
 """
 
 from __future__ import annotations
@@ -111,11 +112,15 @@ def _diagnose(records: DataFrame, stretches: DataFrame) -> DataFrame:
 def _landmarks(records: DataFrame, stretches: DataFrame) -> DataFrame:
     def bounds(rows: DataFrame, first: str, last: str, tables: Column, evidence: str) -> DataFrame:
         return (
-            rows.withColumn("time", F.explode(F.array(first, last)))
+            rows.select("*", F.posexplode(F.array(first, last)).alias("side", "time"))
             .withColumn("table_name", F.explode(tables))
-            .select(*_TIMELINE, "time", F.lit(evidence).alias("source"))
+            .select(*_TIMELINE, "time", "side", F.lit(evidence).alias("source"))
         )
 
+    def source_for(side: int) -> Column:
+        suits = (F.col("side") == side) | (F.col("source") == "neighbour")
+        return F.min(F.when(suits, F.col("source")))
+
     both = F.lit([BATCH_INFO.name, BATCH_PHASE.name])
     guides = F.when(F.col("table_name") == BATCH_INFO.name, both).otherwise(F.array("table_name"))
     return (
@@ -123,18 +128,21 @@ def _landmarks(records: DataFrame, stretches: DataFrame) -> DataFrame:
         .union(bounds(stretches, "run_start", "run_end", both, "readings"))
         .dropna(subset="time")
         .groupBy(*_TIMELINE, "time")
-        .agg(F.min("source").alias("source"))
+        .agg(source_for(0).alias("start_source"), source_for(1).alias("end_source"))
     )
 
 
 def _close_bounds(records: DataFrame, stretches: DataFrame) -> DataFrame:
     """Fill each unknown bound with the landmark next to the known one, itself a landmark."""
-    landmark = F.struct("time", "source")
+
+    def landmark(source: str) -> Column:
+        return F.when(F.col(source).isNotNull(), F.struct("time", F.col(source).alias("source")))
+
     adjacent = (
         SlicedSeries.by_time(materialize(_landmarks(records, stretches)), _TIMELINE, "time")
-        .with_preceding(earlier=max_of(landmark))
+        .with_preceding(earlier=max_of(landmark("start_source")))
         .backwards()
-        .with_preceding(later=min_of(landmark))
+        .with_preceding(later=min_of(landmark("end_source")))
         .result()
     )
     start, end = F.col("proposed_start"), F.col("proposed_end")

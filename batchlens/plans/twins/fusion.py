@@ -1,7 +1,8 @@
 """One best estimate of temperature and pH per minute, and which twin to blame when they disagree.
 
-Twins that agree are averaged, and a lone one is believed. When they disagree, the first of these
-signs that points at exactly one of them makes it the suspect, and the other is believed:
+Twins that agree are averaged. A lone one is believed, unless it is a ``lone_spike``, for which the
+median of its neighbours stands in. When twins disagree, the first of these signs that points at
+exactly one of them makes it the suspect, and the other is believed:
 
 ``frozen``        it hasn't changed for minutes
 ``noisy``         it keeps leaping up and down
@@ -51,11 +52,9 @@ def fuse_twins(
     limit = by_sensor_type(tolerance)
     minutes = materialize(_with_behaviour(twin_means(readings), limit))
     disputes = with_cultivation_flag(_with_onset(minutes.where("disagree")), batch_phase, "growing")
-    is_alone = F.col("value1").isNull() | F.col("value2").isNull()
-    peaceful = minutes.where(~F.col("disagree")).withColumn(
-        "verdict", F.when(is_alone, "single").otherwise("agree")
-    )
+    peaceful = _check_lone_twins(minutes.where(~F.col("disagree")), limit)
     estimate = F.coalesce(
+        "stand_in",
         *(F.when(F.col("blamed") == own, F.col(f"value{twin}")) for own, twin in _TWINS),
         (F.col("value1") + F.col("value2")) / 2,
         "value1",
@@ -73,15 +72,16 @@ def fuse_twins(
 
 
 def _with_behaviour(minutes: DataFrame, limit: Column) -> DataFrame:
-    """For the minutes in dispute, each twin's means ``before`` and ``after``."""
+    """For disputed and lone minutes, each twin's means ``before`` and ``after``."""
     in_order = slice_window(TWIN_KEY, "minute")
     stretches = {
         "before": in_order.rangeBetween(-CONTEXT_MINUTES, -1),
         "after": in_order.rangeBetween(1, CONTEXT_MINUTES),
     }
     disagree = F.col("disagree")
+    in_doubt = disagree | F.col("difference").isNull()
     behaviour = {
-        f"{side}{own}": F.when(disagree, F.collect_list(f"value{own}").over(stretch))
+        f"{side}{own}": F.when(in_doubt, F.collect_list(f"value{own}").over(stretch))
         for own, _ in _TWINS
         for side, stretch in stretches.items()
     }
@@ -99,6 +99,20 @@ def _with_behaviour(minutes: DataFrame, limit: Column) -> DataFrame:
     )
 
 
+def _check_lone_twins(minutes: DataFrame, limit: Column) -> DataFrame:
+    """The verdict on undisputed minutes, with a ``stand_in`` for a lone twin's spike."""
+    lone = F.when(F.col("value2").isNull(), 1).when(F.col("value1").isNull(), 2)
+    course = F.coalesce(*(F.when(lone == own, _course(own)) for own, _ in _TWINS))
+    distance = F.abs(F.coalesce("value1", "value2") - _middle(course))
+    is_spike = (F.size(course) > 2) & (distance > limit)
+    findings = {
+        "verdict": F.when(lone.isNull(), "agree").when(is_spike, "lone_spike").otherwise("single"),
+        "blamed": F.when(is_spike, lone),
+        "stand_in": F.when(is_spike, _middle(course)),
+    }
+    return minutes.withColumns(findings)
+
+
 def _with_onset(disputes: DataFrame) -> DataFrame:
     """Add ``onset``: how far each twin moved when the disagreement began, however long ago."""
 
@@ -130,7 +144,7 @@ def _settle(disputes: DataFrame, limit: Column) -> DataFrame:
 def _signs(own: int, twin: int, limit: Column) -> dict[str, Column]:
     value, shift = F.col(f"value{own}"), F.col(f"onset.shift{own}")
     unchanged = F.array_repeat(value, CONTEXT_MINUTES)
-    course = F.concat(f"before{own}", F.array(value), f"after{own}")
+    course = _course(own)
     steps = F.zip_with(course, F.slice(course, 2, 2 * CONTEXT_MINUTES), lambda a, b: b - a)
     leaps_up = F.size(F.filter(steps, lambda step: step > limit / 2))
     leaps_down = F.size(F.filter(steps, lambda step: step < -limit / 2))
@@ -144,6 +158,10 @@ def _signs(own: int, twin: int, limit: Column) -> dict[str, Column]:
     }
 
 
+def _course(own: int) -> Column:
+    return F.concat(f"before{own}", F.array(f"value{own}"), f"after{own}")
+
+
 def _middle(values: Column) -> Column:
     return F.get(F.sort_array(values), whole_quotient(F.size(values), 2).cast("int"))
 

@@ -10,7 +10,7 @@ import numpy as np
 from batchlens.plans.batches.repair import propose_repairs, repair_batch_timeline
 from batchlens.plans.twins.fusion import fuse_twin_sensors, fuse_twins
 from batchlens.schemas import BATCH_INFO, BATCH_PHASE, READINGS
-from tests.support import as_pandas, assert_same_rows, defined, frame, minute, rows_of
+from tests.support import as_pandas, assert_same_rows, at, defined, frame, minute, rows_of
 
 STEPS = np.arange(900)
 TRUTH = 33 + STEPS / 200
@@ -46,9 +46,17 @@ def test_the_faulty_twin_is_blamed_and_the_other_believed(spark):
         assert np.allclose(rows.best_estimate, np.where(blamed, TRUTH, (TRUTH + faulty) / 2))
 
 
+def test_a_lone_twins_dropout_is_bridged(spark):
+    readings = [(1, "ph2", minute(step), 0.0 if step == 5 else 7.0) for step in range(10)]
+    fused = fuse_twins(frame(spark, readings, READINGS.ddl), frame(spark, [], BATCH_PHASE.ddl))
+    expected = [("single", None, 7.0)] * 9 + [("lone_spike", "ph2", 7.0)]
+    assert_same_rows(fused.select("verdict", "suspect", "best_estimate"), expected)
+
+
 def test_every_logged_minute_gets_one_estimate_between_its_twins(strained_spark, awkward_dir):
     fused = fuse_twin_sensors(strained_spark, awkward_dir)
-    sound = fused.where("best_estimate BETWEEN least(value1, value2) AND greatest(value1, value2)")
+    between = "best_estimate BETWEEN least(value1, value2) AND greatest(value1, value2)"
+    sound = fused.where(f"{between} OR verdict = 'lone_spike'")
     assert_same_rows(sound.select(fused.columns[:5]), defined(awkward_dir, "twin_means"))
 
 
@@ -100,6 +108,26 @@ def test_a_spoiled_timeline_is_restored(spark):
     )
 
 
+def test_only_the_end_of_logging_ends_a_batch_and_only_its_start_starts_one(spark):
+    readings = [(unit, "ph1", minute(m + 0.75), 7.0) for unit in (1, 2) for m in range(480, 1080)]
+    batches = [
+        (1, 1, at("08:00:40"), datetime(2099, 12, 31), "KV1"),
+        (2, 2, None, at("18:00:20"), "KV2"),
+    ]
+    found = propose_repairs(
+        frame(spark, readings, READINGS.ddl),
+        frame(spark, batches, BATCH_INFO.ddl),
+        frame(spark, [], BATCH_PHASE.ddl),
+    )
+    assert_same_rows(
+        found.select("id", "finding", "proposed_start", "proposed_end"),
+        [
+            (1, "open_end", at("08:00:40"), at("18:00")),
+            (2, "missing_start", at("08:01"), at("18:00:20")),
+        ],
+    )
+
+
 def test_every_broken_batch_row_gets_one_sound_proposal(strained_spark, awkward_dir):
     proposals = as_pandas(repair_batch_timeline(strained_spark, awkward_dir))
     audit = defined(awkward_dir, "batch_timeline_audit").to_pandas()
