@@ -5,6 +5,11 @@ task. Here both sides are put into hourly bins and joined on unit and bin, with
 a residual condition. A point has one bin, so no pair arises twice, and a busy unit is spread over
 as many keys as it has hours.
 
+A running batch ends decades from now, and must not turn into a million bins. So only the *blocks*
+of eight days in which one of the unit's intervals starts or ends are cut into hours. Any other
+block is a single bin, and so is an *era* of 64 such blocks. Both sides look this up in one bit mask
+per unit and era, which is made from the intervals alone.
+
 Intervals have the columns ``unit_id``, ``start_date`` and ``end_date``. One that is reversed or
 lacks a bound contains nothing. Apart from ``unit_id`` the two sides must not share column names.
 """
@@ -18,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.clock import (
+    DAY,
     HOUR,
     MICROSECOND,
     period_index,
@@ -26,10 +32,12 @@ from batchlens.functions.clock import (
     shift,
     wall_time,
 )
+from batchlens.functions.columns import whole_quotient
 from batchlens.runtime import broadcast_if_small
 
 BIN_SECONDS = HOUR
-_BLOCK_SECONDS = 512 * BIN_SECONDS
+_BLOCK_DAYS = 8
+_ERA_DAYS = 64 * _BLOCK_DAYS
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 
@@ -43,11 +51,15 @@ def join_intervals(
     """Pair each point with every interval that contains it; ``how`` is a Spark join type.
 
     With ``many_points`` the bins are measured first, in the hope of not shuffling the points.
-    That isn't worth its time when the two sides are of like size.
+    Where points are as sparse as batches, whole blocks are fine enough and nothing is measured.
     """
-    bins = _spread_over_bins(intervals, points, time)
-    bins = broadcast_if_small(bins) if many_points else bins
-    return _join_bins(points, bins, time, how, _contains(time))
+    if not many_points:
+        blocks = _steps(_day("start_date"), _day("end_date"), _BLOCK_DAYS)
+        bins = intervals.where("start_date <= end_date").withColumn("_bin", blocks)
+        binned = points.withColumn("_point_bin", _rounded_down(_day(time), _BLOCK_DAYS))
+        return _join_bins(binned, bins, how, _contains(time))
+    points, bins = _in_bins(points, intervals, time)
+    return _join_bins(points, broadcast_if_small(bins), how, _contains(time))
 
 
 def join_interval_union(
@@ -61,14 +73,14 @@ def join_interval_union(
     owner_bin = ["unit_id", *owner, "_bin"]
     earlier = Window.partitionBy(*owner_bin).orderBy("start_date").rowsBetween(*_ALL_BEFORE)
     first_uncovered = shift(F.max("end_date").over(earlier), MICROSECOND)
+    points, bins = _in_bins(points, intervals, time)
     pieces = (
-        _spread_over_bins(intervals, points, time)
-        .groupBy(*owner_bin, F.greatest("start_date", "_bin").alias("start_date"))
+        bins.groupBy(*owner_bin, F.greatest("start_date", "_bin").alias("start_date"))
         .agg(F.max("end_date").alias("end_date"))
         .withColumn("start_date", F.greatest("start_date", first_uncovered))
         .where(F.col("start_date") <= F.col("end_date"))
     )
-    joined = _join_bins(points, broadcast_if_small(pieces), time, "inner", _contains(time))
+    joined = _join_bins(points, broadcast_if_small(pieces), "inner", _contains(time))
     return joined.drop("start_date", "end_date")
 
 
@@ -101,16 +113,16 @@ def with_innermost_intervals(
     def first_around(kind: str) -> Column:
         return F.get(F.filter(kind, lambda it: F.col(time).between(it.start_date, it.end_date)), 0)
 
+    points, bins = _in_bins(points, intervals, time)
     shortlists = (
-        _spread_over_bins(intervals, points, time)
-        .groupBy("unit_id", "_bin", "_kind", entry, reach)
+        bins.groupBy("unit_id", "_bin", "_kind", entry, reach)
         .agg(F.max(F.struct("start_date", "id", *others)).alias("_interval"))
         .withColumn("_hidden", F.col("_reach") <= F.max("_reach").over(preferred))
         .where(~F.coalesce("_hidden", F.lit(False)))
         .groupBy("unit_id", "_bin")
         .agg(*map(shortlist, kinds))
     )
-    joined = _join_bins(points, broadcast_if_small(shortlists), time, "left", F.lit(True))
+    joined = _join_bins(points, broadcast_if_small(shortlists), "left", F.lit(True))
     return joined.withColumns({kind: first_around(kind) for kind in kinds})
 
 
@@ -118,39 +130,64 @@ def _contains(time: str) -> Column:
     return F.col(time).between(F.col("start_date"), F.col("end_date"))
 
 
-def _spread_over_bins(intervals: DataFrame, points: DataFrame, time: str) -> DataFrame:
-    """One row per interval and bin, leaving out the time in which its unit has no points.
+def _in_bins(points: DataFrame, intervals: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+    """The points with their ``_point_bin``, and each interval once per ``_bin`` that it touches.
 
-    A running batch ends decades from now. Going through coarse blocks first keeps it from
-    turning into hundreds of thousands of empty bins.
+    A bin goes by the time at which it starts.
     """
+    intervals = intervals.where("start_date <= end_date")
+    day = F.col("_day")
+    era, block = _rounded_down(day, _ERA_DAYS), _rounded_down(day, _BLOCK_DAYS)
+    place = whole_quotient(day - era, _BLOCK_DAYS).cast("int")
+    masks = broadcast_if_small(
+        intervals.withColumn("_day", F.explode(F.array(_day("start_date"), _day("end_date"))))
+        .groupBy("unit_id", era.alias("_era"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("_mask"))
+    )
+    has_mask = F.col("_mask").isNotNull()
+    is_hourly = has_mask & (F.getbit("_mask", place) == 1)
+    coarse_bin = F.date_from_unix_date(F.when(has_mask, block).otherwise(era)).cast("timestamp_ntz")
+
+    binned = (
+        points.withColumn("_hour", period_window(F.coalesce(time, wall_time()), BIN_SECONDS).start)
+        .withColumn("_day", _day(time))
+        .withColumn("_era", era)
+        .join(masks, ["unit_id", "_era"], "left")
+        .withColumn("_point_bin", F.when(is_hourly, F.col("_hour")).otherwise(coarse_bin))
+    )
 
-    def periods(start: Column | str, end: Column | str, seconds: int) -> Column:
-        return F.explode(F.sequence(period_index(start, seconds), period_index(end, seconds)))
-
-    occupied = (
-        points.groupBy("unit_id", period_window(time, _BLOCK_SECONDS).start.alias("_block"))
-        .agg(F.min(time).alias("_first_point"), F.max(time).alias("_last_point"))
-        .withColumn("_block", period_index("_block", _BLOCK_SECONDS))
+    first_day = F.greatest("_era", _day("start_date"))
+    era_end = F.least(F.col("_era") + _ERA_DAYS - 1, _day("end_date"))
+    last_day = F.when(has_mask, era_end).otherwise(first_day)
+    last_time = F.when(is_hourly, shift(coarse_bin, _BLOCK_DAYS * DAY - 1)).otherwise(coarse_bin)
+    hours = F.sequence(
+        period_index(F.greatest(coarse_bin, "start_date"), BIN_SECONDS),
+        period_index(F.least(last_time, "end_date"), BIN_SECONDS),
     )
-    first, last = F.greatest("start_date", "_first_point"), F.least("end_date", "_last_point")
-    return (
-        intervals.where("start_date <= end_date")
-        .withColumn("_block", periods("start_date", "end_date", _BLOCK_SECONDS))
-        .join(occupied, ["unit_id", "_block"])
-        .where(first <= last)
-        .withColumn("_bin", periods(first, last, BIN_SECONDS))
+    bins = (
+        intervals.withColumn("_era", _steps(_day("start_date"), _day("end_date"), _ERA_DAYS))
+        .join(masks, ["unit_id", "_era"], "left")
+        .withColumn("_day", _steps(first_day, last_day, _BLOCK_DAYS))
+        .withColumn("_bin", F.explode(hours))
         .select(*intervals.columns, period_start("_bin", BIN_SECONDS).alias("_bin"))
     )
+    return binned.select(*points.columns, "_point_bin"), bins
 
 
-def _join_bins(
-    points: DataFrame, bins: DataFrame, time: str, how: str, residual: Column
-) -> DataFrame:
-    point_bin = period_window(F.coalesce(time, wall_time()), BIN_SECONDS).start
+def _day(time: str) -> Column:
+    return F.unix_date(F.col(time).cast("date"))
+
+
+def _rounded_down(day: Column, days: int) -> Column:
+    return day - F.pmod(day, F.lit(days))
+
+
+def _steps(first_day: Column, last_day: Column, days: int) -> Column:
+    """A row for the start of each period of so many ``days`` from the first day to the last."""
+    return F.explode(F.sequence(_rounded_down(first_day, days), last_day, F.lit(days)))
+
+
+def _join_bins(points: DataFrame, bins: DataFrame, how: str, residual: Column) -> DataFrame:
     matches = F.expr("unit_id = _unit_id AND _point_bin = _bin") & residual
-    return (
-        points.withColumn("_point_bin", point_bin)
-        .join(bins.withColumnRenamed("unit_id", "_unit_id"), matches, how)
-        .drop("_unit_id", "_point_bin", "_bin")
-    )
+    joined = points.join(bins.withColumnRenamed("unit_id", "_unit_id"), matches, how)
+    return joined.drop("_unit_id", "_point_bin", "_bin")

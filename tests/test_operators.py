@@ -46,6 +46,16 @@ def series_frame(spark, values: dict):
 
 @few_examples
 @given(series, st.lists(st.tuples(units, bounds, bounds), min_size=12, max_size=25))
+@example(
+    {(unit, minute(720 * step)): 1.0 for unit in (1, 2) for step in range(-40_000, 4000, 7)},
+    [
+        (1, datetime(1969, 12, 30), minute(0)),
+        (1, minute(720 * 5), datetime(2099, 12, 31)),
+        (1, minute(720 * 600), minute(720 * 705)),
+        (2, minute(-720 * 3000), minute(720 * 2000)),
+        (2, minute(-720 * 3000), datetime(9999, 12, 31)),
+    ],
+)
 def test_interval_joins_equal_plain_between(spark, values, spans):
     points = series_frame(spark, values).drop("value")
     intervals = frame(
@@ -179,7 +189,7 @@ def test_files_are_refused_as_if_taken_one_by_one(spark, files, stored):
     assert_same_rows(files_losing_a_key(claims, held), refused)
 
 
-@pytest.mark.parametrize(("size", "recall"), [(1, 1), (3, 1), (200, 1), (3000, 0.95)])
+@pytest.mark.parametrize(("size", "recall"), [(1, 1), (3, 1), (9, 0.9), (200, 0.95), (3000, 0.95)])
 def test_nearest_neighbours_against_brute_force(spark, size, recall):
     points = np.random.default_rng(7).standard_t(3, size=(size, 8))
     points[: size // 3] = points[0]
