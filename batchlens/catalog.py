@@ -17,7 +17,7 @@ from batchlens.plans.batches import (
     timeline,
     warping,
 )
-from batchlens.plans.database import exchange
+from batchlens.plans.database import exchange, reports
 from batchlens.plans.history import compression, context, resampling, sketches
 from batchlens.plans.ingest import diagnostics, loader, merges
 from batchlens.plans.learning import detector, estimates, outcomes, regimes
@@ -92,6 +92,7 @@ QUERIES_BY_SUBJECT: dict[str, tuple[Query, ...]] = {
     "database": (
         exchange.database_load,
         exchange.database_batch_windows,
+        reports.database_to_reports,
     ),
     "quality": (
         feed.feed_delivery_report,

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.catalog import QUERIES, QUERIES_BY_SUBJECT
 from batchlens.plans.application import run_application
-from batchlens.plans.batches.summary import write_summary_report
-from batchlens.plans.ingest.loader import load_folder
-from batchlens.plans.ingest.screening import QUARANTINED_FILES
+from batchlens.plans.batches.summary import AGGREGATES, write_summary_report
+from batchlens.plans.database.ingest import load_folder_into_database
+from batchlens.plans.database.reports import write_reports_from_database
+from batchlens.plans.ingest.loader import IGNORED, load_folder
+from batchlens.plans.ingest.screening import LOADED, QUARANTINED_FILES
 from batchlens.plans.learning.outcomes import PROBE_FAULT_MODEL, YIELD_MODEL
 from batchlens.plans.twins.differences import write_difference_charts
 from batchlens.plans.twins.images import difference_chart_images
@@ -69,7 +71,18 @@ def _load(spark: SparkSession, arguments: Arguments) -> None:
 
 def _report(spark: SparkSession, arguments: Arguments) -> None:
     """Write the batch summary report."""
-    write_summary_report(spark, arguments.tables, arguments.results)
+    write_summary_report(spark, arguments.tables, arguments.results, arguments.statistics)
+
+
+def _load_database(spark: SparkSession, arguments: Arguments) -> None:
+    """Load delivered files into a database, and list those that were refused."""
+    fates = load_folder_into_database(spark, arguments.input, arguments.url, arguments.unit)
+    _deliver(fates.where(~fates.status.isin(LOADED, IGNORED)), arguments.save)
+
+
+def _report_database(spark: SparkSession, arguments: Arguments) -> None:
+    """Write the summary reports and the chart series from the tables in a database."""
+    write_reports_from_database(spark, arguments.url, arguments.results, arguments.statistics)
 
 
 def _charts(spark: SparkSession, arguments: Arguments) -> None:
@@ -110,7 +123,7 @@ def _score(spark: SparkSession, arguments: Arguments) -> None:
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Follow the live feed, keeping tables in the output folder and resuming from there."""
     feed = read_stream(spark, arguments.source, READING_FEED)
-    store = TableStore(spark, arguments.tables).branch(arguments.output)
+    store = TableStore(spark, arguments.tables).writing_to(arguments.output)
     FEED_STREAMS[arguments.name](feed, store, arguments.every).awaitTermination()
 
 
@@ -127,11 +140,6 @@ def _export_quarantine(spark: SparkSession, arguments: Arguments) -> None:
     write_deliveries(refused, arguments.output, manifest=False)
 
 
-def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Fold the commits of a table location into one."""
-    TableStore(spark, arguments.tables).compact()
-
-
 def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder is None:
         result.show(truncate=False)
@@ -162,10 +170,16 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "input", "tables", "results")
     load = command("load", _load, "input", "tables")
     watch = command("watch", _watch, "input", "tables")
-    for sub in (run, load, watch):
+    load_database = command("load-database", _load_database, "input")
+    for sub in (run, load, watch, load_database):
         unit_help = "the unit of files whose path names none"
         sub.add_argument("--unit", type=int, default=DEFAULT_UNIT_ID, help=unit_help)
-    command("report", _report, "tables", "results")
+    report = command("report", _report, "tables", "results")
+    report_database = command("report-database", _report_database, "results")
+    for sub in (report, report_database):
+        sub.add_argument("--statistics", nargs="+", choices=AGGREGATES, default=["avg"])
+    for sub in (load_database, report_database):
+        sub.add_argument("--url", required=True, help="the database's JDBC URL")
     command("charts", _charts, "tables", "results")
     command("draw", _draw, "tables", "results")
     command("list", _list)
@@ -174,12 +188,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--set", help="a parameter of the query", **settings)
     score = command("score", _score, "tables", "results")
     score.add_argument("name", choices=MODELS)
-    for sub in (query, score):
+    for sub in (query, score, load_database):
         sub.add_argument("--save", metavar="DIR", help="write Parquet here instead of showing rows")
     stream = command("stream", _stream, "source", "tables", "output")
     stream.add_argument("name", choices=FEED_STREAMS)
     for sub in (watch, stream):
         sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command("export-quarantine", _export_quarantine, "tables", "output")
-    command("compact", _compact, "tables")
     return parser

@@ -5,14 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from batchlens.plans.batches.summary import write_summary_report
 from batchlens.plans.ingest.loader import load_folder
 from batchlens.plans.twins.differences import write_difference_charts
-from batchlens.schemas import BATCH_KEY
 from batchlens.sources.deliveries import DEFAULT_UNIT_ID
-from batchlens.sources.results import read_chart_series, read_report
+from batchlens.sources.results import read_report, with_chart_sizes
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +45,4 @@ def run_application(
 
 def results_overview(spark: SparkSession, results_dir: str) -> DataFrame:
     """The written report's rows, each with the number of series rows written for its batch."""
-    series = read_chart_series(spark, results_dir)
-    sizes = series.groupBy(*BATCH_KEY).agg(F.count("*").alias("chart_rows"))
-    return read_report(spark, results_dir).join(sizes, BATCH_KEY, "left").fillna({"chart_rows": 0})
+    return with_chart_sizes(read_report(spark, results_dir), results_dir)

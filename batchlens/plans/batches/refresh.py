@@ -10,7 +10,7 @@ from batchlens.operators.cultivation import production_readings
 from batchlens.operators.versions import absent_from, one_per_key
 from batchlens.runtime import materialize
 from batchlens.schemas import BATCH_SENSOR_KEY, READING_FEED, READING_KEY, READINGS, Table
-from batchlens.sources.store import TableStore, days_of
+from batchlens.sources.store import TableStore
 
 BATCH_MEANS = Table(
     "batch_means",
@@ -38,7 +38,7 @@ def add_late_readings(feed: DataFrame, store: TableStore) -> None:
     """
     usable = feed.where(is_usable())
     latest = one_per_key(usable, READING_KEY, MESSAGE_ORDER)
-    stored = store.read(READINGS, days_of(usable, "ts"))
+    stored = store.read(READINGS, store.scope(usable, "ts"))
     late = materialize(READINGS.conform(absent_from(latest, stored, READING_KEY)))
     if late.isEmpty():
         return
@@ -71,7 +71,7 @@ def refresh_batch_summary(
     Only readings that the store lacks are taken from the feed; ``added_count`` counts them per
     batch and sensor. For corrections of stored values, see ``upsert_feed_readings``.
     """
-    store = TableStore(spark, table_dir).branch(output_dir)
+    store = TableStore(spark, table_dir).writing_to(output_dir)
     build_batch_means(store)
     add_late_readings(store.read(READING_FEED), store)
     return store.read(BATCH_MEANS).drop("value_sum")

@@ -17,7 +17,7 @@ from batchlens.sources.formats import (
     parse_lines,
     sensor_lines,
 )
-from batchlens.sources.store import TableStore, days_of, read_table
+from batchlens.sources.store import TableStore, read_table
 
 
 def offending_cells(lines: DataFrame, file_format: FileFormat) -> DataFrame:
@@ -86,4 +86,4 @@ def duplicate_reading_keys(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     store = TableStore(spark, table_dir)
     keys = materialize(delivered_keys(store.read(INBOX_FILES)))
-    return clashing_keys(keys, store.read(READINGS, days_of(keys, "ts")))
+    return clashing_keys(keys, store.read(READINGS, store.scope(keys, "ts")))

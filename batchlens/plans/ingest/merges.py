@@ -21,7 +21,7 @@ from batchlens.plans.ingest.screening import (
 from batchlens.runtime import materialize, run_together
 from batchlens.schemas import BATCH_INFO, INBOX_FILES, READING_FEED, READING_KEY, READINGS, Table
 from batchlens.sources.formats import BATCH_FILE, LINE_ORDER, SENSOR_FILE, sensor_lines
-from batchlens.sources.store import TableStore, days_of
+from batchlens.sources.store import TableStore
 
 QUARANTINED_LINES = Table(
     "quarantined_lines",
@@ -55,7 +55,7 @@ def salvage_files(files: DataFrame, store: TableStore) -> None:
     good = lines.where(F.col("ts").isNotNull() & F.col("value").isNotNull())
     good = good.select(*READING_KEY, *LINE_ORDER, "value")
     firsts = one_per_key(good, READING_KEY, LINE_ORDER, keep="first")
-    fresh = absent_from(firsts, store.read(READINGS, days_of(good, "ts")), READING_KEY)
+    fresh = absent_from(firsts, store.read(READINGS, store.scope(good, "ts")), READING_KEY)
     with store.commit() as commit:
         commit.append(SENSOR_FILE.table, fresh)
         commit.append_absent(QUARANTINED_LINES, offending_cells(lines, SENSOR_FILE))
@@ -65,7 +65,7 @@ def merge_feed(feed: DataFrame, store: TableStore) -> None:
     """Give every reading key the value of its last usable message; quarantine the unusable ones."""
     store.create(FEED_READINGS, QUARANTINED_MESSAGES)
     usable = feed.where(is_usable())
-    stored = store.read(FEED_READINGS, days_of(usable, "ts")).select(
+    stored = store.read(FEED_READINGS, store.scope(usable, "ts")).select(
         *READING_KEY, F.struct("value", *MESSAGE_ORDER, "outcome").alias("stored")
     )
     stored_rank = F.struct(*(F.col(f"stored.{name}").alias(name) for name in MESSAGE_ORDER))
@@ -132,7 +132,7 @@ def salvage_sensor_files(
 
     Stored readings are never changed. Where files overlap, the one that arrived first counts.
     """
-    store = TableStore(spark, table_dir).branch(output_dir)
+    store = TableStore(spark, table_dir).writing_to(output_dir)
     salvage_files(store.read(INBOX_FILES), store)
     inserted = store.read(SENSOR_FILE.table).where(F.col("file_id").isNotNull())
     return inserted.withColumn("value", nan_to_null("value"))
@@ -146,7 +146,7 @@ def upsert_feed_readings(
     ``outcome`` is ``inserted``, ``updated`` or ``kept``. The message received last decides a
     reading's value, however late it came.
     """
-    store = TableStore(spark, table_dir).branch(output_dir)
+    store = TableStore(spark, table_dir).writing_to(output_dir)
     merge_feed(store.read(READING_FEED), store)
     return store.read(FEED_READINGS).select(
         *READING_KEY,
@@ -163,7 +163,7 @@ def upsert_batch_info(
     An interval is known by its unit and start. The latest file line wins over earlier ones and over
     stored rows; ``origin`` tells which won, and ``versions`` among how many.
     """
-    store = TableStore(spark, table_dir).branch(output_dir)
+    store = TableStore(spark, table_dir).writing_to(output_dir)
     merge_batch_versions(store.read(INBOX_FILES), store)
     origin = F.when(F.col("file_id").isNull(), "stored").otherwise("file")
     return store.read(CURRENT_BATCHES).select(

@@ -9,7 +9,7 @@ from batchlens.functions.columns import nan_to_null
 from batchlens.operators.cultivation import SPAN_KEY, assign_phases
 from batchlens.operators.intervals import join_intervals
 from batchlens.operators.twins import select_sensors, twin_pairs, twin_sides
-from batchlens.plans.batches.summary import combine_averages, production_aggregates
+from batchlens.plans.batches.summary import combine_sensors, production_aggregates, value_column
 from batchlens.plans.twins.differences import (
     differences_in_windows,
     merged_differences,
@@ -32,17 +32,26 @@ def join_phase_readings(spark: SparkSession, table_dir: str) -> DataFrame:
     return inside.select("phase_id", *READING_KEY, nan_to_null("value").alias("value"))
 
 
-def avg_per_batch(spark: SparkSession, table_dir: str, sensor: str = "temp1") -> DataFrame:
-    """One sensor's mean per production batch and cultivation length."""
-    averages = select_sensors(production_aggregates(TableStore(spark, table_dir)), sensor)
-    return averages.select(*BATCH_KEY, "batch_duration", F.col("avg_value").alias(f"avg_{sensor}"))
+def avg_per_batch(
+    spark: SparkSession, table_dir: str, sensor: str = "temp1", aggregate: str = "avg"
+) -> DataFrame:
+    """One sensor's mean, maximum or sum per production batch and exact cultivation length.
+
+    ``batch_duration`` shows that length in whole seconds, so two rows of a batch may share it.
+    """
+    figures = production_aggregates(TableStore(spark, table_dir), exact_length=True)
+    return select_sensors(figures, sensor).select(
+        *BATCH_KEY,
+        F.col("batch_duration").cast("long"),
+        F.col(value_column(aggregate)).alias(f"{aggregate}_{sensor}"),
+    )
 
 
 def join_sensor_averages(spark: SparkSession, table_dir: str) -> DataFrame:
     """The four sensors' means joined on the batch alone: the report before it is formatted."""
     averages = production_aggregates(TableStore(spark, table_dir), exact_length=True)
     whole_seconds = F.col("batch_duration").cast("long")
-    return combine_averages(averages).withColumn("batch_duration", whole_seconds)
+    return combine_sensors(averages).withColumn("batch_duration", whole_seconds)
 
 
 def _all_pairs(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -38,19 +38,22 @@ def sensor_from_filename(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def scan_sensor_tsv(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Time and value of every line of the sensor files; null where missing or unreadable."""
+    """Time and value of each line of the sensor files with a full header; null if unreadable."""
     lines = _data_lines(spark, table_dir, SENSOR_FILE)
     return lines.select(*_LINE, "ts", nan_to_null("value").alias("value"))
 
 
 def scan_batch_info(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Bounds and id of every line of the batch files; null where missing or unreadable."""
+    """Bounds and id of each line of the batch files with a full header; null if unreadable.
+
+    An id that is too long to store is shown as it is; ``check_batch_id_length`` finds those.
+    """
     lines = _data_lines(spark, table_dir, BATCH_FILE)
-    return lines.select(*_LINE, "start_date", "end_date", "batch_id")
+    return lines.select(*_LINE, "start_date", "end_date", F.col("batch_id_cell").alias("batch_id"))
 
 
 def scan_batch_phase(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Bounds and name of every line of the phase files; null where missing or unreadable."""
+    """Bounds and name of each line of the phase files with a full header; null if unreadable."""
     lines = _data_lines(spark, table_dir, PHASE_FILE)
     return lines.select(*_LINE, "start_date", "end_date", "batch_phase")
 

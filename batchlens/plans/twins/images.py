@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.columns import is_finite
+from batchlens.operators.cultivation import production_batches
 from batchlens.operators.downsampling import per_pixel
-from batchlens.plans.twins.differences import production_chart_series
+from batchlens.plans.twins.differences import CHART_PANELS, production_chart_series
 from batchlens.runtime import materialize, output_folder
-from batchlens.schemas import BATCH_KEY
+from batchlens.schemas import BATCH_INFO, BATCH_KEY
 from batchlens.sources.folders import writing_files
 from batchlens.sources.results import chart_name
 from batchlens.sources.store import TableStore
@@ -28,11 +29,17 @@ _IMAGE = f"""<svg xmlns="http://www.w3.org/2000/svg" width="{WIDTH}" height="{HE
 font-family="sans-serif" font-size="14">
 <rect width="{WIDTH}" height="{HEIGHT}" fill="white"/>
 <text x="{_LEFT_MARGIN}" y="45" font-size="22">Twin sensors of unit %d in batch %s</text>
-%s</svg>
+%s%s</svg>
 """
-_PANEL = f"""<g transform="translate({_LEFT_MARGIN} %d)">
-<text y="-12" font-weight="bold">%s</text>
+_FRAME = f"""<g transform="translate({_LEFT_MARGIN} {{top}})">
+<text y="-12" font-weight="bold">{{series}}</text>
 <rect width="{_PLOT_WIDTH}" height="{_PLOT_HEIGHT}" fill="none" stroke="lightgray"/>
+<text x="{_PLOT_WIDTH // 2}" y="{_PLOT_HEIGHT + 40}" text-anchor="middle">Time</text>
+<text transform="translate(-70 {_PLOT_HEIGHT // 2}) rotate(-90)" \
+text-anchor="middle">{{title}}</text>
+</g>
+"""
+_CURVE = f"""<g transform="translate({_LEFT_MARGIN} %d)">
 <path d="M0 %dH{_PLOT_WIDTH}" stroke="gray"/>
 <text x="-8" y="10" text-anchor="end">%.3g</text>
 <text x="-8" y="{_PLOT_HEIGHT}" text-anchor="end">%.3g</text>
@@ -41,14 +48,15 @@ _PANEL = f"""<g transform="translate({_LEFT_MARGIN} %d)">
 <polyline points="%s" fill="none" stroke="steelblue" stroke-width="2" stroke-linejoin="round"/>
 </g>
 """
+_AXIS_TITLES = {"ph": "Difference in pH", "temp": "Difference in °C"}
 
 
-def draw_charts(series: DataFrame) -> DataFrame:
-    """One row per batch with any finite point: its image's ``path`` and ``svg`` text.
+def draw_charts(batches: DataFrame, series: DataFrame) -> DataFrame:
+    """One row per batch: its image's ``path`` and ``svg`` text.
 
-    Every panel's scale includes zero, which a grey line marks.
+    Every panel's scale includes zero, which a grey line marks. One without a finite point is empty.
     """
-    panel_key = [*BATCH_KEY, "panel", "series"]
+    panel_key = [*BATCH_KEY, "panel"]
     whole_panel = Window.partitionBy(*panel_key)
     scale = {
         "top": F.greatest(F.max("max_value").over(whole_panel), F.lit(0.0)),
@@ -58,10 +66,9 @@ def draw_charts(series: DataFrame) -> DataFrame:
         F.concat_ws(",", "pixel", _height_of(F.col(f"{which}_value")))
         for which in ("first", "min", "max", "last")
     ]
-    panel = F.format_string(
-        _PANEL,
+    curve = F.format_string(
+        _CURVE,
         _TOP_MARGIN + (F.col("panel") - 1) * _PANEL_PITCH,
-        _escaped("series"),
         _height_of(F.lit(0.0)),
         "top",
         "bottom",
@@ -69,19 +76,25 @@ def draw_charts(series: DataFrame) -> DataFrame:
         F.max("last_date").cast("string"),
         _joined_in_order("pixel", F.concat_ws(" ", *corners), " "),
     )
-    image = F.format_string(
-        _IMAGE, "unit_id", _escaped("batch_id"), _joined_in_order("panel", F.col("svg"), "")
-    )
-    path = F.format_string("unit_id=%d/%s.svg", "unit_id", chart_name())
-    return (
+    curves = (
         per_pixel(series.where(is_finite("value")), panel_key, "value", _PLOT_WIDTH)
         .repartition(*BATCH_KEY)
         .withColumns(scale)
         .groupBy(*panel_key, *scale)
-        .agg(panel.alias("svg"))
+        .agg(curve.alias("curve"))
         .groupBy(*BATCH_KEY)
-        .agg(path.alias("path"), image.alias("svg"))
+        .agg(_joined_in_order("panel", F.col("curve"), "").alias("curves"))
     )
+    frames = "".join(
+        _FRAME.format(top=_TOP_MARGIN + row * _PANEL_PITCH, series=label, title=_AXIS_TITLES[kind])
+        for row, (kind, label) in enumerate(CHART_PANELS)
+    )
+    image = F.format_string(
+        _IMAGE, "unit_id", _escaped("batch_id"), F.lit(frames), F.coalesce("curves", F.lit(""))
+    )
+    path = F.format_string("unit_id=%d/%s.svg", "unit_id", chart_name())
+    charts = batches.select(BATCH_KEY).distinct().join(curves, BATCH_KEY, "left")
+    return charts.select(*BATCH_KEY, path.alias("path"), image.alias("svg"))
 
 
 def _height_of(value: Column) -> Column:
@@ -103,6 +116,7 @@ def difference_chart_images(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Draw every production batch's chart under ``images/``, and list the files written."""
-    series = production_chart_series(TableStore(spark, table_dir))
+    store = TableStore(spark, table_dir)
+    charts = draw_charts(production_batches(store.read(BATCH_INFO)), production_chart_series(store))
     folder = f"{output_folder(spark, output_dir)}/{IMAGES_PATH}"
-    return materialize(writing_files(draw_charts(series), folder, "svg").drop("svg"))
+    return materialize(writing_files(charts, folder, "svg").drop("svg"))

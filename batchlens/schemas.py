@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +15,15 @@ from pyspark.sql.types import StructType
 class Table:
     """A table's name and types.
 
-    ``key`` identifies a row for upserts. With a ``time_column``, rows are laid out by day so
-    that incremental jobs read only the days they touch.
+    ``key`` identifies a row for upserts. A table whose key has the unit is partitioned by groups of
+    units. One with a ``time_column`` is partitioned by these and by the ``period``, day or month.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     time_column: str | None = None
+    period: Literal["day", "month"] = "month"
 
     @cached_property
     def schema(self) -> StructType:
@@ -40,6 +42,11 @@ class Table:
         """The same table with further columns, which are null in rows written without them."""
         return replace(self, ddl=f"{self.ddl}, {ddl}")
 
+    def widened(self, stored: StructType) -> Table:
+        """The same table with the ``stored`` columns too, which other jobs may have added."""
+        others = StructType([field for field in stored if field.name not in self.schema.names])
+        return self.extended(others.toDDL()) if len(others) else self
+
 
 SERIES_KEY = ["unit_id", "sensor"]
 READING_KEY = ["unit_id", "sensor", "ts"]

@@ -7,14 +7,16 @@ UTC, or the hour that repeats when daylight saving ends becomes ambiguous.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from batchlens.operators.versions import absent_from
 from batchlens.runtime import is_single_process
+from batchlens.schemas import Table
 
 URL_SETTING = "spark.batchlens.database.url"
 
@@ -49,39 +51,72 @@ class Database:
             return self._read(sql)
         return self._read(sql, partitionColumn=column, lowerBound=low, upperBound=high)
 
-    def create(self, name: str, like: DataFrame) -> None:
-        """Create a table with the columns and types of ``like``, unless it exists."""
-        self._write(name, like.limit(0), "append")
+    def read_table(self, name: str, split_by: str) -> DataFrame:
+        """A whole table, fetched over all connections in ranges of an integer column."""
+        bounds = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {name}'
+        return self.query_in_parallel(f"SELECT * FROM {name}", split_by, bounds)
+
+    def read(self, table: Table) -> DataFrame:
+        return table.conform(self.read_table(table.name, table.key[0]))
+
+    def create(self, table: Table) -> None:
+        """Create a table unless it exists, with a primary key by which it refuses repeats."""
+        self._write(table.name, table.conform(self.spark.range(0).limit(0)), "append")
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
+            with closing(catalog.getPrimaryKeys(None, connection.getSchema(), name)) as keys:
+                if keys.next():
+                    return
+            changes = [f'ALTER COLUMN "{column}" SET NOT NULL' for column in table.key]
+            for change in (*changes, f"ADD PRIMARY KEY ({_quoted(table.key)})"):
+                connection.createStatement().execute(f"ALTER TABLE {table.name} {change}")
 
     def create_index(self, name: str, *columns: str) -> None:
         """Index a table on the columns, unless that has been done."""
-        jvm = self.spark.sparkContext._jvm
-        properties = jvm.java.util.Properties()
-        properties.update(self.options)
-        quoted = ", ".join(f'"{column}"' for column in columns)
-        statement = f"CREATE INDEX {name}_by_{'_'.join(columns)} ON {name} ({quoted})"
-        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            with _expecting(*_ALREADY_EXISTS):
-                connection.createStatement().execute(statement)
+        statement = f"CREATE INDEX {name}_by_{'_'.join(columns)} ON {name} ({_quoted(columns)})"
+        with self._connection() as connection, _expecting(*_ALREADY_EXISTS):
+            connection.createStatement().execute(statement)
 
     def count(self, name: str) -> int:
         return self.query(f"SELECT COUNT(*) AS n FROM {name}").first()[0]
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add the rows to a table, creating it when absent, and make sure each arrived once.
+    def insert(self, table: Table, rows: DataFrame, together: Sequence[str]) -> None:
+        """Add rows. Those that are equal in ``together`` share a task, and so a transaction."""
+        dealt = table.conform(rows).repartition(self.max_connections, *together)
+        self._write(table.name, dealt.sortWithinPartitions(*table.key), "append")
 
-        Every task is one transaction, but a task whose executor is lost just after its commit runs
-        again. A table that was empty is then loaded anew; for any other, this raises.
+    def insert_absent(self, table: Table, rows: DataFrame, together: Sequence[str] = ()) -> None:
+        """Add the rows whose keys the table lacks, creating it when absent.
+
+        A task whose executor is lost just after its commit runs again and is refused by the key.
+        What is still missing is then looked up anew.
         """
-        self.create(name, rows)
-        held = self.count(name)
-        expected = held + rows.count()
-        for attempt in range(1 if held else _LOAD_ATTEMPTS):
-            self._write(name, rows, "overwrite" if attempt else "append")
+        self.create(table)
+        for attempts_left in reversed(range(_LOAD_ATTEMPTS)):
+            missing = absent_from(rows, self.read(table), table.key)
+            try:
+                self.insert(table, missing, together or table.key)
+                return
+            except Py4JJavaError:
+                if not attempts_left:
+                    raise
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the content of a table without a key, and see that each arrived once."""
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            self._write(name, rows, "overwrite")
             if (found := self.count(name)) == expected:
                 return
         raise RuntimeError(f"table {name} holds {found} rows after loading, not {expected}")
 
+    def _connection(self):
+        jvm = self.spark.sparkContext._jvm
+        properties = jvm.java.util.Properties()
+        properties.update(self.options)
+        return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
     def _settings(self) -> dict[str, object]:
         return {"url": self.url, "numPartitions": self.max_connections, **self.options}
 
@@ -122,6 +157,10 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
         _drop_embedded(spark, embedded)
 
 
+def _quoted(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{column}"' for column in columns)
+
+
 def _drop_embedded(spark: SparkSession, url: str) -> None:
     connections = spark.sparkContext._jvm.java.sql.DriverManager
     connections.getConnection(f"{url};create=true").close()

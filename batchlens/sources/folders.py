@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -29,23 +30,28 @@ class Folder:
         """Whether a plain file stands where the folder should be."""
         return self.exists("") and self._files.getFileStatus(self._path("")).isFile()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The full paths that match a pattern."""
-        matches = self._files.globStatus(self._path(pattern)) or []
-        return [match.getPath().toString() for match in matches]
+    def names(self, path: str = "") -> list[str]:
+        """The names in a subfolder; none if it doesn't exist."""
+        if not self.exists(path):
+            return []
+        jvm, statuses = self._spark.sparkContext._jvm, self._files.listStatus(self._path(path))
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        # One call fetches them all; a call for each would take seconds in a large table.
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [posixpath.basename(each) for each in joined.split("\0") if each]
 
     def count(self, pattern: str) -> int:
         return len(self._files.globStatus(self._path(pattern)) or [])
 
-    def read_text(self, path: str) -> str:
+    def read(self, path: str) -> bytes:
         with closing(self._files.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def write_text(self, path: str, text: str) -> None:
+    def write(self, path: str, content: bytes) -> None:
         """Write a new file, which appears whole or not at all."""
         draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
         with closing(self._files.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
@@ -91,4 +97,4 @@ def open_file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a qualified location as a task can use it, and the path within it."""
     if location.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(location)
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))

@@ -19,6 +19,8 @@ from batchlens.schemas import BATCH_INFO, BATCH_PHASE, READINGS, Table
 FILE_ORDER = ["arrived_at", "file_id"]
 LINE_ORDER = [*FILE_ORDER, "line_no"]
 
+_FILE_COLUMNS = ("file_id", "unit_id", "arrived_at", "sensor")
+
 
 @dataclass(frozen=True)
 class CellType:
@@ -59,6 +61,11 @@ class Field:
     def problem(self) -> str:
         return f"{self.column}_problem"
 
+    def problem_of(self, cell: Column, value: Column) -> Column:
+        """What is wrong with a cell, given what it converts to; null if nothing is."""
+        missing = F.lit("missing" if self.required else None).cast("string")
+        return F.when(cell.isNull(), missing).when(value.isNull(), F.lit(self.cell_type.failure))
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -113,21 +120,10 @@ def parse_lines(files: DataFrame, file_format: FileFormat) -> DataFrame:
     every field gives three columns: its typed value, its ``cell`` text (null if missing) and its
     ``problem``. A header that lacks a field has the problem ``absent_column``, and that file's
     other lines are left out. A missing number becomes NaN.
-
-    The result is partitioned by ``file_id``, so per-file aggregates need no further shuffle.
     """
     fields = file_format.fields
     lines = (
-        files.where(file_format.matches())
-        .repartition("file_id")
-        .select(
-            "file_id",
-            "unit_id",
-            "arrived_at",
-            sensor_of_file().alias("sensor"),
-            F.array(*(_header_position(field) for field in fields)).alias("positions"),
-            F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"),
-        )
+        _split_files(files, file_format)
         # Before an inner explode, Spark would split each text twice more to see if it is empty.
         .select("*", F.posexplode_outer("lines").alias("line_index", "line"))
         .withColumns({"line_no": F.col("line_index").cast("long") + 1, "cells": _cells("line")})
@@ -136,14 +132,10 @@ def parse_lines(files: DataFrame, file_format: FileFormat) -> DataFrame:
     cells, values, problems = {}, {}, {}
     for index, field in enumerate(fields):
         position, cell = F.col("positions")[index], F.col(field.cell)
-        text = null_if_missing(F.get("cells", (position - 1).cast("int")))
-        cells[field.cell] = F.when(is_data_line(), text)
+        cells[field.cell] = F.when(is_data_line(), _cell_at(F.col("cells"), position))
         values[field.column] = field.cell_type.convert(cell)
-        problems[field.problem] = (
-            F.when(~is_data_line(), F.when(position == 0, "absent_column"))
-            .when(cell.isNull(), F.lit("missing" if field.required else None))
-            .when(F.col(field.column).isNull(), F.lit(field.cell_type.failure))
-        )
+        in_header = F.when(~is_data_line(), F.when(position == 0, "absent_column"))
+        problems[field.problem] = in_header.otherwise(field.problem_of(cell, F.col(field.column)))
     return (
         lines.withColumns(cells)
         .withColumns(values)
@@ -152,11 +144,65 @@ def parse_lines(files: DataFrame, file_format: FileFormat) -> DataFrame:
     )
 
 
+def parse_files(files: DataFrame, file_format: FileFormat) -> DataFrame:
+    """:func:`parse_lines` with one row per file, so that judging a file needs no shuffle.
+
+    ``rows`` holds the ``line_no`` and typed values of its data lines, and ``problems`` the distinct
+    problems of the whole file.
+    """
+    fields, positions = file_format.fields, F.col("positions")
+
+    def numbered(line: Column, index: Column) -> Column:
+        cells = F.when(line != "", _cells(line)).alias("cells")
+        return F.struct((index.cast("long") + 1).alias("line_no"), cells)
+
+    def with_texts(line: Column) -> Column:
+        texts = (_cell_at(line.cells, positions[i]).alias(f.cell) for i, f in enumerate(fields))
+        return F.struct(line.line_no.alias("line_no"), *texts)
+
+    def with_values(line: Column) -> Column:
+        values = (f.cell_type.convert(line[f.cell]).alias(f.column) for f in fields)
+        row = F.struct(line.line_no.alias("line_no"), *values)
+        return F.struct(line.alias("texts"), row.alias("row"))
+
+    def problems(line: Column) -> Column:
+        return F.array(*(f.problem_of(line.texts[f.cell], line.row[f.column]) for f in fields))
+
+    has_header = F.array_min(positions) > 0
+    lines = F.transform(F.when(has_header, F.col("lines")).otherwise(F.array()), numbered)
+    data_lines = F.filter(lines, lambda line: (line.line_no > 1) & line.cells.isNotNull())
+    parsed = F.transform(F.transform(data_lines, with_texts), with_values)
+    found = F.array_distinct(F.flatten(F.transform("parsed", problems)))
+    return (
+        _split_files(files, file_format)
+        # As a generator's output, a file is parsed once however often it is filtered on.
+        .withColumn("parsed", F.explode(F.array(parsed)))
+        .withColumn("problems", F.when(has_header, found).otherwise(F.lit(["absent_column"])))
+        .select(*_FILE_COLUMNS, "problems", F.col("parsed.row").alias("rows"))
+    )
+
+
 def sensor_lines(files: DataFrame) -> DataFrame:
     """The data lines, good or bad, of the sensor files with a known sensor and a full header."""
     return parse_lines(files, SENSOR_FILE).where(is_data_line() & F.col("sensor").isNotNull())
 
 
+def _split_files(files: DataFrame, file_format: FileFormat) -> DataFrame:
+    return (
+        files.where(file_format.matches())
+        .withColumn("sensor", sensor_of_file())
+        .select(
+            *_FILE_COLUMNS,
+            F.array(*map(_header_position, file_format.fields)).alias("positions"),
+            F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"),
+        )
+    )
+
+
+def _cell_at(cells: Column, position: Column) -> Column:
+    return null_if_missing(F.get(cells, (position - 1).cast("int")))
+
+
 def _cells(line: Column | str) -> Column:
     return F.split(line, "\t")
 

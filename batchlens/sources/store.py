@@ -1,258 +1,236 @@
-"""Parquet tables that several jobs read, append to and correct.
+"""Plain Parquet tables in a folder, which jobs read, append to and correct::
 
-A table location looks like this; every part is optional::
+    readings.parquet/_common_metadata
+    readings.parquet/_bucket=3/_period=2024-03-01/part-....parquet
+    batch_info.parquet/part-....parquet
 
-    readings.parquet                          a snapshot: plain Parquet, from anywhere
-    base                                      names another location whose rows show through
-    schemas/readings                          the types and key of a table that is written here
-    commits/commit=3/table=readings/change=append/_month=2024-03-01/part-....parquet
-    commits/commit=4/table=readings/change=upsert/...
-    staging/...                               unfinished commits, which nobody reads
-
-Spark writes a commit's tables under ``staging``, and one rename publishes them together, so a job
-that stops midway changes nothing. Written files are never rewritten: an upsert adds the new
-versions of its rows, and reading lets the latest version of a key win. A change thus costs as much
-as the rows it touches, however large the table is. One job at a time may write to a location.
+Any Parquet reader gets a table's current rows. An append adds files, and an upsert writes the
+partitions that it touches anew. A table that came from elsewhere, in any layout, is read as it is
+and takes this layout when it is first written to. One job at a time may write to a location.
 """
 
 from __future__ import annotations
 
-import json
-import posixpath
-import re
-import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
-from batchlens.operators.versions import absent_from, one_per_key
-from batchlens.runtime import output_folder
+from batchlens.functions.columns import ColumnOrName
+from batchlens.operators.versions import absent_from
+from batchlens.runtime import materialize, output_folder
 from batchlens.schemas import Table
 from batchlens.sources.folders import Folder
+from batchlens.sources.partitions import BUCKET, PERIOD, Scope, partition_columns
+from batchlens.sources.staging import StagedWrite, finish_pending_write
 
-_PUBLISHED = "commits"
-_APPEND, _UPSERT = "change=append", "change=upsert"
-# Marks on a folder of changes: it supersedes the commits before it; and also snapshot and base.
-_COMPACTED, _COMPLETE = "_compacted", "_complete"
-
-
-@dataclass(frozen=True)
-class Days:
-    """The calendar days to read: those ``listed``, and all from ``since`` on."""
-
-    listed: Collection[date] = ()
-    since: date | None = None
-
-    def include(self, day_sql: str) -> Column:
-        conditions = ["false"]
-        if self.listed:
-            literals = ", ".join(f"DATE '{day}'" for day in sorted(self.listed))
-            conditions.append(f"{day_sql} IN ({literals})")
-        if self.since is not None:
-            conditions.append(f"{day_sql} >= DATE '{self.since}'")
-        return F.expr(" OR ".join(conditions))
+BUCKETS_SETTING = "spark.batchlens.unitBuckets"
+DEFAULT_BUCKETS = 8
 
-    def month_starts(self) -> Days:
-        since = self.since and self.since.replace(day=1)
-        return Days({day.replace(day=1) for day in self.listed}, since)
-
-
-def days_of(rows: DataFrame, *times: Column | str) -> Days:
-    """The days on which any of the given times fall; the calendar bounds their number."""
-    days = F.explode(F.array(*times).cast("array<date>")).alias("day")
-    return Days([row.day for row in rows.select(days).dropna().distinct().collect()])
+# Parquet's own schema file, from which readers take the columns even of an empty table.
+_SCHEMA_FILE = "_common_metadata"
+_BUCKETS_FILE = "_unit_buckets"
 
 
 class TableStore:
-    """The tables at one location."""
+    """The tables at one location. Those that it lacks are read from ``source``, if there is one."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, source: TableStore | None = None):
         self.spark = spark
-        self._folder = Folder(spark, location)
-        self.location = self._folder.location
-        has_base = self._folder.exists("base")
-        self._base = TableStore(spark, self._folder.read_text("base")) if has_base else None
-
-    def branch(self, location: str | None = None) -> TableStore:
-        """A store that starts from these tables without copying them and takes all changes."""
-        folder = Folder(self.spark, output_folder(self.spark, location))
-        if folder.location == self.location:
-            return self
-        if not folder.exists("base"):
-            folder.write_text("base", self.location)
-        elif folder.read_text("base") != self.location:
-            raise ValueError(f"{folder.location} already builds on {folder.read_text('base')}")
-        return TableStore(self.spark, folder.location)
+        self.folder = Folder(spark, location)
+        self.location = self.folder.location
+        self._source = source
+        finish_pending_write(self.folder)
+
+    @property
+    def buckets(self) -> int:
+        """How many groups the units fall into. The first write to a location fixes it."""
+        if self.folder.exists(_BUCKETS_FILE):
+            return int(self.folder.read(_BUCKETS_FILE))
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    def writing_to(self, location: str | None = None) -> TableStore:
+        """A store that reads these tables but writes at ``location``, copying those it changes."""
+        other = TableStore(self.spark, output_folder(self.spark, location), source=self)
+        return self if other.location == self.location else other
 
     def exists(self, table: Table) -> bool:
-        return (
-            self._folder.exists(f"{table.name}.parquet")
-            or self._folder.exists(f"schemas/{table.name}")
-            or (self._base is not None and self._base.exists(table))
-        )
+        return self._holder(table) is not None
+
+    def is_laid_out(self, table: Table) -> bool:
+        """Whether the table is here, and partitioned as this module does it."""
+        return self.folder.exists(f"{table.name}.parquet/{_SCHEMA_FILE}")
 
     def create(self, *tables: Table) -> None:
-        """Declare tables here. Those that were absent now exist, empty and typed."""
+        """Make the tables that are absent, empty and typed."""
+        if not self.folder.exists(_BUCKETS_FILE):
+            self.folder.write(_BUCKETS_FILE, str(self.buckets).encode())
         for table in tables:
-            if not self._folder.exists(f"schemas/{table.name}"):
-                self._folder.write_text(f"schemas/{table.name}", json.dumps(asdict(table)))
-
-    def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        """The table as it is now, or only its rows on the given days."""
-        return self._read(table, days, [_PUBLISHED])
+            if not self.exists(table):
+                self.folder.write(f"{table.name}.parquet/{_SCHEMA_FILE}", _schema_file(table))
+
+    def scope(
+        self, rows: DataFrame, first: ColumnOrName, last: ColumnOrName | None = None
+    ) -> Scope:
+        """The units of ``rows`` at the time ``first``, or from then until ``last``."""
+        return Scope.of(rows, first, first if last is None else last, self.buckets)
+
+    def scope_since(self, rows: DataFrame, first: ColumnOrName) -> Scope:
+        """The units of ``rows``, each from its time ``first`` on."""
+        return self.scope(rows, first, F.lit(None))
+
+    def read(self, table: Table, scope: Scope | None = None) -> DataFrame:
+        """The table's rows. With a ``scope``: all inside it, and maybe some from its partitions."""
+        if (holder := self._holder(table)) is None:
+            raise FileNotFoundError(f"there is no table {table.name} in {self.location}")
+        if scope is None:
+            return holder.read_folders(table, [""]).select(table.schema.names)
+        can_choose = holder.is_laid_out(table) and holder.buckets == scope.buckets
+        rows = holder.read_folders(table, holder._touched(table, scope) if can_choose else [""])
+        return rows.where(scope.bounding_box(table, rows.columns)).select(table.schema.names)
+
+    def read_folders(self, table: Table, partitions: list[str]) -> DataFrame:
+        """The rows under some partition folders; Spark doesn't even list the others."""
+        if not partitions:
+            return table.conform(self.spark.range(0).limit(0))
+        root = f"{self.location}/{table.name}.parquet"
+        reader = self.spark.read.schema(table.ddl)
+        if partitions == [""]:
+            return reader.parquet(root)
+        return reader.option("basePath", root).parquet(*(f"{root}/{name}" for name in partitions))
+
+    def stored_schema(self, table: Table) -> StructType:
+        """All columns that the table holds, which may be more than ``table`` names."""
+        holder, path = self._holder(table), f"{table.name}.parquet"
+        if not holder.is_laid_out(table):
+            return self.spark.read.parquet(f"{holder.location}/{path}").schema
+        schema = pq.read_schema(pa.BufferReader(holder.folder.read(f"{path}/{_SCHEMA_FILE}")))
+        return from_arrow_schema(schema, prefer_timestamp_ntz=True)
 
     def has_commit(self, label: str) -> bool:
-        return self._folder.count(f"{_PUBLISHED}/*/_label-{label}") > 0
+        return self.folder.exists(f"_done/{label}")
 
     @contextmanager
     def commit(self, label: str | None = None) -> Iterator[Commit]:
-        """Changes that become visible together when the block ends, or never if it raises."""
-        name = f"commit={self._last_commit() + 1}"
-        commit = Commit(self, f"staging/{uuid.uuid4().hex}/{name}")
-        yield commit
-        if label is not None:
-            self._folder.write_text(f"{commit.path}/_label-{label}", "")
-        if self._folder.exists(commit.path):
-            self._folder.rename(commit.path, f"{_PUBLISHED}/{name}")
+        """Changes that all take effect when the block ends, or none if it raises."""
+        if label is not None and self.has_commit(label):
+            raise FileExistsError(f"{label} has been written to {self.location} already")
+        staged = StagedWrite(self.folder)
+        self.create()
+        yield Commit(self, staged)
+        staged.publish(label and f"_done/{label}")
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a derived table, which has no key and so no upserts; return it as written."""
         if table.key:
             raise ValueError(f"{table.name} has a key; upsert into it instead")
         with self.commit() as commit:
-            commit.append(table, rows)
-            commit._mark(table, _APPEND, _COMPACTED)
-            commit._mark(table, _APPEND, _COMPLETE)
+            commit.replace(table, rows)
         return self.read(table)
 
-    def compact(self) -> None:
-        """Fold each table's commits into a new one, so that reads skip the many small ones."""
-        with self.commit() as commit:
-            for path in self._folder.glob("schemas/[a-z]*"):
-                definition = self._folder.read_text(f"schemas/{posixpath.basename(path)}")
-                table = Table(**json.loads(definition))
-                for change in (_APPEND, _UPSERT):
-                    if any(not part.isEmpty() for part in self._changes(table, change)):
-                        # Jobs add columns of their own to a table, and all of these must survive.
-                        reader = self._reader(_PUBLISHED).option("mergeSchema", True)
-                        rows = reader.parquet(*self._paths(table, change, _PUBLISHED))
-                        commit._fold(table, change, rows)
-
-    def _last_commit(self) -> int:
-        return self._folder.count(f"{_PUBLISHED}/commit=*")
-
-    def _read(self, table: Table, days: Days | None, roots: list[str]) -> DataFrame:
-        if not self.exists(table):
-            raise FileNotFoundError(f"there is no table {table.name} in {self.location}")
-        columns = table.schema.names
-        appended = [part.select(columns) for part in self._changes(table, _APPEND, days, roots)]
-        rows = reduce(DataFrame.union, appended, self._first_rows(table, days))
-        if not (upserted := self._changes(table, _UPSERT, days, roots)):
-            return rows
-        versions = reduce(DataFrame.union, upserted)
-        untouched = rows.join(versions, list(table.key), "left_anti")
-        latest = one_per_key(versions, table.key, ["commit"]).where(~F.col("_deleted"))
-        return untouched.select(columns).union(latest.select(columns))
-
-    def _first_rows(self, table: Table, days: Days | None) -> DataFrame:
-        """The table before its first commit."""
-        snapshot, nothing = f"{table.name}.parquet", self.spark.range(0).limit(0)
-        if self._folder.count(f"{_PUBLISHED}/*/table={table.name}/{_APPEND}/{_COMPLETE}"):
-            return table.conform(nothing)
-        if self._folder.exists(snapshot):
-            rows = self.spark.read.schema(table.ddl).parquet(f"{self.location}/{snapshot}")
-            if days is not None:
-                rows = rows.where(days.include(f"CAST({table.time_column} AS DATE)"))
-            return rows.select(table.schema.names)
-        if self._base is not None and self._base.exists(table):
-            return self._base.read(table, days)
-        return table.conform(nothing)
-
-    def _changes(
-        self,
-        table: Table,
-        change: str,
-        days: Days | None = None,
-        roots: Sequence[str] = (_PUBLISHED,),
-    ) -> list[DataFrame]:
-        ddl = f"{table.ddl}, _deleted boolean, _day date, _month date, commit bigint"
-        parts = []
-        for root in roots:
-            if paths := self._paths(table, change, root):
-                part = self._reader(root).schema(ddl).parquet(*paths)
-                if days is not None:
-                    part = part.where(days.month_starts().include("_month") & days.include("_day"))
-                parts.append(part.select(*table.schema.names, "commit", "_deleted"))
-        return parts
-
-    def _reader(self, root: str) -> DataFrameReader:
-        return self.spark.read.option("basePath", f"{self.location}/{root}")
-
-    def _paths(self, table: Table, change: str, root: str) -> list[str]:
-        """The folders that hold one kind of a table's changes, from the last compaction on."""
-        folder, commits = f"table={table.name}/{change}", "*"
-        if marks := self._folder.glob(f"{root}/*/{folder}/{_COMPACTED}"):
-            first = max(int(re.findall(r"commit=(\d+)", mark)[-1]) for mark in marks)
-            numbers = ",".join(map(str, range(first, self._last_commit() + 1)))
-            commits = f"commit={{{numbers}}}"
-        return self._folder.glob(f"{root}/{commits}/{folder}")
+    def _holder(self, table: Table) -> TableStore | None:
+        if self.folder.exists(f"{table.name}.parquet"):
+            return self
+        return self._source and self._source._holder(table)
+
+    def _touched(self, table: Table, scope: Scope) -> list[str]:
+        if not partition_columns(table, scope.buckets):
+            return [""]
+        folders = []
+        for bucket in scope.days:
+            names = self.folder.names(f"{table.name}.parquet/{BUCKET}={bucket}")
+            if table.time_column is not None:
+                periods = [date.fromisoformat(name[-10:]) for name in names if PERIOD in name]
+                touched = scope.touched(table, bucket, periods)
+                folders += [f"{BUCKET}={bucket}/{PERIOD}={period}" for period in touched]
+            elif names:
+                folders.append(f"{BUCKET}={bucket}")
+        return folders
 
 
 class Commit:
-    """An open commit. Each table takes at most one append and one upsert."""
+    """Staged changes, at most one per table. Meanwhile, ``store`` shows the old rows."""
 
-    def __init__(self, store: TableStore, path: str):
-        self._store = store
-        self.path = path
+    def __init__(self, store: TableStore, staged: StagedWrite):
+        self.store = store
+        self._staged = staged
 
-    def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        """The table as it will be with the changes made so far."""
-        return self._store._read(table, days, [_PUBLISHED, posixpath.dirname(self.path)])
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        path = self._draft(table, rows)
+        self.store.folder.write(self._staged.draft(f"{path}/{_SCHEMA_FILE}"), _schema_file(table))
+        self._staged.replace(path)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows whose keys the table has never held."""
-        self._write(table, _APPEND, table.conform(rows))
+        """Add rows whose keys the table doesn't hold."""
+        table, rows = self._with_stored_columns(table, rows)
+        if self.store.is_laid_out(table):
+            self._staged.add(self._draft(table, rows))
+            self._note_columns(table)
+        else:
+            self.replace(table, self.store.read(table).union(rows))
 
     def append_absent(self, table: Table, rows: DataFrame) -> None:
         """Add those rows whose keys the table lacks, so that doing it again adds nothing."""
-        self.append(table, absent_from(rows, self._store.read(table), table.key))
+        self.append(table, absent_from(rows, self.store.read(table), table.key))
 
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Insert or overwrite one row per key. Other keys in ``replacing`` are deleted."""
-        versions = table.conform(rows).withColumn("_deleted", F.lit(False))
+        """Insert or overwrite one row per key, and remove the stored rows in ``replacing``.
+
+        A stored row whose new version has another time must be among the latter.
+        """
+        table, rows = self._with_stored_columns(table, rows)
+        changes = rows.withColumn("_stays", F.lit(True))
         if replacing is not None:
-            deletions = table.conform(replacing).withColumn("_deleted", F.lit(True))
-            versions = one_per_key(versions.union(deletions), table.key, ["_deleted"], "first")
-        self._write(table, _UPSERT, versions)
-
-    def _mark(self, table: Table, change: str, mark: str) -> None:
-        self._store._folder.write_text(f"{self.path}/table={table.name}/{change}/{mark}", "")
-
-    def _fold(self, table: Table, change: str, rows: DataFrame) -> None:
-        if change == _UPSERT:
-            rows = one_per_key(rows, table.key, ["commit"])
-        self._write(table, change, rows.drop("commit", "table", "change"))
-        self._mark(table, change, _COMPACTED)
-
-    def _write(self, table: Table, change: str, rows: DataFrame) -> None:
-        self._store.create(table)
-        path = f"{self._store.location}/{self.path}/table={table.name}/{change}"
-        if table.time_column is None:
-            rows.write.parquet(path)
+            changes = changes.union(table.conform(replacing).withColumn("_stays", F.lit(False)))
+        changes = materialize(changes)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            untouched = table.conform(absent_from(stored, changes, table.key))
+            return untouched.union(changes.where("_stays").drop("_stays"))
+
+        columns = partition_columns(table, self.store.buckets)
+        if not (columns and self.store.is_laid_out(table)):
+            self.replace(table, merged(self.store.read(table)))
             return
-        day = F.col(table.time_column).cast("date")
-        (
-            rows.withColumns({"_day": day, "_month": F.trunc(day, "month")})
-            .hint("rebalance", "_day")
-            .sortWithinPartitions("_month", "_day", *table.key)
-            .write.partitionBy("_month")
-            .parquet(path)
-        )
+        levels = (F.concat_ws("=", F.lit(name), value) for name, value in columns.items())
+        touched = [row[0] for row in changes.select(F.concat_ws("/", *levels)).distinct().collect()]
+        path = f"{table.name}.parquet"
+        held = [name for name in touched if self.store.folder.exists(f"{path}/{name}")]
+        self._draft(table, merged(self.store.read_folders(table, held)))
+        for name in touched:
+            self._staged.replace(f"{path}/{name}")
+        self._note_columns(table)
+
+    def _with_stored_columns(self, table: Table, rows: DataFrame) -> tuple[Table, DataFrame]:
+        self.store.create(table)
+        wide = table.widened(self.store.stored_schema(table))
+        return wide, wide.conform(table.conform(rows))
+
+    def _note_columns(self, table: Table) -> None:
+        if len(table.schema) > len(self.store.stored_schema(table)):
+            self._staged.put(f"{table.name}.parquet/{_SCHEMA_FILE}", _schema_file(table))
+
+    def _draft(self, table: Table, rows: DataFrame) -> str:
+        path, columns = f"{table.name}.parquet", partition_columns(table, self.store.buckets)
+        rows = table.conform(rows).withColumns(columns)
+        if columns:
+            rows = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *table.key)
+        draft = f"{self.store.location}/{self._staged.draft(path)}"
+        rows.write.partitionBy(*columns).parquet(draft)
+        return path
+
+
+def _schema_file(table: Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    pq.ParquetWriter(sink, to_arrow_schema(table.schema)).close()
+    return sink.getvalue().to_pybytes()
 
 
 def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:

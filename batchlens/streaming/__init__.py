@@ -1,9 +1,10 @@
 """Structured Streaming jobs on the live feed and on arriving files.
 
 Loggers send backlogs days late, and one watermark for the whole fleet would drop them depending on
-how the stream happens to be cut. These jobs therefore keep what they have seen in day-partitioned
-tables instead of an ever-growing state store. A micro-batch reads only the days it touches and
-commits all its tables at once, so neither arrival order nor cuts nor restarts change the result.
+how the stream happens to be cut. These jobs therefore keep what they have seen in tables instead of
+an ever-growing state store, partitioned by groups of units and by day. A micro-batch reads and
+rewrites only the partitions it touches and commits all its tables at once, so neither arrival order
+nor cuts nor restarts change the result.
 
 Each job has a ``start_...`` function, which returns the running query, and a ``stream_...`` query,
 which catches up with everything at a table location and returns the resulting table.

@@ -20,7 +20,7 @@ from batchlens.operators.twins import minute_differences
 from batchlens.plant import TWIN_TOLERANCE
 from batchlens.runtime import broadcast_if_small, materialize
 from batchlens.schemas import READING_FEED, TWIN_KEY, Table
-from batchlens.sources.store import Commit, Days, TableStore
+from batchlens.sources.store import Commit, TableStore
 from batchlens.streaming.runner import (
     SET_ASIDE_MESSAGES,
     catch_up,
@@ -32,12 +32,14 @@ from batchlens.streaming.runner import (
 # An alert clears below this share of the tolerance, so that it doesn't flap around the limit.
 CLEARING_SHARE = 0.5
 
-SEEN_MESSAGES = Table("seen_messages", READING_FEED.ddl, key=("message_id",), time_column="ts")
+SEEN_MESSAGES = Table("seen_messages", READING_FEED.ddl, ("message_id",), "ts", "day")
+# Alerts lie under the month in which they cleared, and the open ones after all others.
 ALERTS = Table(
     "disagreement_alerts",
     "unit_id bigint, sensor_type string, raised_at timestamp_ntz, cleared_at timestamp_ntz, "
     "max_abs_difference double, peaked_at timestamp_ntz",
     key=(*TWIN_KEY, "raised_at"),
+    time_column="cleared_at",
 )
 
 
@@ -55,7 +57,8 @@ def _absorb(messages: DataFrame, commit: Commit) -> None:
         nearest_minute(F.min("ts")).alias("replay_from")
     )
     was_cleared = F.coalesce(F.col("cleared_at") < F.col("replay_from"), F.lit(False))
-    affected = commit.read(ALERTS).join(touched, TWIN_KEY).where(~was_cleared)
+    recent = commit.store.read(ALERTS, commit.store.scope_since(touched, "replay_from"))
+    affected = recent.join(touched, TWIN_KEY).where(~was_cleared)
 
     # An alert whose peak is untouched stands in for its own past, however long it has been open.
     # One whose peak may change is replayed from its start.
@@ -67,14 +70,14 @@ def _absorb(messages: DataFrame, commit: Commit) -> None:
         .groupBy(*TWIN_KEY)
         .agg(F.min("replay_from").alias("replay_from"))
     )
-    minutes = _replayed_minutes(replays, commit).union(carried)
+    minutes = _replayed_minutes(replays, fresh, commit.store).union(carried)
     commit.upsert(ALERTS, _alerts(minutes), replacing=affected)
 
 
-def _replayed_minutes(replays: DataFrame, commit: Commit) -> DataFrame:
-    first_day = replays.agg(shift(F.min("replay_from"), -MINUTE).cast("date")).first()[0]
+def _replayed_minutes(replays: DataFrame, fresh: DataFrame, store: TableStore) -> DataFrame:
     messages = (
-        commit.read(SEEN_MESSAGES, Days(since=first_day))
+        store.read(SEEN_MESSAGES, store.scope_since(replays, shift("replay_from", -MINUTE)))
+        .unionByName(fresh)
         .withColumn("sensor_type", sensor_type_of())
         .join(broadcast_if_small(replays), TWIN_KEY)
         .where(nearest_minute("ts") >= F.col("replay_from"))

@@ -16,8 +16,8 @@ from batchlens.plans.ingest.screening import (
 from batchlens.runtime import materialize, output_folder
 from batchlens.schemas import INBOX_FILES, READING_KEY
 from batchlens.sources.formats import FILE_ORDER, SENSOR_FILE
-from batchlens.sources.store import Commit, TableStore, days_of
-from batchlens.streaming.runner import read_stream, start_stream
+from batchlens.sources.store import Commit, TableStore
+from batchlens.streaming.runner import read_stream, start_stream, store_versions
 
 EXPORTED_READINGS = SENSOR_FILE.table.extended("arrived_at timestamp_ntz")
 
@@ -33,8 +33,9 @@ def start_file_ingest(
 def _absorb(files: DataFrame, commit: Commit) -> None:
     screened = materialize(screen_files(files, SENSOR_FILE))
     incoming = EXPORTED_READINGS.conform(accepted_rows(screened))
-    stored = commit.read(EXPORTED_READINGS, days_of(incoming, "ts"))
-    commit.upsert(EXPORTED_READINGS, superseding(incoming, stored, READING_KEY, FILE_ORDER))
+    stored = commit.store.read(EXPORTED_READINGS, commit.store.scope(incoming, "ts"))
+    changed = materialize(superseding(incoming, stored, READING_KEY, FILE_ORDER))
+    store_versions(changed, EXPORTED_READINGS, commit)
     commit.append_absent(QUARANTINED_FILES, refused_files(files, screened))
 
 

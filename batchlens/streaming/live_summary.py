@@ -1,24 +1,22 @@
 """Each production batch's cultivation means, kept current as readings and corrections come in.
 
 A correction can't simply be subtracted from a running sum: one absurd value would spoil it for
-good. Instead the hours that changed are summed anew from their readings, and the batches that own
-those hours from their hourly sums.
+good. Instead the days that changed are summed anew from their readings, and the batches that own
+those days from their daily sums.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchlens.functions.clock import HOUR, period_window
+from batchlens.functions.clock import DAY, period_window
 from batchlens.functions.messages import MESSAGE_ORDER, defect
 from batchlens.operators.cultivation import owned_readings, phases_named, production_batches
 from batchlens.operators.twins import per_sensor
-from batchlens.operators.versions import superseding
-from batchlens.runtime import materialize
+from batchlens.operators.versions import absent_from, superseding
+from batchlens.runtime import broadcast_if_small, materialize
 from batchlens.schemas import (
     BATCH_INFO,
     BATCH_KEY,
@@ -28,21 +26,28 @@ from batchlens.schemas import (
     READING_KEY,
     Table,
 )
-from batchlens.sources.store import Commit, Days, TableStore, days_of
-from batchlens.streaming.runner import SET_ASIDE_MESSAGES, catch_up, set_aside, start_stream
+from batchlens.sources.store import Commit, TableStore
+from batchlens.streaming.runner import (
+    SET_ASIDE_MESSAGES,
+    catch_up,
+    set_aside,
+    start_stream,
+    store_versions,
+)
 
-LAST_MESSAGES = Table("last_messages", READING_FEED.ddl, tuple(READING_KEY), time_column="ts")
-BATCH_HOURS = Table(
-    "batch_hours",
-    "unit_id bigint, batch_id string, sensor string, hour timestamp_ntz, "
+LAST_MESSAGES = Table("last_messages", READING_FEED.ddl, tuple(READING_KEY), "ts", "day")
+BATCH_DAYS = Table(
+    "batch_days",
+    "unit_id bigint, batch_id string, sensor string, day timestamp_ntz, "
     "reading_count bigint, value_sum double",
-    key=(*BATCH_SENSOR_KEY, "hour"),
-    time_column="hour",
+    key=(*BATCH_SENSOR_KEY, "day"),
+    time_column="day",
 )
 LIVE_SUMMARY = Table(
     "live_batch_summary",
     "unit_id bigint, batch_id string, reading_count bigint, "
-    "avg_temp1 double, avg_temp2 double, avg_ph1 double, avg_ph2 double, first_hour timestamp_ntz",
+    "avg_temp1 double, avg_temp2 double, avg_ph1 double, avg_ph2 double, "
+    "first_day timestamp_ntz, last_day timestamp_ntz",
     key=tuple(BATCH_KEY),
 )
 
@@ -51,56 +56,62 @@ def start_batch_summary(
     feed: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep the summary table current, against the store's batch and phase tables."""
-    store.create(SET_ASIDE_MESSAGES, LAST_MESSAGES, BATCH_HOURS, LIVE_SUMMARY)
+    store.create(SET_ASIDE_MESSAGES, LAST_MESSAGES, BATCH_DAYS, LIVE_SUMMARY)
     return start_stream("batch_summary", feed, store, _absorb, every)
 
 
 def _absorb(messages: DataFrame, commit: Commit) -> None:
-    usable = set_aside(messages, defect(), commit)
-    days = days_of(usable, "ts")
-    if not days.listed:
+    store, usable = commit.store, set_aside(messages, defect(), commit)
+    scope = store.scope(usable, "ts")
+    if not scope.days:
         return
-    stored = commit.read(LAST_MESSAGES, days)
-    commit.upsert(LAST_MESSAGES, superseding(usable, stored, READING_KEY, MESSAGE_ORDER))
-    hours = materialize(_sum_changed_hours(usable, days, commit))
-    commit.upsert(BATCH_HOURS, hours)
-
-    known = commit.read(LIVE_SUMMARY).join(hours, BATCH_KEY, "left_semi")
-    first_day = min([*days.listed, *days_of(known, "first_hour").listed])
-    touched = commit.read(BATCH_HOURS, Days(since=first_day)).join(hours, BATCH_KEY, "left_semi")
-    commit.upsert(LIVE_SUMMARY, _summarise(touched))
-
-
-def _sum_changed_hours(usable: DataFrame, days: Days, commit: Commit) -> DataFrame:
-    hour = period_window("ts", HOUR).start.alias("hour")
-    readings = materialize(
-        commit.read(LAST_MESSAGES, days)
-        .select(*READING_KEY, "value", hour)
-        .join(usable.select("unit_id", hour).distinct(), ["unit_id", "hour"], "left_semi")
+    stored = store.read(LAST_MESSAGES, scope)
+    changed = materialize(superseding(usable, stored, READING_KEY, MESSAGE_ORDER))
+    store_versions(changed, LAST_MESSAGES, commit)
+
+    days = materialize(_sum_changed_days(changed, stored, store))
+    commit.upsert(BATCH_DAYS, days)
+    known = store.read(LIVE_SUMMARY, scope).join(days, BATCH_KEY, "left_semi")
+    earlier = store.read(BATCH_DAYS, store.scope(known, "first_day", "last_day"))
+    unchanged = absent_from(earlier.join(days, BATCH_KEY, "left_semi"), days, BATCH_DAYS.key)
+    commit.upsert(LIVE_SUMMARY, _summarise(days.unionByName(unchanged)))
+
+
+def _sum_changed_days(changed: DataFrame, stored: DataFrame, store: TableStore) -> DataFrame:
+    day = period_window("ts", DAY).start.alias("day")
+    readings = (
+        absent_from(stored, changed, READING_KEY)
+        .unionByName(changed.drop("is_new"))
+        .select(*READING_KEY, "value", day)
+        .join(changed.select("unit_id", day).distinct(), ["unit_id", "day"], "left_semi")
     )
     # Intervals that ended before these days are the bulk of the history, and own none of them.
-    phases = phases_named(commit.read(BATCH_PHASE)).where(_lasts_until(min(days.listed)))
-    first_start = phases.agg(F.min("start_date").cast("date")).first()[0]
-    batches = production_batches(commit.read(BATCH_INFO)).where(_lasts_until(first_start))
+    phases = _lasting_until(phases_named(store.read(BATCH_PHASE)), changed, "ts")
+    batches = _lasting_until(production_batches(store.read(BATCH_INFO)), phases, "start_date")
     return (
         owned_readings(readings, batches, phases)
-        .groupBy(*BATCH_HOURS.key)
+        .groupBy(*BATCH_DAYS.key)
         .agg(F.count("*").alias("reading_count"), F.sum("value").alias("value_sum"))
     )
 
 
-def _lasts_until(day: date | None) -> Column:
-    return Days(since=day).include("CAST(end_date AS DATE)")
+def _lasting_until(intervals: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """The intervals that last until the day of their unit's earliest row."""
+    first_days = rows.groupBy("unit_id").agg(F.min(time).cast("date").alias("first_day"))
+    joined = intervals.join(broadcast_if_small(first_days), "unit_id")
+    return joined.where(F.col("end_date").cast("date") >= F.col("first_day")).drop("first_day")
 
 
-def _summarise(hours: DataFrame) -> DataFrame:
+def _summarise(days: DataFrame) -> DataFrame:
     count = F.sum("reading_count").alias("reading_count")
     mean = (F.sum("value_sum") / F.sum("reading_count")).alias("value")
+    extent = F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
     return (
-        hours.groupBy(*BATCH_SENSOR_KEY)
-        .agg(count, mean, F.min("hour").alias("hour"))
+        days.withColumns({"first_day": F.col("day"), "last_day": F.col("day")})
+        .groupBy(*BATCH_SENSOR_KEY)
+        .agg(count, mean, *extent)
         .groupBy(*BATCH_KEY)
-        .agg(count, *per_sensor(F.max, "avg_{}"), F.min("hour").alias("first_hour"))
+        .agg(count, *per_sensor(F.max, "avg_{}"), *extent)
     )
 
 
@@ -112,4 +123,4 @@ def stream_batch_summary(
     A batch appears with its first reading, and a sensor's mean is null until it has logged.
     """
     store = catch_up(spark, table_dir, output_dir, start_batch_summary)
-    return store.read(LIVE_SUMMARY).drop("first_hour")
+    return store.read(LIVE_SUMMARY).drop("first_day", "last_day")

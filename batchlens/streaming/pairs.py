@@ -12,16 +12,23 @@ from batchlens.operators.twins import twin_pairs, twin_sides
 from batchlens.operators.versions import absent_from, superseding
 from batchlens.runtime import materialize
 from batchlens.schemas import READING_FEED, READING_KEY, TWIN_KEY, Table
-from batchlens.sources.store import Commit, TableStore, days_of
-from batchlens.streaming.runner import SET_ASIDE_MESSAGES, catch_up, set_aside, start_stream
+from batchlens.sources.store import Commit, TableStore
+from batchlens.streaming.runner import (
+    SET_ASIDE_MESSAGES,
+    catch_up,
+    set_aside,
+    start_stream,
+    store_versions,
+)
 
-FIRST_MESSAGES = Table("first_messages", READING_FEED.ddl, tuple(READING_KEY), time_column="ts")
+FIRST_MESSAGES = Table("first_messages", READING_FEED.ddl, tuple(READING_KEY), "ts", "day")
 LIVE_PAIRS = Table(
     "live_pairs",
     "unit_id bigint, sensor_type string, ts1 timestamp_ntz, ts2 timestamp_ntz, "
     "date timestamp_ntz, difference double",
     key=(*TWIN_KEY, "ts1", "ts2"),
     time_column="date",
+    period="day",
 )
 
 
@@ -39,14 +46,15 @@ def start_sensor_difference(
 def _absorb(messages: DataFrame, commit: Commit) -> None:
     live = set_aside(messages, why_not_live(), commit)
     minute = minute_key("ts").alias("minute")
+    scope = commit.store.scope(live, shift("ts", -MINUTE), shift("ts", MINUTE))
     stored = (
-        commit.read(FIRST_MESSAGES, days_of(live, shift("ts", -MINUTE), shift("ts", MINUTE)))
+        commit.store.read(FIRST_MESSAGES, scope)
         .select("*", minute)
         .join(live.select("unit_id", minute).distinct(), ["unit_id", "minute"], "left_semi")
         .drop("minute")
     )
     changed = materialize(superseding(live, stored, READING_KEY, MESSAGE_ORDER, keep="first"))
-    commit.upsert(FIRST_MESSAGES, changed)
+    store_versions(changed, FIRST_MESSAGES, commit)
 
     # is_new is true for a new reading, false for a revised one and null for one left as it was.
     readings = changed.unionByName(
@@ -54,9 +62,7 @@ def _absorb(messages: DataFrame, commit: Commit) -> None:
     )
     pairs = twin_pairs(*twin_sides(readings)).withColumn("is_new", F.greatest("is_new1", "is_new2"))
     pairs = materialize(pairs.select(*LIVE_PAIRS.schema.names, "is_new").dropna(subset="is_new"))
-    commit.append(LIVE_PAIRS, pairs.where("is_new"))
-    if not (revised := pairs.where(~F.col("is_new"))).isEmpty():
-        commit.upsert(LIVE_PAIRS, revised)
+    store_versions(pairs, LIVE_PAIRS, commit)
 
 
 def stream_sensor_difference(

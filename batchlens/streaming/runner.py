@@ -13,7 +13,7 @@ from batchlens.operators.versions import absent_from
 from batchlens.runtime import materialize
 from batchlens.schemas import READING_FEED, Table
 from batchlens.sources.folders import Folder
-from batchlens.sources.store import Commit, TableStore, days_of
+from batchlens.sources.store import Commit, TableStore
 
 MAX_BYTES_PER_MICRO_BATCH = 16 * 1024**3
 
@@ -53,7 +53,7 @@ def start_stream(
 
     def commit_once(rows: DataFrame, number: int) -> None:
         # A stream started over without its checkpoint counts from 0 again, but under a new id.
-        label = f"{json.loads(checkpoint.read_text('metadata'))['id']}-{number}"
+        label = f"{json.loads(checkpoint.read('metadata'))['id']}-{number}"
         if not store.has_commit(label):
             with store.commit(label) as commit:
                 absorb(rows, commit)
@@ -78,7 +78,7 @@ def catch_up(
     start: Callable[[DataFrame, TableStore], StreamingQuery],
 ) -> TableStore:
     """Run a stream until it has seen the whole feed, and return the store that it wrote to."""
-    store = TableStore(spark, table_dir).branch(output_dir)
+    store = TableStore(spark, table_dir).writing_to(output_dir)
     start(read_stream(spark, table_dir, READING_FEED), store).awaitTermination()
     return store
 
@@ -92,7 +92,13 @@ def set_aside(messages: DataFrame, reason: Column, commit: Commit) -> DataFrame:
 
 def first_sightings(rows: DataFrame, seen: Table, commit: Commit) -> DataFrame:
     """The rows that the stream shows for the first time, which are recorded in ``seen``."""
-    known = commit.read(seen, days_of(rows, seen.time_column))
+    known = commit.store.read(seen, commit.store.scope(rows, seen.time_column))
     fresh = materialize(absent_from(seen.conform(rows).distinct(), known, seen.key))
     commit.append(seen, fresh)
     return fresh
+
+
+def store_versions(rows: DataFrame, table: Table, commit: Commit) -> None:
+    """Write rows that say whether their key ``is_new``. If all are, no partition is rewritten."""
+    write = commit.append if rows.where(~F.col("is_new")).isEmpty() else commit.upsert
+    write(table, rows)

@@ -12,7 +12,7 @@ from batchlens.operators.runs import find_runs, merge_runs
 from batchlens.plant import MAX_SILENCE_SECONDS
 from batchlens.runtime import materialize
 from batchlens.schemas import READING_KEY, READINGS, SERIES_KEY, Table
-from batchlens.sources.store import Commit, TableStore, days_of
+from batchlens.sources.store import Commit, TableStore
 from batchlens.streaming.runner import (
     SET_ASIDE_MESSAGES,
     catch_up,
@@ -24,13 +24,14 @@ from batchlens.streaming.runner import (
 WINDOW_LENGTH = "15 minutes"
 WINDOW_STEP = "5 minutes"
 
-SEEN_VALUES = Table("seen_values", READINGS.ddl, (*READING_KEY, "value"), time_column="ts")
+SEEN_VALUES = Table("seen_values", READINGS.ddl, (*READING_KEY, "value"), "ts", "day")
 SLIDING_WINDOWS = Table(
     "sliding_windows",
     "unit_id bigint, sensor string, window_start timestamp_ntz, reading_count bigint, "
     "mean_value double, min_value double, max_value double, value_sum double",
     key=(*SERIES_KEY, "window_start"),
     time_column="window_start",
+    period="day",
 )
 
 SEEN_TIMES = Table(
@@ -38,12 +39,15 @@ SEEN_TIMES = Table(
     "unit_id bigint, sensor string, ts timestamp_ntz",
     key=tuple(READING_KEY),
     time_column="ts",
+    period="day",
 )
+# Sessions lie under their end, so that those which new times can reach are the recent ones.
 LOGGING_SESSIONS = Table(
     "logging_sessions",
     "unit_id bigint, sensor string, session_start timestamp_ntz, session_end timestamp_ntz, "
     "reading_count bigint",
     key=(*SERIES_KEY, "session_start"),
+    time_column="session_end",
 )
 _RUN_COLUMNS = [*SERIES_KEY, "run_start", "run_end", "run_length"]
 
@@ -65,7 +69,7 @@ def _absorb_into_windows(messages: DataFrame, commit: Commit) -> None:
         *(F.col("value").alias(name) for name in ("min_value", "max_value", "value_sum")),
     )
     key = list(SLIDING_WINDOWS.key)
-    stored = commit.read(SLIDING_WINDOWS, days_of(gains, "window_start"))
+    stored = commit.store.read(SLIDING_WINDOWS, commit.store.scope(gains, "window_start"))
     windows = (
         stored.join(gains.hint("merge"), key, "left_semi")
         .unionByName(gains, allowMissingColumns=True)
@@ -100,8 +104,8 @@ def _absorb_into_sessions(messages: DataFrame, commit: Commit) -> None:
     in_reach = (F.col("session_end") >= F.col("earliest")) & (
         F.col("session_start") <= F.col("latest")
     )
-    nearby = commit.read(LOGGING_SESSIONS).join(reach, SERIES_KEY).where(in_reach)
-    nearby = LOGGING_SESSIONS.conform(nearby)
+    recent = commit.store.read(LOGGING_SESSIONS, commit.store.scope_since(reach, "earliest"))
+    nearby = LOGGING_SESSIONS.conform(recent.join(reach, SERIES_KEY).where(in_reach))
     merged = merge_runs(runs.union(nearby), SERIES_KEY, MAX_SILENCE_SECONDS)
     commit.upsert(LOGGING_SESSIONS, merged.toDF(*nearby.columns), replacing=nearby)
 

@@ -30,7 +30,6 @@ def test_a_refused_file_is_exported_mended_and_loaded(spark, tmp_path):
     [refused] = desk.rglob("400E_PH1.csv")
     refused.write_text(refused.read_text().replace(",", "."))
     main(["load", "--input", str(desk), "--tables", str(tables)])
-    main(["compact", "--tables", str(tables)])
     assert rows_of(read_table(spark, str(tables), READINGS)) == [(8, "ph1", at("02:30"), 6.5)]
 
 

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from batchlens.plans.database import exchange
+from batchlens.plans.database.ingest import load_folder_into_database
+from batchlens.plans.database.reports import write_reports_from_database
+from batchlens.plans.steps.writing import jdbc_sink
 from batchlens.schemas import BATCH_INFO
 from batchlens.sources.database import URL_SETTING, Database, open_database
+from batchlens.sources.results import read_report, with_chart_sizes
 from batchlens.sources.store import TableStore, read_table
-from tests.support import assert_same_rows, defined
+from tests.deliveries import HEADER, ONE_VESSEL, deliver
+from tests.support import assert_same_rows, at, defined, frame, rows_of
 
 
 @pytest.fixture
@@ -17,11 +23,15 @@ def database(spark):
         yield opened
 
 
-def test_text_nulls_and_microseconds_survive(spark, database, awkward_dir):
+def test_text_nulls_and_microseconds_survive_and_a_second_load_adds_nothing(
+    spark, database, awkward_dir
+):
     tables = exchange.interval_tables(TableStore(spark, awkward_dir))
-    exchange.load_tables(database, tables)
-    for name, rows in tables.items():
-        assert_same_rows(database.query(f"SELECT * FROM {name}"), rows)
+    for _ in range(2):
+        exchange.load_tables(database, tables)
+    for table, rows in tables.items():
+        assert_same_rows(database.read(table), rows)
+        assert database.read(table).rdd.getNumPartitions() == database.max_connections
 
 
 def test_the_url_setting_names_a_database_whose_tables_are_used_as_they_are(
@@ -35,14 +45,50 @@ def test_the_url_setting_names_a_database_whose_tables_are_used_as_they_are(
     assert database.count("batch_info") == read_table(spark, awkward_dir, BATCH_INFO).count()
 
 
-def test_rows_that_a_retried_task_wrote_twice_are_noticed(spark, database, small_dir, monkeypatch):
-    batches, write = read_table(spark, small_dir, BATCH_INFO), Database._write
+def test_the_database_refuses_a_repeated_key_and_with_it_the_whole_file(spark, database):
+    table = exchange.SENSOR_TABLES[0]
+    database.insert_absent(table, frame(spark, [(1, at("02:31"), 30.0, 1)], table.ddl))
+    overlapping = frame(spark, [(1, at(f"02:{m}"), 31.0, 2) for m in range(20, 40)], table.ddl)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.insert(table, overlapping, together=["file_id"])
+    assert rows_of(database.read(table)) == [(1, at("02:31"), 30.0, 1)]
+
+
+def test_a_task_that_runs_again_after_its_commit_doubles_nothing(
+    spark, database, small_dir, monkeypatch
+):
+    batches, insert = read_table(spark, small_dir, BATCH_INFO), Database.insert
+
+    def insert_some_twice(self, table, rows, together):
+        if not self.count(table.name):
+            insert(self, table, batches.limit(2), together)
+            rows = batches
+        insert(self, table, rows, ["unit_id"])
+
+    monkeypatch.setattr(Database, "insert", insert_some_twice)
+    database.insert_absent(BATCH_INFO, batches)
+    assert_same_rows(database.read(BATCH_INFO), batches)
+
+
+def test_publishing_the_summary_again_replaces_it(spark, database, small_dir):
+    for _ in range(2):
+        published = jdbc_sink(spark, small_dir, database.url)
+    assert_same_rows(published, defined(small_dir, "jdbc_sink"))
+
 
-    def write_some_twice(self, name, rows, mode):
-        write(self, name, rows.union(rows.limit(2)) if mode == "append" else rows, mode)
+def test_from_one_vessels_folder_through_a_database_to_the_reports(spark, database, tmp_path):
+    # A made-up second export that repeats one reading.
+    again = f"{HEADER}2024-03-31 02:10:58\t31\n2024-03-31 02:11:58\t99\n"
+    inbox = deliver(tmp_path / "inbox", {**ONE_VESSEL, "400E_again_Temp1.csv": again})
+    first, second = (load_folder_into_database(spark, inbox, database.url, 5) for _ in range(2))
+    refused = [("400E_again_Temp1.csv", "key_exists"), ("notes.txt", "ignored")]
+    assert_same_rows(first.where("status != 'loaded'").select("file_name", "status"), refused)
+    assert_same_rows(second.select("file_name", "status"), refused)
+    assert [database.count(name) for name in ("temp1", "ph1", "batch_info")] == [2, 2, 2]
 
-    monkeypatch.setattr(Database, "_write", write_some_twice)
-    database.append("batch_info", batches)
-    assert_same_rows(database.query("SELECT * FROM batch_info"), batches)
-    with pytest.raises(RuntimeError, match="after loading"):
-        database.append("batch_info", batches)
+    results = str(tmp_path / "results")
+    write_reports_from_database(spark, database.url, results, ["max", "sum"])
+    for statistic, temp1 in (("max", 31.0), ("sum", 61.0)):
+        report = with_chart_sizes(read_report(spark, results, statistic), results)
+        assert report.columns[3] == f"{statistic}_temp1"
+        assert rows_of(report) == [(5, "007", "1 days 01:01:01", temp1, 30.5, None, 7.25, 2)]

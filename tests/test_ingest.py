@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-from pathlib import Path
 
 import pytest
 
@@ -18,31 +17,9 @@ from batchlens.schemas import BATCH_INFO, INBOX_FILES, READING_FEED, READINGS
 from batchlens.sources.deliveries import read_deliveries, write_deliveries
 from batchlens.sources.formats import BATCH_FILE
 from batchlens.sources.store import Commit, TableStore, read_table
+from tests.deliveries import HEADER, ONE_VESSEL, deliver
 from tests.support import assert_same_rows, at, defined, frame, rows_of, run_sql, write_tables
 
-HEADER = "timestamp\tvalue\r\n"
-ONE_VESSEL = {
-    "400E_Temp1.csv": f"{HEADER}2024-03-31 02:09:58\t30\r\n2024-03-31 02:10:58\t31\r\n",
-    "400E_Temp2.csv": "value\tnote\ttimestamp\n30.5\tok\t2024-03-31T02:10:01\n",
-    "400E_PH1.csv": f"\N{BYTE ORDER MARK}{HEADER}"
-    "2024-03-31 02:10:00\t7\r\n\r\n2024-03-31 02:11:00\tNA",
-    "400E_PH2": f"{HEADER}2024-03-31 02:10:02.5\t7.25\r\n",
-    "batch_info.csv": "StartDate\tEndDate\tBatchID\r\n"
-    "2024-03-31 01:00:00\t2024-04-01 03:01:01\t007\r\n"
-    "2024-04-01 03:01:01\t2024-04-01 04:00:00\t\r\n",
-    "batch_phase.csv": "StartDate\tEndDate\tBatchPhase\r\n"
-    "2024-03-31 02:00:00\t2024-04-01 03:01:01\tcultivation\r\n",
-    "notes.txt": "handover",
-}
-
-
-def deliver(folder: Path, files: dict[str, str], arrival: int = 0) -> str:
-    folder.mkdir(parents=True, exist_ok=True)
-    for second, (name, text) in enumerate(files.items(), start=1_700_000_000 + arrival):
-        (folder / name).write_bytes(text.encode())
-        os.utime(folder / name, (second, second))
-    return str(folder)
-
 
 def test_from_one_vessels_folder_to_both_reports(spark, tmp_path):
     inbox = deliver(tmp_path / "in box", ONE_VESSEL)
@@ -103,6 +80,26 @@ def test_refused_files_are_quarantined_whole_and_block_nothing(spark, tmp_path):
     assert read_table(spark, tables, BATCH_INFO).isEmpty()
 
 
+def test_empty_files_in_a_plain_folder_are_logged_and_quarantined(spark, tmp_path):
+    files = {"400E_PH1.csv": "", "batch_info.csv": "", "400E_PH2": ONE_VESSEL["400E_PH2"]}
+    deliver(tmp_path / "inbox" / "unit_id=2" / "2024" / "03" / "31", {**files, ".hidden": ""})
+    log = load_folder(spark, str(tmp_path / "inbox"), str(tmp_path / "tables"))
+
+    refused = [("400E_PH1.csv", "bad_header"), ("batch_info.csv", "bad_header")]
+    assert_same_rows(log.select("file_name", "status"), [*refused, ("400E_PH2", "loaded")])
+    quarantine = read_table(spark, str(tmp_path / "tables"), QUARANTINED_FILES)
+    assert_same_rows(quarantine.where("file_text = ''").select("file_name", "reason"), refused)
+
+
+def test_a_known_file_is_not_read_again_and_a_touched_one_not_loaded_again(spark, tmp_path):
+    inbox, tables = deliver(tmp_path / "inbox", ONE_VESSEL), str(tmp_path / "tables")
+    load_folder(spark, inbox, tables)
+    # Same size and time, so only reading the file would show the change.
+    deliver(tmp_path / "inbox", {**ONE_VESSEL, "notes.txt": "HANDOVER"})
+    os.utime(tmp_path / "inbox" / "batch_info.csv")
+    assert load_folder(spark, inbox, tables).count() == len(ONE_VESSEL)
+
+
 def test_files_of_any_name_survive_a_round_trip_through_a_folder(spark, awkward_dir, tmp_path):
     files = read_table(spark, awkward_dir, INBOX_FILES)
     write_deliveries(files, str(tmp_path))
@@ -119,7 +116,7 @@ def test_files_of_any_name_survive_a_round_trip_through_a_folder(spark, awkward_
 def test_a_load_that_dies_between_tables_is_finished_by_the_next(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
-    store = TableStore(spark, awkward_dir).branch(str(tmp_path))
+    store = TableStore(spark, awkward_dir).writing_to(str(tmp_path))
     files, append = store.read(INBOX_FILES), Commit.append
     load_files(files, store, max_files=60)
     before = rows_of(table_totals(store))
@@ -179,8 +176,13 @@ def test_an_older_message_merged_later_does_not_undo_a_correction(spark, tmp_pat
     assert rows_of(store.read(READINGS)) == [(1, "ph1", at("01:00"), 7.5)]
 
 
-def test_a_refresh_writes_only_the_batches_that_gained_readings(spark, small_dir, tmp_path):
-    refreshed = refresh.refresh_batch_summary(spark, small_dir, str(tmp_path))
-    [upserts] = tmp_path.glob("commits/*/table=batch_means/change=upsert")
-    gained = refreshed.where("added_count > 0").count()
-    assert 0 < spark.read.parquet(str(upserts)).count() == gained < refreshed.count()
+def test_a_refresh_upserts_only_the_batches_that_gained_readings(spark, small_dir, monkeypatch):
+    upsert, sizes = Commit.upsert, []
+
+    def count_and_upsert(commit, table, rows):
+        sizes.append(rows.count())
+        upsert(commit, table, rows)
+
+    monkeypatch.setattr(Commit, "upsert", count_and_upsert)
+    refreshed = refresh.refresh_batch_summary(spark, small_dir)
+    assert 0 < sum(sizes) == refreshed.where("added_count > 0").count() < refreshed.count()

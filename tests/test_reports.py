@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+from datetime import datetime
 from xml.etree import ElementTree
 
 import pytest
@@ -174,8 +175,21 @@ def test_images_are_well_formed_and_scale_the_series(spark, plant, tmp_path):
     written = rows_of(difference_chart_images(spark, plant, str(tmp_path)))
     images = {name: ElementTree.parse(tmp_path / "images" / path) for _, name, path in written}
 
-    assert len(images) == 6
+    assert len(images) == 7 and not images["no_ph2"].findall(".//{*}polyline")
+    labels = {label.text for label in images["no_ph2"].iterfind(".//{*}text")}
+    assert {"Time", "Difference in pH", "Difference in °C"} <= labels
     assert images["<blank>"].find("{*}text").text.endswith("batch <blank>")
     _, temperature = images["A"].iterfind(".//{*}polyline")
     # Differences of 1, then 3 and 5, on a scale from 5 at the top down to 0.
     assert set(temperature.get("points").split()) == {"0,256", "575,128", "575,0"}
+
+
+def test_the_parts_of_a_chart_of_many_years_continue_its_order(spark, tmp_path):
+    years = range(1990, 2050, 3)
+    points = [(1, "open", 1, "PH2 - PH1", datetime(year, 6, 1), 0.0) for year in years]
+    ddl = "unit_id bigint, batch_id string, panel bigint, series string, date timestamp_ntz"
+    write_chart_series(frame(spark, points[::-1], f"{ddl}, value double"), str(tmp_path))
+
+    parts = sorted(tmp_path.glob("plots/*/*/*.csv"))
+    dates = [row["date"] for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    assert len(parts) > 10 and dates == [str(point[4]) for point in points]

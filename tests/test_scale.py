@@ -10,8 +10,10 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from batchlens import runtime
 from batchlens.catalog import QUERIES
+from batchlens.schemas import BATCH_INFO, BATCH_PHASE, READINGS
 from batchlens.sources.database import open_database
-from tests.support import rows_of
+from batchlens.sources.store import TableStore
+from tests.support import assert_same_rows, defined, rows_of
 
 
 def plan_of(result, capsys) -> str:
@@ -46,11 +48,39 @@ def test_the_summary_joins_readings_without_shuffling_them(spark, small_dir, cap
     scan = next(number for number, line in enumerate(tree) if "Scan parquet" in line)
     above_scan = re.findall(r"Exchange|HashAggregate|BroadcastHashJoin", " ".join(tree[:scan]))
 
-    assert plan.count("readings.parquet") == 1
-    assert above_scan[-2:] == ["HashAggregate", "BroadcastHashJoin"]
+    assert above_scan[-3:] == ["HashAggregate", "BroadcastHashJoin", "BroadcastHashJoin"]
     assert "In(sensor, [ph1,ph2,temp1,temp2])" in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["batch_summary", "sensor_difference", "join_phase_readings"])
+def test_an_interval_join_scans_the_readings_once(spark, all_plans_of, name):
+    assert all_plans_of(name, spark).count("readings.parquet") == 1
+
+
+def test_merged_differences_take_one_scan_and_one_shuffle(spark, all_plans_of):
+    plans = all_plans_of("merged_sensor_difference", spark)
+    assert plans.count("readings.parquet") == 1
+    assert plans.rpartition("== Physical Plan ==")[2].count("hashpartitioning") == 1
+
+
+def test_the_lookup_of_a_batch_reads_only_its_partitions(spark, medium_dir, tmp_path, capsys):
+    store = TableStore(spark, medium_dir).writing_to(str(tmp_path))
+    with store.commit() as commit:
+        for table in (READINGS, BATCH_INFO, BATCH_PHASE):
+            commit.replace(table, store.read(table))
+    lookup = QUERIES["named_batch_difference"](spark, store.location)
+
+    assert_same_rows(lookup, defined(medium_dir, "named_batch_difference"))
+    assert 0 < len(lookup.inputFiles()) < len(store.read(READINGS).inputFiles()) / 4
+    assert re.search(r"PartitionFilters: \[.*_period", plan_of(lookup, capsys))
+
+
+def test_a_load_neither_shuffles_nor_checkpoints_file_text(spark, all_plans_of):
+    plans = all_plans_of("append_tables", spark)
+    moved = re.findall(r"\) (?:Exchange|Scan ExistingRDD).*\n.*", plans)
+    assert moved and not any("file_text" in step for step in moved)
+
+
 @pytest.mark.parametrize("name", ["batch_summary", "sensor_difference", "logging_gaps"])
 def test_beyond_the_limit_joins_neither_broadcast_nor_loop(strained_spark, all_plans_of, name):
     plans = all_plans_of(name, strained_spark)

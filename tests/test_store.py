@@ -1,21 +1,23 @@
-"""Tables: commits are all or nothing, upserts keep one row per key, and reads skip other days."""
+"""Tables: they are plain Parquet, commits are all or nothing, and jobs touch few partitions."""
 
 from __future__ import annotations
 
+import pyarrow.dataset as ds
 import pytest
 
 from batchlens.schemas import READINGS, Table
-from batchlens.sources.store import Days, TableStore
+from batchlens.sources.folders import Folder
+from batchlens.sources.store import BUCKETS_SETTING, TableStore
 from tests.support import assert_same_rows, at, frame, write_tables
 
 MARCH, APRIL, LATER = ((1, "ph1", at(clock), 7.0) for clock in ("02:30", "30:00", "50:00"))
+OTHER_UNIT = (2, *APRIL[1:])
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return TableStore(spark, write_tables(tmp_path / "given", readings=[MARCH])).branch(
-        str(tmp_path / "own")
-    )
+    given = TableStore(spark, write_tables(tmp_path / "given", readings=[MARCH]))
+    return given.writing_to(str(tmp_path / "own"))
 
 
 def readings(store, *rows):
@@ -26,29 +28,36 @@ def with_value(row, value):
     return (*row[:3], value)
 
 
+def append(store, *rows):
+    with store.commit() as commit:
+        commit.append(READINGS, readings(store, *rows))
+
+
 def test_an_absent_table_is_an_error_until_it_is_created(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="readings"):
         store.read(READINGS)
     store.create(READINGS)
     store.create(READINGS)
-    assert store.read(READINGS).dtypes == readings(store).dtypes
     assert store.read(READINGS).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "readings.parquet")).dtypes == readings(store).dtypes
 
 
-def test_a_branch_leaves_its_base_unchanged(spark, store, tmp_path):
-    with store.commit() as commit:
-        commit.append(READINGS, readings(store, APRIL))
+def test_writing_elsewhere_leaves_the_given_tables_unchanged(spark, store, tmp_path):
+    append(store, APRIL)
     assert_same_rows(TableStore(spark, store.location).read(READINGS), [MARCH, APRIL])
     assert_same_rows(TableStore(spark, str(tmp_path / "given")).read(READINGS), [MARCH])
-    with pytest.raises(ValueError, match="already builds on"):
-        TableStore(spark, str(tmp_path / "other")).branch(store.location)
+
+
+def test_a_table_from_elsewhere_can_be_changed_in_place(spark, tmp_path):
+    store = TableStore(spark, write_tables(tmp_path, readings=[MARCH]))
+    append(store, APRIL)
+    assert_same_rows(store.read(READINGS), [MARCH, APRIL])
 
 
 def test_a_failed_commit_leaves_nothing_behind(store):
     with pytest.raises(RuntimeError), store.commit("first") as commit:
         commit.append(READINGS, readings(store, APRIL))
-        assert_same_rows(commit.read(READINGS), [MARCH, APRIL])
         assert_same_rows(store.read(READINGS), [MARCH])
         raise RuntimeError("stopped")
     with store.commit("second") as commit:
@@ -57,55 +66,74 @@ def test_a_failed_commit_leaves_nothing_behind(store):
     assert (store.has_commit("first"), store.has_commit("second")) == (False, True)
 
 
+@pytest.mark.parametrize("renames", [0, 1, 3])
+def test_a_commit_that_stops_among_its_renames_is_finished(spark, store, monkeypatch, renames):
+    append(store, APRIL)
+    corrected, rename, done = [with_value(MARCH, 1.0), with_value(APRIL, 2.0)], Folder.rename, []
+
+    def rename_or_die(folder, source, target):
+        if folder.exists("_pending"):
+            if len(done) == renames:
+                raise ConnectionError("the cluster is gone")
+            done.append(source)
+        rename(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "rename", rename_or_die)
+        with store.commit("correction") as commit:
+            commit.upsert(READINGS, readings(store, *corrected))
+
+    reopened = TableStore(spark, store.location)
+    assert reopened.has_commit("correction")
+    assert_same_rows(reopened.read(READINGS), corrected)
+
+
 def test_the_slower_of_two_writers_fails(store):
     with pytest.raises(FileExistsError), store.commit() as slow:
         slow.append(READINGS, readings(store, APRIL))
-        with store.commit() as fast:
-            fast.append(READINGS, readings(store, APRIL))
+        append(store, APRIL)
     assert_same_rows(store.read(READINGS), [MARCH, APRIL])
 
 
-def test_upserts_and_deletions_survive_compaction(store):
+def test_any_parquet_reader_sees_upserts_deletions_and_added_columns(spark, store, tmp_path):
     traced = READINGS.extended("file_id bigint")
     with store.commit() as commit:
-        commit.append(traced, frame(store.spark, [(*LATER, 9)], traced.ddl))
-        commit.upsert(READINGS, readings(store, with_value(MARCH, 1.0), APRIL))
+        commit.upsert(READINGS, readings(store, with_value(MARCH, 1.0), APRIL, OTHER_UNIT))
+    with store.commit() as commit:
+        commit.append(traced, frame(spark, [(*LATER, 9)], traced.ddl))
+    before = {path for path in store.read(READINGS).inputFiles() if "part-" in path}
     with store.commit() as commit:
-        commit.append(READINGS, readings(store))
         corrected = readings(store, with_value(APRIL, 2.0))
         commit.upsert(READINGS, corrected, replacing=readings(store, MARCH, APRIL))
-    expected = [(*with_value(APRIL, 2.0), None), (*LATER, 9)]
-    assert_same_rows(store.read(traced), expected)
 
-    store.compact()
+    expected = [(*with_value(APRIL, 2.0), None), (*LATER, 9), (*OTHER_UNIT, None)]
+    folder, columns = tmp_path / "own" / "readings.parquet", traced.schema.names
     assert_same_rows(store.read(traced), expected)
-    assert all("commit=3" in path or "given" in path for path in store.read(traced).inputFiles())
-
-    with store.commit() as commit:
-        commit.upsert(READINGS, readings(store, MARCH))
-    assert_same_rows(store.read(traced), [*expected, (*MARCH, None)])
+    assert_same_rows(spark.read.parquet(str(folder)).select(columns), expected)
+    assert ds.dataset(list(folder.rglob("part-*.parquet"))).count_rows() == 3
+    assert len(before & set(store.read(READINGS).inputFiles())) == 1
 
 
-def test_saving_replaces_a_derived_table_but_spares_its_readers(store, tmp_path):
+def test_saving_replaces_a_derived_table(store, tmp_path):
     derived = Table("derived", READINGS.ddl, time_column="ts")
-    first = store.save(derived, readings(store, MARCH, APRIL))
+    assert_same_rows(store.save(derived, readings(store, MARCH, APRIL)), [MARCH, APRIL])
     assert_same_rows(store.save(derived, readings(store, LATER)), [LATER])
-    assert_same_rows(first, [MARCH, APRIL])
 
-    on_top = store.branch(str(tmp_path / "on_top"))
-    assert on_top.save(derived, readings(store)).isEmpty()
+    assert store.writing_to(str(tmp_path / "on_top")).save(derived, readings(store)).isEmpty()
     with pytest.raises(ValueError, match="has a key"):
         store.save(READINGS, readings(store))
 
 
-def test_reading_some_days_prunes_partitions_and_row_groups(store, capsys):
-    with store.commit() as commit:
-        commit.append(READINGS, readings(store, APRIL, LATER))
-    april_first = store.read(READINGS, Days([APRIL[2].date()]))
+def test_a_scope_reads_only_its_own_partitions(spark, store):
+    append(store, APRIL, LATER, OTHER_UNIT)
+    # The number of buckets was fixed by the first write, whatever later sessions ask for.
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "3")
+    store = TableStore(session, store.location)
+    april = readings(store, APRIL)
 
+    april_first = store.read(READINGS, store.scope(april, "ts"))
     assert_same_rows(april_first, [APRIL])
-    assert_same_rows(store.read(READINGS, Days(since=APRIL[2].date())), [APRIL, LATER])
-    assert store.read(READINGS, Days()).isEmpty()
-    april_first.explain("formatted")
-    plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(_month" in plan and "EqualTo(_day,2024-04-01)" in plan
+    assert len(april_first.inputFiles()) == 1
+    assert_same_rows(store.read(READINGS, store.scope_since(april, "ts")), [APRIL, LATER])
+    assert store.read(READINGS, store.scope(readings(store), "ts")).isEmpty()

@@ -12,11 +12,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from batchlens.catalog import QUERIES_BY_SUBJECT
+from batchlens.cli import FEED_STREAMS
 from batchlens.runtime import run_together
-from batchlens.schemas import INBOX_FILES, READING_FEED
+from batchlens.schemas import BATCH_INFO, BATCH_PHASE, INBOX_FILES, READING_FEED
 from batchlens.sources.store import Commit, TableStore, read_table
 from batchlens.streaming import alerts, live_summary, pairs, windows
-from batchlens.streaming.runner import SET_ASIDE_MESSAGES, read_stream
+from batchlens.streaming.runner import SET_ASIDE_MESSAGES, catch_up, read_stream
 from tests.support import arrow_table, assert_same_rows, defined, minute, rows_of
 
 
@@ -29,17 +30,17 @@ def arrive(source: Path, table_name: str, rows: pa.Table) -> None:
 
 
 class Feed:
-    """A feed of one unit that a test sends to and then runs a stream on."""
+    """A feed that a test sends to and then runs a stream on."""
 
     def __init__(self, spark, folder: Path, query):
         self.source, self.output = folder / "source", str(folder / "output")
         self.run = partial(query, spark, str(self.source), self.output)
         self._sent = 0
 
-    def send(self, *messages: tuple) -> Feed:
+    def send(self, *messages: tuple, unit: int = 1) -> Feed:
         """Each message is a sensor, a minute, a value and the minute of receipt."""
         rows = [
-            (number, 1, sensor, minute(ts), float(value), minute(received))
+            (number, unit, sensor, minute(ts), float(value), minute(received))
             for number, (sensor, ts, value, received) in enumerate(messages, self._sent)
         ]
         self._sent += len(rows)
@@ -98,7 +99,6 @@ def test_a_straggler_fuses_two_sessions_in_a_running_stream(spark, tmp_path):
     finally:
         stream.stop()
 
-    store.compact()
     fused = feed.send(("ph1", 360, 7, 400)).run()
     assert rows_of(fused) == [(1, "ph1", minute(357), minute(363), 3)]
 
@@ -136,3 +136,34 @@ def test_a_corrected_absurd_value_leaves_no_trace_in_the_summary(spark, tmp_path
     feed.send(("ph1", 1, 7, 1), ("ph1", 2, 1e300, 2), ("ph1", 70, 7, 70)).run()
     corrected = feed.send(("ph1", 2, 4, 9000)).run()
     assert rows_of(corrected) == [(1, "KV1", 3, None, None, 6.0, None)]
+
+
+@pytest.mark.parametrize("name", ["disagreement_alerts", "batch_summary", "logging_sessions"])
+def test_one_units_old_message_reads_no_other_units_history(spark, tmp_path, monkeypatch, name):
+    feed, today = Feed(spark, tmp_path, partial(catch_up, start=FEED_STREAMS[name])), 300 * 1440
+    for table, label in ((BATCH_INFO, "KV1"), (BATCH_PHASE, "cultivation")):
+        never_closed = [(1, 1, minute(0), minute(9e6), label)]
+        arrive(feed.source, table.name, arrow_table(never_closed, table.ddl))
+
+    def send(unit: int, *differences: tuple[int, float]) -> None:
+        for ts, size in differences:
+            feed.send(("ph1", ts, 7, ts), ("ph2", ts, 7 + size, ts), unit=unit)
+
+    for unit in (1, 2):
+        send(unit, (0, 1), (1, 0), (today // 2, 1), (today // 2 + 1, 0), (today, 0))
+    feed.run()
+
+    read_folders, old_rows_read = TableStore.read_folders, []
+
+    def note_and_read(store, table, partitions):
+        rows = read_folders(store, table, partitions)
+        if table.time_column:
+            for unit, time in rows_of(rows.select("unit_id", table.time_column).dropna()):
+                old_rows_read.extend([unit] * (time < minute(today)))
+        return rows
+
+    send(1, (2, 1))
+    send(2, (today + 1, 1))
+    monkeypatch.setattr(TableStore, "read_folders", note_and_read)
+    feed.run()
+    assert set(old_rows_read) == {1}
