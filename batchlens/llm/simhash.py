@@ -97,24 +97,25 @@ def hamming_links(prints: DataFrame, radius: int, max_bucket: int = MAX_BUCKET)
     """
     if max_bucket < 2**radius:
         raise ValueError(f"max_bucket must be at least {2**radius}")
-    unsettled, masks = prints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0]
-    buckets = []
-    while masks:
-        finer = prints.sparkSession.createDataFrame(_finer_masks(masks, radius))
-        entries = unsettled.join(F.broadcast(finer), "mask").select(
-            "fingerprint",
-            F.col("finer").alias("mask"),
-            F.col("fingerprint").bitwiseAND(F.col("finer")).alias("key"),
-        )
-        if buckets:
-            # Two crowded buckets may refine to the same one.
-            entries = materialize(entries.distinct())
+    first_masks = F.array(*(F.lit(mask).cast("long") for mask in _finer_masks(0, radius)))
+    entries, buckets = prints.select("fingerprint", F.explode(first_masks).alias("mask")), []
+    while True:
+        entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = entries.groupBy(*_BUCKET).count()
         crowded = broadcast_if_small(sizes.where(F.col("count") > max_bucket).select(*_BUCKET))
-        settled = entries.join(crowded, _BUCKET, "left_anti")
-        buckets.append(settled.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members")))
-        unsettled = entries.join(crowded, _BUCKET, "left_semi")
+        settled = entries.join(crowded, _BUCKET, "left_anti").groupBy(*_BUCKET)
+        buckets.append(settled.agg(F.collect_list("fingerprint").alias("members")))
+
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
+        if not masks:
+            break
+        finer = pa.table({"mask": masks, "finer": [_finer_masks(mask, radius) for mask in masks]})
+        entries = materialize(
+            entries.join(crowded, _BUCKET, "left_semi")
+            .join(F.broadcast(prints.sparkSession.createDataFrame(finer)), "mask")
+            .select("fingerprint", F.explode("finer").alias("mask"))
+            .distinct()
+        )
 
     shared = reduce(DataFrame.union, buckets).where(F.size("members") > 1).select("members")
     return shared.mapInArrow(partial(_link_buckets, radius=radius), "a long, b long")
@@ -132,19 +133,17 @@ def _groups(
     firsts = linked.groupBy("component").agg(F.min("rank").alias("first"))
     led = components.join(materialize(firsts), "component").withColumnRenamed("node", "fingerprint")
     first = F.coalesce("first", "rank")
-    return prints, distinct.join(led, "fingerprint", "left").select(
+    groups = distinct.join(led, "fingerprint", "left").select(
         "fingerprint", first["document"].alias("leader"), (first == F.col("rank")).alias("leads")
-    ).transform(materialize)
+    )
+    return prints, materialize(groups)
 
 
-def _finer_masks(masks: list[int], radius: int) -> pa.Table:
-    pairs = [
-        (mask % 2**64, mask % 2**64 | added)
-        for mask in masks
-        for added in covering_masks([bit for bit in range(64) if not mask >> bit & 1], radius)
-    ]
-    signed = np.array(sorted(set(pairs)), np.uint64).view(np.int64)
-    return pa.table({"mask": signed[:, 0], "finer": signed[:, 1]})
+def _finer_masks(mask: int, radius: int) -> list[int]:
+    """``mask`` with each covering mask of the bits that it leaves free, as signed numbers."""
+    free_bits = [bit for bit in range(64) if not mask >> bit & 1]
+    finer = {mask % 2**64 | added for added in covering_masks(free_bits, radius)}
+    return np.array(sorted(finer), np.uint64).view(np.int64).tolist()
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
