@@ -1,4 +1,4 @@
-"""NumPy helpers for ragged data: one flat array, and the *bounds* at which its rows begin and end."""
+"""NumPy helpers for ragged data: one flat array, and the *bounds* of its rows in it."""
 
 from __future__ import annotations
 

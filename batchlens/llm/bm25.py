@@ -1,4 +1,4 @@
-"""A BM25 inverted index that many queries search at once by block-max WAND (Ding and Suel, 2011)."""
+"""A BM25 index that many queries search at once, by block-max WAND (Ding and Suel, 2011)."""
 
 from __future__ import annotations
 

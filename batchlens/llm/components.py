@@ -30,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         components = (steps.pop() if steps else links).toDF("node", "component")
         for moves in reversed(steps):
             followed = moves.join(components.toDF("target", "component"), "target", "left")
-            components = followed.select("node", F.coalesce("component", "target").alias("component"))
+            reached = F.coalesce("component", "target").alias("component")
+            components = followed.select("node", reached)
         return materialize(components)
 
 

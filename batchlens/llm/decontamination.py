@@ -44,9 +44,9 @@ class LeakRule:
 
     A word of an item is *matched* if the text shares a run of ``match_words`` around it, or the
     whole question or answer if that is shorter. An item has leaked if the text shares a run of
-    ``run_words``. It has also leaked if ``min_overlap`` of its question, or of all of it, is matched
-    and that makes ``min_words`` with the answer's matches, so that a short question counts only
-    together with its answer. A shorter item must match entirely, and one of fewer than
+    ``run_words``. It has also leaked if ``min_overlap`` of its question, or of all of it, is
+    matched and that makes ``min_words`` with the answer's matches, so that a short question counts
+    only together with its answer. A shorter item must match entirely, and one of fewer than
     ``match_words`` can't be told from chance and never matches.
     """
 

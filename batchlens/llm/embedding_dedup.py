@@ -27,6 +27,7 @@ from batchlens.llm.components import connected_components, merge_roots
 from batchlens.runtime import broadcast_if_small, materialize, spread
 
 _CELL = ["family", "table", "cell"]
+_FOUND = "node binary, links long, root binary"
 _VERIFIED_AT_ONCE = 1 << 20
 
 
@@ -78,10 +79,10 @@ class CollisionSearch:
 def embedding_groups(embeddings: DataFrame, search: CollisionSearch | None = None) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
-    Rows link if their ``label`` is equal and not null, and their ``embedding``s are equally long and
-    have a cosine of at least the threshold, in double precision. A vector that is null, empty, zero,
-    or has a null or non-finite component links with nothing. ``n_links`` counts the other rows
-    linked directly, ``component_id`` is the smallest id that links reach, and that row is kept.
+    Rows link if their ``label`` is equal and not null, and their ``embedding``s are equally long
+    and have a cosine of at least the threshold, in double precision. A vector that is null, empty
+    or zero, or has a null or non-finite component, links with nothing. ``n_links`` counts the other
+    rows linked directly, ``component_id`` is the smallest id that links reach, and its row is kept.
 
     Repeated rows are copies that link with each other. A null id links like any other but is never
     kept. Copies are searched once, and pairs are counted where they are found, never emitted.
@@ -106,9 +107,7 @@ def embedding_groups(embeddings: DataFrame, search: CollisionSearch | None = Non
         )
     )
     tiles = spread(_tiles(points, search), *_CELL, "low", "high").groupBy(*_CELL, "low", "high")
-    found = materialize(
-        tiles.applyInArrow(lambda tile: _search_tile(tile, search), "node binary, links long, root binary")
-    )
+    found = materialize(tiles.applyInArrow(lambda tile: _search_tile(tile, search), _FOUND))
 
     components = connected_components(found.select("node", "root").toDF("a", "b"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -152,8 +151,8 @@ def _tiles(points: DataFrame, search: CollisionSearch) -> DataFrame:
     dealt = points.join(families, "family").select("family", "node", "copies", "embedding", cells)
     entries = materialize(dealt).select("*", F.posexplode("cells").alias("table", "cell"))
 
-    sizes = entries.groupBy(*_CELL).agg(F.ceil(F.count("*") / (2 * search.cell_rows)).alias("chunks"))
-    crowded = broadcast_if_small(sizes.where(F.col("chunks") > 1))
+    needed = F.ceil(F.count("*") / (2 * search.cell_rows)).alias("chunks")
+    crowded = broadcast_if_small(entries.groupBy(*_CELL).agg(needed).where(F.col("chunks") > 1))
     chunks = F.coalesce("chunks", F.lit(1))
     return (
         entries.join(crowded, _CELL, "left")
@@ -206,7 +205,8 @@ def _search_tile(tile: pa.Table, search: CollisionSearch) -> pa.Table:
     units, copies = _unit_vectors(tile["embedding"]), tile["copies"].to_numpy()
     queries, points = (np.flatnonzero(tile["chunk"].to_numpy() == side) for side in (low, high))
     lines = units @ search.directions(units.shape[1], search.projections, 0)
-    passed = count_collisions(lines[queries], lines[points], search.half_window) >= search.min_collisions
+    collisions = count_collisions(lines[queries], lines[points], search.half_window)
+    passed = collisions >= search.min_collisions
     left, right = np.nonzero(np.triu(passed, 1) if low == high else passed)
     left, right = queries[left], points[right]
     # A pair counts in the first table in which it shares a cell.
@@ -224,4 +224,4 @@ def _search_tile(tile: pa.Table, search: CollisionSearch) -> pa.Table:
         np.add.at(links, b, copies[a])
         merge_roots(roots, a, b)
     linked, nodes = np.flatnonzero(links), tile["node"]
-    return pa.table({"node": nodes.take(linked), "links": links[linked], "root": nodes.take(roots[linked])})
+    return pa.table({"node": nodes, "links": links, "root": nodes.take(roots)}).take(linked)

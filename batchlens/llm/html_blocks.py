@@ -34,7 +34,7 @@ _IMPLIED_ENDS = {
 }
 
 # Tags, ARIA roles, and words of class names and ids that mark boilerplate or content.
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
@@ -73,7 +73,7 @@ def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
     # Browsers read a marked section as a comment; some versions of the parser reject it.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     reader.close()
     return reader.blocks
 
@@ -150,7 +150,7 @@ def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
     words = _name_words(attributes) if attributes else set()
     # The header of an article holds its title.
     is_page_header = (tag == "header" or "header" in words) and outer != CONTENT
-    if is_page_header or (tag != "header" and tag in _BOILERPLATE_TAGS) or words & _BOILERPLATE_WORDS:
+    if is_page_header or tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS:
         return BOILERPLATE
     return CONTENT if tag == "article" or words & _CONTENT_WORDS else outer
 

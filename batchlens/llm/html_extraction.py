@@ -49,7 +49,7 @@ _KINSHIP_COSTS = (0.5, 1.2, 0.3)
 # Costs become whole capacities in steps of one hundredth.
 _CAPACITY_UNIT = 100
 
-# How firmly a fit holds to the prior, so that one site's template can't unlearn what holds for most.
+# How firmly a fit holds to the prior, lest one site's template undo what holds for most pages.
 _PRIOR_STRENGTH = 0.5
 
 
@@ -65,9 +65,10 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None)
     """
 
     def extract(batch: pa.RecordBatch) -> pa.Array:
-        return pa.array([main_text(html, weights) for html in batch["text"].to_pylist()], pa.string())
+        return pa.array([main_text(html, weights) for html in batch["text"].to_pylist()])
 
-    return pages.select("page_id", "url", map_texts(extract, "string", whole_text("html")).alias("text"))
+    text = map_texts(extract, "string", whole_text("html"))
+    return pages.select("page_id", "url", text.alias("text"))
 
 
 def main_text(html: str, weights: Sequence[float] | None = None) -> str:
@@ -89,24 +90,25 @@ def fit_block_weights(pages: DataFrame, max_pages: int = 2000) -> list[float]:
 
     What it learns serves the pages that have no such markup. It reads the ``max_pages`` page ids
     with the smallest hashes, and Spark counts their blocks by feature values, of which there are a
-    few thousand at most. The fit is drawn towards ``PRIOR_WEIGHTS``, which it equals without labels.
+    few thousand at most. The fit is drawn towards ``PRIOR_WEIGHTS``, and is that without labels.
     """
 
     def labelled_features(batch: pa.RecordBatch) -> pa.Array:
         rows = [
-            [(*_features(b), float(b.zone == CONTENT)) for b in read_blocks(html) if b.zone != UNMARKED]
-            for html in batch["text"].to_pylist()
+            [(*_features(b), float(b.zone == CONTENT)) for b in blocks if b.zone != UNMARKED]
+            for blocks in map(read_blocks, batch["text"].to_pylist())
         ]
         return pa.array(rows, pa.list_(pa.list_(pa.float64())))
 
     chosen = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id")).limit(max_pages)
     blocks = map_texts(labelled_features, "array<array<double>>", whole_text("html"))
     sample = pages.join(F.broadcast(chosen), "page_id", "left_semi")
-    counted = sorted(sample.select(F.explode(blocks).alias("block")).groupBy("block").count().collect())
+    counted = sample.select(F.explode(blocks).alias("block")).groupBy("block").count().collect()
 
     prior = np.array([*PRIOR_WEIGHTS.values()])
-    table = np.array([[*block, count] for block, count in counted]).reshape(-1, len(prior) + 2)
-    features, labels, shares = table[:, :-2], table[:, -2], table[:, -1] / max(table[:, -1].sum(), 1)
+    table = np.array(sorted([*block, n] for block, n in counted)).reshape(-1, len(prior) + 2)
+    features, labels, counts = table[:, :-2], table[:, -2], table[:, -1]
+    shares = counts / max(counts.sum(), 1)
     penalties = _PRIOR_STRENGTH * np.maximum(shares @ features**2, 1)
     # The log loss never curves more than this, so the steps can't overshoot.
     curvature = (features.T * shares) @ features / 4 + np.diag(penalties)

@@ -86,7 +86,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
     copies = F.expr("entire_rows div greatest(size(entire), 1)").alias("copies")
     text_license = F.array_min("entire").alias("text_license")
-    return repeat_copies(found.select("document.doc_id", "digest", text_license, "licenses", copies))
+    scanned = found.select("document.doc_id", "digest", text_license, "licenses", copies)
+    return repeat_copies(scanned)
 
 
 def canonical_lines(text: Column) -> Column:

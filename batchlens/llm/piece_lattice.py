@@ -73,7 +73,8 @@ class PieceVocabulary:
         data, bounds = bytes_of(texts)
         if self._adds_space:
             starts = bounds[:-1][np.diff(bounds) > 0]
-            data, bounds = np.insert(data, starts, ord(" ")), bounds + np.searchsorted(starts, bounds)
+            data = np.insert(data, starts, ord(" "))
+            bounds = bounds + np.searchsorted(starts, bounds)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
@@ -138,8 +139,8 @@ class PieceVocabulary:
         end, length, piece, depth = end[order], length[order], piece[order], depth[order]
         source = np.where(length == depth, 0, end - length)
 
-        through = np.where(self._is_fallback, _FALLBACK_WEIGHT, alpha * self.log_probabilities)[piece]
-        edges = run_bounds(end)
+        weights = np.where(self._is_fallback, _FALLBACK_WEIGHT, alpha * self.log_probabilities)
+        through, edges = weights[piece], run_bounds(end)
         nodes, forward = end[edges[:-1]], np.zeros(len(data) + 1)
         for first, last in pairwise(run_bounds(depth[edges[:-1]]).tolist()):
             level = slice(edges[first], edges[last])

@@ -44,13 +44,13 @@ def train_quality_model(
     hidden_units: int = 32,
     seed: int = 0,
 ) -> QualityModel:
-    """Learn word vectors from all ``docs``, and a network from ``labels`` (``doc_id``, ``quality``).
+    """Learn word vectors from all ``docs``, and a network from the ``quality`` in ``labels``.
 
     The network is fitted on at most ``max_training_rows`` labelled documents, chosen by a hash of
     their id; only their pooled vectors are collected.
 
-    A label is ignored if its id is null or names no document, if it is neither 0 nor 1, or if the id
-    has both. Repeated labels count once, and of several texts with one id the smallest is used.
+    A label is ignored if its id is null or names no document, if it is neither 0 nor 1, or if the
+    id has both. Repeated labels count once, and of several texts with one id the smallest is used.
     Without any labels, the model accepts everything.
     """
     words = learn_word_vectors(docs)

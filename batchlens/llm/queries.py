@@ -70,7 +70,9 @@ def quality_model(spark: SparkSession, table_dir: str) -> QualityModel:
     return train_quality_model(read_table(spark, table_dir, "documents"), labels)
 
 
-def token_counts(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it overruns a context of 512 tokens."""
     docs = read_table(spark, table_dir, "documents")
     counts = count_tokens(docs, tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))

@@ -81,7 +81,8 @@ def learn_word_vectors(
             for gap in range(1, window + 1):
                 same_text = owners[gap:] == owners[:-gap]
                 before, after = words[:-gap][same_text], words[gap:][same_text]
-                for rows, neighbours in ((before * dimensions, after), (after * dimensions, before)):
+                for own, neighbours in ((before, after), (after, before)):
+                    rows = own * dimensions
                     for columns, sign in entries:
                         np.add.at(sums, rows + columns[neighbours], sign)
         yield _filled_rows(sums.reshape(shape))

@@ -43,6 +43,6 @@ def repeated_words(docs: list[tuple[int | None, str | None]], width: int) -> lis
         for window in windows[-1]:
             first_holder[window] = min(first_holder.get(window, doc_id), doc_id)
     return [
-        {i + k for i, window in enumerate(own) if first_holder[window] < doc_id for k in range(width)}
+        {i + k for i, run in enumerate(own) if first_holder[run] < doc_id for k in range(width)}
         for (doc_id, _), own in zip(docs, windows)
     ]

@@ -40,8 +40,8 @@ ODD_TEXTS = [
     "  Two  words ",
     "it's they're 'tis ''s 12345 x\n\n y",
     "a<|endoftext|>b <|endoftext|> <s> </s> <unk> <0x41>",
-    "▁literal ▁ sign, no break space, \x00 and \x1c",
-    "Ünïcödé 日本語のテキスト 🙂👩‍👩‍👧 é İß ﻿�",
+    "▁literal ▁ sign, no\u00a0break\u2003space, \x00 and \x1c",
+    "Ünïcödé 日本語のテキスト 🙂👩\u200d👩\u200d👧 e\u0301 İß \ufeff\ufffd",
 ]
 
 _SYLLABLES = "ba ce di fo gu ha ji ko lu ma ne or pi qua re si tu ve wi yo".split()

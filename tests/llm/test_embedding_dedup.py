@@ -64,7 +64,8 @@ def test_clusters_chains_and_copies_in_overfull_cells(strained_spark):
     degrees = (linked.sum(axis=1) - 1).tolist()
     expected = [(i, n, first, i == first) for i, n, first in zip(ids, degrees, components)]
     rows = table(strained_spark, zip(ids, vectors.tolist(), labels.tolist()), "embeddings")
-    assert_same_rows(embedding_groups(rows, CollisionSearch(recall=1 - 1e-8, cell_rows=24)), expected)
+    search = CollisionSearch(recall=1 - 1e-8, cell_rows=24)
+    assert_same_rows(embedding_groups(rows, search), expected)
 
 
 def test_odd_vectors_labels_and_ids(spark):

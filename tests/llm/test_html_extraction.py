@@ -40,13 +40,14 @@ PAGES = {
         f"{FIRST}\nYes\n{SECOND}",
     ),
     "references, spaces and inline tags": (
-        """<article><p> A &amp;amp; b\n\t&lt;c&gt; &#233;&#x4e2d; <b>bo</b>ld<br>line <a href=/>link</a>
-        <span class="ad">Buy</span><span hidden>No</span><script>"</p>"</script><!-- no --> end.""",
+        """<article><p> A &amp;amp; b\n\t&lt;c&gt; &#233;&#x4e2d; <b>bo</b>ld<br>line
+        <a href=/>link</a> <span class="ad">Buy</span><span hidden>No</span>
+        <script>"</p>"</script><!-- no --> end.""",
         "A &amp; b <c> é中 bold line link end.",
     ),
     "lists and tables": (
-        f"""<body class="sidebar"><div class="has-sidebar"><article><p>{FIRST}<ul><li>One<li>Two</ul>
-        <table><tr><td>1<td>2</table><ul>{LINKS}</ul></article>""",
+        f"""<body class="sidebar"><div class="has-sidebar"><article><p>{FIRST}
+        <ul><li>One<li>Two</ul><table><tr><td>1<td>2</table><ul>{LINKS}</ul></article>""",
         f"{FIRST}\nOne\nTwo\n1\n2",
     ),
     "a tiny article": (f"<nav>{LINKS}</nav><article><h1>A</h1><p>A</article><footer>B", "A\nA"),
@@ -92,7 +93,8 @@ def test_neighbours_decide_about_a_doubtful_block():
 def test_odd_rows(spark):
     long_page = "<article>" + f"<p>{FIRST}" * 20_000
     deep_page = "<div>" * 20_000 + FIRST
-    rows = [(1, None, None), (1, None, None), (2, "u", ""), (None, "u", deep_page), (3, "", long_page)]
+    rows = [(1, None, None), (1, None, None), (2, "u", "")]
+    rows += [(None, "u", deep_page), (3, "", long_page)]
     texts = ["", "", "", FIRST, "\n".join([FIRST] * 20_000)]
     pages = table(spark, rows, "pages")
     expected = [(page_id, url, text) for (page_id, url, _), text in zip(rows, texts)]

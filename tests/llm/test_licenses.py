@@ -44,7 +44,8 @@ def test_form_is_ignored_and_wording_is_not(spark):
 
 
 def test_odd_rows_against_a_folder_with_twin_and_empty_texts(spark, tmp_path):
-    for name, text in {"B-1.0": "Use it freely.", "A-1.0": "USE IT, FREELY", "Empty": "..."}.items():
+    known = {"B-1.0": "Use it freely.", "A-1.0": "USE IT, FREELY", "Empty": "..."}
+    for name, text in known.items():
         (tmp_path / f"{name}.txt").write_text(text)
     docs = odd_documents()
     rows = table(spark, [*docs, (90, "use it\nfreely"), (90, "use it\nfreely")])

@@ -85,4 +85,4 @@ def test_foreign_ids_decode_to_something_defined(spark, model_file, library):
     lists = [None, [], [library.bos_id(), word, library.eos_id()], [word, None], [half_character]]
     rows = spark.createDataFrame(pa.table({"ids": pa.array(lists, pa.list_(pa.int32()))}))
     decoded = [text for (text,) in rows_of(rows.select(decode_pieces(F.col("ids"), model_file)))]
-    assert decoded == [None, "", "rain", "rain ⁇ ", "�"]
+    assert decoded == [None, "", "rain", "rain ⁇ ", "\ufffd"]

@@ -55,7 +55,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium_dir, tmp_pat
     labels = dict(read_rows(medium_dir, "labels", "doc_id", "quality"))
     scored = rows_of(queries.quality_scores(spark, medium_dir))
     held_out = {i for i, *_ in scored if zlib.crc32(str(i).encode()) % 4 == 2}
-    assert all(held == (i in held_out) and said == (score >= 0.7) for i, held, score, said in scored)
+    assert {i for i, held, _, _ in scored if held} == held_out
+    assert all(said == (score >= 0.7) for _, _, score, said in scored)
     for label in (0, 1):
         verdicts = [said for i, held, _, said in scored if held and labels.get(i) == label]
         assert np.mean(np.array(verdicts) == label) >= 0.9
@@ -82,7 +83,7 @@ def test_odd_rows_and_odd_labels(spark):
     assert rows_of(kept.select("doc_id")) == [(None,)]
 
 
-@pytest.mark.parametrize(("labels", "accepted"), [([], True), ([1, 1, 1], True), ([0, 0, 0], False)])
+@pytest.mark.parametrize(("labels", "accepted"), [([], True), ([1] * 3, True), ([0] * 3, False)])
 def test_without_both_labels_all_get_the_same_verdict(labels, accepted):
     network = fit_network(np.ones((len(labels), 4)), np.array(labels, float), 8, seed=0)
     assert ((network.probabilities(np.eye(4)) >= 0.7) == accepted).all()

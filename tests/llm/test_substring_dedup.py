@@ -31,7 +31,9 @@ def assert_like_brute_force(spark, docs: list[tuple], width: int) -> None:
     assert any(places for _, places, _ in expected)
 
 
-@given(st.lists(st.text("ab", max_size=12), max_size=3), st.text("abc", max_size=25), st.integers(1, 5))
+@given(
+    st.lists(st.text("ab", max_size=12), max_size=3), st.text("abc", max_size=25), st.integers(1, 5)
+)
 def test_factors_cover_exactly_the_shared_windows(blocks, words, width):
     factors = list(Reference(blocks).long_factors(words, width))
     assert all(any(words[start:end] in block for block in blocks) for start, end in factors)

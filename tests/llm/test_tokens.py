@@ -20,7 +20,8 @@ from batchlens.llm.token_files import Shard, read_token_files, write_token_files
 from tests.llm.corpus import odd_documents, prose, read_rows, table
 from tests.support import assert_same_rows, rows_of
 
-FRAGMENTS = [*" \n\t'sdtrevlm1!é中 \u0085\x1c٣", "<|endoftext|>", "<|", "  ", "'ll", "\U00016ac0"]
+FRAGMENTS = [*" \n\t'sdtrevlm1!é中\u00a0\u0085\x1c٣", "<|endoftext|>", "<|", "  ", "'ll"]
+FRAGMENTS.append("\N{TANGSA DIGIT ZERO}")
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(max_size=12)
 
 
