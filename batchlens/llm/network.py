@@ -38,9 +38,18 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int, seed: int) -> Network:
+def fit_network(
+    features: np.ndarray,
+    labels: np.ndarray,
+    hidden_units: int,
+    seed: int,
+    emphasis: np.ndarray | float = 1.0,
+) -> Network:
     """Train on all rows, and take the temperature from folds that were left out in turn.
 
+    Each feature is scaled to a deviation of its ``emphasis``, so one with little needs more
+    evidence to overcome the penalty on weights.
+
     With fewer than two rows of either label there is nothing to learn, and every input gets the
     share of label 1, counting one more row that has it. Without any rows that is nearly 1.
     """
@@ -54,9 +63,9 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int, see
     folds[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % _FOLDS
     logits = np.empty(len(labels))
     for left_out in (folds == fold for fold in range(_FOLDS)):
-        trial = _train(features[~left_out], labels[~left_out], hidden_units, seed)
+        trial = _train(features[~left_out], labels[~left_out], hidden_units, seed, emphasis)
         logits[left_out] = trial.logits(features[left_out])
-    network = _train(features, labels, hidden_units, seed)
+    network = _train(features, labels, hidden_units, seed, emphasis)
     return replace(network, temperature=fit_temperature(logits, labels))
 
 
@@ -71,10 +80,16 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(_TEMPERATURES[np.argmin(losses)])
 
 
-def _train(features: np.ndarray, labels: np.ndarray, hidden_units: int, seed: int) -> Network:
+def _train(
+    features: np.ndarray,
+    labels: np.ndarray,
+    hidden_units: int,
+    seed: int,
+    emphasis: np.ndarray | float,
+) -> Network:
     """Minimise the penalised log loss with Adam, at a rate that falls to zero."""
     random, width = np.random.default_rng(seed), features.shape[1]
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+    centre, scale = features.mean(axis=0), (features.std(axis=0) + 1e-3) / emphasis
     inputs = (features - centre) / scale
     parameters = [
         random.normal(0, width**-0.5, (width, hidden_units)),

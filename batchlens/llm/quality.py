@@ -78,6 +78,6 @@ def train_quality_model(
         .toArrow()
         .sort_by("doc_id")
     )
-    features = flat(examples["pooled"]).reshape(len(examples), words.pool([]).shape[1])
-    network = fit_network(features, examples["quality"].to_numpy(), hidden_units, seed)
-    return QualityModel(words, network)
+    features = flat(examples["pooled"]).reshape(len(examples), len(words.emphasis))
+    targets = examples["quality"].to_numpy()
+    return QualityModel(words, fit_network(features, targets, hidden_units, seed, words.emphasis))

@@ -24,6 +24,8 @@ _SLOTS_PER_ROW = 32
 
 # Pooling adds this many zero vectors, so that a text of three words doesn't look extreme.
 _PRIOR_WORDS = 5
+_SUMMARIES = 5
+_DIMENSION_EMPHASIS = 0.25
 
 
 class WordVectors:
@@ -36,26 +38,33 @@ class WordVectors:
     def of(self, word: str) -> np.ndarray:
         return self.vectors[_slots(self._splitter, [word], len(self.vectors))[0][0]]
 
+    @property
+    def emphasis(self) -> np.ndarray:
+        """How much each pooled number should count at first. The many must not drown the few."""
+        return np.repeat([_DIMENSION_EMPHASIS, 1.0], [2 * self.vectors.shape[1], _SUMMARIES])
+
     def pool(self, texts: list[str]) -> np.ndarray:
-        """A row per text: the mean and deviation of its word vectors, and four summaries of them.
+        """A row per text: the mean and deviation of its word vectors, and five summaries of them.
 
-        These are the mean's length, the logarithm of their number, the share that repeats an
-        earlier one, and the share of the commonest.
+        These are the mean's length, the logarithm of their number, and the shares of the commonest
+        one, of those that repeat an earlier one, and of those that repeat the one before.
         """
         size, dimensions = self.vectors.shape
         slots, bounds = _slots(self._splitter, texts, size)
-        pairs, counts = np.unique(owners_of(bounds) * size + slots, return_counts=True)
+        placed = owners_of(bounds) * size + slots
+        echoes = np.bincount(placed[1:][placed[1:] == placed[:-1]] // size, minlength=len(texts))
+        pairs, counts = np.unique(placed, return_counts=True)
         slots, counts = pairs % size, counts.astype(np.float32)
-        pooled = np.zeros((len(texts), 2 * dimensions + 4), np.float32)
-        edges = np.searchsorted(pairs, np.arange(len(texts) + 1) * size).tolist()
-        for row, words, (start, end) in zip(pooled, np.diff(bounds).tolist(), pairwise(edges)):
-            shares = counts[start:end] / (words + _PRIOR_WORDS)
-            vectors = self.vectors.take(slots[start:end], axis=0)
-            mean = shares @ vectors
-            row[:dimensions] = mean
-            row[dimensions:-4] = np.sqrt(np.maximum(shares @ vectors**2 - mean**2, 0))
-            repeats = (words - len(shares)) / (words + _PRIOR_WORDS)
-            row[-4:] = np.sqrt(mean @ mean), np.log1p(words), repeats, shares.max(initial=0)
+        edges = pairwise(np.searchsorted(pairs, np.arange(len(texts) + 1) * size).tolist())
+
+        pooled = np.zeros((len(texts), len(self.emphasis)), np.float32)
+        for row, words, echo, (start, end) in zip(pooled, np.diff(bounds).tolist(), echoes, edges):
+            total = words + _PRIOR_WORDS
+            shares, vectors = counts[start:end] / total, self.vectors.take(slots[start:end], axis=0)
+            mean = row[:dimensions] = shares @ vectors
+            row[dimensions:-_SUMMARIES] = np.sqrt(np.maximum(shares @ vectors**2 - mean**2, 0))
+            repetition = shares.max(initial=0), (words - len(shares)) / total, echo / total
+            row[-_SUMMARIES:] = np.sqrt(mean @ mean), np.log1p(words), *repetition
         return pooled
 
 
