@@ -7,8 +7,10 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from itertools import groupby, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,6 +95,37 @@ def writing_files(rows: DataFrame, location: str, text: str) -> DataFrame:
     return rows.mapInArrow(write, rows.schema)
 
 
+def writing_lines(rows: DataFrame, location: str, header: str) -> DataFrame:
+    """Write each row's ``line`` to its ``path``; a file's rows must follow each other in one task.
+
+    The result has one row of each file, with the ``line_count`` in place of the line. Lines stream
+    through, and a file gets its name only once it is whole, so a retried task does no harm.
+    """
+    location = Folder(rows.sparkSession, location).location
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_file_system(location)
+        for path, runs in groupby(_runs(batches, "path"), lambda run: run["path"][0].as_py()):
+            folder, line_count = posixpath.dirname(f"{root}/{path}"), 0
+            file_system.create_dir(folder)
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft, compression=None) as stream:
+                stream.write(f"{header}\n".encode())
+                for run in runs:
+                    stream.write("\n".join([*run["line"].to_numpy(False), ""]).encode())
+                    line_count += len(run)
+            file_system.move(draft, f"{root}/{path}")
+            yield run[:1].drop_columns("line").append_column("line_count", pa.array([line_count]))
+
+    return rows.mapInArrow(write, rows.drop("line").schema.add("line_count", "long"))
+
+
+def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch[column]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+
 def open_file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a qualified location as a task can use it, and the path within it."""
     if location.startswith("file:"):

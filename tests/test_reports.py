@@ -192,4 +192,4 @@ def test_the_parts_of_a_chart_of_many_years_continue_its_order(spark, tmp_path):
 
     parts = sorted(tmp_path.glob("plots/*/*/*.csv"))
     dates = [row["date"] for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-    assert len(parts) > 10 and dates == [str(point[4]) for point in points]
+    assert len(parts) == len(years) and dates == [str(point[4]) for point in points]
