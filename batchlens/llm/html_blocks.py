@@ -8,7 +8,7 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # What the markup around a block declares it to be.
-UNMARKED, CONTENT, BOILERPLATE = 0, 1, 2
+UNMARKED, CONTENT, BOILERPLATE, FORM = 0, 1, 2, 3
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -34,7 +34,7 @@ _IMPLIED_ENDS = {
 }
 
 # Tags, ARIA roles, and words of class names and ids that mark boilerplate or content.
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav".split())
 _BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
@@ -128,7 +128,11 @@ class _BlockReader(HTMLParser):
                 self._link_characters += len(data.strip())
 
     def close(self) -> None:
-        super().close()
+        """End as a browser does: an unfinished tag or comment is no text.
+
+        The parser's own way, to try it again at every ``<``, takes quadratic time.
+        """
+        self.feed("<br>")
         self._end_block()
 
     def _end_block(self) -> None:
@@ -142,7 +146,10 @@ class _BlockReader(HTMLParser):
 
 
 def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
-    """Boilerplate holds for all inside it, like an article in a comment, except the main part."""
+    """Boilerplate holds for all inside it, like an article in a comment, except the main part.
+
+    A form doesn't hold for an article, since some sites wrap their whole page in one.
+    """
     if tag == "main" or attributes.get("role") == "main":
         return CONTENT
     if outer == BOILERPLATE or tag in ("html", "body"):
@@ -152,7 +159,9 @@ def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
     is_page_header = (tag == "header" or "header" in words) and outer != CONTENT
     if is_page_header or tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS:
         return BOILERPLATE
-    return CONTENT if tag == "article" or words & _CONTENT_WORDS else outer
+    if tag == "form":
+        return FORM
+    return CONTENT if tag == "article" or (outer != FORM and words & _CONTENT_WORDS) else outer
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:

@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.html_blocks import BOILERPLATE, CONTENT, HEADINGS, UNMARKED, Block, read_blocks
+from batchlens.llm.html_blocks import (
+    BOILERPLATE,
+    CONTENT,
+    FORM,
+    HEADINGS,
+    UNMARKED,
+    Block,
+    read_blocks,
+)
 from batchlens.llm.min_cut import source_side
 from batchlens.llm.network import sigmoid
 from batchlens.llm.text import map_texts, whole_text
@@ -34,8 +42,8 @@ PRIOR_WEIGHTS = {
     "claims_copyright": -2.0,
 }
 
-# Log odds that the markup adds: for its two verdicts, and for lying outside the marked content.
-_ZONE_ODDS = {CONTENT: 6.0, BOILERPLATE: -16.0}
+# Log odds that the markup adds: for its verdicts, and for lying outside the marked content.
+_ZONE_ODDS = {CONTENT: 6.0, BOILERPLATE: -16.0, FORM: -16.0}
 _OUTSIDE_ODDS = -7.0
 
 # Marked content speaks against the unmarked text unless that is so many times as long.

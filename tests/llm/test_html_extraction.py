@@ -51,8 +51,10 @@ PAGES = {
         f"{FIRST}\nOne\nTwo\n1\n2",
     ),
     "a tiny article": (f"<nav>{LINKS}</nav><article><h1>A</h1><p>A</article><footer>B", "A\nA"),
+    "a page inside a form": (f"<form><p>{OTHER}<article><p>{FIRST}</article></form>", FIRST),
     "plain text": (FIRST, FIRST),
     "only boilerplate": (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", ""),
+    "tags that never end": (f"<p>{FIRST} &amp" + "<a " * 50_000, f"{FIRST} &"),
     "broken markup": (f"</div></p><![oops]><article><p>{FIRST}</b></article><a href=", FIRST),
 }
 
