@@ -26,6 +26,9 @@ _SPACE_SIGN = "▁"
 # The log weight of a fallback byte: so low that one is drawn only where no pieces would do.
 _FALLBACK_WEIGHT = -1000.0
 
+# A run like "aaaa…" that pieces could span without end is cut after every so many bytes.
+MAX_STRETCH_BYTES = 4096
+
 
 class _Lattice(NamedTuple):
     """The pieces that can end at each node. Node ``i`` follows byte ``i - 1``; 0 is any start."""
@@ -78,7 +81,7 @@ class PieceVocabulary:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _with_forced_cuts(np.flatnonzero(is_cut))
         stretches = Tokens(as_binaries(data, cuts), np.searchsorted(cuts, bounds))
         distinct, places = stretches.distinct()
         distinct_data, distinct_bounds = bytes_of(distinct)
@@ -156,6 +159,12 @@ class PieceVocabulary:
         return _Lattice(first_edge, source, piece, length, chance)
 
 
+def _with_forced_cuts(cuts: np.ndarray) -> np.ndarray:
+    long = np.flatnonzero(np.diff(cuts) > MAX_STRETCH_BYTES)
+    forced = [np.arange(cuts[at], cuts[at + 1], MAX_STRETCH_BYTES)[1:] for at in long]
+    return np.sort(np.concatenate([cuts, *forced])) if forced else cuts
+
+
 def _sample_backward(
     lattice: _Lattice, node: np.ndarray, at: np.ndarray, stream: np.ndarray, ending_at: np.ndarray
 ) -> None:

@@ -14,8 +14,9 @@ from batchlens.llm.text import map_texts, whole_text
 def sample_pieces(docs: DataFrame, model_file: str, alpha: float = 0.5, seed: int = 0) -> DataFrame:
     """``doc_id``, ``piece_ids``, ``n_pieces`` and ``lossless`` for every row, without a shuffle.
 
-    The ids are an exact draw from all segmentations of the text, by forward filtering and backward
-    sampling. ``alpha`` 0 draws uniformly, and a large one gives the likeliest segmentation. The
+    The ids are drawn from all segmentations of the text by forward filtering and backward
+    sampling; only in an unbroken run of over 4,096 bytes are some piece borders fixed.
+    ``alpha`` 0 draws uniformly, and a large one gives the likeliest segmentation. The
     draw depends only on ``seed``, ``doc_id`` and the text, so it survives any repartitioning or
     retry; use a new seed for each epoch. ``lossless`` says that the ids were decoded again and
     gave the text, byte for byte.

@@ -66,7 +66,7 @@ def test_any_text_comes_back_and_ignores_its_neighbours(vocabulary, library, tex
 
 
 def test_odd_rows_round_trip(spark, model_file):
-    docs = odd_documents(long_words=450_000)
+    docs = [*odd_documents(long_words=450_000), (60, " " * 2_000_000 + "x" * 2_000_000)]
     encoded = sample_pieces(table(spark, docs), model_file)
     decoded = encoded.select("doc_id", decode_pieces(F.col("piece_ids"), model_file), "lossless")
     assert_same_rows(decoded, [(doc_id, text or "", True) for doc_id, text in docs])
