@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import io
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm.arrays import as_lists, flat
 from batchlens.llm.network import Network, fit_network
 from batchlens.llm.text import map_texts, whole_text
 from batchlens.llm.word_vectors import WordVectors, learn_word_vectors
+from batchlens.sources.folders import Folder
 
 MIN_SCORE = 0.7
 
+_MODEL_FILE = "quality_model.npz"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -36,6 +40,17 @@ class QualityModel:
         """The rows that score at least ``min_score``, unchanged, whatever their ids."""
         return docs.where(self.score() >= min_score)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in a folder that holds none yet."""
+        content = io.BytesIO()
+        np.savez(content, vectors=self.words.vectors, **asdict(self.network))
+        Folder(spark, folder).write(_MODEL_FILE, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        arrays = dict(np.load(io.BytesIO(Folder(spark, folder).read(_MODEL_FILE))))
+        return cls(WordVectors(arrays.pop("vectors")), Network(**arrays))
+
 
 def train_quality_model(
     docs: DataFrame,

@@ -9,7 +9,7 @@ import pytest
 
 from batchlens.llm import queries
 from batchlens.llm.network import fit_network, fit_temperature, sigmoid
-from batchlens.llm.quality import train_quality_model
+from batchlens.llm.quality import QualityModel, train_quality_model
 from batchlens.llm.word_vectors import learn_word_vectors
 from tests.llm.corpus import (
     arrow_rows,
@@ -67,7 +67,7 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium_dir, tmp_pat
     assert_same_rows(queries.quality_scores(spark, spoiled_dir), scored)
 
 
-def test_odd_rows_and_odd_labels(spark):
+def test_odd_rows_and_odd_labels(spark, tmp_path):
     good, bad = range(100, 160), range(200, 260)
     docs = [*((i, prose(i, i - 80)) for i in good), *((i, junk(i)) for i in bad), *odd_documents()]
     labels = [*((i, 1) for i in good), *((i, 0) for i in bad)]
@@ -78,7 +78,8 @@ def test_odd_rows_and_odd_labels(spark):
     scores = [score for (score,) in rows_of(table(spark, docs).select(model.score()))]
     assert len(scores) == len(docs) and all(0 <= score <= 1 for score in scores)
     fresh = table(spark, [(None, prose(1, 50)), *((i, junk(i)) for i in range(3))])
-    kept = model.keep_good(fresh)
+    model.save(spark, str(tmp_path))
+    kept = QualityModel.load(spark, str(tmp_path)).keep_good(fresh)
     assert kept.columns == fresh.columns
     assert rows_of(kept.select("doc_id")) == [(None,)]
 
