@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.arrays import as_lists, flat, run_bounds, window_hashes
 from batchlens.llm.lempel_ziv import Reference
+from batchlens.llm.tables import materialize_and_release
 from batchlens.llm.text import map_texts, slices, split_at_blanks, whole_text
-from batchlens.runtime import materialize, task_count
+from batchlens.runtime import task_count
 
 MIN_WORDS = 13
 
@@ -66,7 +67,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """
     emptied = (F.size("spans") > 0) & (F.col("kept_text") == "")
     kept = _parsed(docs, min_words).where(~emptied)
-    return kept.select(F.col("row").withField("text", F.col("kept_text")).alias("row")).select("row.*")
+    return kept.withColumn("row", kept["row"].withField("text", F.col("kept_text"))).select("row.*")
 
 
 def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
@@ -74,7 +75,8 @@ def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
         raise ValueError("min_words must be positive")
     doc_id = F.col("doc_id").cast("long")
     texts = docs.where(doc_id.isNotNull()).select(doc_id, whole_text())
-    references = _reference_blocks(texts, materialize(_block_links(texts, min_words)), min_words)
+    links = materialize_and_release(_block_links(texts, min_words))
+    references = _reference_blocks(texts, links, min_words)
 
     # Only the texts that have something to be compared with are handed to Python.
     to_parse = F.when(F.col("references").isNotNull(), whole_text("row.text")).otherwise("")

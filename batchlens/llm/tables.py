@@ -6,12 +6,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm.text import whole_text
+from batchlens.runtime import materialize
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/{name}.parquet")
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, and have Spark release the shuffles behind them at once.
+
+    It would otherwise keep them on the executors' disks until the next garbage collection.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        # The setting applies to the DataFrames that are made while it holds.
+        return materialize(rows.select("*"))
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def document_key() -> Column:
     """A key that is never null, and equal only for rows with the same ``doc_id`` and text."""
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("document")
