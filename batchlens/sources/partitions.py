@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from batchlens.functions.columns import ColumnOrName, as_column
 from batchlens.schemas import Table
 
-BUCKET, PERIOD = "_bucket", "_period"
+BUCKET, PERIOD = "unit_bucket", "partition_date"
 
 
 def partition_columns(table: Table, buckets: int) -> dict[str, Column]:

@@ -1,7 +1,7 @@
 """Plain Parquet tables in a folder, which jobs read, append to and correct::
 
     readings.parquet/_common_metadata
-    readings.parquet/_bucket=3/_period=2024-03-01/part-....parquet
+    readings.parquet/unit_bucket=3/partition_date=2024-03-01/part-....parquet
     batch_info.parquet/part-....parquet
 
 Any Parquet reader gets a table's current rows. An append adds files, and an upsert writes the

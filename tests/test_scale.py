@@ -72,7 +72,7 @@ def test_the_lookup_of_a_batch_reads_only_its_partitions(spark, medium_dir, tmp_
 
     assert_same_rows(lookup, defined(medium_dir, "named_batch_difference"))
     assert 0 < len(lookup.inputFiles()) < len(store.read(READINGS).inputFiles()) / 4
-    assert re.search(r"PartitionFilters: \[.*_period", plan_of(lookup, capsys))
+    assert re.search(r"PartitionFilters: \[.*partition_date", plan_of(lookup, capsys))
 
 
 def test_a_load_neither_shuffles_nor_checkpoints_file_text(spark, all_plans_of):

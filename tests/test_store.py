@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 import pytest
 
 from batchlens.schemas import READINGS, Table
@@ -110,7 +110,7 @@ def test_any_parquet_reader_sees_upserts_deletions_and_added_columns(spark, stor
     folder, columns = tmp_path / "own" / "readings.parquet", traced.schema.names
     assert_same_rows(store.read(traced), expected)
     assert_same_rows(spark.read.parquet(str(folder)).select(columns), expected)
-    assert ds.dataset(list(folder.rglob("part-*.parquet"))).count_rows() == 3
+    assert_same_rows(pq.read_table(folder, columns=columns[:4]), [row[:4] for row in expected])
     assert len(before & set(store.read(READINGS).inputFiles())) == 1
 
 
