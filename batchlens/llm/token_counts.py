@@ -6,54 +6,46 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.arrays import as_lists, owners_of
 from batchlens.llm.byte_bpe import ByteLevelBpe
-from batchlens.llm.tables import document_key, repeat_copies
+from batchlens.llm.tables import document_key, materialize_and_release, repeat_copies
 from batchlens.llm.text import slices, whole_text
-from batchlens.runtime import materialize
 
 _DOCUMENT = ("doc_id", "text_hash", "n_bytes")
+_ENTRY = ["rare", "frequency"]
 
 # What a vocabulary row takes in a broadcast besides its text.
-_ROW_OVERHEAD_BYTES = 32
+_ROW_OVERHEAD_BYTES = 12
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = 8 << 20) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = 16 << 20
+) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, as a byte-level BPE tokenizer counts.
 
     Pieces are counted once per distinct pre-token of the corpus. That vocabulary is joined to each
     document's pre-token frequencies, and the products are summed. Its most used ``broadcast_bytes``
-    are broadcast, so no hot word is ever shuffled; the rest meet in a shuffle join.
+    are joined inside the scanning tasks, so no hot word is ever shuffled; the rare ones meet in a
+    shuffle join.
 
     No begin or end token is counted, and a special token's string in a text counts as one. An
     empty text has no tokens. Rows with null or repeated ids are counted like any other.
     """
     tokenizer = ByteLevelBpe(tokenizer_file)
-    vocabulary = materialize(piece_counts(docs, tokenizer))
-    common = F.broadcast(_most_used(vocabulary, broadcast_bytes))
-
-    # All common pre-tokens of a document fold into one row; each rare one keeps its own.
-    rare = F.when(F.col("pieces").isNull(), F.col("pre_token")).alias("rare")
-    folded = (
-        _pre_token_frequencies(docs, tokenizer)
-        .join(common, "pre_token", "left")
-        .groupBy(*_DOCUMENT, rare)
-        .agg(
-            F.sum(F.col("frequency") * F.col("pieces")).alias("common_tokens"),
-            F.sum("frequency").alias("frequency"),
-            F.count_if("opens_row").alias("copies"),
-        )
-    )
-    # A stand-in key spreads the folded rows over the join; what it matches is not used.
+    vocabulary = materialize_and_release(piece_counts(docs, tokenizer))
+    frequencies = _frequencies(docs, tokenizer, _most_used(vocabulary, broadcast_bytes))
+
+    # A stand-in key spreads the rows without a rare pre-token; what it matches is not used.
     join_key = F.coalesce("rare", F.xxhash64(*_DOCUMENT).cast("string"))
-    tokens = F.coalesce("common_tokens", F.col("frequency") * F.col("pieces"), F.lit(0))
+    tokens = F.zeroifnull("common_tokens") + F.zeroifnull(F.col("frequency") * F.col("pieces"))
     totals = (
-        folded.join(vocabulary, join_key == F.col("pre_token"), "left")
+        frequencies.join(vocabulary, join_key == F.col("pre_token"), "left")
         .groupBy(*_DOCUMENT)
-        .agg(F.sum(tokens).alias("tokens"), F.sum("copies").alias("copies"))
+        .agg(F.sum(tokens).alias("tokens"), F.count("common_tokens").alias("copies"))
     )
     n_tokens = F.expr("tokens div copies").alias("n_tokens")
     return repeat_copies(totals.select("doc_id", "n_bytes", n_tokens, "copies"))
@@ -64,8 +56,8 @@ def piece_counts(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
 
     def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            uses = tokenizer.pre_tokens(batch["text"]).values.value_counts()
-            yield pa.record_batch([uses.field(0).cast(pa.string()), uses.field(1)], ["text", "uses"])
+            distinct, uses = tokenizer.pre_tokens(batch["text"]).values.value_counts().flatten()
+            yield pa.record_batch({"text": distinct.cast(pa.string()), "uses": uses})
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -82,7 +74,7 @@ def piece_counts(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
     )
 
 
-def _most_used(vocabulary: DataFrame, max_bytes: int) -> DataFrame:
+def _most_used(vocabulary: DataFrame, max_bytes: int) -> pa.Table:
     """The top of the vocabulary that fits ``max_bytes``, by a histogram of at most 256 bins."""
     level = F.floor(4 * F.log2("uses"))
     size = F.sum(F.octet_length("pre_token") + _ROW_OVERHEAD_BYTES)
@@ -92,23 +84,31 @@ def _most_used(vocabulary: DataFrame, max_bytes: int) -> DataFrame:
         if max_bytes < 0:
             too_rare = number
             break
-    return vocabulary.where(level > too_rare).select("pre_token", "pieces")
+    return vocabulary.where(level > too_rare).select("pre_token", "pieces").toArrow()
+
 
+def _frequencies(docs: DataFrame, tokenizer: ByteLevelBpe, common: pa.Table) -> DataFrame:
+    """Per input row, the ``frequency`` of each ``rare`` pre-token, or one row without any.
 
-def _pre_token_frequencies(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
-    """A row per input row and distinct pre-token, or one without any for an empty text."""
+    The first of these rows also has ``common_tokens``, the sum over the row's common pre-tokens.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             pre_tokens = tokenizer.pre_tokens(batch["text"])
             distinct, places = pre_tokens.distinct()
+            distinct = distinct.cast(pa.string())
             pairs, uses = np.unique(owners_of(pre_tokens.bounds) << 32 | places, return_counts=True)
-            entries = pa.StructArray.from_arrays(
-                [distinct.cast(pa.string()).take(pairs & 0xFFFFFFFF), pa.array(uses)],
-                ["pre_token", "frequency"],
-            )
-            bounds = np.searchsorted(pairs, np.arange(len(batch) + 1) << 32)
-            yield batch.drop_columns("text").append_column("entries", as_lists(entries, bounds))
+            rows, places = pairs >> 32, pairs & 0xFFFFFFFF
+
+            joined = common["pieces"].take(pc.index_in(distinct, common["pre_token"]))
+            pieces = joined.fill_null(0).to_numpy()[places]
+            sums = np.bincount(rows, uses * pieces, len(batch)).astype(np.int64)
+            rare = np.flatnonzero(pieces == 0)
+            entries = pc.make_struct(distinct.take(places[rare]), uses[rare], field_names=_ENTRY)
+            bounds = np.searchsorted(rows[rare], np.arange(len(batch) + 1))
+            counted = batch.drop_columns("text").append_column("common_tokens", pa.array(sums))
+            yield counted.append_column("entries", as_lists(entries, bounds))
 
     texts = docs.select(document_key(), whole_text()).select(
         F.col("document.doc_id").cast("long").alias("doc_id"),
@@ -116,9 +116,11 @@ def _pre_token_frequencies(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFram
         F.octet_length("text").cast("long").alias("n_bytes"),
         "text",
     )
-    entries = "entries array<struct<pre_token: string, frequency: long>>"
-    return (
-        texts.mapInArrow(count, f"doc_id long, text_hash long, n_bytes long, {entries}")
-        .select(*_DOCUMENT, F.posexplode_outer("entries").alias("place", "entry"))
-        .select(*_DOCUMENT, "entry.*", (F.coalesce("place", F.lit(0)) == 0).alias("opens_row"))
+    counted = texts.mapInArrow(
+        count,
+        "doc_id long, text_hash long, n_bytes long, common_tokens long, "
+        "entries array<struct<rare: string, frequency: long>>",
     )
+    entries = counted.select("*", F.posexplode_outer("entries").alias("place", "entry"))
+    once = F.when(F.zeroifnull("place") == 0, F.col("common_tokens")).alias("common_tokens")
+    return entries.select(*_DOCUMENT, "entry.*", once)
