@@ -9,6 +9,7 @@ library is asked about each distinct pre-token only.
 from __future__ import annotations
 
 import re
+from array import array
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from batchlens.llm.arrays import bounds_of, bytes_of
+from batchlens.llm.arrays import bytes_of
 from batchlens.llm.text import CharacterKinds, Characters, Tokens
 
 _LETTER, _NUMBER, _MARK, _BLANK = 1, 2, 3, 4
@@ -24,9 +25,8 @@ _LETTER, _NUMBER, _MARK, _BLANK = 1, 2, 3, 4
 # The English endings that the byte-level pre-tokenizer keeps with their apostrophe.
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 
-# How many pre-tokens a task remembers the ids of, and how many it hands to the library at once.
+# How many pre-tokens a task remembers the ids of.
 _REMEMBERED = 500_000
-_ASKED_AT_ONCE = 2_000
 
 
 class ByteLevelBpe:
@@ -34,12 +34,12 @@ class ByteLevelBpe:
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(str(tokenizer_file))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
         if not _is_plain_byte_level(self._tokenizer):
             raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        longest_first = sorted(added, key=len, reverse=True)
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._added_ids = {token.content: token_id for token_id, token in added.items()}
+        self._byte_symbols = _byte_symbols()
+        longest_first = sorted(self._added_ids, key=len, reverse=True)
         self._added_token = re.compile("|".join(map(re.escape, longest_first)) or r"\A(?!)")
         self._kinds = CharacterKinds(self._kind_of)
         self._known_ids: dict[str, bytes] = {}
@@ -72,14 +72,15 @@ class ByteLevelBpe:
         return characters.cut(np.flatnonzero(is_cut))
 
     def ids_of(self, pre_tokens: list[str]) -> list[bytes]:
-        """The library's ids for each pre-token, as little-endian 32-bit integers."""
-        packed = []
-        for first in range(0, len(pre_tokens), _ASKED_AT_ONCE):
-            asked = pre_tokens[first : first + _ASKED_AT_ONCE]
-            answer = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(answer.ids, "<u4").tobytes()
-            bounds = 4 * bounds_of(np.bincount(answer.word_ids, minlength=len(asked)))
-            packed += [data[start:end] for start, end in pairwise(bounds.tolist())]
+        """The library's ids for each pre-token, as the bytes of unsigned 32-bit integers."""
+        tokenize, packed = self._tokenizer.model.tokenize, []
+        for pre_token in pre_tokens:
+            if pre_token in self._added_ids:
+                ids = [self._added_ids[pre_token]]
+            else:
+                symbols = pre_token.encode().decode("latin-1").translate(self._byte_symbols)
+                ids = [token.id for token in tokenize(symbols)]
+            packed.append(array("I", ids).tobytes())
         return packed
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +94,7 @@ class ByteLevelBpe:
         self._known_ids.update(zip(new, self.ids_of(new)))
         packed = pa.array(list(map(self._known_ids.get, distinct)), pa.large_binary())
         data, bounds = bytes_of(packed.take(places))
-        return data.view("<u4"), bounds[pre_tokens.bounds] // 4
+        return data.view(np.uint32), bounds[pre_tokens.bounds] // 4
 
     def _kind_of(self, character: str) -> int:
         """Asks the library, whose Unicode tables need not be those of this Python."""
@@ -103,6 +104,13 @@ class ByteLevelBpe:
         return _BLANK
 
 
+def _byte_symbols() -> list[str]:
+    """How the model writes each byte: as itself if that is printable, or else as a stand-in."""
+    alphabet = set(ByteLevel.alphabet())
+    stand_ins = iter(sorted(symbol for symbol in alphabet if ord(symbol) > 255))
+    return [chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256)]
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
