@@ -83,6 +83,9 @@ class ByteLevelBpe:
             packed.append(array("I", ids).tobytes())
         return packed
 
+    def count_pieces(self, pre_tokens: list[str]) -> list[int]:
+        return [len(ids) // 4 for ids in self.ids_of(pre_tokens)]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
         pre_tokens = self.pre_tokens(texts)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.arrays import as_lists, owners_of
-from batchlens.llm.byte_bpe import ByteLevelBpe
+from batchlens.llm.piece_counters import PieceCounter, load_piece_counter
 from batchlens.llm.tables import document_key, materialize_and_release, repeat_copies
 from batchlens.llm.text import slices, whole_text
 
@@ -25,7 +25,7 @@ _ROW_OVERHEAD_BYTES = 12
 def count_tokens(
     docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = 16 << 20
 ) -> DataFrame:
-    """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, as a byte-level BPE tokenizer counts.
+    """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, as the tokenizer's library counts.
 
     Pieces are counted once per distinct pre-token of the corpus. That vocabulary is joined to each
     document's pre-token frequencies, and the products are summed. Its most used ``broadcast_bytes``
@@ -35,7 +35,7 @@ def count_tokens(
     No begin or end token is counted, and a special token's string in a text counts as one. An
     empty text has no tokens. Rows with null or repeated ids are counted like any other.
     """
-    tokenizer = ByteLevelBpe(tokenizer_file)
+    tokenizer = load_piece_counter(tokenizer_file)
     vocabulary = materialize_and_release(piece_counts(docs, tokenizer))
     frequencies = _frequencies(docs, tokenizer, _most_used(vocabulary, broadcast_bytes))
 
@@ -51,7 +51,7 @@ def count_tokens(
     return repeat_copies(totals.select("doc_id", "n_bytes", n_tokens, "copies"))
 
 
-def piece_counts(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
+def piece_counts(docs: DataFrame, tokenizer: PieceCounter) -> DataFrame:
     """Every distinct ``pre_token`` of the corpus, with its ``uses`` and number of ``pieces``."""
 
     def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +61,7 @@ def piece_counts(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            pieces = [len(ids) // 4 for ids in tokenizer.ids_of(batch["text"].to_pylist())]
+            pieces = tokenizer.count_pieces(batch["text"].to_pylist())
             yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
 
     return (
@@ -87,7 +87,7 @@ def _most_used(vocabulary: DataFrame, max_bytes: int) -> pa.Table:
     return vocabulary.where(level > too_rare).select("pre_token", "pieces").toArrow()
 
 
-def _frequencies(docs: DataFrame, tokenizer: ByteLevelBpe, common: pa.Table) -> DataFrame:
+def _frequencies(docs: DataFrame, tokenizer: PieceCounter, common: pa.Table) -> DataFrame:
     """Per input row, the ``frequency`` of each ``rare`` pre-token, or one row without any.
 
     The first of these rows also has ``common_tokens``, the sum over the row's common pre-tokens.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from batchlens.llm import queries
@@ -60,6 +62,17 @@ def test_counts_do_not_depend_on_what_is_broadcast(spark, bpe_file, library_ids,
     assert_same_rows(count_tokens(table(spark, docs), bpe_file, broadcast_bytes), expected)
 
 
+@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "word_bpe_49k.json"])
+def test_counts_with_other_kinds_of_tokenizer(spark, name):
+    path, docs = queries.tokenizer_path(name), odd_documents()
+    if name.endswith(".model"):
+        encode = SentencePieceProcessor(model_file=path).encode
+    else:
+        encode = partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
+    expected = [(doc_id, len(encode(text or ""))) for doc_id, text in docs]
+    assert_same_rows(count_tokens(table(spark, docs), path, 2000).drop("n_bytes"), expected)
+
+
 def test_the_count_query_on_the_sample(spark, small_dir, library_ids):
     docs = read_rows(small_dir, "documents", "doc_id", "text")
     counts = [(i, len(text.encode()), len(library_ids(text))) for i, text in docs]
