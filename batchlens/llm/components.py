@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from batchlens.runtime import materialize
 from batchlens.sources.scratch import scratch_tables
 
+_LINKS_PER_FILE = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that ``links`` (``a``, ``b``) joins to another.
@@ -18,20 +20,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     factor, so the number of steps is logarithmic. A hub is aggregated before the shuffle, and its
     joins are plain equi-joins that adaptive execution splits.
     """
-    with scratch_tables(links.sparkSession) as save:
-        links = save(_undirected(links))
-        steps = []
-        while not links.isEmpty():
-            moves = save(_first_neighbours(links, order=len(steps)))
-            steps.append(moves)
+    spark = links.sparkSession
+    with scratch_tables(spark) as save:
+        links, steps = materialize(_undirected(links)), []
+        while size := links.count():
+            # The tables shrink with the graph, and so does the number of their files.
+            parts = max(size // _LINKS_PER_FILE, spark.sparkContext.defaultParallelism)
+            moves = save(_first_neighbours(links, order=len(steps)).coalesce(parts))
+            steps.append((moves, parts))
             moved = links.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b")
-            links = save(_undirected(moved.select("new_a", "new_b").toDF("a", "b")))
+            links = save(_undirected(moved.select("new_a", "new_b").toDF("a", "b")).coalesce(parts))
 
-        components = (steps.pop() if steps else links).toDF("node", "component")
-        for moves in reversed(steps):
+        components = (steps.pop()[0] if steps else links).toDF("node", "component")
+        for moves, parts in reversed(steps):
             followed = moves.join(components.toDF("target", "component"), "target", "left")
             reached = F.coalesce("component", "target").alias("component")
-            components = followed.select("node", reached)
+            components = followed.select("node", reached).coalesce(parts)
         return materialize(components)
 
 
