@@ -34,8 +34,8 @@ MIN_WORDS = 13
 # A block begins every so many words, and overlaps the next by one word less than a window.
 BLOCK_WORDS = 64
 
-# The windows of about this much text meet in one bucket of the index.
-_BUCKET_TEXT_BYTES = 4 << 20
+# The windows of at most this much text meet in one bucket of the index.
+_BUCKET_TEXT_BYTES = 12 << 20
 
 _LINK = "doc_id: long, block: int, source_id: long, source_block: int"
 _SPANS = "array<struct<first_word: long, n_words: long>>"
@@ -100,14 +100,18 @@ def _block_links(texts: DataFrame, min_words: int) -> DataFrame:
     proportion to the source's own length.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(4 * task_count(texts.sparkSession), text_bytes // _BUCKET_TEXT_BYTES)
+    tasks = task_count(texts.sparkSession)
+    buckets = tasks * (text_bytes // (tasks * _BUCKET_TEXT_BYTES) + 1)
     entries = texts.mapInArrow(
         partial(_index_slices, min_words=min_words, buckets=buckets),
         "bucket long, hashes array<long>, doc_ids array<long>, blocks array<int>, "
         f"links array<struct<{_LINK}>>",
     )
+    # Buckets are equally full, so dealing them in turn is more even than hashing their numbers.
     return (
-        entries.groupBy("bucket")
+        entries.withColumn("task", (F.col("bucket") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "bucket")
         .applyInArrow(_link_bucket, f"struct<{_LINK}>")
         .repartition("source_id")
         .groupBy("source_id", "source_block", "doc_id")
