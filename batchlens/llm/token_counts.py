@@ -22,9 +22,7 @@ _ENTRY = ["rare", "frequency"]
 _ROW_OVERHEAD_BYTES = 12
 
 
-def count_tokens(
-    docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = 16 << 20
-) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = 6 << 20) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, as the tokenizer's library counts.
 
     Pieces are counted once per distinct pre-token of the corpus. That vocabulary is joined to each
@@ -101,8 +99,7 @@ def _frequencies(docs: DataFrame, tokenizer: PieceCounter, common: pa.Table) ->
             pairs, uses = np.unique(owners_of(pre_tokens.bounds) << 32 | places, return_counts=True)
             rows, places = pairs >> 32, pairs & 0xFFFFFFFF
 
-            joined = common["pieces"].take(pc.index_in(distinct, common["pre_token"]))
-            pieces = joined.fill_null(0).to_numpy()[places]
+            pieces = _common_pieces(distinct, common)[places]
             sums = np.bincount(rows, uses * pieces, len(batch)).astype(np.int64)
             rare = np.flatnonzero(pieces == 0)
             entries = pc.make_struct(distinct.take(places[rare]), uses[rare], field_names=_ENTRY)
@@ -124,3 +121,11 @@ def _frequencies(docs: DataFrame, tokenizer: PieceCounter, common: pa.Table) ->
     entries = counted.select("*", F.posexplode_outer("entries").alias("place", "entry"))
     once = F.when(F.zeroifnull("place") == 0, F.col("common_tokens")).alias("common_tokens")
     return entries.select(*_DOCUMENT, "entry.*", once)
+
+
+def _common_pieces(distinct: pa.Array, common: pa.Table) -> np.ndarray:
+    """The pieces of each distinct pre-token, or 0 for a rare one. The smaller side is hashed."""
+    places = pc.index_in(common["pre_token"], distinct)
+    pieces = np.zeros(len(distinct), np.int64)
+    pieces[places.drop_null().to_numpy()] = common["pieces"].filter(places.is_valid()).to_numpy()
+    return pieces
