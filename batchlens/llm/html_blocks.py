@@ -36,10 +36,11 @@ _IMPLIED_ENDS = {
 # Tags, ARIA roles, and words of class names and ids that mark boilerplate or content.
 _BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav".split())
 _BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply search share "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies dialog footer gdpr "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "related replies reply respond search share sharing sidebar signup social sponsor sponsored "
+    "subscribe toolbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 # Class names such as "has-sidebar" or "tag-social" describe a page, not the element.
@@ -67,27 +68,39 @@ class _Element(NamedTuple):
     zone: int
     hidden: bool
     in_link: bool
+    number: int
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space collapsed."""
-    reader = _BlockReader()
-    # Browsers read a marked section as a comment; some versions of the parser reject it.
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
-    reader.close()
+    """The visible blocks in page order, with references decoded and white space collapsed.
+
+    A name such as "content-sidebar-wrap" can make a whole page look like boilerplate. Such a page
+    is read again, without believing the names of the elements around its first titled article.
+    """
+    reader = _BlockReader().read(html)
+    if reader.around_title and all(block.zone != CONTENT for block in reader.blocks):
+        reader = _BlockReader(wrappers=reader.around_title).read(html)
     return reader.blocks
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", "", (0, 0, 0), UNMARKED, hidden=False, in_link=False)]
+        self.around_title: frozenset[int] = frozenset()
+        self._wrappers = wrappers
+        self._open = [_Element("", "", (0, 0, 0), UNMARKED, hidden=False, in_link=False, number=0)]
         self._open_tags: Counter[str] = Counter()
         self._elements = 0
         self._parts: list[str] = []
         self._link_characters = 0
 
+    def read(self, html: str) -> _BlockReader:
+        # Browsers read a marked section as a comment; some versions of the parser reject it.
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
+        self.close()
+        return self
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_block()
@@ -98,18 +111,20 @@ class _BlockReader(HTMLParser):
                 self.handle_data(" ")
             return
         parent, attributes = self._open[-1], dict(attrs)
-        zone = _zone(tag, attributes, parent.zone)
+        self._elements += 1
+        zone = _zone(tag, self._believed(tag, attributes), parent.zone)
         hidden = parent.hidden or tag in _UNSHOWN or _is_hidden(attributes)
         if tag in _BLOCKS:
-            self._elements += 1
             block_tag, ancestry = tag, (self._elements, *parent.ancestry[:2])
         else:
             block_tag, ancestry = parent.block_tag, parent.ancestry
             # An advert inside a sentence is left out without breaking the sentence.
             hidden |= zone == BOILERPLATE and parent.zone != BOILERPLATE
         in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, block_tag, ancestry, zone, hidden, in_link))
+        self._open.append(_Element(tag, block_tag, ancestry, zone, hidden, in_link, self._elements))
         self._open_tags[tag] += 1
+        if tag == "h1" and self._open_tags["article"] and not (hidden or self.around_title):
+            self.around_title = frozenset(element.number for element in self._open)
 
     def handle_endtag(self, tag: str) -> None:
         closed = not self._open_tags[tag]
@@ -135,6 +150,20 @@ class _BlockReader(HTMLParser):
         self.feed("<br>")
         self._end_block()
 
+    def _believed(self, tag: str, attributes: dict[str, str | None]) -> dict[str, str | None]:
+        """The attributes that tell an element's part in the page.
+
+        In a listing, "comment" names a colour. A heading's id repeats its words, as "related-work"
+        does, and so counts only if it says nothing else.
+        """
+        in_listing = self._open_tags["pre"] or self._open_tags["code"]
+        if self._elements in self._wrappers or (in_listing and tag not in _BLOCKS):
+            return {"role": attributes.get("role")}
+        in_heading = (tag if tag in _BLOCKS else self._open[-1].block_tag) in HEADINGS
+        if in_heading and _name_words({"id": attributes.get("id")}) - _BOILERPLATE_WORDS:
+            return {**attributes, "id": None}
+        return attributes
+
     def _end_block(self) -> None:
         if not self._parts:
             return

@@ -50,6 +50,26 @@ PAGES = {
         <ul><li>One<li>Two</ul><table><tr><td>1<td>2</table><ul>{LINKS}</ul></article>""",
         f"{FIRST}\nOne\nTwo\n1\n2",
     ),
+    "a wrapper named after the sidebar": (
+        f"""<div class="content-sidebar-wrap"><article class="post comments-open"><h1>Title</h1>
+        <p>{FIRST}<div id="respond"><p>{OTHER}</div></article><div class="sidebar"><p>{OTHER}""",
+        f"Title\n{FIRST}",
+    ),
+    "a titled teaser before the article": (
+        f"""<div class="related"><article><h1>Teaser</h1><p>{OTHER}</article></div>
+        <article><h1>Title</h1><p>{FIRST}</article>""",
+        f"Title\n{FIRST}",
+    ),
+    "headings with anchors": (
+        f"""<article><h2 id="related-work">Related work</h2><p>{FIRST}
+        <h2><span id="Social_life">Social life</span></h2><p>{SECOND}<h2 id="comments">Comments""",
+        f"Related work\n{FIRST}\nSocial life\n{SECOND}",
+    ),
+    "a coloured listing": (
+        f"""<article><p>{FIRST}<pre><code>x = 1 <span class="token comment"># one</span></code>
+        </pre><p>{SECOND} <code>x<div class="ad">{OTHER}</div></article>""",
+        f"{FIRST}\nx = 1 # one\n{SECOND} x",
+    ),
     "a tiny article": (f"<nav>{LINKS}</nav><article><h1>A</h1><p>A</article><footer>B", "A\nA"),
     "a page inside a form": (f"<form><p>{OTHER}<article><p>{FIRST}</article></form>", FIRST),
     "plain text": (FIRST, FIRST),
