@@ -81,6 +81,45 @@ TEXTS = {
     "MPL-2.0": _MOZILLA_HEADER,
 }
 
+# The paragraphs with which a source file's header names its licence; the others are disclaimers.
+_APACHE_GRANTS = (
+    _APACHE_HEADER.partition("http:")[0],
+    """Licensed to the Apache Software Foundation (ASF) under one or more contributor license
+    agreements. See the NOTICE file distributed with this work for additional information regarding
+    copyright ownership. The ASF licenses this file to you under the Apache License, Version 2.0
+    (the "License"); you may not use this file except in compliance with the License. You may obtain
+    a copy of the License at""",
+)
+_GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the
+terms of the {name} as published by the Free Software Foundation, either version {version} of the
+License, or (at your option) any later version."""
+_GNU_WORKS = ("file", "library", "program")
+
+# What ``license_digests`` gives for the published texts of the long licences. A second entry is the
+# text without the appendix that follows "END OF TERMS AND CONDITIONS". They must be computed anew
+# whenever the canonical form changes.
+_LONG_DIGESTS = (
+    ("Apache-2.0", "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8"),
+    ("Apache-2.0", "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "982e930b05041091f8768f9064644a6f44c73c335d341fef43dacb909b81004a"),
+    ("GFDL-1.2", "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3", "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-1.0", "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8"),
+    ("GPL-1.0", "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
+    ("GPL-2.0", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-2.0", "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0", "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e"),
+    ("GPL-3.0", "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903"),
+    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "4f5b1f698b043ceeef2571345293dbfb84bd53d5d3ce0401781310653bc7d08c"),
+    ("MPL-2.0", "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723"),
+)
+
 # Licence families: the stem of their SPDX ids, their written name, and their versions.
 _FAMILIES = (
     ("MIT", "MIT", ()),
@@ -125,6 +164,11 @@ def built_in_licenses(spark: SparkSession) -> DataFrame:
     return _table(spark, list(_whole_texts())).union(notices)
 
 
+def long_license_digests(spark: SparkSession) -> DataFrame:
+    """``license_id`` and ``digest`` of the common licences that are too long to keep as text."""
+    return _table(spark, list(_LONG_DIGESTS)).toDF("license_id", "digest")
+
+
 def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``license_id`` and ``text`` from files named like ``GPL-3.0.txt``, as SPDX publishes them."""
     files = spark.read.text(folder, wholetext=True)
@@ -144,6 +188,13 @@ def _whole_texts() -> Iterator[tuple[str, str]]:
             yield license_id, f"{title}\n{reservation}\n{text}"
     for license_id, _ in _names():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
+    for grant in _APACHE_GRANTS:
+        yield "Apache-2.0", grant
+    for stem, name, versions in _FAMILIES:
+        if stem.endswith("GPL"):
+            for work, version in product(_GNU_WORKS, versions):
+                grant = _GNU_GRANT.format(work=work, name=name, version=version.removesuffix(".0"))
+                yield f"{stem}-{version}", grant
 
 
 def _names() -> Iterator[tuple[str, list[str]]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.license_catalog import built_in_licenses
+from batchlens.llm.license_catalog import built_in_licenses, long_license_digests
 from batchlens.llm.tables import document_key, repeat_copies
 from batchlens.llm.text import whole_text
 from batchlens.runtime import broadcast_if_small
@@ -51,21 +51,20 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     Texts are stripped of case, punctuation, spacing, list numbers, copyright lines and variant
     spellings, and their SHA-256 is hash-joined to that of the ``known`` texts (``license_id``,
-    ``text``), by default :func:`built_in_licenses`. ``digest`` is that of the entire text, and
-    ``text_license`` the licence that it is, if any; the smallest id if several share a text. Each
-    entire paragraph and line is looked up too, which finds notices inside other writing.
-    ``licenses`` lists all that was found, in order. A changed or added word is no match, so a
-    mention in passing or a denial never counts.
+    ``text``), by default :func:`built_in_licenses` and :func:`long_license_digests`. ``digest`` is
+    that of the entire text, and ``text_license`` the licence that it is, if any; the smallest id if
+    several share a text. Each entire paragraph and line is looked up too, which finds notices
+    inside other writing. ``licenses`` lists all that was found, in order. A changed or added word
+    is no match, so a mention in passing or a denial never counts.
 
     An empty text has no licence. Rows with null or repeated ids are scanned like any other. Only
     matches and one row per document are shuffled.
     """
-    known = built_in_licenses(docs.sparkSession) if known is None else known
-    digests = (
-        known.select("license_id", _digest(canonical_lines(whole_text())).alias("digest"))
-        .where(F.col("license_id").isNotNull() & (F.col("digest") != _digest(F.lit(""))))
-        .distinct()
-    )
+    spark = docs.sparkSession
+    if known is None:
+        digests = license_digests(built_in_licenses(spark)).union(long_license_digests(spark))
+    else:
+        digests = license_digests(known)
     lines = F.col("lines")
     paragraphs = F.array_remove(F.split(lines, "\n\n"), lines)
     units = F.concat(F.array(lines), paragraphs, F.split(lines, "\n"))
@@ -90,6 +89,15 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     return repeat_copies(scanned)
 
 
+def license_digests(known: DataFrame) -> DataFrame:
+    """The distinct ``license_id`` and ``digest`` of the texts that have an id and any words."""
+    return (
+        known.select("license_id", _digest(canonical_lines(whole_text())).alias("digest"))
+        .where(F.col("license_id").isNotNull() & (F.col("digest") != _digest(F.lit(""))))
+        .distinct()
+    )
+
+
 def canonical_lines(text: Column) -> Column:
     """Only the letters and digits that matter, in lower case, with the line breaks between them."""
     text = F.regexp_replace(F.lower(text), r"\r\n?", "\n")

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pyspark
+import pytest
 
 from batchlens.llm import queries
 from batchlens.llm.license_catalog import RIGHTS_RESERVED, TEXTS, read_license_folder
@@ -19,6 +23,24 @@ NOTICES = {
     "All rights reserved.": RIGHTS_RESERVED,
 }
 
+# Where Debian keeps the published texts of the long licences, and under which names.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+SYSTEM_NAMES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic-1.0-Perl": "Artistic",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2",
+    "GFDL-1.3": "GFDL-1.3",
+    "GPL-1.0": "GPL-1",
+    "GPL-2.0": "GPL-2",
+    "GPL-3.0": "GPL-3",
+    "LGPL-2.0": "LGPL-2",
+    "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3.0": "LGPL-3",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
 
 def test_form_is_ignored_and_wording_is_not(spark):
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
@@ -43,6 +65,34 @@ def test_form_is_ignored_and_wording_is_not(spark):
     assert_same_rows(found.drop("digest"), expected)
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    cases = []
+    for license_id, name in SYSTEM_NAMES.items():
+        text = (SYSTEM_LICENSES / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        restyled = textwrap.indent(terms.upper().replace("LICENSE", "LICENCE"), "# ")
+        cases += [(text, license_id), (f"Copyright 2020 Example\n{restyled}", license_id)]
+        cases.append((text.replace(" not ", " ", 1), None))
+    found = scan_licenses(table(spark, [(i, text) for i, (text, _) in enumerate(cases)]))
+    expected = [(i, license_id) for i, (_, license_id) in enumerate(cases)]
+    assert_same_rows(found.select("doc_id", "text_license"), expected)
+
+
+def test_headers_of_several_paragraphs_are_found_above_code(spark):
+    apache = TEXTS["Apache-2.0"].replace("\nhttp", "\n\nhttp").replace("\nUnless", "\n\nUnless")
+    lesser = """/* Copyright (C) 2020 Example
+     *
+     * This library is free software; you can redistribute it and/or modify it under the terms of
+     * the GNU Lesser General Public License as published by the Free Software Foundation; either
+     * version 2.1 of the License, or (at your option) any later version.
+     */"""
+    headers = [apache, Path(pyspark.__file__).read_text(), lesser, lesser.replace("can", "can't")]
+    found = scan_licenses(table(spark, [(i, f"{text}\n\nx = 1") for i, text in enumerate(headers)]))
+    expected = [(0, ["Apache-2.0"]), (1, ["Apache-2.0"]), (2, ["LGPL-2.1"]), (3, [])]
+    assert_same_rows(found.select("doc_id", "licenses"), expected)
+
+
 def test_odd_rows_against_a_folder_with_twin_and_empty_texts(spark, tmp_path):
     known = {"B-1.0": "Use it freely.", "A-1.0": "USE IT, FREELY", "Empty": "..."}
     for name, text in known.items():
