@@ -8,12 +8,15 @@ set from the binomial law for the wanted recall.
 To spread this over a cluster, the signs of further projections deal each label to *cells* of a
 steady size, in as many *tables* as the same recall needs. The work then grows like n^1.2 for a
 threshold of 0.93. A cell that near copies overfill is cut into tiles, which together cover it.
+The tables are searched a few at a time, so the disk needed doesn't grow with their number.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +27,11 @@ from pyspark.sql import functions as F
 from batchlens.functions.columns import is_finite
 from batchlens.llm.arrays import as_lists, flat
 from batchlens.llm.components import connected_components, merge_roots
-from batchlens.runtime import broadcast_if_small, materialize, spread
+from batchlens.llm.tables import materialize_and_release
+from batchlens.runtime import broadcast_if_small, materialize, spread, task_count
 
 _CELL = ["family", "table", "cell"]
+_TILE = [*_CELL, "low", "high"]
 _FOUND = "node binary, links long, root binary"
 _VERIFIED_AT_ONCE = 1 << 20
 
@@ -36,7 +41,8 @@ class CollisionSearch:
     """How to search. A pair exactly at ``threshold`` is found with probability ``recall`` or more.
 
     Closer pairs are far likelier still. ``cell_rows`` is the size that cells aim at; a task holds
-    about four times as many vectors at most.
+    about four times as many vectors at most. ``tables_at_once`` is how many copies of the vectors
+    a pass shuffles; more take fewer passes and more disk, and give the same result.
     """
 
     threshold: float = 0.93
@@ -44,10 +50,13 @@ class CollisionSearch:
     projections: int = 48
     cell_rows: int = 1024
     seed: int = 0
+    tables_at_once: int = 2
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("threshold and recall must lie strictly between 0 and 1")
+        if self.tables_at_once < 1:
+            raise ValueError("tables_at_once must be positive")
 
     @property
     def radius(self) -> float:
@@ -75,6 +84,11 @@ class CollisionSearch:
     def directions(self, dimensions: int, count: int, purpose: int) -> np.ndarray:
         return np.random.default_rng([self.seed, purpose]).standard_normal((dimensions, count))
 
+    def cells(self, units: np.ndarray, signs: int, table: int) -> np.ndarray:
+        """The cell of each unit vector in one table."""
+        sides = units @ self.directions(units.shape[1], signs, 1 + table) > 0
+        return sides @ (1 << np.arange(signs))
+
 
 def embedding_groups(embeddings: DataFrame, search: CollisionSearch | None = None) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
@@ -97,7 +111,7 @@ def embedding_groups(embeddings: DataFrame, search: CollisionSearch | None = Non
         _digest(F.col("label"), F.size(vector)).alias("family"),
         F.when(usable, _digest(F.col("label"), vector)).alias("node"),
     )
-    points = materialize(
+    points = materialize_and_release(
         rows.where(F.col("node").isNotNull())
         .groupBy("family", "node")
         .agg(
@@ -106,8 +120,8 @@ def embedding_groups(embeddings: DataFrame, search: CollisionSearch | None = Non
             F.min("vec_id").alias("first_id"),
         )
     )
-    tiles = spread(_tiles(points, search), *_CELL, "low", "high").groupBy(*_CELL, "low", "high")
-    found = materialize(tiles.applyInArrow(lambda tile: _search_tile(tile, search), _FOUND))
+    passes = reduce(DataFrame.union, _search_passes(points, search))
+    found = passes.coalesce(task_count(points.sparkSession))
 
     components = connected_components(found.select("node", "root").toDF("a", "b"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -138,21 +152,36 @@ def _digest(*columns: Column) -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(*columns))))
 
 
-def _tiles(points: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Each point once per table and tile; a tile compares the chunks ``low`` and ``high``."""
+def _search_passes(points: DataFrame, search: CollisionSearch) -> Iterator[DataFrame]:
+    """What each pass finds. Its shuffle is released before the next one starts."""
+    signs = F.greatest(F.ceil(F.log2(F.count("*") / search.cell_rows)), F.lit(1)).alias("signs")
+    families = materialize(points.groupBy("family").agg(signs))
+    tables = range(search.tables_for(families.agg(F.max("signs")).first()[0] or 1))
+    points = points.drop("first_id").join(broadcast_if_small(families), "family")
+
+    needed = F.ceil(F.count("*") / (2 * search.cell_rows)).alias("chunks")
+    sizes = _entries(points, tables, search).groupBy(*_CELL).agg(needed)
+    crowded = broadcast_if_small(sizes.where(F.col("chunks") > 1))
+    for first in tables[:: search.tables_at_once]:
+        entries = _entries(points, tables[first : first + search.tables_at_once], search)
+        tiles = spread(_tiles(entries, crowded), *_TILE).groupBy(*_TILE)
+        found = tiles.applyInArrow(lambda tile: _search_tile(tile, search), _FOUND)
+        yield materialize_and_release(found)
+
+
+def _entries(points: DataFrame, tables: range, search: CollisionSearch) -> DataFrame:
+    """Each point with its ``cell``, once per ``table`` of these that its family needs."""
 
     @F.arrow_udf("array<long>")
     def cells_of(vectors: pa.Array, signs: pa.Array) -> pa.Array:
-        return _cells(vectors, signs.to_numpy(), search)
+        return _cells(vectors, signs.to_numpy(), tables, search)
 
-    signs = F.greatest(F.ceil(F.log2(F.count("*") / search.cell_rows)), F.lit(1)).alias("signs")
-    families = broadcast_if_small(points.groupBy("family").agg(signs))
-    cells = cells_of("embedding", "signs").alias("cells")
-    dealt = points.join(families, "family").select("family", "node", "copies", "embedding", cells)
-    entries = materialize(dealt).select("*", F.posexplode("cells").alias("table", "cell"))
+    cells = F.posexplode(cells_of("embedding", "signs")).alias("table", "cell")
+    return points.select("*", cells).withColumn("table", F.col("table") + tables.start)
 
-    needed = F.ceil(F.count("*") / (2 * search.cell_rows)).alias("chunks")
-    crowded = broadcast_if_small(entries.groupBy(*_CELL).agg(needed).where(F.col("chunks") > 1))
+
+def _tiles(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each entry once per tile; a tile compares the chunks ``low`` and ``high`` of a cell."""
     chunks = F.coalesce("chunks", F.lit(1))
     return (
         entries.join(crowded, _CELL, "left")
@@ -169,17 +198,15 @@ def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _cells(vectors: pa.Array, signs: np.ndarray, search: CollisionSearch) -> pa.Array:
+def _cells(vectors: pa.Array, signs: np.ndarray, tables: range, search: CollisionSearch) -> pa.Array:
     shapes = np.column_stack([pc.list_value_length(vectors).to_numpy(), signs])
     parts, places = [], []
     for dimensions, bits in np.unique(shapes, axis=0).tolist():
         chosen = np.flatnonzero((shapes == (dimensions, bits)).all(axis=1))
-        units, tables = _unit_vectors(vectors.take(chosen)), search.tables_for(bits)
-        cells = [
-            (units @ search.directions(dimensions, bits, 1 + table) > 0) @ (1 << np.arange(bits))
-            for table in range(tables)
-        ]
-        parts.append(as_lists(np.column_stack(cells).ravel(), np.arange(len(chosen) + 1) * tables))
+        units = _unit_vectors(vectors.take(chosen))
+        needed = range(tables.start, min(tables.stop, search.tables_for(bits)))
+        cells = np.array([search.cells(units, bits, table) for table in needed], np.int64)
+        parts.append(as_lists(cells.T.ravel(), np.arange(len(chosen) + 1) * len(needed)))
         places.append(chosen)
     return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))
 
@@ -201,7 +228,7 @@ def count_collisions(queries: np.ndarray, points: np.ndarray, half_window: float
 
 def _search_tile(tile: pa.Table, search: CollisionSearch) -> pa.Table:
     """For each point with links in the tile: how many rows they reach, and its root there."""
-    table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
+    signs, table, low, high = (tile[name][0].as_py() for name in ("signs", "table", "low", "high"))
     units, copies = _unit_vectors(tile["embedding"]), tile["copies"].to_numpy()
     queries, points = (np.flatnonzero(tile["chunk"].to_numpy() == side) for side in (low, high))
     lines = units @ search.directions(units.shape[1], search.projections, 0)
@@ -210,8 +237,11 @@ def _search_tile(tile: pa.Table, search: CollisionSearch) -> pa.Table:
     left, right = np.nonzero(np.triu(passed, 1) if low == high else passed)
     left, right = queries[left], points[right]
     # A pair counts in the first table in which it shares a cell.
-    for earlier in flat(tile["cells"]).reshape(len(tile), -1).T[:table]:
-        is_new = earlier[left] != earlier[right]
+    for earlier in range(table):
+        if not len(left):
+            break
+        cells = search.cells(units, signs, earlier)
+        is_new = cells[left] != cells[right]
         left, right = left[is_new], right[is_new]
 
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))

@@ -68,6 +68,17 @@ def test_clusters_chains_and_copies_in_overfull_cells(strained_spark):
     assert_same_rows(embedding_groups(rows, search), expected)
 
 
+@pytest.mark.parametrize("tables_at_once", [3, 100])
+def test_a_link_counts_once_however_the_tables_are_dealt_to_passes(spark, tables_at_once):
+    random = np.random.default_rng(4)
+    vectors = turned(np.repeat(unit(random.standard_normal((42, 32))), 5, axis=0), 0.99, random)
+    # The small label needs fewer tables than the large one, and sits the last passes out.
+    rows = [(i, vector, int(i < 10)) for i, vector in enumerate(vectors.tolist())]
+    search = CollisionSearch(cell_rows=32, tables_at_once=tables_at_once)
+    expected = [(i, 4, i - i % 5, i % 5 == 0) for i in range(len(rows))]
+    assert_same_rows(embedding_groups(table(spark, rows, "embeddings"), search), expected)
+
+
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(i, vector, 1) for i, vector in enumerate(2 * unusable)]
