@@ -33,7 +33,7 @@ from batchlens.functions.clock import (
     wall_time,
 )
 from batchlens.functions.columns import whole_quotient
-from batchlens.runtime import broadcast_if_small
+from batchlens.runtime import broadcast_if_small, materialize
 
 BIN_SECONDS = HOUR
 _BLOCK_DAYS = 8
@@ -133,9 +133,10 @@ def _contains(time: str) -> Column:
 def _in_bins(points: DataFrame, intervals: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
     """The points with their ``_point_bin``, and each interval once per ``_bin`` that it touches.
 
-    A bin goes by the time at which it starts.
+    A bin goes by the time at which it starts. The intervals, which are often a join themselves,
+    are computed once for both the masks and the bins.
     """
-    intervals = intervals.where("start_date <= end_date")
+    intervals = materialize(intervals.where("start_date <= end_date"))
     day = F.col("_day")
     era, block = _rounded_down(day, _ERA_DAYS), _rounded_down(day, _BLOCK_DAYS)
     place = whole_quotient(day - era, _BLOCK_DAYS).cast("int")
