@@ -198,7 +198,9 @@ def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _cells(vectors: pa.Array, signs: np.ndarray, tables: range, search: CollisionSearch) -> pa.Array:
+def _cells(
+    vectors: pa.Array, signs: np.ndarray, tables: range, search: CollisionSearch
+) -> pa.Array:
     shapes = np.column_stack([pc.list_value_length(vectors).to_numpy(), signs])
     parts, places = [], []
     for dimensions, bits in np.unique(shapes, axis=0).tolist():
