@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,7 +177,10 @@ def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
-    return spark.createDataFrame(pa.table(list(zip(*rows)), ["license_id", "text"]))
+    """The rows as one literal in the plan, so that reading them needs no Python worker."""
+    pair = F.explode(F.from_json(F.lit(json.dumps(rows)), "array<array<string>>")).alias("pair")
+    pairs = spark.range(1, numPartitions=1).select(pair)
+    return pairs.selectExpr("pair[0] AS license_id", "pair[1] AS text")
 
 
 def _whole_texts() -> Iterator[tuple[str, str]]:
