@@ -60,15 +60,23 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, with all that it inherits, so that nothing has to walk up the tree."""
+    """An open element, with all that it inherits, so that nothing has to walk up the tree.
+
+    It is ``unshown`` inside an element that never shows text, and ``hidden`` for any reason.
+    """
 
     tag: str
     block_tag: str
     ancestry: tuple[int, int, int]
     zone: int
-    hidden: bool
-    in_link: bool
-    number: int
+    number: int = 0
+    hidden: bool = False
+    unshown: bool = False
+    in_link: bool = False
+
+    @property
+    def is_block(self) -> bool:
+        return self.number == self.ancestry[0]
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -89,7 +97,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self.around_title: frozenset[int] = frozenset()
         self._wrappers = wrappers
-        self._open = [_Element("", "", (0, 0, 0), UNMARKED, hidden=False, in_link=False, number=0)]
+        self._open = [_Element("", "", (0, 0, 0), UNMARKED)]
         self._open_tags: Counter[str] = Counter()
         self._elements = 0
         self._parts: list[str] = []
@@ -102,7 +110,8 @@ class _BlockReader(HTMLParser):
         return self
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS:
+        starts_block = self._starts_block(tag)
+        if starts_block:
             self._end_block()
             while (open_tag := self._open[-1].block_tag) in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self.handle_endtag(open_tag)
@@ -113,23 +122,28 @@ class _BlockReader(HTMLParser):
         parent, attributes = self._open[-1], dict(attrs)
         self._elements += 1
         zone = _zone(tag, self._believed(tag, attributes), parent.zone)
-        hidden = parent.hidden or tag in _UNSHOWN or _is_hidden(attributes)
-        if tag in _BLOCKS:
+        unshown = parent.unshown or tag in _UNSHOWN
+        hidden = parent.hidden or unshown or _is_hidden(attributes)
+        if starts_block:
             block_tag, ancestry = tag, (self._elements, *parent.ancestry[:2])
         else:
             block_tag, ancestry = parent.block_tag, parent.ancestry
             # An advert inside a sentence is left out without breaking the sentence.
             hidden |= zone == BOILERPLATE and parent.zone != BOILERPLATE
         in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, block_tag, ancestry, zone, hidden, in_link, self._elements))
+        element = _Element(tag, block_tag, ancestry, zone, self._elements, hidden, unshown, in_link)
+        self._open.append(element)
         self._open_tags[tag] += 1
         if tag == "h1" and self._open_tags["article"] and not (hidden or self.around_title):
             self.around_title = frozenset(element.number for element in self._open)
 
     def handle_endtag(self, tag: str) -> None:
+        # Browsers supply the start tag of these two if it is missing.
+        if tag in ("br", "p") and not self._open_tags[tag]:
+            self.handle_starttag(tag, [])
         closed = not self._open_tags[tag]
         while not closed:
-            if self._open[-1].tag in _BLOCKS:
+            if self._open[-1].is_block:
                 self._end_block()
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
@@ -150,6 +164,15 @@ class _BlockReader(HTMLParser):
         self.feed("<br>")
         self._end_block()
 
+    def _starts_block(self, tag: str) -> bool:
+        """What is left out of a paragraph neither ends it nor comes to light by ending it.
+
+        Only a ``div`` may nest in a hidden span, so that one left open hides no later paragraph.
+        """
+        parent = self._open[-1]
+        in_hidden_span = parent.hidden and not parent.is_block
+        return tag in _BLOCKS and not (parent.unshown or (in_hidden_span and tag == "div"))
+
     def _believed(self, tag: str, attributes: dict[str, str | None]) -> dict[str, str | None]:
         """The attributes that tell an element's part in the page.
 
@@ -168,7 +191,8 @@ class _BlockReader(HTMLParser):
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            element, link_share = self._open[-1], min(self._link_characters / len(text), 1.0)
+            element = next(element for element in reversed(self._open) if not element.hidden)
+            link_share = min(self._link_characters / len(text), 1.0)
             block = Block(text, element.block_tag, element.zone, link_share, element.ancestry)
             self.blocks.append(block)
         self._parts, self._link_characters = [], 0

@@ -70,6 +70,25 @@ PAGES = {
         </pre><p>{SECOND} <code>x<div class="ad">{OTHER}</div></article>""",
         f"{FIRST}\nx = 1 # one\n{SECOND} x",
     ),
+    "unshown blocks inside a paragraph": (
+        f"""<article><p>{FIRST} <noscript><p>{OTHER}</p></noscript><button><div>{OTHER}</div>
+        </button><template><ul><li>{OTHER}</ul></template> {SECOND}</p></article>""",
+        f"{FIRST} {SECOND}",
+    ),
+    "blocks in an advert inside a paragraph": (
+        f"""<article><p>{FIRST} <span class="sponsored"><div>{OTHER}</div></span>
+        <span hidden><div>{OTHER}</div></span> {SECOND}</p></article>""",
+        f"{FIRST} {SECOND}",
+    ),
+    "an advert that is never closed": (
+        f"""<article><p>{FIRST} <span class="ad">Buy<p>{SECOND}
+        <ul><li>One<span hidden>No<li>Two</ul></article>""",
+        f"{FIRST}\n{SECOND}\nOne\nTwo",
+    ),
+    "breaks that only an end tag makes": (
+        f"<article><div>{FIRST}</br>{SECOND}</p>{FIRST}</div></article>",
+        f"{FIRST} {SECOND}\n{FIRST}",
+    ),
     "a tiny article": (f"<nav>{LINKS}</nav><article><h1>A</h1><p>A</article><footer>B", "A\nA"),
     "a page inside a form": (f"<form><p>{OTHER}<article><p>{FIRST}</article></form>", FIRST),
     "plain text": (FIRST, FIRST),
