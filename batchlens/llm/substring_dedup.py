@@ -177,7 +177,10 @@ def _chain(
 
 
 def _reference_blocks(texts: DataFrame, links: DataFrame, min_words: int) -> DataFrame:
-    """Per ``doc_id``, its ``references``: at most one for each of its windows."""
+    """Per ``doc_id``, its ``references``: at most one for each window and text of the source id.
+
+    The copies of a repeated row all serve the same blocks, which are merged before the shuffle.
+    """
 
     def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -194,7 +197,7 @@ def _reference_blocks(texts: DataFrame, links: DataFrame, min_words: int) -> Dat
         .select("text", "requests")
         .mapInArrow(cut_blocks, "doc_id long, blocks array<int>, words binary")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("blocks", "words")).alias("references"))
+        .agg(F.collect_set(F.struct("blocks", "words")).alias("references"))
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from batchlens.llm import queries
+from batchlens.llm import queries, substring_dedup
 from batchlens.llm.lempel_ziv import Reference
 from batchlens.llm.substring_dedup import find_repeated_spans, remove_repeated_spans
 from tests.llm.brute_force import WORD, repeated_words
@@ -54,6 +54,18 @@ def test_odd_rows_and_a_passage_that_most_share(strained_spark):
     assert_like_brute_force(strained_spark, docs, 13)
 
 
+def test_a_row_that_is_repeated_many_times_serves_each_block_once(spark, monkeypatch):
+    gathered, gather = [], substring_dedup._reference_blocks
+
+    def recording(*arguments):
+        gathered.append(gather(*arguments))
+        return gathered[-1]
+
+    monkeypatch.setattr(substring_dedup, "_reference_blocks", recording)
+    assert_like_brute_force(spark, [*[(1, prose(1, 40))] * 500, (2, prose(1, 40))], 13)
+    assert [len(references) for _, references in rows_of(gathered[0])] == [1]
+
+
 @pytest.mark.parametrize("width", [1, 13, 70])
 def test_texts_of_two_words_repeat_all_over(spark, width):
     pick = random.Random(width)
