@@ -148,13 +148,15 @@ def _in_bins(points: DataFrame, intervals: DataFrame, time: str) -> tuple[DataFr
     has_mask = F.col("_mask").isNotNull()
     is_hourly = has_mask & (F.getbit("_mask", place) == 1)
     coarse_bin = F.date_from_unix_date(F.when(has_mask, block).otherwise(era)).cast("timestamp_ntz")
+    # A key that could be null would be computed twice: for the join, and for a filter before it.
+    point_bin = F.coalesce(F.when(is_hourly, F.col("_hour")), coarse_bin, wall_time())
 
     binned = (
         points.withColumn("_hour", period_window(F.coalesce(time, wall_time()), BIN_SECONDS).start)
         .withColumn("_day", _day(time))
         .withColumn("_era", era)
         .join(masks, ["unit_id", "_era"], "left")
-        .withColumn("_point_bin", F.when(is_hourly, F.col("_hour")).otherwise(coarse_bin))
+        .withColumn("_point_bin", point_bin)
     )
 
     first_day = F.greatest("_era", _day("start_date"))
