@@ -189,6 +189,19 @@ def test_files_are_refused_as_if_taken_one_by_one(spark, files, stored):
     assert_same_rows(files_losing_a_key(claims, held), refused)
 
 
+def test_a_stored_key_is_found_on_either_side_of_midnight(either_spark):
+    before, midnight = datetime(2024, 3, 30, 23, 59, 59, 999999), datetime(2024, 3, 31)
+    stored = [(1, "ph1", before), (2, "ph1", midnight)]
+    keys = [*stored, (1, "ph1", midnight), (2, "ph1", before), (1, "ph2", before)]
+    ddl = "unit_id bigint, sensor string, ts timestamp_ntz"
+    claims = frame(
+        either_spark,
+        [(*key, midnight, file_id) for file_id, key in enumerate(keys)],
+        f"{ddl}, arrived_at timestamp_ntz, file_id bigint",
+    )
+    assert_same_rows(files_losing_a_key(claims, frame(either_spark, stored, ddl)), [(0,), (1,)])
+
+
 @pytest.mark.parametrize(("size", "recall"), [(1, 1), (3, 1), (9, 0.9), (200, 0.95), (3000, 0.95)])
 def test_nearest_neighbours_against_brute_force(spark, size, recall):
     points = np.random.default_rng(7).standard_t(3, size=(size, 8))
