@@ -9,6 +9,10 @@ by the hashes of their windows, a window being as long as the shortest factor th
    than the first turns a passage that millions share into a chain, with no hot block.
 2. The wanted blocks are cut from their documents and gathered per reader.
 3. Each reader is factored against them, word by word. Hashes only ever propose a block.
+
+The index is cut into buckets by each window's *minimizer*, the least hash of its short phrases.
+Equal windows have equal minimizers, and so do most neighbours. A shared block is thus reported by
+a few buckets however many there are, and not once for each of its windows.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.arrays import as_lists, flat, run_bounds, window_hashes
+from batchlens.llm.arrays import as_lists, flat, run_bounds, scramble, window_hashes
 from batchlens.llm.lempel_ziv import Reference
 from batchlens.llm.tables import materialize_and_release
 from batchlens.llm.text import map_texts, slices, split_at_blanks, whole_text
@@ -37,6 +41,10 @@ BLOCK_WORDS = 64
 # The windows of at most this much text meet in one bucket of the index.
 _BUCKET_TEXT_BYTES = 12 << 20
 
+# A minimizer of so many windows would crowd its bucket. This share of the texts tells which do.
+_CROWDED_WINDOWS = 50_000
+_PROBED_SHARE = 0.01
+
 _LINK = "doc_id: long, block: int, source_id: long, source_block: int"
 _SPANS = "array<struct<first_word: long, n_words: long>>"
 _SPAN_TYPE = pa.struct([("first_word", pa.int64()), ("n_words", pa.int64())])
@@ -102,8 +110,9 @@ def _block_links(texts: DataFrame, min_words: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = task_count(texts.sparkSession)
     buckets = tasks * (text_bytes // (tasks * _BUCKET_TEXT_BYTES) + 1)
+    crowded = _crowded_minimizers(texts, min_words)
     entries = texts.mapInArrow(
-        partial(_index_slices, min_words=min_words, buckets=buckets),
+        partial(_index_slices, min_words=min_words, buckets=buckets, crowded=crowded),
         "bucket long, hashes array<long>, doc_ids array<long>, blocks array<int>, "
         f"links array<struct<{_LINK}>>",
     )
@@ -121,20 +130,57 @@ def _block_links(texts: DataFrame, min_words: int) -> DataFrame:
     )
 
 
+def _windows(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
+    """For every window: its hash, its minimizer, its text and its position in that."""
+    words = split_at_blanks(texts)
+    word_hashes, phrase_words = words.hashes(), (min_words + 2) // 3
+    hashes, owners, positions = window_hashes(word_hashes, words.bounds, min_words)
+    least = scramble(window_hashes(word_hashes, words.bounds[[0, -1]], phrase_words)[0])
+    for _ in range(min_words - phrase_words):
+        least = np.minimum(least[:-1], least[1:])
+    minimizers = least[words.bounds[owners] + positions]
+    return hashes.view(np.int64), minimizers.view(np.int64), owners, positions
+
+
+def _crowded_minimizers(texts: DataFrame, min_words: int) -> pa.Array:
+    """The minimizers of stock phrases, whose windows are dealt by their own hashes instead.
+
+    Like the bounds of a range partitioning, this estimate only evens out the buckets. Every window
+    is indexed and meets its equals, whatever it holds.
+    """
+
+    def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, minimizers, _, _ = _windows(batch["text"], min_words)
+            _, distinct = np.unique(hashes, return_index=True)
+            found, counts = np.unique(minimizers[distinct], return_counts=True)
+            yield pa.record_batch({"minimizer": found, "windows": counts})
+
+    crowded = (
+        texts.sample(_PROBED_SHARE, seed=0)
+        .mapInArrow(count_windows, "minimizer long, windows long")
+        .groupBy("minimizer")
+        .agg(F.sum("windows").alias("windows"))
+        .where(F.col("windows") >= _CROWDED_WINDOWS * _PROBED_SHARE)
+    )
+    return pa.array([row.minimizer for row in crowded.collect()], pa.int64())
+
+
 def _index_slices(
-    batches: Iterator[pa.RecordBatch], min_words: int, buckets: int
+    batches: Iterator[pa.RecordBatch], min_words: int, buckets: int, crowded: pa.Array
 ) -> Iterator[pa.RecordBatch]:
     """Link what repeats inside a slice, and deal only each window's first holder to the buckets."""
     for batch in slices(batches):
-        words = split_at_blanks(batch["text"])
-        hashes, owners, positions = window_hashes(words.hashes(), words.bounds, min_words)
+        hashes, minimizers, owners, positions = _windows(batch["text"], min_words)
         if not len(hashes):
             continue
-        hashes, doc_ids = hashes.view(np.int64), batch["doc_id"].to_numpy()[owners]
+        doc_ids = batch["doc_id"].to_numpy()[owners]
         blocks = (positions // BLOCK_WORDS).astype(np.int32)
         firsts, links = _chain(hashes, doc_ids, blocks)
 
-        dealt = np.sort((hashes[firsts] >> 16) % buckets << 32 | firsts)
+        is_crowded = pc.is_in(minimizers, crowded).to_numpy(zero_copy_only=False)
+        keys = np.where(is_crowded, hashes, minimizers)
+        dealt = np.sort((keys[firsts] >> 16) % buckets << 32 | firsts)
         bucket, firsts = dealt >> 32, dealt & 0xFFFFFFFF
         bounds = run_bounds(bucket)
         yield pa.record_batch(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -66,6 +68,41 @@ def test_a_row_that_is_repeated_many_times_serves_each_block_once(spark, monkeyp
     assert [len(references) for _, references in rows_of(gathered[0])] == [1]
 
 
+def test_many_buckets_do_not_report_a_copy_window_by_window(spark, monkeypatch):
+    reported, link = spark.sparkContext.accumulator(0), substring_dedup._link_bucket
+
+    def counting(entries):
+        links = link(entries)
+        reported.add(len(links))
+        return links
+
+    monkeypatch.setattr(substring_dedup, "_link_bucket", counting)
+    monkeypatch.setattr(substring_dedup, "_BUCKET_TEXT_BYTES", 200)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    words = made_up_words(1, 5_000)
+    assert_like_brute_force(session, [(1, " ".join(words)), (2, " ".join(words[7:]))], 13)
+    assert 0 < reported.value < len(words) / 3
+
+
+def test_a_stock_phrase_crowds_no_bucket_and_hides_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_CROWDED_WINDOWS", 100)
+    monkeypatch.setattr(substring_dedup, "_PROBED_SHARE", 0.2)
+    own_words = [[f"w{i % 1_500}-{k}" for k in range(10)] for i in range(2_000)]
+    texts = [" ".join([*own[:5], *made_up_words(0, 11), *own[5:]]) for own in own_words]
+    docs = list(enumerate(texts))
+    batch = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
+
+    def unevenness(crowded: pa.Array) -> float:
+        [entries] = substring_dedup._index_slices([batch], 13, 50, crowded)
+        sizes = entries["hashes"].value_lengths().to_numpy()
+        return sizes.max() / sizes.mean()
+
+    assert unevenness(pa.array([], pa.int64())) > 5
+    assert unevenness(substring_dedup._crowded_minimizers(table(spark, docs), 13)) < 2
+    assert_like_brute_force(spark, docs, 13)
+
+
 @pytest.mark.parametrize("width", [1, 13, 70])
 def test_texts_of_two_words_repeat_all_over(spark, width):
     pick = random.Random(width)
