@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from batchlens.functions.clock import shift
 from batchlens.functions.columns import ColumnOrName, as_column
-from batchlens.operators.ordered import SLICE, SlicedSeries, max_of, time_slice
+from batchlens.operators.ordered import SLICE, SlicedSeries, max_of, slice_window, time_slice
 from batchlens.runtime import materialize
 
+_TASK_ROWS = 1_000_000
+
 
 def find_runs(
     rows: DataFrame,
@@ -21,6 +23,7 @@ def find_runs(
     value: ColumnOrName,
     max_step_seconds: int | None = None,
     keep: Column | None = None,
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Reduce each series to its longest runs of rows with one ``state``.
 
@@ -30,41 +33,89 @@ def find_runs(
 
     Runs are first found within time slices. Those in the middle of a slice are final and are
     filtered at once; only a slice's first and last run meet those of other slices.
+
+    A caller that can cheaply tell how many rows there are passes ``expected_rows``, and each task
+    then sorts a bounded number of them. Otherwise the session's partitioning holds.
     """
     keep = F.lit(True) if keep is None else keep
-    single_rows = rows.select(
+    points = rows.select(
         *keys,
         time_slice(time).alias(SLICE),
-        as_column(state).alias("state"),
-        F.col(time).alias("run_start"),
         F.col(time).alias("run_end"),
-        F.lit(1).alias("run_length"),
-        as_column(value).alias("run_min"),
-        as_column(value).alias("run_max"),
+        as_column(state).alias("state"),
+        as_column(value).alias("_value"),
     )
+    if expected_rows is not None:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, expected_rows // _TASK_ROWS + 1)
+        points = points.repartition(tasks, *keys, SLICE)
     pieces = (
-        _join_pieces(single_rows, [*keys, SLICE], max_step_seconds, across_slices=False)
+        _runs_in_slices(points, keys, max_step_seconds)
         .where(F.col("_at_border") | keep)
         .withColumn("_final_in", F.when(~F.col("_at_border"), F.col(SLICE)))
     )
-    runs = _join_pieces(pieces, [*keys, "_final_in"], max_step_seconds, across_slices=True)
-    return runs.where(keep).drop("_final_in", "_at_border")
+    runs = _join_pieces(pieces, [*keys, "_final_in"], max_step_seconds)
+    return runs.where(keep).drop("_final_in")
+
+
+def _opens_run(start: str, in_order: WindowSpec, max_step_seconds: int | None) -> Column:
+    previous_end = F.lag("run_end").over(in_order)
+    opens = previous_end.isNull() | ~F.col("state").eqNullSafe(F.lag("state").over(in_order))
+    if max_step_seconds is None:
+        return opens
+    return opens | (F.col(start) > shift(previous_end, max_step_seconds))
+
+
+def _runs_in_slices(
+    points: DataFrame, keys: Sequence[str], max_step_seconds: int | None
+) -> DataFrame:
+    """The runs of each slice, read off their last rows.
+
+    A lively series has nearly as many runs as rows. Grouping would hold them all in a task's
+    memory at once, whereas running totals over the sorted rows hold one slice.
+    """
+    in_order = slice_window(keys, "run_end")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens, number, first, value = map(F.col, ("_opens", "_number", "_first", "_value"))
+
+    def extreme(aggregate: Callable[[Column], Column], rank: Column) -> Column:
+        """Of the current run's values, which ``rank`` lets win over those of earlier runs."""
+        ranked = F.when(value.isNotNull(), F.struct(rank.alias("rank"), value))
+        best = aggregate(ranked).over(so_far)
+        return F.when(best["rank"] == rank, best["_value"])
+
+    numbered = points.withColumns(
+        {
+            "_opens": _opens_run("run_end", in_order, max_step_seconds),
+            "_number": F.row_number().over(in_order),
+        }
+    )
+    totals = numbered.withColumns(
+        {
+            "_first": F.max(F.when(opens, number)).over(so_far),
+            "run_start": F.max(F.when(opens, F.col("run_end"))).over(so_far),
+            "_next_opens": F.lead(opens).over(in_order),
+        }
+    ).withColumns(
+        {
+            "run_length": (number - first + 1).cast("long"),
+            "run_min": extreme(F.min, -first),
+            "run_max": extreme(F.max, first),
+            "_at_border": (first == 1) | F.col("_next_opens").isNull(),
+        }
+    )
+    return totals.where(F.coalesce("_next_opens", F.lit(True)))
 
 
 def _join_pieces(
-    pieces: DataFrame, group: Sequence[str], max_step_seconds: int | None, across_slices: bool
+    pieces: DataFrame, group: Sequence[str], max_step_seconds: int | None
 ) -> DataFrame:
     in_order = Window.partitionBy(*group).orderBy("run_start")
-    previous_end = F.lag("run_end").over(in_order)
-    continues = F.col("state").eqNullSafe(F.lag("state").over(in_order))
-    if max_step_seconds is not None:
-        continues &= F.col("run_start") <= shift(previous_end, max_step_seconds)
-    if across_slices:
-        continues &= F.col(SLICE) != F.lag(SLICE).over(in_order)
-    at_border = previous_end.isNull() | F.lead("run_start").over(in_order).isNull()
+    in_same_slice = F.col(SLICE).eqNullSafe(F.lag(SLICE).over(in_order))
+    opens = _opens_run("run_start", in_order, max_step_seconds) | in_same_slice
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        pieces.withColumns({"_opens": F.when(continues, 0).otherwise(1), "_at_border": at_border})
+        pieces.withColumn("_opens", opens.cast("int"))
         .withColumn("_run", F.sum("_opens").over(so_far))
         .groupBy(*group, "_run", "state")
         .agg(
@@ -73,7 +124,6 @@ def _join_pieces(
             F.sum("run_length").alias("run_length"),
             F.min("run_min").alias("run_min"),
             F.max("run_max").alias("run_max"),
-            F.max("_at_border").alias("_at_border"),
         )
         .drop("_run")
     )

@@ -90,7 +90,15 @@ def find_excursions(
         F.col("value") > by_sensor_type(upper_limits, sensor_type_of()), "high"
     )
     inside = readings_by_span(finite_readings(select_sensors(readings, *SENSORS)), phases)
-    runs = find_runs(inside, _SPAN_SENSOR_KEY, "ts", side, "value", keep=F.col("state").isNotNull())
+    runs = find_runs(
+        inside,
+        _SPAN_SENSOR_KEY,
+        "ts",
+        state=side,
+        value="value",
+        keep=F.col("state").isNotNull(),
+        expected_rows=readings.count(),
+    )
     peak = F.when(F.col("state") == "low", F.col("run_min")).otherwise(F.col("run_max"))
     return for_each_phase(runs, phases).select(
         "phase_id",

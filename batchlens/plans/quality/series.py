@@ -63,6 +63,7 @@ def find_stuck_runs(readings: DataFrame, min_readings: int = MIN_STUCK_READINGS)
         value="value",
         max_step_seconds=MAX_STUCK_STEP_SECONDS,
         keep=F.col("run_length") >= min_readings,
+        expected_rows=readings.count(),
     )
     return runs.select(
         *SERIES_KEY,

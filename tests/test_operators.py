@@ -136,6 +136,20 @@ def test_runs_cross_slices(spark, values):
     assert_same_rows(found.drop("run_min", "run_max"), [run for run in runs if run[4] > 1])
 
 
+def test_a_runs_extremes_pass_over_nulls_and_over_earlier_runs(spark):
+    states = ["a", "a", "a", None, None, "b", "b", "b", "a"]
+    values = [9.0, None, 1.0, None, None, None, 5.0, 4.0, 7.0]
+    times = [minute(354 + number) for number in range(9)]
+    rows = frame(spark, zip(times, states, values), "ts timestamp_ntz, mode string, value double")
+    expected = [
+        ("a", times[0], times[2], 3, 1.0, 9.0),
+        (None, times[3], times[4], 2, None, None),
+        ("b", times[5], times[7], 3, 4.0, 5.0),
+        ("a", times[8], times[8], 1, 7.0, 7.0),
+    ]
+    assert_same_rows(find_runs(rows, [], "ts", "mode", "value"), expected)
+
+
 def test_merge_runs_unites_nested_and_near_runs(spark):
     spans = [(0, 2000, 5), (0, 1, 1), (900, 901, 2), (2003, 2004, 1), (2008, 2009, 7)]
     runs = frame(

@@ -96,6 +96,20 @@ def test_windows_never_span_a_units_whole_history(spark, small_dir, capsys, name
     assert windows and all("_slice" in window for window in windows)
 
 
+@pytest.mark.parametrize("name", ["stuck_sensor_runs", "limit_excursions", "disagreement_episodes"])
+def test_runs_are_grouped_only_after_the_unwanted_ones_are_gone(spark, all_plans_of, name):
+    groupings = re.findall(r"Keys \[\d+\]: .*\b_run#.*", all_plans_of(name, spark))
+    assert groupings and all("_final_in" in keys for keys in groupings)
+
+
+def test_stuck_runs_take_more_tasks_for_more_readings(spark, small_dir, all_plans_of, monkeypatch):
+    readings = TableStore(spark, small_dir).read(READINGS).count()
+    monkeypatch.setattr("batchlens.operators.runs._TASK_ROWS", readings // 300)
+    plans = all_plans_of("stuck_sensor_runs", spark)
+    [tasks] = re.findall(r"hashpartitioning\(.*_slice#\d+, (\d+)\)", plans)
+    assert int(tasks) >= 300
+
+
 def test_utilization_reads_only_unit_and_time_of_the_readings(spark, all_plans_of):
     plans = all_plans_of("unit_daily_utilization", spark)
     assert plans.count("readings.parquet") == 1
