ingest_sensor_files: lay out the stored readings before the first load

Symptom: A first load into readings that came from elsewhere scanned their whole history twice, and reading back the new rows scanned part of it again.
Evidence: On 0.12 GB with 10.0 million stored readings, 26,990,730 rows were read: 10.0 million by the key check, 10.0 million by the copy, and 6.9 million to return 3.2 million new rows that lay mixed among the old.
Fix: The copy into partitions, which the append made anyway, now comes first, as a commit of its own that changes no row. The key check then reads only the partitions that the files touch, and new rows get their own files, so Parquet statistics skip the old ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1255 -> 1160 s, shuffle 5.34 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.36 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5313 -> 4080 s, shuffle 32.24 -> 12.60 GB, spill 0.00 -> 0.00 GB, read 17.12 -> 13.76 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1324 -> 1279 s, shuffle 5.33 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.35 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 503 -> 537 MB.

@@ -75,6 +75,16 @@ class TableStore:
             if not self.exists(table):
                 self.folder.write(f"{table.name}.parquet/{_SCHEMA_FILE}", _schema_file(table))
 
+    def lay_out(self, table: Table) -> None:
+        """Give a table from elsewhere this layout ahead of its first write, keeping all it holds.
+
+        From then on a scope reads only its partitions, and appended rows get files of their own.
+        """
+        if not self.is_laid_out(table):
+            with self.commit() as commit:
+                whole = table.widened(self.stored_schema(table))
+                commit.replace(whole, self.read(whole))
+
     def scope(
         self, rows: DataFrame, first: ColumnOrName, last: ColumnOrName | None = None
     ) -> Scope:
